@@ -1,0 +1,24 @@
+"""Numbering all rows of a table without sorting them in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from zonetrail.sinks.scratch import materialize
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add column ``name`` that counts the rows from 1 in the given order.
+
+    Each partition of a distributed sort numbers its own rows. Only one row per partition is collected, to shift
+    those numbers by the sizes of the partitions before it.
+    """
+    marks = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    marked = materialize(rows.orderBy(*order).withColumns(marks), "sorted")
+    partitions = sorted(marked.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in partitions), initial=1)
+    shifts = {partition: start - first_serial for (partition, first_serial, _), start in zip(partitions, starts)}
+    by_partition = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])
+    return marked.withColumn(name, F.col("_serial") + F.get(by_partition, F.col("_partition"))).drop(*marks)

@@ -1,0 +1,165 @@
+"""Tables that are kept current delivery by delivery, from batch jobs and from streams alike.
+
+Each stores a compact state next to its result, so a delivery never makes it read the raw history again. Late rows
+take their place in time: after any sequence of deliveries the result is what a full build over all of them gives.
+"""
+
+import logging
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zonetrail.functions.times import utc_hour_start
+from zonetrail.operators.rows import label_changes, sums, union_all
+from zonetrail.operators.zoning import Zones
+from zonetrail.plans.activity.mart import activity_mart, daily_counts, first_messages
+from zonetrail.plans.location.positions import last_seen, latest_messages
+from zonetrail.plans.social.recommendations import zoned_recommendations
+from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
+from zonetrail.plans.travel.stays import find_stays, travel_mart
+from zonetrail.plans.zoned import MESSAGE_ORDER, zoned_events, zoned_messages
+from zonetrail.session import side_by_side
+from zonetrail.sinks.versions import VersionedTables
+from zonetrail.sources.events import TYPE_COUNTS, counts_by_type, located, sent_messages
+
+RESULT = "mart"
+
+log = logging.getLogger(__name__)
+
+
+class IncrementalTable(ABC):
+    """A result with the unique ``keys`` that is stored under ``folder``. Use the same zones for all its deliveries."""
+
+    keys: list[str]
+
+    def __init__(self, spark: SparkSession, folder: str, zones: Zones):
+        self.spark = spark
+        self.folder = folder
+        self.zones = zones
+        self.store = VersionedTables(spark, folder)
+
+    def apply(self, raw: DataFrame, delivery_id: str) -> bool:
+        """Take in a delivery of raw events, entirely or not at all. Returns False if that id was applied before."""
+        if self.store.has_applied(delivery_id):
+            log.info("Skipping delivery %s, which %s already has", delivery_id, self.folder)
+            return False
+        self.store.replace(RESULT, self._advance(raw))
+        self.store.commit(delivery_id)
+        return True
+
+    def current(self) -> DataFrame:
+        """The stored result after the last delivery."""
+        return self.store.read(RESULT)
+
+    def changes(self) -> DataFrame:
+        """``current`` with a ``change_type`` that says what the last delivery did to each row."""
+        return label_changes(self._previous(), self.current(), self.keys)
+
+    def _previous(self) -> DataFrame:
+        return self.store.read(RESULT, self.store.version - 1) if self.store.version > 1 else self.current().limit(0)
+
+    def _with_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self.store.snapshot(table, like=rows))
+
+    def _add_counts(self, table: str, counts: DataFrame) -> DataFrame:
+        keys = [name for name in counts.columns if name not in TYPE_COUNTS]
+        return self._with_stored(table, counts).groupBy(*keys).agg(*sums(*TYPE_COUNTS))
+
+    @abstractmethod
+    def _advance(self, raw: DataFrame) -> DataFrame:
+        """Write the state of the coming version, and return its result."""
+
+
+class UserTravelTable(IncrementalTable):
+    """The user mart. Only the senders in a delivery have their stays found again, from a log of zoned messages."""
+
+    keys = ["user_id"]
+
+    def _advance(self, raw: DataFrame) -> DataFrame:
+        new = self.store.append("messages", zoned_messages(raw, self.zones).select("user_id", *MESSAGE_ORDER))
+        senders = new.select("user_id").distinct()
+        earlier = self.store.log("messages", like=new).join(senders, "user_id", "left_semi")
+        fresh = travel_mart(find_stays(new.unionByName(earlier), self.zones), self.zones)
+        return fresh.unionByName(self.store.snapshot(RESULT, like=fresh).join(senders, "user_id", "left_anti"))
+
+
+class ZoneActivityTable(IncrementalTable):
+    """The zone mart, from daily counts that deliveries add to and registrations that an earlier message can move."""
+
+    keys = ["month", "week", "zone_id"]
+
+    def _advance(self, raw: DataFrame) -> DataFrame:
+        daily = self._add_counts("daily", daily_counts(zoned_events(raw, self.zones)))
+        messages = zoned_messages(raw, self.zones).select("user_id", *MESSAGE_ORDER)
+        daily, registrations = side_by_side(
+            self.spark,
+            lambda: self.store.replace("daily", daily),
+            lambda: self.store.replace("registrations", first_messages(self._with_stored("registrations", messages))),
+        )
+        return activity_mart(daily, registrations)
+
+
+class HourlyCountTable(IncrementalTable):
+    """Events by type per zone and UTC hour. Those loaded too long after their day go to a log of their own."""
+
+    keys = ["zone_id", "hour_start"]
+    max_days_late = 2
+
+    def _advance(self, raw: DataFrame) -> DataFrame:
+        events = zoned_events(raw, self.zones).withColumn("hour_start", utc_hour_start("event_time"))
+        too_late = F.zeroifnull(F.datediff("load_date", "event_date")) > self.max_days_late
+        self.store.append("too_late", events.where(too_late))
+        return self._add_counts(RESULT, events.where(~too_late).groupBy(*self.keys).agg(*counts_by_type()))
+
+
+class LastPositionTable(IncrementalTable):
+    """Each sender's latest message and its zone. An older message that arrives late changes nothing."""
+
+    keys = ["user_id"]
+
+    def _advance(self, raw: DataFrame) -> DataFrame:
+        messages = sent_messages(raw).select("user_id", "message_id", "event_time", "lat", "lon")
+        return last_seen(self._with_stored(RESULT, messages), self.zones)
+
+
+class RecommendationTable(IncrementalTable):
+    """The recommended pairs.
+
+    A pair can change only if it makes contact, or if one of its users writes or joins a channel. Pairs are searched
+    for around those users alone; all other stored pairs are carried over.
+    """
+
+    keys = PAIR
+
+    def changes(self) -> DataFrame:
+        """The pairs that the last delivery added, kept or removed; removed ones as they were before."""
+        before, after = (
+            pairs.select(*PAIR, F.struct("zone_id", "local_time").alias(name))
+            for name, pairs in (("before", self._previous()), ("after", self.current()))
+        )
+        change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("kept")
+        compared = before.join(after, PAIR, "full").withColumn("details", F.coalesce("after", "before"))
+        return compared.select(*PAIR, change.alias("change_type"), "details.*")
+
+    def _advance(self, raw: DataFrame) -> DataFrame:
+        written, joined, contacted = side_by_side(
+            self.spark,
+            lambda: self.store.replace("last_delivery_senders", latest_messages(sent_messages(raw))),
+            lambda: self._log_unknown("memberships", memberships(raw)),
+            lambda: self._log_unknown("contacts", contact_pairs(raw).select(*PAIR)),
+        )
+        touched = written.select("user_id").union(joined.select("user_id")).distinct().withColumn("touched", F.lit(True))
+        latest = latest_messages(self._with_stored("latest_messages", written))
+        users = self.store.replace("latest_messages", latest.join(touched, "user_id", "left").fillna({"touched": False}))
+
+        members = union_all(joined, self.store.log("memberships", like=joined))
+        contacts = union_all(contacted, self.store.log("contacts", like=contacted))
+        fresh = zoned_recommendations(located(users), members, contacts, self.zones, involving="touched")
+        carried = without_contacts(self.store.snapshot(RESULT, like=fresh), contacted)
+        for user in PAIR:
+            carried = carried.join(users.where("touched").select(F.col("user_id").alias(user)), user, "left_anti")
+        return fresh.unionByName(carried)
+
+    def _log_unknown(self, table: str, rows: DataFrame) -> DataFrame:
+        return self.store.append(table, rows.join(self.store.log(table, like=rows), rows.columns, "left_anti"))
