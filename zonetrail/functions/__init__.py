@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark functions and run in generated JVM code."""
+"""Column expressions made of built-in Spark functions.
+
+Arguments are column names or SQL expressions. Each formula goes to Spark as one piece of SQL, which builds plans
+several times faster than assembling it call by call.
+"""

@@ -12,33 +12,35 @@ MAX_LON = 180.0
 Vector = tuple[float, float, float]
 
 
-def is_located(lat: Column, lon: Column) -> Column:
-    """Whether both coordinates are in range. NaN is not, and a null coordinate never gives true."""
-    return lat.between(-MAX_LAT, MAX_LAT) & lon.between(-MAX_LON, MAX_LON)
+def is_located(lat: str, lon: str) -> Column:
+    """Whether both coordinates are in range. Null and NaN are not."""
+    return F.expr(f"(abs({lat}) <= {MAX_LAT}d AND abs({lon}) <= {MAX_LON}d) IS TRUE")
 
 
-def distance_km(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lon_b: Column | str) -> Column:
+def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The great-circle (haversine) distance between two positions; null if a coordinate is null."""
-    lat_a, lon_a, lat_b, lon_b = (F.radians(angle) for angle in (lat_a, lon_a, lat_b, lon_b))
-    north_south = F.sin((lat_b - lat_a) / 2) ** 2
-    east_west = F.cos(lat_a) * F.cos(lat_b) * F.sin((lon_b - lon_a) / 2) ** 2
-    return chord_to_km(2 * F.sqrt(north_south + east_west))
+    north_south = f"pow(sin((radians({lat_b}) - radians({lat_a})) / 2), 2)"
+    east_west = f"pow(sin((radians({lon_b}) - radians({lon_a})) / 2), 2)"
+    return chord_to_km(f"2 * sqrt({north_south} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east_west})")
 
 
-def unit_vector(lat: Column | str, lon: Column | str) -> list[Column]:
-    """A position as x, y and z on the unit sphere.
+def unit_vector(lat: str = "lat", lon: str = "lon", prefix: str = "") -> dict[str, Column]:
+    """A position as the columns ``x``, ``y`` and ``z``, under ``prefix``, of a point on the unit sphere.
 
-    The straight line between two such vectors, the chord, grows with the great-circle distance. Comparing chords
+    The straight line between two such points, the chord, grows with the great-circle distance. Comparing chords
     needs no trigonometry and no special cases at the poles or the 180th meridian.
     """
-    lat, lon = F.radians(lat), F.radians(lon)
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    return {
+        f"{prefix}x": F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
+        f"{prefix}y": F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
+        f"{prefix}z": F.expr(f"sin(radians({lat}))"),
+    }
 
 
-def chord_to_km(chord: Column) -> Column:
+def chord_to_km(chord: str) -> Column:
     """The great-circle distance over a chord of the unit sphere."""
     # Between antipodes the chord can come out a hair above 2, where the arcsine is undefined.
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord / 2), F.lit(math.pi / 2))
+    return F.expr(f"2 * {EARTH_RADIUS_KM}d * nanvl(asin(({chord}) / 2), pi() / 2)")
 
 
 def km_to_chord(km: float) -> float:

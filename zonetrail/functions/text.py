@@ -7,13 +7,13 @@ _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: str) -> Column:
     """Digits with an optional sign as a 64-bit integer; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.expr(f"if(string({text}) RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)")
 
 
-def parse_coordinate(text: Column, limit: float) -> Column:
+def parse_coordinate(text: str, limit: float) -> Column:
     """A decimal number written with a point or a comma; null if it is malformed or beyond ``limit`` either way."""
-    text = F.translate(F.trim(text.cast("string")), ",", ".")
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & number.between(-limit, limit), number)
+    with_point = f"replace(trim(string({text})), ',', '.')"
+    number = f"try_cast({with_point} AS DOUBLE)"
+    return F.expr(f"if({with_point} RLIKE r'{_DECIMAL}' AND abs({number}) <= {limit}d, {number}, NULL)")

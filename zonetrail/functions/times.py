@@ -14,21 +14,24 @@ _ISO_CLOCK = r"^\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 _EPOCH_CLOCK = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: str) -> Column:
     """ISO text as a timestamp, in UTC unless it has an offset. Impossible dates and other formats give null."""
-    text = F.trim(text)
-    since_epoch = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_CLOCK), text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_ISO_CLOCK + r"\z"), F.timestamp_micros(since_epoch)).when(
-        text.rlike(_ISO_CLOCK + _ISO_OFFSET + r"\z"), text.try_cast("timestamp")
+    # Subtracting two clock readings involves no time zone, whereas casting one to a timestamp takes the session's.
+    since_epoch = f"try_cast(trim({text}) AS TIMESTAMP_NTZ) - {_EPOCH_CLOCK}"
+    return F.expr(
+        rf"""CASE
+            WHEN trim({text}) RLIKE r'{_ISO_CLOCK}\z' THEN timestamp_micros(({since_epoch}) DIV {_MICROSECOND})
+            WHEN trim({text}) RLIKE r'{_ISO_CLOCK}{_ISO_OFFSET}\z' THEN try_cast(trim({text}) AS TIMESTAMP_LTZ)
+        END"""
     )
 
 
-def wall_clock(instant: Column | str, timezone: Column) -> Column:
+def wall_clock(instant: str, timezone: str) -> Column:
     """What a clock in ``timezone`` shows at ``instant``, as a timestamp without time zone."""
-    shifted = F.from_utc_timestamp(instant, timezone)
-    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), F.expr(_EPOCH_CLOCK))
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros(from_utc_timestamp({instant}, {timezone})), {_EPOCH_CLOCK})")
 
 
 def micros(span: timedelta) -> int:
@@ -36,26 +39,30 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
-def period_number(instant: Column | str, length: timedelta) -> Column:
-    """Which period of ``length``, counted from the epoch, holds ``instant``."""
-    return F.floor(F.unix_seconds(instant) / length.total_seconds())
+def period_number(instant: str, length: timedelta) -> Column:
+    """Which period of ``length``, a whole number of seconds, holds ``instant``; counted from the epoch."""
+    return F.expr(_period_number(instant, length))
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> Column:
     """The calendar day of ``instant`` in UTC."""
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int({_period_number(instant, DAY)}))")
 
 
-def utc_month_start(instant: Column | str) -> Column:
+def utc_month_start(instant: str) -> Column:
     """The first day of the UTC month of ``instant``."""
     return F.trunc(utc_date(instant), "month")
 
 
-def utc_hour_start(instant: Column | str) -> Column:
+def utc_hour_start(instant: str) -> Column:
     """The start of the UTC hour of ``instant``."""
-    return F.timestamp_micros(period_number(instant, HOUR) * micros(HOUR))
+    return F.expr(f"timestamp_micros({_period_number(instant, HOUR)} * {micros(HOUR)})")
+
+
+def _period_number(instant: str, length: timedelta) -> str:
+    return f"floor(unix_seconds({instant}) / {length.total_seconds()}d)"

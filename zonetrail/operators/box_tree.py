@@ -7,7 +7,7 @@ import numpy as np
 
 LEAF_SIZE = 16
 
-_CHUNK = 4096
+_CHUNK = 1024
 
 
 class BoxTree:
@@ -24,7 +24,8 @@ class BoxTree:
         """For each point, the leaf that is reached by always stepping into the closer box."""
         node = np.zeros(len(points), dtype=np.int64)
         for low, high, _ in self._levels:
-            first, second = (_gap(points, low[child], high[child]) for child in (2 * node, 2 * node + 1))
+            children = 2 * node, 2 * node + 1
+            first, second = (_gap(points, low.take(child, 0), high.take(child, 0)) for child in children)
             node = 2 * node + (second < first)
         return node
 
@@ -35,12 +36,14 @@ class BoxTree:
         """
         point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         for low, high, count in self._levels:
-            point, node = point.repeat(2), (2 * node[:, None] + (0, 1)).ravel()
-            at, box_low, box_high = points[point], low[node], high[node]
-            farthest = _squared_length(np.maximum(at - box_low, box_high - at))
-            np.minimum.at(bound, point, np.where(count[node] >= k, farthest, np.inf))
-            reachable = (_gap(at, box_low, box_high) <= bound[point]) & (count[node] > 0)
-            point, node = point[reachable], node[reachable]
+            point, node = point.repeat(2), (2 * node).repeat(2)
+            node[1::2] += 1
+            at, sites = points.take(point, 0), count.take(node)
+            below, above = low.take(node, 0) - at, at - high.take(node, 0)
+            np.minimum.at(bound, point, np.where(sites >= k, _squared_length(np.minimum(below, above)), np.inf))
+            closest = _squared_length(np.maximum(np.maximum(below, above), 0))
+            reachable = np.flatnonzero((closest <= bound.take(point)) & (sites > 0))
+            point, node = point.take(reachable), node.take(reachable)
         return point, node
 
 
@@ -80,7 +83,8 @@ class SiteIndex:
         return ids[best], distances[best]
 
     def _distances(self, points: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        return np.where(self._real[leaves], _squared_length(self._sites[leaves] - points[:, None]), np.inf)
+        offsets = self._sites.take(leaves, 0) - points[:, None].repeat(self._ids.shape[1], axis=1)
+        return np.where(self._real.take(leaves, 0), _squared_length(offsets), np.inf)
 
 
 def power_of_two(at_least: float) -> int:

@@ -34,7 +34,7 @@ def density_clusters(points: DataFrame, radius_km: float, min_neighbours: int) -
     """
     chord = km_to_chord(radius_km)
     side = chord / math.sqrt(3) * (1 - 1e-9)
-    points = points.select("id", "lat", "lon", *(value.alias(axis) for axis, value in zip(_AXES, unit_vector("lat", "lon"))))
+    points = points.select("id", "lat", "lon").withColumns(unit_vector())
     points = points.withColumn("cube", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES)))
     cubes = points.groupBy("cube").agg(F.min("id").alias("cube_id"), (F.count("*") <= min_neighbours).alias("sparse"))
     points = materialize(points.join(cubes, "cube"), "points")

@@ -4,17 +4,20 @@ Intermediate states are written to the shared checkpoint folder. Everything that
 partial aggregation, so a hub's incoming edges never gather in one task.
 """
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import union_all
+from zonetrail.operators.rows import both_ways, sums, union_all
 from zonetrail.sinks.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_TARGETS_PER_ROW = 10_000
 
 _STEPS_PER_CHECKPOINT = 5
-_STEPS_PER_EXTRAPOLATION = 9
+_STEPS_PER_ITERATE = 2
+_ITERATES_PER_EXTRAPOLATION = 5
 _MAX_EXTRAPOLATIONS = 40
 
 
@@ -22,19 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an edge with its ``component``, named after its lowest node, and the ``component_size``.
 
     Direction does not matter, and an edge from a node to itself just lists the node. Each pass merges every node into
-    the neighbour with the lowest hash, which removes a steady share of the nodes, so that even a long chain takes only
-    logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    one with a low hash at most two edges away. That removes a steady share of the nodes, so even a long chain takes
+    few passes (after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges, remaining = materialize_counted(_undirected(edges), "edges")
     merges = []
     while remaining or not merges:
-        seed = F.lit(len(merges))
-        better_end = F.when(F.xxhash64("source", seed) < F.xxhash64("target", seed), F.col("source"))
-        offers = edges.select(
-            F.explode(F.array("source", "target")).alias("node"), better_end.otherwise(F.col("target")).alias("leader")
-        )
-        leaders = offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", seed)).alias("leader"))
-        merges.append(materialize(leaders, "leaders"))
+        merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
         for end in ("source", "target"):
             edges = edges.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges, remaining = materialize_counted(_undirected(edges.where("source != target")), "edges")
@@ -54,34 +51,28 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     ``links`` must be distinct and without loops. The score of a node without outgoing links is spread like a restart.
     That only rescales the solution, so it is left out of the iteration and made up for by the final scaling.
 
-    After every few steps the iterates are mixed with the weights that leave the least change (reduced rank
-    extrapolation), which more than halves the number of steps. A change of at most e times the restart share at every
-    node proves that every score is within e of its limit, and the final scaling can at most double that.
+    Every few iterates are mixed with the weights that leave the least change (reduced rank extrapolation), which
+    about halves the number of steps. A change of at most e times the restart share at every node proves that every
+    score is within e of its limit; the mean change limits in the same way what the final scaling can add.
     """
     fanout = _Fanout(links)
     restart = 1 - damping
-    iterates = [f"_score_{age}" for age in range(_STEPS_PER_EXTRAPOLATION + 1)]
-    changes = [f"({newer} - {older})" for newer, older in zip(iterates, iterates[1:])]
-    products = F.expr(f"array({', '.join(f'coalesce(sum({a} * {b}), 0)' for a in changes for b in changes)})")
-    # One step: the newest iterate flows along the links, and the older ones stay with their node.
-    passed_on = F.when(_at_sender(), restart).otherwise(damping * F.col(iterates[0]) / F.col("degree"))
-    sent = {iterates[0]: passed_on} | {old: F.when(_at_sender(), F.col(new)) for new, old in zip(iterates, iterates[1:])}
-    received = [F.max("parts").alias("parts"), *(F.sum(name).alias(name) for name in iterates)]
-
-    state, score = fanout.nodes, F.lit(1.0)
+    passed_on = f"if(target = node, {restart}d, {damping}d * score / degree) AS score"
+
+    def advance(scores: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_ITERATE):
+            scores = fanout.send(scores, passed_on).groupBy("node").agg(_parts(), *sums("score"))
+        return materialize(scores, "scores")
+
+    scores = fanout.nodes.withColumn("score", F.lit(1.0))
     for _ in range(_MAX_EXTRAPOLATIONS):
-        state = state.select("node", "parts", score.alias("score")).withColumns(dict.fromkeys(iterates, F.col("score")))
-        for _ in changes:
-            state = fanout.send(state, **sent).groupBy("node").agg(*received)
-        state, measured = materialize_measured(state, "scores", products=products)
-        weights = _mixing_weights(np.reshape(list(measured["products"]), (len(changes), -1)))
-        score, change = (
-            F.expr(" + ".join(f"{weight!r}d * {term}" for weight, term in zip(weights, terms)))
-            for terms in (iterates, changes)
-        )
-        largest_change, mean = state.agg(F.max(F.abs(change)), F.avg(score)).first()
-        if (largest_change or 0) <= restart * tolerance / (2 + tolerance):
-            return state.select("node", (score / (mean or 1)).alias("score"))
+        iterates = [scores]
+        for _ in range(_ITERATES_PER_EXTRAPOLATION):
+            iterates.append(advance(iterates[-1]))
+        scores = _extrapolate(iterates)
+        worst, typical, mean = scores.selectExpr("max(abs(change))", "avg(abs(change))", "avg(score)").first()
+        if mean is None or worst + (1 + tolerance) * typical / abs(mean) <= restart * tolerance * (1 - tolerance):
+            return scores.select("node", (F.col("score") / mean).alias("score"))
     raise ArithmeticError(f"PageRank did not come within {tolerance} of its limit")
 
 
@@ -93,10 +84,9 @@ def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
     """
     fanout = _Fanout(edges)
     state = fanout.nodes.withColumn("label", F.col("node"))
-    parts = F.max("parts").alias("parts")
     for step in range(1, steps + 1):
-        votes = fanout.send(state, label=F.col("label")).groupBy("node", "label").agg(F.count("*").alias("count"), parts)
-        state = votes.groupBy("node").agg(parts, _most_frequent_label())
+        votes = fanout.send(state, "label").groupBy("node", "label").agg(_parts(), F.expr("count(*) AS count"))
+        state = votes.groupBy("node").agg(_parts(), _most_frequent_label())
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             state = materialize(state, "labels")
     return state.select("node", "label")
@@ -125,49 +115,71 @@ class _Fanout:
     """Outgoing edges as bounded lists. A hub has many ``parts``, each with a join key of its own."""
 
     def __init__(self, edges: DataFrame):
-        ends = edges.select(F.posexplode(F.array("source", "target")).alias("_end", "node"))
-        nodes = ends.groupBy("node").agg(F.count_if(F.col("_end") == 0).alias("degree"))
-        nodes = nodes.withColumn("parts", F.floor(F.col("degree") / MAX_TARGETS_PER_ROW) + 1)
-        outgoing = nodes.join(edges.selectExpr("source AS node", "target"), "node")
+        edges = materialize(edges.selectExpr("source AS node", "target"), "edges")
+        nodes = (
+            edges.selectExpr("posexplode(array(node, target)) AS (_end, node)")
+            .groupBy("node")
+            .agg(F.expr("count_if(_end = 0) AS degree"))
+            .selectExpr("*", f"degree DIV {MAX_TARGETS_PER_ROW} + 1 AS parts")
+        )
         lists = (
-            outgoing.unionByName(nodes.withColumn("target", F.col("node")))
-            .groupBy("node", "degree", "parts", F.pmod(F.xxhash64("target"), "parts").alias("_part"))
+            union_all(nodes.join(edges, "node"), nodes.selectExpr("*", "node AS target"))
+            .groupBy("node", "degree", "parts", F.expr("pmod(xxhash64(target), parts) AS _part"))
             .agg(F.collect_list("target").alias("_targets"))
         )
         self._lists = materialize(lists, "fanout")
-        self.nodes = self._lists.where(F.array_contains("_targets", F.col("node"))).select("node", "parts")
+        self.nodes = self._lists.where("array_contains(_targets, node)").select("node", "parts")
 
-    def send(self, state: DataFrame, **values: Column) -> DataFrame:
-        """One row of ``values`` from each node to each of its targets and to itself, under the receiving ``node``.
+    def send(self, state: DataFrame, value: str) -> DataFrame:
+        """One row from each node to each of its targets and to itself, under the receiving ``node``.
 
-        The values may use the sender's state and ``degree``. ``parts`` comes along in the row that a node sends itself.
+        ``value`` is SQL over the sender's state, its ``degree`` and the ``target``. ``parts`` comes along in the row
+        that a node sends to itself.
         """
         return (
-            state.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            state.selectExpr("*", "explode(sequence(0, parts - 1)) AS _part")
             .join(self._lists.drop("parts"), ["node", "_part"])
-            .withColumn("target", F.explode("_targets"))
-            .select(
-                F.col("target").alias("node"),
-                F.when(_at_sender(), F.col("parts")).alias("parts"),
-                *(value.alias(name) for name, value in values.items()),
-            )
+            .selectExpr("*", "explode(_targets) AS target")
+            .selectExpr("target AS node", "if(target = node, parts, NULL) AS parts", value)
         )
 
 
-def _at_sender() -> Column:
-    return F.col("target") == F.col("node")
+def _parts() -> Column:
+    return F.expr("max(parts) AS parts")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` chooses its neighbour with the lowest hash. That one or its own choice becomes the ``leader``."""
+    neighbours = both_ways(edges, "source", "target", "node", "neighbour")
+    # A loop is the last resort, so that it never keeps a node from joining its real neighbours.
+    priority = f"if(node = neighbour, {2**63 - 1}, xxhash64(neighbour, {seed}))"
+    choices = neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {priority}) AS choice"))
+    leader = f"if(xxhash64(choice, {seed}) < xxhash64(next_choice, {seed}), choice, next_choice) AS leader"
+    return choices.join(choices.toDF("choice", "next_choice"), "choice").selectExpr("node", leader)
+
+
 def _most_frequent_label() -> Column:
-    return F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+    return F.expr("min(struct(-count, label)).label AS label")
+
+
+def _extrapolate(iterates: list[DataFrame]) -> DataFrame:
+    """The ``score`` and last ``change`` of that mix of consecutive iterates whose change is least."""
+    numbered = union_all(*(scores.selectExpr("*", f"{number} AS number") for number, scores in enumerate(iterates)))
+    names = [f"score_{number}" for number in range(len(iterates))]
+    columns = (F.expr(f"max(score) FILTER (WHERE number = {number}) AS {name}") for number, name in enumerate(names))
+    table = materialize(numbered.groupBy("node", "parts").agg(*columns), "iterates")
+
+    changes = [f"({later} - {earlier})" for earlier, later in pairwise(names)]
+    products = table.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a in changes for b in changes)).first()
+    products = np.reshape(products, (len(changes), len(changes)))
+    ridge = np.eye(len(changes)) * (np.trace(products) * 1e-14 or 1)
+    weights = np.linalg.solve(products + ridge, np.ones(len(changes)))
 
+    def mix(terms: list[str]) -> str:
+        return " + ".join(f"{weight}d * {term}" for weight, term in zip(weights / weights.sum(), terms))
 
-def _mixing_weights(products: np.ndarray) -> list[float]:
-    """The weights, adding up to 1, that give the shortest sum of vectors with these inner products."""
-    ridge = np.eye(len(products)) * (np.trace(products) * 1e-14 or 1)
-    weights = np.linalg.solve(products + ridge, np.ones(len(products)))
-    return (weights / weights.sum()).tolist()
+    return table.selectExpr("node", "parts", f"{mix(names[1:])} AS score", f"{mix(changes)} AS change")

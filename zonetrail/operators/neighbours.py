@@ -9,7 +9,6 @@ keeps them few both in a city centre and far out at sea. The sample never change
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +38,9 @@ def with_nearest_sites(
     rows: DataFrame,
     sites: DataFrame,
     k: int,
+    lat: str = "lat",
+    lon: str = "lon",
     *,
-    lat: Column | str = "lat",
-    lon: Column | str = "lon",
     broadcast_limit: int = MAX_BROADCAST_SITES,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
@@ -50,12 +49,12 @@ def with_nearest_sites(
     ``sites`` has ``site_id``, ``lat`` and ``lon``. The list is null for a row without position and without sites.
     """
     # Of many sites on one spot, only the k lowest ids can ever be chosen.
-    eligible = top_per_group(sites, ["lat", "lon"], ["site_id"], k, "_rank")
-    sites, site_count = materialize_counted(eligible.select("site_id", *_vector("lat", "lon")), "sites")
+    eligible = top_per_group(sites, ["lat", "lon"], ["site_id"], k, "_rank").withColumns(unit_vector(prefix="_"))
+    sites, site_count = materialize_counted(eligible.select("site_id", *AXES), "sites")
     if not site_count:
         return rows.withColumn("nearest", F.lit(None).cast(_NEAREST_TYPE))
 
-    placed = rows.select("*", *_vector(lat, lon))
+    placed = rows.withColumns(unit_vector(lat, lon, prefix="_"))
     if site_count <= broadcast_limit:
         index = neighbour_tasks.index_of(sites.toArrow())
         found = placed.withColumn("nearest", _task(rows, neighbour_tasks.nearest_lists, _NEAREST_TYPE, index, k))
@@ -110,7 +109,3 @@ def _task(rows: DataFrame, function: Callable, result_type: str, *arguments: Sit
     """Call ``function(*arguments, x, y, z)`` on Arrow batches, sending the arguments to each executor once."""
     shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((function, arguments)))
     return F.arrow_udf(neighbour_tasks.batch_caller(shared), result_type)(*AXES)
-
-
-def _vector(lat: Column | str, lon: Column | str) -> list[Column]:
-    return [value.alias(axis) for axis, value in zip(AXES, unit_vector(lat, lon))]

@@ -9,7 +9,7 @@ Inputs need valid ``lat`` and ``lon``. Results have the join ``keys``, the other
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import EARTH_RADIUS_KM, chord_to_km, km_to_chord, unit_vector
-from zonetrail.functions.times import micros, micros_between
+from zonetrail.functions.times import micros
 from zonetrail.operators.tiling import TILE_ROWS, tiled_join, tiled_join_between_owners
 from zonetrail.sinks.scratch import materialize
 
@@ -28,7 +28,8 @@ def within_radius(left: DataFrame, right: DataFrame, radius_km: float, tile_rows
     """Each left row with each right row strictly within the radius. The smaller table should be on the left."""
     grid = _Grid(radius_km)
     joined = tiled_join(grid.probes(left), grid.sites(right), ["_cell"], grid.is_close(), tile_rows)
-    return joined.select(_row("probe", left.columns).alias("left"), _row("site", right.columns).alias("right"), _km())
+    probe, site = {name: f"probe_{name}" for name in left.columns}, {name: f"site_{name}" for name in right.columns}
+    return _pairs(joined, (), left=probe, right=site)
 
 
 def close_pairs(
@@ -67,7 +68,7 @@ def count_close_pairs(points: DataFrame, radius_km: float, keys: Sequence[str])
 
 def is_within(left: str, right: str, radius_km: float) -> Column:
     """Whether two structs of ``lat`` and ``lon`` are strictly within the radius, decided exactly as the joins do."""
-    x, y, z = (a - b for a, b in zip(*(unit_vector(f"{end}.lat", f"{end}.lon") for end in (left, right))))
+    x, y, z = (a - b for a, b in zip(*(unit_vector(f"{end}.lat", f"{end}.lon").values() for end in (left, right))))
     return x * x + y * y + z * z < km_to_chord(radius_km) ** 2
 
 
@@ -83,18 +84,16 @@ def meetings(
     gap = micros(max_gap)
     span_length = 6 * gap + 1
 
-    def span(instant: Column) -> Column:
-        return instant - F.pmod(instant, F.lit(span_length))
+    def span(instant: str) -> str:
+        return f"{instant} - pmod({instant}, {span_length})"
 
     # A visit also goes to the span before its own if it could meet one there. The earlier visit's span counts.
-    instant = F.unix_micros(time)
-    spread = visits.withColumn("_span", F.explode(F.sequence(span(instant - gap), span(instant), F.lit(span_length))))
-    probe_time, site_time = F.col(f"probe_{time}"), F.col(f"site_{time}")
-    condition = (
-        (F.abs(micros_between(probe_time, site_time)) <= gap)
-        & grid.is_close()
-        & (span(F.unix_micros(F.least(probe_time, site_time))) == F.col("_span"))
-        & ((F.col(f"probe_{identity}") < F.col(f"site_{identity}")) | F.expr("_cell > _home"))
+    spans = f"sequence({span(f'unix_micros({time}) - {gap}')}, {span(f'unix_micros({time})')}, {span_length})"
+    spread = visits.selectExpr("*", f"explode({spans}) AS _span")
+    condition = grid.is_close() & F.expr(
+        f"""abs(unix_micros(probe_{time}) - unix_micros(site_{time})) <= {gap}
+        AND {span(f"unix_micros(least(probe_{time}, site_{time}))")} = _span
+        AND (probe_{identity} < site_{identity} OR _cell > _home)"""
     )
     joined = tiled_join_between_owners(
         grid.probes(spread, ["_span"]).where("_cell >= _home"),
@@ -128,72 +127,66 @@ class _Grid:
         return self._reach * self.cell_scale
 
     def is_close(self) -> Column:
-        return F.expr(_SQUARED_CHORD) < km_to_chord(self.radius_km) ** 2
+        """Whether a probe and a site are strictly within the radius."""
+        return F.expr(f"{_SQUARED_CHORD} < {km_to_chord(self.radius_km) ** 2}d")
 
     def sites(self, points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Each point in its own ``_cell``."""
-        return points.select(*_side("site", points.columns, keys), self._own_cell().alias("_cell"))
+        return self._side(points, keys, "site").withColumnRenamed("_home", "_cell")
 
     def probes(self, points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Each point in every ``_cell`` that its radius may reach. ``_home`` is its own cell."""
-        lat, lon, band, cells = F.col("probe_lat"), F.col("probe_lon"), F.col("_band"), F.col("_cells")
+        reach = f"{self._reach}d"
         # How far east and west the radius reaches. Around a pole that is all the way.
-        sweep = F.when(
-            F.abs("lat") + self._reach < 90 - 1e-6,
-            F.degrees(F.asin(math.sin(math.radians(self._reach)) / F.cos(F.radians("lat")))),
-        ).otherwise(180.0)
-        west, east = _step(lon - F.col("_sweep"), cells), _step(lon + F.col("_sweep"), cells)
+        sweep = f"degrees(asin(sin(radians({reach})) / cos(radians(probe_lat))))"
+        sweep = f"if(abs(probe_lat) + {reach} < 89.999999d, {sweep}, 180)"
+        bands = f"sequence({self._band(f'probe_lat - {reach}')}, {self._band(f'probe_lat + {reach}')})"
+        west, east = _step("probe_lon - _sweep", "_cells"), _step("probe_lon + _sweep", "_cells")
         return (
-            points.select(*_side("probe", points.columns, keys), self._own_cell().alias("_home"), sweep.alias("_sweep"))
-            .withColumn("_band", F.explode(F.sequence(self._band(lat - self._reach), self._band(lat + self._reach))))
-            .withColumn("_cells", self._cells_in(band))
-            .withColumn("_step", F.explode(F.sequence(west, F.least(east, west + cells - 1))))
-            .withColumn("_cell", _cell_id(band, F.col("_step"), cells))
-            .drop("_sweep", "_band", "_cells", "_step")
+            self._side(points, keys, "probe")
+            .selectExpr("*", f"{sweep} AS _sweep")
+            .selectExpr("*", f"explode({bands}) AS _band")
+            .selectExpr("*", f"{self._cells_in('_band')} AS _cells")
+            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _cells - 1))) AS _step")
+            .selectExpr("* EXCEPT (_sweep, _band, _cells, _step)", f"{_cell_id('_band', '_step', '_cells')} AS _cell")
         )
 
-    def _band(self, lat: Column) -> Column:
-        return F.floor((lat + 90) / self._height)
+    def _side(self, points: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+        """The keys, and under the side's name all other columns and the unit vector."""
+        own = [f"{name} AS {side}_{name}" for name in points.columns if name not in keys]
+        vector = unit_vector(prefix=f"_{side}_")
+        band = self._band("lat")
+        home = _cell_id(band, _step("lon", self._cells_in(band)), self._cells_in(band))
+        return points.withColumns(vector).selectExpr(*keys, *own, *vector, f"{home} AS _home")
 
-    def _cells_in(self, band: Column) -> Column:
-        middle = (band + 0.5) * self._height - 90
-        return F.greatest(F.floor(360 * F.cos(F.radians(middle)) / self._height), F.lit(1))
+    def _band(self, lat: str) -> str:
+        return f"floor(({lat} + 90) / {self._height}d)"
 
-    def _own_cell(self) -> Column:
-        band = self._band(F.col("lat"))
-        cells = self._cells_in(band)
-        return _cell_id(band, _step(F.col("lon"), cells), cells)
+    def _cells_in(self, band: str) -> str:
+        middle = f"({band} + 0.5d) * {self._height}d - 90"
+        return f"greatest(floor(360 * cos(radians({middle})) / {self._height}d), 1)"
 
 
-def _step(lon: Column, cells: Column) -> Column:
+def _step(lon: str, cells: str) -> str:
     """How many cells east of the 180th meridian a longitude lies, not yet wrapped."""
-    return F.floor((lon + 180) / 360 * cells)
+    return f"floor(({lon} + 180) / 360 * {cells})"
 
 
-def _cell_id(band: Column, step: Column, cells: Column) -> Column:
+def _cell_id(band: str, step: str, cells: str) -> str:
     # Never null, so that the join adds no null filter that would repeat the whole expression.
-    return F.coalesce(F.shiftleft(band, 32) + F.pmod(step, cells), F.lit(-1))
+    return f"coalesce(shiftleft({band}, 32) + pmod({step}, {cells}), -1)"
 
 
-def _side(side: str, columns: Sequence[str], keys: Sequence[str]) -> list[Column | str]:
-    own = [F.col(name).alias(f"{side}_{name}") for name in columns if name not in keys]
-    vector = [value.alias(f"_{side}_{axis}") for axis, value in zip("xyz", unit_vector("lat", "lon"))]
-    return [*keys, *own, *vector]
-
-
-def _row(side: str, columns: Sequence[str]) -> Column:
-    return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in columns))
-
-
-def _km() -> Column:
-    return chord_to_km(F.sqrt(F.expr(_SQUARED_CHORD))).alias("distance_km")
+def _pairs(joined: DataFrame, keys: Sequence[str], **ends: Mapping[str, str]) -> DataFrame:
+    """The keys, a struct of named SQL expressions for each end, and the distance."""
+    structs = (f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})" for fields in ends.values())
+    measured = joined.withColumn("distance_km", chord_to_km(f"sqrt({_SQUARED_CHORD})"))
+    return measured.selectExpr(*keys, *structs, "distance_km").toDF(*keys, *ends, "distance_km")
 
 
 def _in_order(joined: DataFrame, columns: Sequence[str], identity: str, keys: Sequence[str]) -> DataFrame:
-    own = [name for name in columns if name not in keys]
-
-    def pick(first: str, second: str) -> Column:
-        choice = f"if(probe_{identity} < site_{identity}, `{first}_{{0}}`, `{second}_{{0}}`)"
-        return F.struct(*(F.expr(choice.format(name)).alias(name) for name in own))
+    def pick(first: str, second: str) -> dict[str, str]:
+        in_order = f"probe_{identity} < site_{identity}"
+        return {name: f"if({in_order}, {first}_{name}, {second}_{name})" for name in columns if name not in keys}
 
-    return joined.select(*keys, pick("probe", "site").alias("left"), pick("site", "probe").alias("right"), _km())
+    return _pairs(joined, keys, left=pick("probe", "site"), right=pick("site", "probe"))

@@ -15,12 +15,12 @@ def compute_once(rows: DataFrame, name: str, value: Column | None = None) -> Dat
     The optimizer copies a column's expression into every filter that it pushes down. It does not push filters
     through a generator, and a generator over one element keeps the rows as they are.
     """
-    return rows.withColumn(name, F.explode(F.array(F.col(name) if value is None else value)))
+    return rows.withColumn(name, F.explode(F.array(F.expr(name) if value is None else value)))
 
 
 def sums(*names: str) -> list[Column]:
     """The aggregate that adds up each named column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -34,37 +34,36 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Spark applies the limit before the shuffle as well, so a huge group sends only ``k`` rows from each task.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= k)
+    return numbered.where(f"{rank} <= {k}")
 
 
 def least_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys and ``order`` columns of each group's least row, with nulls lowest."""
-    return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(order)})) AS _row")).selectExpr(*keys, "_row.*")
 
 
 def greatest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys and ``order`` columns of each group's greatest row, with nulls lowest."""
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(order)})) AS _row")).selectExpr(*keys, "_row.*")
 
 
 def both_ways(pairs: DataFrame, left: str, right: str, first: str, second: str) -> DataFrame:
     """Each pair twice, as (left, right) and as (right, left), in columns ``first`` and ``second``."""
-    ways = [F.struct(F.col(a).alias(first), F.col(b).alias(second)) for a, b in ((left, right), (right, left))]
-    return pairs.select(F.inline(F.array(*ways)), *(name for name in pairs.columns if name not in (left, right)))
+    ways = ", ".join(f"struct(`{a}` AS {first}, `{b}` AS {second})" for a, b in ((left, right), (right, left)))
+    return pairs.selectExpr(f"inline(array({ways}))", *(name for name in pairs.columns if name not in (left, right)))
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     """Undo a count: each row as often as its column ``times`` says. Huge counts are unfolded by many tasks."""
-    count = F.col(times)
     chunks = (
-        rows.where(count > chunk)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk))))
-        .withColumn(times, F.least(count - F.col("_start"), F.lit(chunk)))
+        rows.where(f"{times} > {chunk}")
+        .selectExpr("*", f"explode(sequence(0, {times} - 1, {chunk})) AS _start")
+        .withColumn(times, F.expr(f"least({times} - _start, {chunk})"))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
         .drop("_start")
     )
-    bounded = rows.where(count <= chunk).unionByName(chunks)
-    return bounded.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), count.cast("int")))).drop("_copy", times)
+    bounded = rows.where(f"{times} <= {chunk}").unionByName(chunks)
+    return bounded.selectExpr("*", f"explode(array_repeat(0, int({times}))) AS _copy").drop("_copy", times)
 
 
 def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

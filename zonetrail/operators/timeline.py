@@ -81,71 +81,52 @@ class Timeline:
         Besides the key and the value it has ``run_no`` (from 1), ``size``, the ordering columns of its ``first``
         and ``last`` row as structs, and the value and time of the rows just ``before`` and ``after`` it.
         """
-        mark = F.struct(self.time, *self.ties)
-        neighbour = F.when(F.lit(False), F.struct(value, self.time))
-        single_rows = rows.select(
-            self.key,
-            value,
-            period_number(self.time, self.slice_length).alias("_lane"),
-            mark.alias("first"),
-            mark.alias("last"),
-            neighbour.alias("before"),
-            neighbour.alias("after"),
-            F.lit(1).alias("size"),
-            F.lit(0).alias("_skipped"),
-            F.lit(0).alias("_piece_no"),
+        order = [self.time, *self.ties]
+        mark = f"struct({', '.join(order)})"
+        unknown = f"if(false, struct({value}, {self.time}), NULL)"
+        single_rows = (
+            rows.withColumn("_lane", period_number(self.time, self.slice_length))
+            # Shuffling and sorting come first, while the rows are still narrow.
+            .repartition(self.key, "_lane")
+            .sortWithinPartitions(self.key, "_lane", *order)
+            .selectExpr("*", f"{mark} first", f"{mark} last", f"{unknown} before", f"{unknown} after")
+            .selectExpr("*", "1 size", "0 _skipped", "0 _piece_no")
         )
-        pieces = self._join_pieces(single_rows, value)
+        pieces = self._join_pieces(single_rows, value, order)
 
         # A piece with a neighbour on both sides is a finished run. The others may go on in another slice.
-        has_before, has_after = F.col("before").isNotNull(), F.col("after").isNotNull()
         edges_together = pieces.withColumns(
             {
-                "_lane": F.when(has_before & has_after, F.col("_lane")),
-                "_skipped": F.when(has_before & ~has_after, F.col("run_no") - 2).otherwise(0),
-                "_piece_no": F.col("run_no"),
+                "_lane": F.expr("if(before IS NOT NULL AND after IS NOT NULL, _lane, NULL)"),
+                "_skipped": F.expr("if(before IS NOT NULL AND after IS NULL, run_no - 2, 0)"),
+                "_piece_no": F.expr("run_no"),
             }
         )
-        runs = self._join_pieces(edges_together, value)
+        runs = self._join_pieces(edges_together, value, [f"first.{self.time}", "_piece_no"])
 
         # Only the runs from edge pieces are numbered along the key so far. The others take their slice's offset.
         opened_in_slice = Window.partitionBy(self.key, period_number(f"first.{self.time}", self.slice_length))
-        offset = F.max(F.when(F.col("_lane").isNull(), F.col("run_no") - F.col("_piece_no"))).over(opened_in_slice)
+        offset = F.expr("max(if(_lane IS NULL, run_no - _piece_no, NULL))").over(opened_in_slice)
         return runs.withColumn("run_no", offset + F.col("_piece_no")).drop("_lane", "_piece_no")
 
-    def _join_pieces(self, pieces: DataFrame, value: str) -> DataFrame:
+    def _join_pieces(self, pieces: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
         """Within each lane of a key, merge consecutive pieces that have the same value."""
-        ordered = Window.partitionBy(self.key, "_lane").orderBy(*(f"first.{name}" for name in [self.time, *self.ties]))
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        linked = pieces.withColumns(
-            {
-                "before": F.coalesce("before", F.lag(F.struct(value, f"last.{self.time}")).over(ordered)),
-                "after": F.coalesce("after", F.lead(F.struct(value, f"first.{self.time}")).over(ordered)),
-                "_seen": F.sum("size").over(so_far),
-            }
-        )
-        opens, closes = (
-            F.col(side).isNull() | ~F.col(f"{side}.{value}").eqNullSafe(F.col(value)) for side in ("before", "after")
-        )
-        opening = F.struct("first", "before", "_piece_no", (F.col("_seen") - F.col("size")).alias("seen"))
-        numbered = linked.withColumns(
-            {
-                "_opening": F.last(F.when(opens, opening), True).over(so_far),
-                "run_no": F.sum(opens.cast("bigint") + F.col("_skipped")).over(so_far),
-            }
-        )
-        return numbered.where(closes).select(
-            self.key,
-            "run_no",
-            value,
-            (F.col("_seen") - F.col("_opening.seen")).alias("size"),
-            "_opening.first",
-            "last",
-            "_opening.before",
-            "after",
-            "_lane",
-            "_opening._piece_no",
-        )
+        in_lane = f"PARTITION BY {self.key}, _lane ORDER BY {', '.join(order)}"
+        so_far = f"{in_lane} ROWS UNBOUNDED PRECEDING"
+        opens, closes = (f"({side} IS NULL OR {side}.{value} IS DISTINCT FROM {value})" for side in ("before", "after"))
+        linked = {
+            "before": F.expr(f"coalesce(before, lag(struct({value}, last.{self.time})) OVER ({in_lane}))"),
+            "after": F.expr(f"coalesce(after, lead(struct({value}, first.{self.time})) OVER ({in_lane}))"),
+            "_seen": F.expr(f"sum(size) OVER ({so_far})"),
+        }
+        opening = f"if({opens}, struct(first, before, _piece_no, _seen - size AS seen), NULL)"
+        numbered = {
+            "_opening": F.expr(f"last({opening}) IGNORE NULLS OVER ({so_far})"),
+            "run_no": F.expr(f"sum(int({opens}) + _skipped) OVER ({so_far})"),
+        }
+        from_opening = ("_seen - _opening.seen AS size", "_opening.first", "_opening.before", "_opening._piece_no")
+        closing = pieces.withColumns(linked).withColumns(numbered).where(closes)
+        return closing.selectExpr(self.key, "run_no", value, *from_opening, "last", "after", "_lane")
 
 
 def _earlier(ordered: WindowSpec) -> WindowSpec:

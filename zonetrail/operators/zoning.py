@@ -1,10 +1,12 @@
 """Assigning positions to the zone with the nearest centre."""
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from zonetrail.functions.geo import Vector, chord_to_km, unit_vector, vector_of
 from zonetrail.functions.times import wall_clock
@@ -33,8 +35,8 @@ class Zones:
 
     def __init__(self, listed: DataFrame, *, legacy_angles: bool = False, inline_limit: int = MAX_INLINE_CENTRES):
         self.table = listed.where("usable")
-        self._angle_scale = math.degrees(1) if legacy_angles else 1.0
-        head = self.table.select(*_ATTRIBUTES).take(inline_limit + 1)
+        self._legacy_angles = legacy_angles
+        head = self.table.take(inline_limit + 1)
         if not head:
             raise NoUsableZoneError("The zone list has no zone with valid coordinates")
         self._inline = sorted(head, key=lambda zone: zone.zone_id) if len(head) <= inline_limit else None
@@ -45,28 +47,22 @@ class Zones:
         ``details`` names further columns to add: ``distance_km`` to the centre, ``local_time`` of the row's
         ``event_time``, or columns of the zone list. All get ``prefix``, and all are null without a position.
         """
-        lat, lon = F.col("lat") * self._angle_scale, F.col("lon") * self._angle_scale
-        listed = {"timezone" if name == "local_time" else name for name in details if name != "distance_km"}
-        if self._inline:
-            centres = [vector_of(zone.lat * self._angle_scale, zone.lng * self._angle_scale) for zone in self._inline]
-            found = with_nearest_centre(rows, unit_vector(lat, lon), centres)
-            values = {name: F.get(self._values(name), F.col("centre") - 1) for name in ["zone_id", *listed]}
-        else:
-            found = self._search(rows, lat, lon)
-            values = {name: F.col(f"_zone.{name}") for name in ["zone_id", *listed]}
-        if "distance_km" in details:
-            values["distance_km"] = chord_to_km(F.col("chord"))
+        listed = [name for name in details if name in _ATTRIBUTES]
+        found = self._compare(rows) if self._inline else self._search(rows)
+        derived = {"distance_km": chord_to_km("_chord"), "local_time": wall_clock("event_time", "_timezone")}
         if "local_time" in details:
-            values["local_time"] = wall_clock("event_time", values["timezone"])
-        return found.select(*rows.columns, *(values[name].alias(prefix + name) for name in ["zone_id", *details]))
+            listed.append("timezone")
+        added = {prefix + name: derived.get(name, F.expr(f"_{name}")) for name in ["zone_id", *details]}
+        described = self.describe(found, *listed, prefix="_", key="_zone_id") if listed else found
+        return described.withColumns(added).selectExpr(*rows.columns, *added)
 
-    def describe(self, rows: DataFrame, *attributes: str, prefix: str = "") -> DataFrame:
-        """Add columns of the zone list, under ``prefix``, to rows that have a ``zone_id``."""
+    def describe(self, rows: DataFrame, *attributes: str, prefix: str = "", key: str = "zone_id") -> DataFrame:
+        """Add columns of the zone list, under ``prefix``, to rows that have a zone's id in column ``key``."""
         if not self._inline:
-            listed = self.table.select("zone_id", *(F.col(name).alias(prefix + name) for name in attributes))
-            return rows.join(listed, "zone_id", "left")
-        index = F.array_position(self._values("zone_id"), F.col("zone_id")).cast("int") - 1
-        return rows.withColumns({prefix + name: F.get(self._values(name), index) for name in attributes})
+            listed = self.table.selectExpr(f"zone_id AS {key}", *(f"{name} AS {prefix}{name}" for name in set(attributes)))
+            return rows.join(listed, key, "left")
+        number = F.array_position(self._values("zone_id"), F.expr(key)).cast("int")
+        return rows.withColumns({prefix + name: F.get(self._values(name), number - 1) for name in attributes})
 
     def for_each(self, rows: DataFrame) -> DataFrame:
         """Each row once per zone, with its ``zone_id``."""
@@ -74,37 +70,36 @@ class Zones:
         return rows.withColumn("_ids", ids).withColumn("zone_id", F.explode("_ids")).drop("_ids")
 
     def _values(self, attribute: str) -> Column:
-        return F.lit([zone[attribute] for zone in self._inline]).cast(
-            f"array<{self.table.schema[attribute].dataType.simpleString()}>"
-        )
-
-    def _search(self, rows: DataFrame, lat: Column, lon: Column) -> DataFrame:
-        sites = self.table.select(
-            F.col("zone_id").alias("site_id"),
-            (F.col("lat") * self._angle_scale).alias("lat"),
-            (F.col("lng") * self._angle_scale).alias("lon"),
-        )
-        nearest = F.get("nearest", 0)
-        found = with_nearest_sites(rows, sites, k=1, lat=lat, lon=lon).withColumn("chord", nearest["chord"])
-        listed = self.table.select(F.struct(*_ATTRIBUTES).alias("_zone"))
-        return found.join(listed, nearest["site_id"] == F.col("_zone.zone_id"), "left")
-
-
-def with_nearest_centre(rows: DataFrame, vector: Sequence[Column], centres: Sequence[Vector]) -> DataFrame:
-    """Add ``centre``, the number (from 1) of the first centre nearest to a unit vector, and the ``chord`` to it."""
-    axes = ("_x", "_y", "_z")
-    squared_chords = ", ".join(
-        " + ".join(f"({axis} - {value!r}d) * ({axis} - {value!r}d)" for axis, value in zip(axes, centre))
-        for centre in centres
-    )
+        """One column of the inlined list as a constant array."""
+        as_json = F.lit(json.dumps([zone[attribute] for zone in self._inline]))
+        return F.from_json(as_json, ArrayType(self.table.schema[attribute].dataType))
+
+    def _angles(self, lat: str, lon: str) -> tuple[str, str]:
+        return (f"degrees({lat})", f"degrees({lon})") if self._legacy_angles else (lat, lon)
+
+    def _compare(self, rows: DataFrame) -> DataFrame:
+        scale = math.degrees(1) if self._legacy_angles else 1
+        centres = [vector_of(zone.lat * scale, zone.lng * scale) for zone in self._inline]
+        found = with_nearest_centre(rows, centres, *self._angles("lat", "lon"), prefix="_")
+        return found.withColumn("_zone_id", F.element_at(self._values("zone_id"), F.expr("_centre")))
+
+    def _search(self, rows: DataFrame) -> DataFrame:
+        sites = self.table.selectExpr("zone_id", *self._angles("lat", "lng")).toDF("site_id", "lat", "lon")
+        found = with_nearest_sites(rows, sites, 1, *self._angles("lat", "lon"))
+        return found.selectExpr("*", "nearest[0].site_id AS _zone_id", "nearest[0].chord AS _chord")
+
+
+def with_nearest_centre(
+    rows: DataFrame, centres: Sequence[Vector], lat: str = "lat", lon: str = "lon", prefix: str = ""
+) -> DataFrame:
+    """Add, under ``prefix``, the number (from 1) of the first nearest ``centre`` and the ``chord`` to it."""
     # NaN stands in for null, which keeps a null check per term out of the generated code.
-    filled = {axis: F.coalesce(value, F.lit(math.nan)) for axis, value in zip(axes, vector)}
-    compared = (
-        rows.withColumns(filled)
-        .withColumn("_squares", F.expr(f"array({squared_chords})"))
-        .withColumn("_least", F.nanvl(F.array_min("_squares"), F.lit(None)))
-    )
-    best = F.struct(
-        F.array_position("_squares", F.col("_least")).cast("int").alias("centre"), F.sqrt("_least").alias("chord")
+    vector = {axis: F.coalesce(value, F.lit(math.nan)) for axis, value in unit_vector(lat, lon, "_").items()}
+    squares = ", ".join(
+        " + ".join(f"({axis} - {value!r}d) * ({axis} - {value!r}d)" for axis, value in zip(vector, centre))
+        for centre in centres
     )
-    return compute_once(compared, "_best", best).select(*rows.columns, "_best.*")
+    compared = rows.withColumns(vector).selectExpr("*", f"array({squares}) AS _squares")
+    compared = compared.selectExpr("*", "nanvl(array_min(_squares), NULL) AS _least")
+    best = F.expr(f"struct(int(array_position(_squares, _least)) AS {prefix}centre, sqrt(_least) AS {prefix}chord)")
+    return compute_once(compared, "_best", best).selectExpr(*rows.columns, "_best.*")

@@ -3,19 +3,22 @@
 By default weeks and months are plain numbers, so different years are pooled. ``by_year`` keeps years apart.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.times import HOUR, period_number, utc_date
 from zonetrail.operators.rows import least_per_group, repeat_rows, union_all
 from zonetrail.plans.zoned import MESSAGE_ORDER
-from zonetrail.sources.events import TYPE_COUNTS, counts_by_type
+from zonetrail.sinks.scratch import materialize
+from zonetrail.sources.events import MESSAGE, TYPE_COUNTS, counts_by_type
 
 PERIODS = ("week", "month")
 
 # Each count, and what the mart calls it after ``week_`` or ``month_``.
 MEASURES = {"messages": "message", "reactions": "reaction", "subscriptions": "subscription", "registrations": "user"}
 
+_DAY = ["zone_id", "event_date"]
+
 
 def first_messages(messages: DataFrame) -> DataFrame:
     """Each user's first zoned message, which counts as their registration.
@@ -35,21 +38,49 @@ def registration_table(registrations: DataFrame) -> DataFrame:
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """Zoned events counted by type for each ``zone_id`` and ``event_date``."""
-    return events.groupBy("zone_id", "event_date").agg(*counts_by_type())
+    return events.groupBy(*_DAY).agg(*counts_by_type())
+
+
+def daily_registrations(registrations: DataFrame) -> DataFrame:
+    """``first_messages`` counted for each ``zone_id`` and ``event_date``."""
+    dated = registrations.withColumn("event_date", utc_date("event_time"))
+    return dated.groupBy(*_DAY).agg(F.count("*").alias("registrations"))
 
 
-def activity_mart(daily: DataFrame, registrations: DataFrame, by_year: bool = False) -> DataFrame:
-    """One row per month, week and zone with the totals of that whole week and that whole month.
+def daily_activity(events: DataFrame) -> DataFrame:
+    """``daily_counts`` and ``daily_registrations`` together, in a single pass over the events.
+
+    Events without a zone or a date may be among them. They are counted under null and never register anyone.
+    """
+    can_register = f"event_type = '{MESSAGE}' AND zone_id IS NOT NULL AND event_time IS NOT NULL"
+    per_day_and_per_sender = (
+        events.selectExpr("*", f"if({can_register}, user_id, NULL) sender", f"struct({', '.join(MESSAGE_ORDER)}) mark")
+        .groupingSets([_DAY, ["sender"]], *_DAY, "sender")
+        .agg(*counts_by_type(), F.min("mark").alias("first"), F.expr("grouping(sender) = 1 AS is_day"))
+    )
+    as_days = {
+        "zone_id": F.expr("if(is_day, zone_id, first.zone_id)"),
+        "event_date": F.when(F.col("is_day"), F.col("event_date")).otherwise(utc_date("first.event_time")),
+        **{count: F.expr(f"if(is_day, {count}, 0)") for count in TYPE_COUNTS},
+        "registrations": F.expr("int(NOT is_day)"),
+    }
+    counted = per_day_and_per_sender.where("is_day OR sender IS NOT NULL").withColumns(as_days)
+    return counted.groupBy(*_DAY).agg(*_measure_sums())
+
+
+def activity_mart(daily: DataFrame, by_year: bool = False) -> DataFrame:
+    """From ``daily_activity``: one row per month, week and zone with the totals of that whole week and whole month.
 
     A week that straddles two months has two rows with the same week totals.
     """
     calendar = _calendar(F.col("event_date"), by_year)
-    registered = registrations.select("zone_id", utc_date("event_time").alias("event_date"), _one_registration())
-    cells = union_all(daily, registered).withColumns(calendar).groupBy(*calendar, "zone_id").agg(*_measure_sums())
-    totals = (
-        F.sum(count).over(_period_of_zone(period, by_year)).alias(column) for period, count, column in _mart_columns()
-    )
-    return cells.repartition("zone_id").select(*calendar, "zone_id", *totals)
+    totals = {
+        column: F.expr(f"sum({count}) OVER ({_zone_and_period(period, by_year)})")
+        for period, count, column in _mart_columns()
+    }
+    # A zone has one row per day here, so one shuffle by zone serves the grouping and both windows.
+    by_zone = daily.dropna(subset=_DAY).repartition("zone_id").withColumns(calendar)
+    return by_zone.groupBy(*calendar, "zone_id").agg(*_measure_sums()).withColumns(totals).drop(*MEASURES)
 
 
 def period_totals(mart: DataFrame, period: str) -> DataFrame:
@@ -64,40 +95,34 @@ def running_activity_mart(events: DataFrame, registrations: DataFrame, by_year:
     A busy zone's month is too much for one window. Sums run within each hour, on top of those of the earlier hours.
     """
     calendar = _calendar(utc_date("event_time"), by_year)
-    flags = (F.expr(f"int(event_type = '{MEASURES[count]}') AS {count}") for count in TYPE_COUNTS)
-    moments = (
-        union_all(
-            events.select("zone_id", "event_time", *flags),
-            registrations.select("zone_id", "event_time", _one_registration()),
-        )
-        .groupBy("zone_id", "event_time")
-        .agg(*_measure_sums())
-        .withColumns({**calendar, "hour": period_number("event_time", HOUR)})
+    flags = (f"int(event_type = '{MEASURES[count]}') AS {count}" for count in TYPE_COUNTS)
+    counted = union_all(
+        events.selectExpr("zone_id", "event_time", *flags),
+        registrations.selectExpr("zone_id", "event_time", "1 AS registrations"),
     )
+    moments = materialize(counted.groupBy("zone_id", "event_time").agg(*_measure_sums()), "moments")
+    moments = moments.withColumns({**calendar, "hour": period_number("event_time", HOUR)})
 
-    earlier_hours, so_far = {}, {}
-    in_hour = Window.partitionBy("zone_id", "hour").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    offsets, running = {}, {}
+    this_hour = "PARTITION BY zone_id, hour ORDER BY event_time ROWS UNBOUNDED PRECEDING"
     for period, count, column in _mart_columns():
-        before = _period_of_zone(period, by_year).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-        earlier_hours[column] = F.zeroifnull(F.sum(count).over(before))
-        so_far[column] = F.col(column) + F.sum(count).over(in_hour)
+        earlier = f"{_zone_and_period(period, by_year)} ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        offsets[column] = F.expr(f"coalesce(sum({count}) OVER ({earlier}), 0)")
+        running[f"{count}_so_far"] = F.expr(f"sum({count}) OVER ({this_hour})")
 
     hours = moments.groupBy("zone_id", "hour", *calendar).agg(*_measure_sums()).repartition("zone_id")
-    offsets = hours.withColumns(earlier_hours).select("zone_id", "hour", *earlier_hours)
-    running = moments.join(offsets, ["zone_id", "hour"]).withColumns({**so_far, "events": F.expr(" + ".join(TYPE_COUNTS))})
-    return repeat_rows(running.select("event_time", *calendar, "zone_id", *so_far, "events"), "events")
+    joined = moments.withColumns(running).join(hours.withColumns(offsets).drop(*calendar, *MEASURES), ["zone_id", "hour"])
+    totals = (f"{column} + {count}_so_far AS {column}" for _, count, column in _mart_columns())
+    rows = joined.selectExpr("event_time", *calendar, "zone_id", *totals, f"{' + '.join(TYPE_COUNTS)} AS events")
+    return repeat_rows(rows, "events")
 
 
 def _mart_columns() -> list[tuple[str, str, str]]:
     return [(period, count, f"{period}_{name}") for period in PERIODS for count, name in MEASURES.items()]
 
 
-def _one_registration() -> Column:
-    return F.lit(1).alias("registrations")
-
-
 def _measure_sums() -> list[Column]:
-    return [F.zeroifnull(F.sum(count)).alias(count) for count in MEASURES]
+    return [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in MEASURES]
 
 
 def _calendar(day: Column, by_year: bool) -> dict[str, Column]:
@@ -109,5 +134,5 @@ def _period_keys(period: str, by_year: bool) -> list[str]:
     return [{"week": "week_year", "month": "year"}[period], period] if by_year else [period]
 
 
-def _period_of_zone(period: str, by_year: bool) -> WindowSpec:
-    return Window.partitionBy("zone_id", *_period_keys(period, by_year))
+def _zone_and_period(period: str, by_year: bool) -> str:
+    return f"PARTITION BY zone_id, {', '.join(_period_keys(period, by_year))}"

@@ -101,10 +101,10 @@ def sessions(raw: DataFrame, zones: Zones, max_pause: timedelta = 30 * MINUTE) -
         )
     )
     in_order = Window.partitionBy("user_id").orderBy("start")
-    after_pause = micros_between(F.lag("end").over(in_order), "start") > micros(max_pause)
+    after_pause = micros_between("previous_end", "start") > micros(max_pause)
     return (
-        periods.withColumn("after_pause", after_pause)
-        .withColumn("session", F.count_if("after_pause").over(in_order))
+        periods.withColumn("previous_end", F.lag("end").over(in_order))
+        .withColumn("session", F.count_if(after_pause).over(in_order))
         .groupBy("user_id", "session")
         .agg(
             F.min("start").alias("session_start"),

@@ -18,7 +18,7 @@ def _registrations(tables: Tables) -> DataFrame:
 
 
 def _mart(tables: Tables) -> DataFrame:
-    return mart.activity_mart(mart.daily_counts(_events(tables)), _registrations(tables))
+    return mart.activity_mart(mart.daily_activity(_events(tables)))
 
 
 def registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonetrail.functions.times import utc_hour_start
 from zonetrail.operators.rows import label_changes, sums, union_all
 from zonetrail.operators.zoning import Zones
-from zonetrail.plans.activity.mart import activity_mart, daily_counts, first_messages
+from zonetrail.plans.activity.mart import activity_mart, daily_counts, daily_registrations, first_messages
 from zonetrail.plans.location.positions import last_seen, latest_messages
 from zonetrail.plans.social.recommendations import zoned_recommendations
 from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
@@ -97,7 +97,7 @@ class ZoneActivityTable(IncrementalTable):
             lambda: self.store.replace("daily", daily),
             lambda: self.store.replace("registrations", first_messages(self._with_stored("registrations", messages))),
         )
-        return activity_mart(daily, registrations)
+        return activity_mart(union_all(daily, daily_registrations(registrations)))
 
 
 class HourlyCountTable(IncrementalTable):

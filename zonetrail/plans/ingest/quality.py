@@ -11,15 +11,16 @@ from zonetrail.sources.events import actor, content_key, event_time, has_positio
 
 
 def _faults() -> dict[str, Column]:
-    return {"no_actor": actor().isNull(), "no_time": event_time().isNull(), "no_position": ~has_position()}
+    return {"no_actor": actor().isNull(), "no_time": F.isnull("event_time"), "no_position": ~has_position()}
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per ``load_date`` and ``event_type``: how many rows there are, and how many are defective, late or repeated."""
     faults = _faults()
-    flags = {**faults, "late_rows": utc_date(event_time()) < F.col("load_date")}
+    flags = {**faults, "late_rows": utc_date("event_time") < F.col("load_date")}
     contents = (
-        raw.withColumns({**flags, "content": F.unhex(content_key())})
+        raw.withColumn("event_time", event_time())
+        .withColumns({**flags, "content": F.unhex(content_key())})
         .groupBy("load_date", "event_type", "content", *flags)
         .count()
         .withColumn("defective", F.greatest(*faults))
@@ -34,7 +35,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
 def defective_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that lack an actor, a time or a position, unchanged, with the list of ``reasons``."""
     reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in _faults().items())))
-    return compute_once(raw, "reasons", reasons).where(F.size("reasons") > 0)
+    checked = compute_once(raw.withColumn("event_time", event_time()), "event_time")
+    return checked.where(F.greatest(*_faults().values())).select(*raw.columns, reasons.alias("reasons"))
 
 
 def validate_events(raw: DataFrame, output_dir: str) -> DataFrame:
@@ -47,13 +49,6 @@ def validate_events(raw: DataFrame, output_dir: str) -> DataFrame:
     return report
 
 
-def count_gaps(events: DataFrame) -> dict[str, int]:
-    """How many typed events there are, and how many of them lack an actor, a time or a position."""
-    needed = {"no_actor": "user_id", "no_time": "event_time", "no_position": "lat"}
-    gaps = (F.count_if(F.isnull(column)).alias(gap) for gap, column in needed.items())
-    return events.agg(F.count("*").alias("rows"), *gaps).first().asDict()
-
-
 def identified_events(raw: DataFrame) -> DataFrame:
     """One row per distinct content, under an ``event_key`` that depends on that content alone."""
     described = raw.select(

@@ -30,9 +30,9 @@ def fit_centres(raw: DataFrame, zones: Zones, k: int = 24) -> DataFrame:
 
     positions = F.element_at(F.lit([list(position_of(centre)) for centre in centres]), F.col("centre"))
     fitted = (
-        _assign(spots, centres)
+        with_nearest_centre(spots, centres)
         .groupBy("centre")
-        .agg(F.sum("events").alias("event_count"), _mean(chord_to_km(F.col("chord"))).alias("mean_km"))
+        .agg(F.sum("events").alias("event_count"), _mean(chord_to_km("chord")).alias("mean_km"))
         .withColumns({"lat": positions[0], "lon": positions[1]})
         .withColumnRenamed("centre", "centre_id")
     )
@@ -46,7 +46,7 @@ def _first_centres(points: DataFrame, zones: Zones, k: int) -> list[Vector]:
     centres = [vector_of(zone.lat, zone.lng) for rank, zone in enumerate(ranked) if zone.events or rank == 0]
     while len(centres) < k:
         misfit = F.col("events") * F.col("chord") ** 2
-        worst = _assign(points, centres).orderBy(misfit.desc(), "lat", "lon").first()
+        worst = with_nearest_centre(points, centres).orderBy(misfit.desc(), "lat", "lon").first()
         if not worst or worst.chord < km_to_chord(_SETTLED_KM):
             break
         centres.append(vector_of(worst.lat, worst.lon))
@@ -55,9 +55,9 @@ def _first_centres(points: DataFrame, zones: Zones, k: int) -> list[Vector]:
 
 def _settle(points: DataFrame, centres: list[Vector]) -> list[Vector]:
     """Move each centre to the mean of its points until all of them already lie close to that mean."""
-    resultant = F.array(*(F.sum(F.col("events") * axis) for axis in unit_vector("lat", "lon")))
+    resultant = F.array(*(F.sum(F.col("events") * axis) for axis in unit_vector().values()))
     for _ in range(_MAX_STEPS):
-        means = dict(_assign(points, centres).groupBy("centre").agg(resultant).collect())
+        means = dict(with_nearest_centre(points, centres).groupBy("centre").agg(resultant).collect())
         moved = [_snap(means.get(number, centre)) for number, centre in enumerate(centres, start=1)]
         if max(map(math.dist, centres, moved)) < km_to_chord(_SETTLED_KM):
             break
@@ -65,10 +65,6 @@ def _settle(points: DataFrame, centres: list[Vector]) -> list[Vector]:
     return centres
 
 
-def _assign(points: DataFrame, centres: list[Vector]) -> DataFrame:
-    return with_nearest_centre(points, unit_vector("lat", "lon"), centres)
-
-
 def _mean(value: Column) -> Column:
     return F.sum(value * F.col("events")) / F.sum("events")
 

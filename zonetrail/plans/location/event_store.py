@@ -1,87 +1,115 @@
-"""Events with their zone, stored as Parquet by ``event_date`` for later jobs to read a few days at a time."""
+"""Events stored together with their zone, so that later jobs need not parse and assign them again."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.functions.times import utc_date
 from zonetrail.operators.zoning import Zones
 from zonetrail.session import side_by_side
 from zonetrail.sinks.merge import insert_missing
-from zonetrail.sinks.parquet import LOAD_COLUMN, overwrite, read_like, replace_partitions
+from zonetrail.sinks.parquet import LOAD_COLUMN, replace_partitions, replace_table
 from zonetrail.sinks.reports import write_report
-from zonetrail.sinks.scratch import materialize_measured
+from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import content_key, dated, located, typed_events
 
-_EVENT_COLUMNS = ("event_type", "message_id", "user_id", "event_time", "event_date", "lat", "lon")
-_ZONE_DETAILS = ("city", "distance_km", "local_time")
-_ZONE_COLUMNS = ("zone_id", *_ZONE_DETAILS)
-_MOVE = ("zone_id", "new_zone_id", "city", "new_city")
-
-
-def write_store(raw: DataFrame, zones: Zones, path: str) -> DataFrame:
-    """Replace the store with every located event, repeats included, and return it.
-
-    Undated events go to the partition for null. How many events have no position is reported beside the data.
-    """
-    events = typed_events(raw)
-    stored, unlocated = side_by_side(
-        raw.sparkSession,
-        lambda: overwrite(_store_rows(located(events), zones), path, ["event_date"]),
-        events.where("lat IS NULL").count,
-    )
-    write_report(raw.sparkSession, path, {"no_position": unlocated})
-    return stored
-
-
-def merge_delivery(raw: DataFrame, zones: Zones, path: str) -> DataFrame:
-    """Add the dated, located events that a store of distinct events lacks, each to its own day however late it is.
-
-    Returns the stored events, with ``inserted`` true for those that this call added. The store is created if need be.
-    """
-    distinct = dated(located(typed_events(raw, event_key=F.unhex(content_key())))).drop("load_date").distinct()
-    rows = _store_rows(distinct, zones, "event_key")
-    load_id = insert_missing(rows, path, ["event_key"], "event_date")
-    stored = read_like(rows.withColumn(LOAD_COLUMN, F.lit(load_id)), path)
-    return stored.withColumn("inserted", F.col(LOAD_COLUMN) == load_id)
-
-
-def merge_summary(stored: DataFrame) -> DataFrame:
-    """Per day and zone of a ``merge_delivery`` result: the events before the merge, inserted by it, and after it."""
-    return stored.groupBy("event_date", "zone_id").agg(
-        F.count_if(~F.col("inserted")).alias("rows_before"),
-        F.count_if("inserted").alias("rows_inserted"),
-        F.count("*").alias("rows_after"),
-    )
-
-
-def revise_store(stored: DataFrame, zones: Zones, path: str) -> DataFrame:
-    """Bring the store that ``stored`` reads from ``path`` in line with a new edition of the zone list.
-
-    Only days with a changed event are rewritten. Returns how many events and users went from which zone to which.
-    """
-    compared = zones.assign(stored, *_ZONE_DETAILS, prefix="new_")
-    moves, measured = materialize_measured(
-        compared.groupBy(*_MOVE, "user_id", F.when(_differs(*_ZONE_COLUMNS), F.col("event_date")).alias("day"))
-        .agg(F.count("*").alias("events"), F.bool_or(_differs(*_ZONE_COLUMNS)).alias("stale")),
-        "zone-moves",
-        days=F.collect_set("day"),
-        undated=F.bool_or(F.col("stale") & F.isnull("day")),
-    )
-    if measured["days"] or measured["undated"]:
-        day = F.col("event_date")
-        affected = stored.where(day.isin(list(measured["days"])) | (day.isNull() & F.lit(measured["undated"])))
-        revised = zones.assign(affected.drop(*_ZONE_COLUMNS), *_ZONE_DETAILS).select(*stored.columns)
-        replace_partitions(revised, path, [name for name in ("event_date", LOAD_COLUMN) if name in stored.columns])
-    return (
-        moves.groupBy(*_MOVE)
-        .agg(F.sum("events").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
-        .withColumn("changed", _differs("zone_id", "city"))
-        .withColumnsRenamed({"zone_id": "old_zone_id", "city": "old_city"})
-    )
-
-
-def _store_rows(events: DataFrame, zones: Zones, *extra: str) -> DataFrame:
-    rows = events.withColumn("event_date", utc_date("event_time")).select(*_EVENT_COLUMNS, *extra)
+# Daily jobs read a store by day. A changed zone touches every day, but only a few ten-degree regions of the map.
+BY_DAY = "event_date"
+BY_REGION = "region"
+
+_EVENT_COLUMNS = {
+    "event_type": "string",
+    "message_id": "bigint",
+    "user_id": "bigint",
+    "event_time": "timestamp",
+    "event_date": "date",
+    "lat": "double",
+    "lon": "double",
+}
+_ZONE_DETAILS = {"city": "string", "distance_km": "double", "local_time": "timestamp_ntz"}
+_ZONE_COLUMNS = {"zone_id": "bigint", **_ZONE_DETAILS}
+
+
+@dataclass(frozen=True)
+class EventStore:
+    """Every located event of a history, repeats included, as a Parquet table that is partitioned by ``layout``."""
+
+    spark: SparkSession
+    path: str
+    layout: str = BY_DAY
+
+    def read(self) -> DataFrame:
+        """The stored events."""
+        return _read(self.spark, self.path, {BY_REGION: "int"} if self.layout == BY_REGION else {})
+
+    def replace(self, raw: DataFrame, zones: Zones) -> None:
+        """Fill the store anew. Undated events are kept, and the number without a position goes into the report."""
+        events = typed_events(raw)
+        rows = _with_zones(located(events), zones)
+        if self.layout == BY_REGION:
+            rows = rows.selectExpr("*", f"int(floor(lat / 10 + 9) * 100 + floor(lon / 10 + 18)) AS {BY_REGION}")
+        _, unlocated = side_by_side(
+            self.spark, lambda: replace_table(rows, self.path, [self.layout]), events.where("lat IS NULL").count
+        )
+        write_report(self.spark, self.path, {"no_position": unlocated})
+
+    def revise(self, zones: Zones) -> DataFrame:
+        """Apply a new edition of the zone list, and return how many events and users went from which zone to which.
+
+        Only partitions with a changed event are rewritten, so applying an edition a second time writes nothing.
+        """
+        stored = self.read()
+        move = ["zone_id", "new_zone_id", "city", "new_city"]
+        moves = materialize(
+            zones.assign(stored, *_ZONE_DETAILS, prefix="new_")
+            .withColumn("stale", _differs(*_ZONE_COLUMNS))
+            .groupBy(*move, "user_id", "stale", F.expr(f"if(stale, {self.layout}, NULL) AS stale_partition"))
+            .count(),
+            "zone-moves",
+        )
+        if stale := [value for (value,) in moves.where("stale").select("stale_partition").distinct().collect()]:
+            affected = stored.where(F.col(self.layout).isin(stale) | (F.isnull(self.layout) & F.lit(None in stale)))
+            replace_partitions(zones.assign(affected.drop(*_ZONE_COLUMNS), *_ZONE_DETAILS), self.path, [self.layout])
+        return (
+            moves.groupBy(*move)
+            .agg(F.sum("count").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
+            .withColumn("changed", _differs("zone_id", "city"))
+            .withColumnsRenamed({"zone_id": "old_zone_id", "city": "old_city"})
+        )
+
+
+@dataclass(frozen=True)
+class DistinctEventStore:
+    """Each distinct dated, located event once, by day. It grows by merging deliveries."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame:
+        """The stored events, with their ``event_key`` and the ``load_id`` of the merge that brought them."""
+        return _read(self.spark, self.path, {"event_key": "binary", LOAD_COLUMN: "string"})
+
+    def merge(self, raw: DataFrame, zones: Zones) -> str:
+        """Add the events that the store lacks, each to its own day however late it is, and return the load id."""
+        events = dated(located(typed_events(raw, event_key=F.unhex(content_key())))).drop("load_date").distinct()
+        return insert_missing(_with_zones(events, zones, "event_key"), self.path, ["event_key"], BY_DAY)
+
+    def summary(self, load_id: str) -> DataFrame:
+        """Per day and zone: the events from other merges, from this one, and in all."""
+        inserted = F.col(LOAD_COLUMN) == load_id
+        per_day = self.read().groupBy("event_date", "zone_id")
+        counts = per_day.agg(F.count_if(~inserted).alias("rows_before"), F.count_if(inserted).alias("rows_inserted"))
+        return counts.selectExpr("*", "rows_before + rows_inserted AS rows_after")
+
+
+def _read(spark: SparkSession, path: str, extra: dict[str, str]) -> DataFrame:
+    columns = {**_EVENT_COLUMNS, **_ZONE_COLUMNS, **extra}
+    return spark.read.schema(", ".join(map(" ".join, columns.items()))).parquet(path).selectExpr(*columns)
+
+
+def _with_zones(events: DataFrame, zones: Zones, *extra: str) -> DataFrame:
+    rows = events.withColumn("event_date", utc_date("event_time")).selectExpr(*_EVENT_COLUMNS, *extra)
     return zones.assign(rows, *_ZONE_DETAILS)
 
 

@@ -34,7 +34,7 @@ def closest_users(positions: DataFrame, k: int = 5) -> DataFrame:
         "user_id",
         (F.col("index") + 1).alias("neighbour_rank"),
         F.col("other.site_id").alias("neighbour_id"),
-        chord_to_km(F.col("other.chord")).alias("distance_km"),
+        chord_to_km("other.chord").alias("distance_km"),
     )
 
 

@@ -18,10 +18,9 @@ def place_messages(raw: DataFrame, places: DataFrame) -> DataFrame:
     """Every located message with the place whose centre is nearest, however far; null if no place is usable."""
     places = _usable(places)
     messages = located(typed_events(raw, [MESSAGE])).select("message_id", "user_id", "event_time", "lat", "lon")
-    nearest = F.get("nearest", 0)
     return (
         with_nearest_sites(messages, places.withColumnRenamed("place_id", "site_id"), k=1)
-        .withColumns({"place_id": nearest["site_id"], "distance_km": chord_to_km(nearest["chord"])})
+        .withColumns({"place_id": F.expr("nearest[0].site_id"), "distance_km": chord_to_km("nearest[0].chord")})
         .join(places.select("place_id", "place_name"), "place_id", "left")
         .select(*messages.columns, "place_id", "place_name", "distance_km")
     )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetrail.plans.location import audit, event_store, nearness, places, positions
+from zonetrail.plans.location import audit, nearness, places, positions
+from zonetrail.plans.location.event_store import BY_REGION, DistinctEventStore, EventStore
 from zonetrail.plans.location.positions import user_positions
 from zonetrail.plans.social.relations import contact_pairs
 from zonetrail.plans.travel.movement import user_fixes
@@ -14,21 +15,25 @@ from zonetrail.sources.tables import Tables
 def nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located event with its nearest zone, stored by day."""
     tables = Tables(spark, data_dir)
-    return event_store.write_store(tables.events, tables.zones, scratch_path(spark, "zoned-events"))
+    store = EventStore(spark, scratch_path(spark, "zoned-events"))
+    store.replace(tables.events, tables.zones)
+    return store.read()
 
 
 def zoned_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the new delivery adds to the store of distinct zoned events, per day and zone."""
-    tables, store = Tables(spark, data_dir), scratch_path(spark, "zoned-events")
-    event_store.merge_delivery(tables.events, tables.zones, store)
-    return event_store.merge_summary(event_store.merge_delivery(tables.new_events, tables.zones, store))
+    tables = Tables(spark, data_dir)
+    store = DistinctEventStore(spark, scratch_path(spark, "zoned-events"))
+    store.merge(tables.events, tables.zones)
+    return store.summary(store.merge(tables.new_events, tables.zones))
 
 
 def zone_revision_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stored events move between zones when the revised zone list is applied to them."""
-    tables, store = Tables(spark, data_dir), scratch_path(spark, "zoned-events")
-    stored = event_store.write_store(tables.events, tables.zones, store)
-    return event_store.revise_store(stored, tables.revised_zones, store)
+    tables = Tables(spark, data_dir)
+    store = EventStore(spark, scratch_path(spark, "zoned-events"), BY_REGION)
+    store.replace(tables.events, tables.zones)
+    return store.revise(tables.revised_zones)
 
 
 def legacy_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from zonetrail.operators.rows import union_all
 from zonetrail.operators.zoning import Zones
-from zonetrail.plans.ingest.quality import count_gaps
 from zonetrail.plans.publishing.marts import STANDARD_MARTS, Mart, MartOptions
 from zonetrail.session import side_by_side
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.reports import read_report, write_report
-from zonetrail.sources.events import read_events, typed_events
+from zonetrail.sources.events import read_events
 from zonetrail.sources.zones import read_zone_list
 
 log = logging.getLogger(__name__)
@@ -64,7 +63,7 @@ def publish_all(
             stored = spark.read.parquet(path)
         else:
             stored = inputs.publish(mart, path, run_id=run_id)
-        summaries.append(stored.select(F.lit(step).alias("step"), F.lit(mart.name).alias("mart"), F.count("*").alias("row_count")))
+        summaries.append(stored.select(F.lit(step), F.lit(mart.name), F.count("*")).toDF("step", "mart", "row_count"))
     return union_all(*summaries)
 
 
@@ -82,12 +81,12 @@ class _Inputs:
 
     def publish(self, mart: Mart, path: str, **notes: str) -> DataFrame:
         """Overwriting clears the old report and the new one is written last, so a report marks a finished mart."""
-        stored, gaps = side_by_side(
-            self.raw.sparkSession,
-            lambda: overwrite(mart.build(self.raw, self.zones, self.options), path),
-            lambda: count_gaps(typed_events(self.raw, mart.reported_types)) if mart.reported_types else {},
+        spark = self.raw.sparkSession
+        rows, gaps = mart.build(self.raw, self.zones, self.options)
+        stored, counts = side_by_side(
+            spark, lambda: overwrite(rows, path), lambda: {} if gaps is None else gaps.first().asDict()
         )
-        write_report(self.raw.sparkSession, path, {**gaps, **notes})
+        write_report(spark, path, {**counts, **notes})
         return stored
 
 

@@ -3,17 +3,20 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonetrail.functions.times import utc_date
 from zonetrail.operators.zoning import Zones
-from zonetrail.plans.activity.mart import activity_mart, daily_counts, first_messages, running_activity_mart
+from zonetrail.plans.activity.mart import activity_mart, daily_activity, first_messages, running_activity_mart
 from zonetrail.plans.social.recommendations import RADIUS_KM, recommendation_mart
 from zonetrail.plans.social.relations import PAIR
 from zonetrail.plans.travel.stays import HOME_AFTER_DAYS, find_stays, travel_mart
 from zonetrail.plans.zoned import zoned_events, zoned_messages
-from zonetrail.sources.events import EVENT_TYPES, MESSAGE, SUBSCRIPTION
+from zonetrail.sinks.scratch import materialize
+from zonetrail.sources.events import EVENT_TYPES, MESSAGE, SUBSCRIPTION, TYPE_COUNTS, attributed, has_type, typed_events
 
 
 @dataclass(frozen=True)
@@ -45,44 +48,62 @@ class MartOptions:
 LEGACY_OPTIONS = MartOptions(counted_types=(MESSAGE,), count_server_times=False, channels_from=MESSAGE, legacy_angles=True)
 
 
-@dataclass(frozen=True)
-class Mart:
-    """A mart's usual folder ``name``, how to ``build`` it, and the event types whose gaps its runs report."""
+class Build(NamedTuple):
+    """A mart's ``rows``, and one row of counts on the events that it had to leave out."""
+
+    rows: DataFrame
+    gaps: DataFrame | None = None
 
-    name: str
-    build: Callable[[DataFrame, Zones, MartOptions], DataFrame]
-    reported_types: tuple[str, ...] = ()
 
+class Mart(NamedTuple):
+    """A mart's usual folder ``name``, and how to ``build`` it from raw events."""
 
-def _users(raw: DataFrame, zones: Zones, options: MartOptions) -> DataFrame:
-    return travel_mart(find_stays(zoned_messages(raw, zones), zones), zones, options.home_after_days)
+    name: str
+    build: Callable[[DataFrame, Zones, MartOptions], Build]
 
 
-def _counted(raw: DataFrame, zones: Zones, options: MartOptions) -> tuple[DataFrame, DataFrame]:
-    """The events and the registrations that the zone marts count."""
-    if not options.count_server_times:
-        server_time = F.when(F.col("event_type") != MESSAGE, F.col("event.datetime"))
-        raw = raw.withColumn("event", F.col("event").withField("datetime", server_time))
-    return zoned_events(raw, zones, types=options.counted_types), first_messages(zoned_messages(raw, zones))
+def _users(raw: DataFrame, zones: Zones, options: MartOptions) -> Build:
+    gaps = typed_events(raw, [MESSAGE]).selectExpr(
+        "count(*) AS messages",
+        "count_if(user_id IS NULL) AS no_sender",
+        "count_if(event_time IS NULL) AS no_time",
+        "count_if(lat IS NULL) AS no_position",
+    )
+    return Build(travel_mart(find_stays(zoned_messages(raw, zones), zones), zones, options.home_after_days), gaps)
 
 
-def _zone_totals(raw: DataFrame, zones: Zones, options: MartOptions) -> DataFrame:
-    events, registrations = _counted(raw, zones, options)
-    return activity_mart(daily_counts(events), registrations, options.by_year)
+def _zone_totals(raw: DataFrame, zones: Zones, options: MartOptions) -> Build:
+    events = zones.assign(typed_events(_with_counted_times(raw, options), options.counted_types))
+    daily = materialize(daily_activity(events.withColumn("event_date", utc_date("event_time"))), "daily")
+    gaps = daily.selectExpr("*", f"{' + '.join(TYPE_COUNTS)} AS counted").selectExpr(
+        "coalesce(sum(counted), 0) AS events",
+        "coalesce(sum(counted) FILTER (WHERE event_date IS NULL), 0) AS no_time",
+        "coalesce(sum(counted) FILTER (WHERE zone_id IS NULL), 0) AS no_position",
+    )
+    return Build(activity_mart(daily, options.by_year), gaps)
 
 
-def _zone_running_totals(raw: DataFrame, zones: Zones, options: MartOptions) -> DataFrame:
-    return running_activity_mart(*_counted(raw, zones, options), options.by_year)
+def _zone_running_totals(raw: DataFrame, zones: Zones, options: MartOptions) -> Build:
+    events = zoned_events(_with_counted_times(raw, options), zones, types=options.counted_types)
+    registrations = first_messages(attributed(events.where(has_type([MESSAGE]))))
+    return Build(running_activity_mart(events, registrations, options.by_year))
 
 
-def _recommendations(raw: DataFrame, zones: Zones, options: MartOptions) -> DataFrame:
+def _recommendations(raw: DataFrame, zones: Zones, options: MartOptions) -> Build:
     processed = F.lit(options.processed_at or datetime.now(timezone.utc)).alias("processed_dttm")
     pairs = recommendation_mart(raw, zones, options.radius_km, options.channels_from)
-    return pairs.select(*PAIR, processed, "zone_id", "local_time")
+    return Build(pairs.select(*PAIR, processed, "zone_id", "local_time"))
+
+
+def _with_counted_times(raw: DataFrame, options: MartOptions) -> DataFrame:
+    if options.count_server_times:
+        return raw
+    server_time = F.when(~has_type([MESSAGE]), F.col("event.datetime"))
+    return raw.withColumn("event", F.col("event").withField("datetime", server_time))
 
 
-USER_MART = Mart("first_mart", _users, reported_types=(MESSAGE,))
-ZONE_MART = Mart("second_mart", _zone_totals, reported_types=EVENT_TYPES)
+USER_MART = Mart("first_mart", _users)
+ZONE_MART = Mart("second_mart", _zone_totals)
 RUNNING_ZONE_MART = Mart("second_mart_running", _zone_running_totals)
 RECOMMENDATION_MART = Mart("third_mart", _recommendations)
 

@@ -22,7 +22,7 @@ def find_stays(messages: DataFrame, zones: Zones) -> DataFrame:
     """
     distinct = zones.describe(messages.select("user_id", *MESSAGE_ORDER).distinct(), "city")
     runs = Timeline("user_id", MESSAGE_ORDER[0], MESSAGE_ORDER[1:]).runs(distinct, "city")
-    start = F.coalesce(F.when(F.col("size") == 1, F.col("before.event_time")), "first.event_time")
+    start = "coalesce(if(size = 1, before.event_time, NULL), first.event_time)"
     end_day = F.coalesce(utc_date("after.event_time"), F.date_add(utc_date("last.event_time"), 1))
     return runs.withColumn("diff_in_days", F.datediff(end_day, utc_date(start))).selectExpr(
         "user_id",
@@ -88,5 +88,5 @@ def _home_city(home_after_days: int) -> Column:
 
 def _with_whereabouts(latest: DataFrame, zones: Zones) -> DataFrame:
     return zones.describe(latest, "city", "timezone", "listed_timezone", prefix="act_").withColumns(
-        {"timezone": F.col("act_listed_timezone"), "local_time": wall_clock("event_time", F.col("act_timezone"))}
+        {"timezone": F.col("act_listed_timezone"), "local_time": wall_clock("event_time", "act_timezone")}
     )

@@ -14,11 +14,15 @@ def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: s
     """Store the rows whose ``keys`` (nulls equal) the table does not have yet, and return the id of that load.
 
     The rows must have distinct keys, and ``partition`` must be a date that follows from the keys. Only partitions
-    that the rows fall in are read, and only those with new rows are written. Repeating the call, after a success or
+    that the rows fall in are listed and read, and only those with new rows are written. Repeating the call, after a success or
     after a stop at any point, adds exactly what is still missing.
     """
-    if Folder(rows.sparkSession, path).count_entries(f"{partition}=*"):
-        rows, measured = materialize_measured(rows, "incoming", dates=F.collect_set(partition))
-        stored = read_like(rows, path).where(F.col(partition).isin(list(measured["dates"])))
-        rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+    table = Folder(rows.sparkSession, path)
+    if table.count_entries(f"{partition}=*"):
+        dates = F.expr(f"array_join(collect_set(string({partition})), ',')")
+        rows, measured = materialize_measured(rows, "incoming", dates=dates)
+        touched = f"{partition}={{{measured['dates']}}}"
+        if table.count_entries(touched):
+            stored = read_like(rows.select(*keys), f"{path}/{touched}/*")
+            rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
     return add_load(rows, path, partition)

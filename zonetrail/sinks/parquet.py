@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 LOAD_COLUMN = "load_id"
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at ``path``, leftovers of stopped runs included, and return what is now stored."""
-    _writer(rows, partition_by, "static").parquet(path)
+def overwrite(rows: DataFrame, path: str) -> DataFrame:
+    """``replace_table`` without partitions, returning what is now stored."""
+    replace_table(rows, path)
     return read_like(rows, path)
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the whole table at ``path``, leftovers of stopped runs included."""
+    _writer(rows, partition_by, "static").parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which there are rows and leave all others untouched."""
     _writer(rows, partition_by, "dynamic").parquet(path)
@@ -34,7 +39,7 @@ def add_load(rows: DataFrame, path: str, partition: str) -> str:
 
 def read_like(model: DataFrame, path: str) -> DataFrame:
     """Read a table with the columns of ``model``. No schema is inferred, so a table without files is fine."""
-    return model.sparkSession.read.schema(model.schema).parquet(path).select(*model.columns)
+    return model.sparkSession.read.schema(model.schema).parquet(path)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:

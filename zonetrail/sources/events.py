@@ -19,7 +19,7 @@ _ACTOR_FIELDS = {MESSAGE: "event.message_from", REACTION: "event.reaction_from",
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw events with the declared schema. Raises ``SchemaError`` at once if the files do not fit it."""
     check_schema(spark.read.parquet(path).schema, EVENT_SCHEMA, f"events at {path}", OPTIONAL_EVENT_FIELDS)
-    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_SCHEMA.names)
+    return spark.read.schema(EVENT_SCHEMA).parquet(path).selectExpr(*EVENT_SCHEMA.names)
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,83 +27,79 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*EVENT_SCHEMA.names)
+    return reader.parquet(path).selectExpr(*EVENT_SCHEMA.names)
+
+
+def has_type(types: Sequence[str] = EVENT_TYPES) -> Column:
+    """Whether a row is an event of one of these types."""
+    if not types or not set(types) <= set(EVENT_TYPES):
+        raise ValueError(f"Event types must be among {EVENT_TYPES}, not {types}")
+    return F.expr(f"event_type IN ({', '.join(map(repr, types))})")
 
 
 def actor(types: Sequence[str] = EVENT_TYPES) -> Column:
     """The user who sent, reacted or subscribed in a raw row; null for rows of other types."""
-    return F.coalesce(*(F.when(F.col("event_type") == name, F.col(_ACTOR_FIELDS[name])) for name in types))
+    return F.expr(f"CASE event_type {' '.join(f'WHEN {name!r} THEN {_ACTOR_FIELDS[name]}' for name in types)} END")
 
 
 def event_time() -> Column:
     """When a raw row happened: a message's own time if it is readable, else the time that the server noted."""
-    event_type = F.col("event_type")
     return F.coalesce(
-        F.when(event_type == MESSAGE, parse_instant(F.col("event.message_ts"))),
-        F.when(event_type.isin(*EVENT_TYPES), parse_instant(F.col("event.datetime"))),
+        F.when(has_type([MESSAGE]), parse_instant("event.message_ts")),
+        F.when(has_type(), parse_instant("event.datetime")),
     )
 
 
 def has_position() -> Column:
-    """Whether a raw row has valid coordinates; never null."""
-    return F.coalesce(is_located(F.col("lat"), F.col("lon")), F.lit(False))
+    """Whether a raw row has valid coordinates."""
+    return is_located("lat", "lon")
 
 
 def content_key() -> Column:
     """A SHA-256 digest of a raw row's type, coordinates and payload, the same in every run and delivery."""
     # Adding zero turns -0.0 into 0.0, which is equal but spelled differently.
-    lat, lon = ((F.col(name) + 0.0).alias(name) for name in ("lat", "lon"))
-    return F.sha2(F.to_json(F.struct("event_type", lat, lon, "event"), {"ignoreNullFields": "true"}), 256)
+    content = F.expr("struct(event_type, lat + 0 AS lat, lon + 0 AS lon, event)")
+    return F.sha2(F.to_json(content, {"ignoreNullFields": "true"}), 256)
 
 
 def typed_events(raw: DataFrame, types: Sequence[str] = EVENT_TYPES, **extra: Column) -> DataFrame:
     """The raw rows of the given types, flattened. Spark reads and parses only the columns that a job uses.
 
     ``user_id`` is the actor. It and ``event_time`` are null where unknown; ``lat`` and ``lon`` are both null unless
-    both are valid. ``extra`` columns are computed from the raw row.
+    both are valid. ``extra`` columns are computed from the raw row, and replace those of the same name.
     """
-    valid = has_position()
-    return raw.where(F.col("event_type").isin(*types)).select(
-        "event_type",
-        "event.message_id",
-        actor(types).alias("user_id"),
-        "event.message_to",
-        F.col("event.subscription_channel").alias("channel"),
-        event_time().alias("event_time"),
-        F.when(valid, F.col("lat")).alias("lat"),
-        F.when(valid, F.col("lon")).alias("lon"),
-        "load_date",
-        *(value.alias(name) for name, value in extra.items()),
-    )
+    position = {name: F.when(has_position(), F.expr(name)) for name in ("lat", "lon")}
+    derived = {"user_id": actor(types), "event_time": event_time(), **position, **extra}
+    as_given = ("event_type", "event.message_id", "event.message_to", "event.subscription_channel channel", "load_date")
+    return raw.where(has_type(types)).withColumns(derived).selectExpr(*as_given, *derived)
 
 
 def sent_messages(raw: DataFrame) -> DataFrame:
     """The typed messages that have a sender."""
-    return typed_events(raw.where(F.col("event.message_from").isNotNull()), [MESSAGE])
+    return typed_events(raw.where("event.message_from IS NOT NULL"), [MESSAGE])
 
 
 def channel_events(raw: DataFrame, event_type: str = SUBSCRIPTION) -> DataFrame:
     """The typed events of one type that name a subscriber, as ``user_id``, and a ``channel``."""
-    complete = F.col("event.user").isNotNull() & F.col("event.subscription_channel").isNotNull()
-    named = typed_events(raw.where(complete), [event_type], subscriber=F.col("event.user"))
-    return named.withColumn("user_id", F.col("subscriber")).drop("subscriber")
+    complete = raw.where("event.user IS NOT NULL AND event.subscription_channel IS NOT NULL")
+    return typed_events(complete, [event_type], user_id=F.expr("event.user"))
 
 
 def located(events: DataFrame) -> DataFrame:
     """The typed events that have a position."""
-    return events.where(F.col("lat").isNotNull())
+    return events.where("lat IS NOT NULL")
 
 
 def dated(events: DataFrame) -> DataFrame:
     """The typed events that have a time."""
-    return compute_once(events, "event_time").where(F.col("event_time").isNotNull())
+    return compute_once(events, "event_time").where("event_time IS NOT NULL")
 
 
 def attributed(events: DataFrame) -> DataFrame:
     """The typed events that have an actor."""
-    return events.where(F.col("user_id").isNotNull())
+    return events.where("user_id IS NOT NULL")
 
 
 def counts_by_type() -> list[Column]:
     """The aggregates ``messages``, ``reactions`` and ``subscriptions``."""
-    return [F.count_if(F.col("event_type") == name).alias(count) for name, count in zip(EVENT_TYPES, TYPE_COUNTS)]
+    return [F.expr(f"count_if(event_type = {name!r}) AS {count}") for name, count in zip(EVENT_TYPES, TYPE_COUNTS)]

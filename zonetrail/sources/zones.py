@@ -34,20 +34,19 @@ def normalize_zones(listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``timezone`` is null unless it is an IANA name, while ``listed_timezone`` is whatever the list says. A row is
     ``usable`` when it has an id and both coordinates. The columns in ``keep`` are passed through.
     """
-    typed = listed.select(
-        *keep,
-        parse_id(F.col("id").cast("string")).alias("zone_id"),
-        "city",
-        parse_coordinate(F.col("lat"), MAX_LAT).alias("lat"),
-        parse_coordinate(F.col("lng"), MAX_LON).alias("lng"),
-        F.when(is_iana_timezone(listed.sparkSession, "timezone"), F.col("timezone")).alias("timezone"),
-        F.col("timezone").alias("listed_timezone"),
-    )
-    return typed.withColumn("usable", F.expr("zone_id IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL"))
-
-
-def is_iana_timezone(spark: SparkSession, column: str) -> Column:
-    """Whether a column holds exactly the name of an IANA time zone that the cluster can convert to."""
+    typed = {
+        "zone_id": parse_id("id"),
+        "city": F.expr("city"),
+        "lat": parse_coordinate("lat", MAX_LAT),
+        "lng": parse_coordinate("lng", MAX_LON),
+        "timezone": F.expr(f"if(timezone IN {_iana_timezones(listed.sparkSession)}, timezone, NULL)"),
+        "listed_timezone": F.expr("timezone"),
+    }
+    usable = "zone_id IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL AS usable"
+    return listed.withColumns(typed).selectExpr(*keep, *typed, usable)
+
+
+def _iana_timezones(spark: SparkSession) -> tuple[str, ...]:
+    """The names of the IANA time zones that the cluster can convert to."""
     known = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    names = sorted(name for name in [*known, *_UNLISTED_TIMEZONES] if not name.startswith("SystemV/"))
-    return F.expr(f"coalesce(`{column}` IN ({', '.join(map(repr, names))}), false)")
+    return tuple(name for name in [*known, *_UNLISTED_TIMEZONES] if not name.startswith("SystemV/"))

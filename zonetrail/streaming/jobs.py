@@ -19,9 +19,9 @@ from zonetrail.session import side_by_side
 from zonetrail.sinks.merge import insert_missing
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sources.events import (
-    EVENT_TYPES,
     dated,
     has_position,
+    has_type,
     located,
     read_event_stream,
     sent_messages,
@@ -65,8 +65,7 @@ def tag_events(inbox: Inbox, zones: Zones, output_dir: str) -> StreamingQuery:
         tagged = zones.assign(located(typed_events(batch)), "distance_km", "local_time").select(
             "event_type", "message_id", "user_id", "event_time", "load_date", "zone_id", "distance_km", "local_time"
         )
-        known_type = F.col("event_type").isin(*EVENT_TYPES)
-        reason = F.when(known_type, F.when(~has_position(), "no_position")).otherwise("unknown_type")
+        reason = F.when(has_type(), F.when(~has_position(), "no_position")).otherwise("unknown_type")
         rejected = batch.withColumn("reason", reason).where("reason IS NOT NULL")
         side_by_side(
             batch.sparkSession,
