@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import EARTH_RADIUS_KM, chord_to_km, km_to_chord, unit_vector
 from zonetrail.functions.times import micros
 from zonetrail.operators.tiling import TILE_ROWS, tiled_join, tiled_join_between_owners
-from zonetrail.sinks.scratch import materialize
 
 _SQUARED_CHORD = " + ".join(f"(_probe_{axis} - _site_{axis}) * (_probe_{axis} - _site_{axis})" for axis in "xyz")
 
@@ -57,15 +56,6 @@ def close_pairs(
     return _in_order(joined, points.columns, identity, keys)
 
 
-def count_close_pairs(points: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
-    """For each value of ``keys``, the number of ``close_pairs``. Points on one spot are counted by multiplying."""
-    spots = points.groupBy(*keys, "lat", "lon").count().withColumn("spot", F.monotonically_increasing_id())
-    spots = materialize(spots, "spots")
-    between_spots = close_pairs(spots, "spot", radius_km, keys=keys).selectExpr(*keys, "left.count * right.count pairs")
-    within_spots = spots.selectExpr(*keys, "count * (count - 1) DIV 2 pairs")
-    return between_spots.union(within_spots).groupBy(*keys).agg(F.sum("pairs").alias("close_pairs"))
-
-
 def is_within(left: str, right: str, radius_km: float) -> Column:
     """Whether two structs of ``lat`` and ``lon`` are strictly within the radius, decided exactly as the joins do."""
     x, y, z = (a - b for a, b in zip(*(unit_vector(f"{end}.lat", f"{end}.lon").values() for end in (left, right))))

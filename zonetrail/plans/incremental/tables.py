@@ -106,6 +106,10 @@ class HourlyCountTable(IncrementalTable):
     keys = ["zone_id", "hour_start"]
     max_days_late = 2
 
+    def too_late(self) -> DataFrame:
+        """The zoned events that were set aside."""
+        return self.store.log("too_late", like=self.store.read("too_late"))
+
     def _advance(self, raw: DataFrame) -> DataFrame:
         events = zoned_events(raw, self.zones).withColumn("hour_start", utc_hour_start("event_time"))
         too_late = F.zeroifnull(F.datediff("load_date", "event_date")) > self.max_days_late

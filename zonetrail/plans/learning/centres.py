@@ -1,11 +1,15 @@
 """A proposal for better zone centres: k-means on the sphere over the positions of all events.
 
-It starts from the busiest existing zones, so the proposal is repeatable and never fits worse than they do. Most steps
-run on small map cells that stand in for their events; the last ones run on the exact positions.
+It starts from the busiest existing zones, so the proposal is repeatable. To get out of poor local optima, two clusters
+are merged whenever the centre that this frees does more good on a badly served spot. Most steps run on small map cells
+that stand in for their events; the last ones run on the exact positions. Each step collects one row per centre.
 """
 
 import math
+from itertools import combinations
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +19,22 @@ from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import located, typed_events
 
 _CELLS_PER_DEGREE = 100
-_SETTLED_KM = 1.0
+_SETTLED_CHORD = km_to_chord(1.0)
 _MAX_STEPS = 100
 
 
+class _Cluster(NamedTuple):
+    """A number of ``events`` and the sum of their unit vectors."""
+
+    events: int
+    resultant: np.ndarray
+
+    @property
+    def centre(self) -> Vector:
+        """The mean position to a ten-thousandth of a degree, which hides the noise of distributed sums."""
+        return vector_of(*(round(angle, 4) for angle in position_of(self.resultant)))
+
+
 def fit_centres(raw: DataFrame, zones: Zones, k: int = 24) -> DataFrame:
     """Up to ``k`` centres, each with its nearest existing zone and the number and mean distance of its events."""
     spots = materialize(located(typed_events(raw)).groupBy("lat", "lon").agg(F.count("*").alias("events")), "spots")
@@ -26,49 +42,66 @@ def fit_centres(raw: DataFrame, zones: Zones, k: int = 24) -> DataFrame:
         _mean(F.col("lat")).alias("lat"), _mean(F.col("lon")).alias("lon"), F.sum("events").alias("events")
     )
     cells = materialize(cells.select(*spots.columns), "cells")
-    centres = _settle(spots, _settle(cells, _first_centres(cells, zones, k)))
+    centres = _settle(spots, _settle(cells, _busiest_zones(cells, zones, k), k), k)
 
-    positions = F.element_at(F.lit([list(position_of(centre)) for centre in centres]), F.col("centre"))
+    positions = F.element_at(F.lit([list(position_of(centre)) for centre in centres]), F.col("centre_id"))
     fitted = (
         with_nearest_centre(spots, centres)
-        .groupBy("centre")
+        .groupBy(F.col("centre").alias("centre_id"))
         .agg(F.sum("events").alias("event_count"), _mean(chord_to_km("chord")).alias("mean_km"))
         .withColumns({"lat": positions[0], "lon": positions[1]})
-        .withColumnRenamed("centre", "centre_id")
     )
     return zones.assign(fitted).select("centre_id", "lat", "lon", "zone_id", "event_count", "mean_km")
 
 
-def _first_centres(points: DataFrame, zones: Zones, k: int) -> list[Vector]:
-    """The centres of the busiest zones, and if those are too few, the points that they serve worst."""
+def _busiest_zones(points: DataFrame, zones: Zones, k: int) -> list[Vector]:
     busy = zones.assign(points).groupBy("zone_id").agg(F.sum("events").alias("events"))
-    ranked = zones.table.join(busy, "zone_id", "left").orderBy(F.desc("events"), "zone_id").take(k)
-    centres = [vector_of(zone.lat, zone.lng) for rank, zone in enumerate(ranked) if zone.events or rank == 0]
-    while len(centres) < k:
-        misfit = F.col("events") * F.col("chord") ** 2
-        worst = with_nearest_centre(points, centres).orderBy(misfit.desc(), "lat", "lon").first()
-        if not worst or worst.chord < km_to_chord(_SETTLED_KM):
-            break
-        centres.append(vector_of(worst.lat, worst.lon))
-    return centres
+    ranked = zones.table.join(busy, "zone_id", "left").orderBy(F.desc("events"), "zone_id")
+    return [vector_of(zone.lat, zone.lng) for zone in ranked.take(k)]
 
 
-def _settle(points: DataFrame, centres: list[Vector]) -> list[Vector]:
-    """Move each centre to the mean of its points until all of them already lie close to that mean."""
-    resultant = F.array(*(F.sum(F.col("events") * axis) for axis in unit_vector().values()))
+def _settle(points: DataFrame, centres: list[Vector], k: int) -> list[Vector]:
+    """Improve the centres until none of them would move by much."""
     for _ in range(_MAX_STEPS):
-        means = dict(with_nearest_centre(points, centres).groupBy("centre").agg(resultant).collect())
-        moved = [_snap(means.get(number, centre)) for number, centre in enumerate(centres, start=1)]
-        if max(map(math.dist, centres, moved)) < km_to_chord(_SETTLED_KM):
+        improved = _improve(points, centres, k) or centres
+        if len(improved) == len(centres) and max(map(math.dist, centres, improved)) < _SETTLED_CHORD:
             break
-        centres = moved
+        centres = improved
     return centres
 
 
-def _mean(value: Column) -> Column:
-    return F.sum(value * F.col("events")) / F.sum("events")
+def _improve(points: DataFrame, centres: list[Vector], k: int) -> list[Vector]:
+    """Move the centres to the means of their points, and give spare or cheaply freed ones to the worst points."""
+    resultant = F.array(*(F.sum(F.col("events") * axis) for axis in unit_vector().values())).alias("resultant")
+    worst = F.expr("max(struct(events * chord * chord AS misfit, chord, events, lat, lon)) AS worst")
+    summary = with_nearest_centre(points, centres).groupBy("centre").agg(F.sum("events").alias("events"), resultant, worst)
+    rows = sorted(summary.collect())
+    clusters = {row.centre: _Cluster(row.events, np.array(row.resultant)) for row in rows}
+    founded = []
+    for row in sorted(rows, key=lambda row: row.worst, reverse=True):
+        if row.centre not in clusters or row.worst.events == row.events or row.worst.chord < _SETTLED_CHORD:
+            continue
+        spot = _Cluster(row.worst.events, row.worst.events * np.array(vector_of(row.worst.lat, row.worst.lon)))
+        rest = {**clusters, row.centre: _Cluster(*map(np.subtract, clusters[row.centre], spot))}
+        if len(rest) + len(founded) < k or _merge_cheapest(rest, row.worst.misfit):
+            clusters = rest
+            founded.append(spot)
+    return [cluster.centre for cluster in [*clusters.values(), *founded]]
+
+
+def _merge_cheapest(clusters: dict[int, _Cluster], budget: float) -> bool:
+    """Merge the two clusters for which that adds least to the sum of squared chords, if it is under ``budget``."""
+
+    def cost(pair: tuple[int, int]) -> float:
+        a, b = (clusters[number].resultant for number in pair)
+        return 2 * (np.linalg.norm(a) + np.linalg.norm(b) - np.linalg.norm(a + b))
 
+    pair = min(combinations(clusters, 2), key=cost, default=None)
+    if not pair or cost(pair) >= budget:
+        return False
+    clusters[pair[0]] = _Cluster(*map(np.add, clusters[pair[0]], clusters.pop(pair[1])))
+    return True
 
-def _snap(direction: Vector) -> Vector:
-    """The unit vector at the nearest ten-thousandth of a degree, which hides the noise of distributed sums."""
-    return vector_of(*(round(angle, 4) for angle in position_of(direction)))
+
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("events")) / F.sum("events")

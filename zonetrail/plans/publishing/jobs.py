@@ -14,7 +14,7 @@ from zonetrail.plans.publishing.marts import STANDARD_MARTS, Mart, MartOptions
 from zonetrail.session import side_by_side
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.reports import read_report, write_report
-from zonetrail.sources.events import read_events
+from zonetrail.sources.events import read_events, without_actors
 from zonetrail.sources.zones import read_zone_list
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def publish_all(
     calls are the same run as long as the options and the input files are the same.
     """
     inputs = _Inputs.open(spark, events_path, zones_path, options)
-    run_id = run_id or _fingerprint(spark, [events_path, zones_path], options)
+    run_id = run_id or _fingerprint(spark, events_path, zones_path, options)
     summaries = []
     for step, mart in enumerate(marts, start=1):
         path = _mart_path(output_dir, mart.name)
@@ -77,6 +77,8 @@ class _Inputs:
     def open(cls, spark: SparkSession, events_path: str, zones_path: str, options: MartOptions) -> "_Inputs":
         """Fails if the events do not have the declared schema or if no zone is usable."""
         raw = read_events(spark, events_path)
+        if options.account_scores:
+            raw = without_actors(raw, spark.read.parquet(options.account_scores).where("automated"))
         return cls(raw, Zones(read_zone_list(spark, zones_path), legacy_angles=options.legacy_angles), options)
 
     def publish(self, mart: Mart, path: str, **notes: str) -> DataFrame:
@@ -96,8 +98,9 @@ def _mart_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/{name}"
 
 
-def _fingerprint(spark: SparkSession, paths: Sequence[str], options: MartOptions) -> str:
+def _fingerprint(spark: SparkSession, events_path: str, zones_path: str, options: MartOptions) -> str:
     """A digest of the options and of the name, size and age of every input file. No file content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    paths = [path for path in (events_path, zones_path, options.account_scores) if path]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return hashlib.sha256(f"{tuple(listing)} {options}".encode()).hexdigest()[:16]

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.operators.overlap import overlapping_pairs, shared_items, similar_pairs
-from zonetrail.operators.proximity import count_close_pairs, is_within
+from zonetrail.operators.pair_counts import count_close_pairs
+from zonetrail.operators.proximity import is_within
 from zonetrail.operators.rows import both_ways, top_per_group, union_all
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.location.positions import user_positions

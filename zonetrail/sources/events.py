@@ -62,16 +62,22 @@ def content_key() -> Column:
     return F.sha2(F.to_json(content, {"ignoreNullFields": "true"}), 256)
 
 
+def without_actors(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """The raw rows whose actor is not among the ``user_id`` values of ``users``."""
+    return raw.join(users.selectExpr("user_id AS excluded_user"), actor() == F.col("excluded_user"), "left_anti")
+
+
 def typed_events(raw: DataFrame, types: Sequence[str] = EVENT_TYPES, **extra: Column) -> DataFrame:
     """The raw rows of the given types, flattened. Spark reads and parses only the columns that a job uses.
 
     ``user_id`` is the actor. It and ``event_time`` are null where unknown; ``lat`` and ``lon`` are both null unless
     both are valid. ``extra`` columns are computed from the raw row, and replace those of the same name.
     """
+    events = raw.where(has_type(types))
     position = {name: F.when(has_position(), F.expr(name)) for name in ("lat", "lon")}
     derived = {"user_id": actor(types), "event_time": event_time(), **position, **extra}
     as_given = ("event_type", "event.message_id", "event.message_to", "event.subscription_channel channel", "load_date")
-    return raw.where(has_type(types)).withColumns(derived).selectExpr(*as_given, *derived)
+    return events.withColumns(derived).selectExpr(*as_given, *derived)
 
 
 def sent_messages(raw: DataFrame) -> DataFrame:

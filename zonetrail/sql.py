@@ -17,6 +17,11 @@ def statement(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
+def statement_names() -> set[str]:
+    """The names that ``statement`` accepts."""
+    return set(_texts())
+
+
 def _with_inputs(name: str) -> list[str]:
     """The statement, preceded by all that it needs, in an order in which they can be defined."""
     used = [part for line in _USES.findall(_texts()[name]) for part in line.split(", ")]
