@@ -72,5 +72,6 @@ def test_spreading_equals_brute_force(spark, links):
         placed |= {node: (node, label, hops) for node, label in wave.items()}
         votes = {node: [wave[other] for other in others if other in wave] for node, others in neighbours.items()}
         wave, hops = {node: winner(labels) for node, labels in votes.items() if labels and node not in placed}, hops + 1
-    found = graph.spread_labels(both_directions(spark, neighbours), frame(spark, seeds.items(), "node bigint, label int"))
+    seeded = frame(spark, seeds.items(), "node bigint, label int")
+    found = graph.spread_labels(both_directions(spark, neighbours), seeded)
     assert_same_rows(found, list(placed.values()))

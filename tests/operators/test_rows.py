@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import frame
 from tests.support.compare import physical_plan, rows_of
 from zonetrail.operators.numbering import number_rows
-from zonetrail.operators.rows import compute_once, label_changes, repeat_rows, top_per_group
+from zonetrail.operators.rows import compute_once, label_changes, repeat_rows, top_per_group, with_group_size
 
 
 def test_a_pinned_column_is_not_copied_into_filters(spark):
@@ -14,6 +14,21 @@ def test_a_pinned_column_is_not_copied_into_filters(spark):
     assert physical_plan(pinned.where("digest > 'a'")).count("md5") == 1
 
 
+def test_a_hot_key_is_split_although_the_steps_before_and_after_group_by_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "50k")
+    # Spark calls a partition skewed at five times the median, which takes more than a handful of partitions.
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    rows = session.range(100_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    plain_join = rows.join(rows.groupBy("key").count(), "key")
+    for sized, is_split in ((with_group_size(rows, "key", "count"), True), (plain_join, False)):
+        largest = sized.groupBy("key").agg(F.max(F.col("count") + F.col("id")))
+        assert min(largest.collect()) == (0, 149_998)
+        assert ("SortMergeJoin(skew=true)" in physical_plan(largest)) == is_split
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).selectExpr("id % 2 AS parity", "id"), ["parity"], [F.desc("id")], 2, "rank")
     assert rows_of(top) == [(0, 96, 2), (0, 98, 1), (1, 97, 2), (1, 99, 1)]

@@ -1,5 +1,4 @@
 import random
-from datetime import timedelta
 from itertools import groupby
 
 import pytest
@@ -7,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
-from zonetrail.operators.timeline import Timeline, earliest, latest, total
+from zonetrail.operators.timeline import Timelines, earliest, latest, total
 
-SLICES = [timedelta(seconds=1), timedelta(seconds=20), timedelta(days=1)]
+SLICE_ROWS = [1, 40, 10_000]
 
 
 @pytest.fixture(scope="module")
@@ -28,29 +27,39 @@ def timelines():
 @pytest.fixture(scope="module")
 def rows(spark, timelines):
     listed = [(key, *entry) for key, entries in timelines.items() for entry in reversed(entries)]
-    return frame(spark, listed, "key int, second int, tie int, value int").selectExpr("*", "timestamp_seconds(second) t")
+    return frame(spark, listed, "key int, at int, tie int, value int").selectExpr("*", "timestamp_seconds(at) AS t")
 
 
-@pytest.mark.parametrize("slice_length", SLICES, ids=str)
-def test_look_back_equals_a_walk_along_each_key(rows, timelines, slice_length):
+@pytest.mark.parametrize("slice_rows", SLICE_ROWS)
+def test_look_back_equals_a_walk_along_each_key(rows, timelines, slice_rows):
     expected = []
     for key, entries in timelines.items():
         for index, (_, tie, _) in enumerate(entries):
             seen = [value for *_, value in entries[:index] if value is not None]
             expected.append((key, tie, sum(seen), *((seen[0], seen[-1]) if seen else (None, None))))
     value = F.col("value")
-    found = Timeline("key", "t", ["tie"], slice_length).look_back(rows, a=total(value), b=earliest(value), c=latest(value))
+    folds = {"a": total(value), "b": earliest(value), "c": latest(value)}
+    found = Timelines(rows, "key", ["t", "tie"], slice_rows).look_back(**folds)
     assert_same_rows(found.select("key", "tie", "a", "b", "c"), expected)
 
 
-@pytest.mark.parametrize("slice_length", SLICES, ids=str)
-def test_runs_equal_a_walk_along_each_key(rows, timelines, slice_length):
+@pytest.mark.parametrize("slice_rows", SLICE_ROWS)
+def test_runs_equal_a_walk_along_each_key(rows, timelines, slice_rows):
     expected = []
     for key, entries in timelines.items():
         edge = [(None, None, None)]
         runs = [edge, *(list(run) for _, run in groupby(entries, key=lambda entry: entry[2])), edge]
         for number, (before, run, after) in enumerate(zip(runs, runs[1:], runs[2:]), start=1):
             expected.append((key, number, run[0][2], len(run), run[0][1], run[-1][1], *before[-1][::2], *after[0][::2]))
-    found = Timeline("key", "t", ["tie"], slice_length).runs(rows, "value")
+    found = Timelines(rows, "key", ["t", "tie"], slice_rows).runs("value")
     neighbours = ["unix_seconds(before.t)", "before.value v0", "unix_seconds(after.t)", "after.value v1"]
-    assert_same_rows(found.selectExpr("key", "run_no", "value", "size", "first.tie a", "last.tie b", *neighbours), expected)
+    described = found.selectExpr("key", "run_no", "value", "size", "first.tie a", "last.tie b", *neighbours)
+    assert_same_rows(described, expected)
+
+
+def test_a_burst_within_one_microsecond_is_cut_like_any_long_timeline(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) key", "timestamp_micros(7) t", "id tie")
+    sliced = Timelines(rows, "key", ["t", "tie"], min_slice_rows=1000).rows
+    sizes = sliced.groupBy("key", "slice_no").count().collect()
+    assert max(size for *_, size in sizes) < 2000
+    assert {slice_no for key, slice_no, _ in sizes if key != -1} == {0}

@@ -15,7 +15,8 @@ def positions(spark, rows):
 
 def test_nearest_zone_with_ties_gaps_and_the_180th_meridian(spark):
     zones = zones_of(spark, [(9, "Twin", "-36", "174", "UTC"), *ZONE_ROWS])
-    found = zones.assign(positions(spark, [(0, *ALDER), (1, -21, 179), (2, None, None)]), "city", "distance_km", "local_time")
+    rows = positions(spark, [(0, *ALDER), (1, -21, 179), (2, None, None)])
+    found = zones.assign(rows, "city", "distance_km", "local_time")
     assert_same_rows(
         found.drop("lat", "lon", "event_time"),
         [

@@ -24,7 +24,12 @@ def test_a_week_in_two_months_shows_its_totals_twice(spark, zones):
         (12, 53, 1, *(3, 0, 0, 1), *(2, 0, 0, 1)),
     ]
     years = activity_mart(daily, by_year=True).select("year", "week_year", "week", "week_message", "month_reaction")
-    assert rows_of(years) == [(2020, 2020, 53, 3, 0), (2021, 2020, 53, 3, 1), (2021, 2021, 1, 0, 1), (2022, 2022, 1, 0, 0)]
+    assert rows_of(years) == [
+        (2020, 2020, 53, 3, 0),
+        (2021, 2020, 53, 3, 1),
+        (2021, 2021, 1, 0, 1),
+        (2022, 2022, 1, 0, 0),
+    ]
 
 
 def test_running_totals_include_events_of_the_same_moment(spark, zones):

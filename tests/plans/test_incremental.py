@@ -45,7 +45,8 @@ def test_a_late_message_splits_an_old_stay(deliver):
 
 
 def test_an_earlier_message_moves_the_registration(deliver):
-    changes = deliver(ZoneActivityTable, [message(1, day(40)), message(2, day(70))], [message(1, day(5), BIRCH)]).changes()
+    history = [message(1, day(40)), message(2, day(70))]
+    changes = deliver(ZoneActivityTable, history, [message(1, day(5), BIRCH)]).changes()
     assert rows_of(changes.select("month", "zone_id", "week_message", "week_user", "change_type")) == [
         (1, 2, 1, 1, "inserted"),
         (2, 1, 1, 0, "updated"),

@@ -36,7 +36,8 @@ def test_zone_lines_get_the_first_status_that_applies(spark, tmp_path):
     (tmp_path / "in" / "b.csv").write_text("4;Header;1;2;UTC\n3;Later file;1;2;UTC\n")
     outcome = load_zone_files(read_zone_lines(spark, str(tmp_path / "in")), str(tmp_path))
 
-    expected = [(status, *[None] * 5) if isinstance(status, str) else status for status in [*LINES.values(), "duplicate"]]
+    outcomes = [*LINES.values(), "duplicate"]
+    expected = [(status, *[None] * 5) if isinstance(status, str) else status for status in outcomes]
     assert [row[2:] for row in rows_of(outcome)] == expected
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine").where("file_name = 'a.csv'").select("line", "reason")
     assert dict(rows_of(quarantine)) == {line: status for line, status in LINES.items() if isinstance(status, str)}

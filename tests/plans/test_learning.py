@@ -39,7 +39,8 @@ def test_churn_is_predicted_better_than_by_chance(spark, large_dir):
 
 def test_contacts_are_predicted_better_than_by_chance(spark, large_dir):
     result = queries.contact_prediction(spark, large_dir).toPandas()
-    assert sorted(zip(result.user_left, result.user_right)) == [row[:2] for row in rows_of(run_sql(large_dir, "recommended_pairs"))]
+    recommended = run_sql(large_dir, "recommended_pairs").select(["user_left", "user_right"])
+    assert sorted(zip(result.user_left, result.user_right)) == rows_of(recommended)
     assert result.contacted.sum() == sum(run_sql(large_dir, "recommendation_backtest")["contacted"].to_pylist())
     assert result.score.between(0, 1).all() and area_under_roc(result.score, result.contacted) > 0.75
 
@@ -96,7 +97,8 @@ def test_fitted_centres_lie_amid_their_events_and_beat_the_zones(spark, request,
     centres = queries.zone_centres_fit(spark, data_dir).toPandas().sort_values("centre_id")
     events = run_sql(data_dir, "nearest_zone").to_pandas()
     positions = list(zip(events.lat, events.lon))
-    km = np.array([[km_between(position, centre) for centre in zip(centres.lat, centres.lon)] for position in positions])
+    fitted = list(zip(centres.lat, centres.lon))
+    km = np.array([[km_between(position, centre) for centre in fitted] for position in positions])
     vectors = np.array([vector_of(*position) for position in positions])
     for index, centre in enumerate(centres.itertuples()):
         own = km.argmin(axis=1) == index
@@ -116,7 +118,8 @@ def test_segments_are_ordered_by_mobility(spark, small_dir):
 def test_the_mass_sender_stands_out_as_automated(spark, large_dir):
     result = queries.automated_account_detection(spark, large_dir).toPandas().sort_values("score")
     top = result.iloc[-1]
-    assert top.event_count == result.event_count.max() and top.automated and {"volume", "recipients"} <= set(top.reasons)
+    assert top.event_count == result.event_count.max()
+    assert top.automated and {"volume", "recipients"} <= set(top.reasons)
     assert result.score.between(0, 1).all() and result.automated.mean() < 0.005
 
 

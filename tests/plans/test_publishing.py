@@ -19,14 +19,16 @@ def paths(tmp_path):
     """Events, a zone file with decimal commas and points, and the output folder."""
     lines = ["id;city;lat;lng;timezone", *(";".join(map(str, row)) for row in ZONE_ROWS)]
     (tmp_path / "zones.csv").write_text("\n".join(lines))
-    return write_table(event_table(EVENTS + GAPS), tmp_path / "events.parquet"), f"{tmp_path}/zones.csv", f"{tmp_path}/out"
+    events = write_table(event_table(EVENTS + GAPS), tmp_path / "events.parquet")
+    return events, f"{tmp_path}/zones.csv", f"{tmp_path}/out"
 
 
 def test_a_rerun_leaves_nothing_of_earlier_runs(spark, paths, tmp_path):
     write_table(pa.table({"user_id": [99]}), tmp_path / "out" / "users" / "part-old.parquet")
-    write_table(pa.table({"user_id": [98]}), tmp_path / "out" / "users" / "_temporary/0/task_1" / "part-stopped.parquet")
+    write_table(pa.table({"user_id": [98]}), tmp_path / "out/users/_temporary/0/task_1/part-stopped.parquet")
     assert rows_of(publish_mart(spark, USER_MART, *paths, name="users").select("user_id")) == [(1,), (2,)]
-    assert read_report(spark, f"{tmp_path}/out/users") == {"messages": 5, "no_sender": 1, "no_time": 1, "no_position": 1}
+    report = read_report(spark, f"{tmp_path}/out/users")
+    assert report == {"messages": 5, "no_sender": 1, "no_time": 1, "no_position": 1}
 
 
 def test_the_zone_mart_reports_what_it_left_out(spark, paths):

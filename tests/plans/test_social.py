@@ -41,7 +41,7 @@ def test_a_user_in_every_channel_does_not_pair_up_all_channels(spark):
     """Listing the two and a half billion pairs of these channels would not finish."""
     rows = [(f"c{number:05}", 0) for number in range(50_000)] + [("c49998", 1), ("c49999", 1)]
     related = most_related(frame(spark, rows, "channel string, user_id bigint"), per_channel=2)
-    assert rows_of(related.where("channel = 'c49999'")) == [("c49999", 1, "c49998", 2, 1.0), ("c49999", 2, "c00000", 1, 0.5)]
+    assert rows_of(related.where("channel = 'c49999'").drop("channel")) == [(1, "c49998", 2, 1), (2, "c00000", 1, 0.5)]
 
 
 def test_influence_is_within_a_percent_of_converged_page_rank(spark, small_dir):

@@ -25,7 +25,8 @@ HISTORIES = {
 @pytest.fixture(scope="module")
 def stays(spark, zones):
     rows = [message(user, day(number), place) for user, history in HISTORIES.items() for number, place in history]
-    ignored = [reaction(ONE_MESSAGE, day(5), BIRCH), message(ONE_MESSAGE, day(6), None), message(ONE_MESSAGE, None, BIRCH)]
+    user = ONE_MESSAGE
+    ignored = [reaction(user, day(5), BIRCH), message(user, day(6), None), message(user, None, BIRCH)]
     return materialize(find_stays(zoned_messages(events_of(spark, rows + ignored), zones), zones), "stays")
 
 
@@ -46,7 +47,8 @@ def test_home_needs_a_single_stay_or_more_than_27_calendar_days(stays, zones):
 
 
 def test_an_unknown_time_zone_is_shown_but_gives_no_local_time(stays, zones):
-    clocks = {user: rest for user, *rest in rows_of(travel_mart(stays, zones).select("user_id", "timezone", "local_time"))}
+    mart = travel_mart(stays, zones).select("user_id", "timezone", "local_time")
+    clocks = {user: rest for user, *rest in rows_of(mart)}
     assert clocks[ONE_MESSAGE] == ["Pacific/Auckland", datetime(2021, 1, 1, 13)]
     assert clocks[PASSED_THROUGH] == ["Pacific/Nowhere", None]
 

@@ -28,7 +28,8 @@ def rows_of(result) -> list[tuple]:
 
 def assert_same_rows(actual, expected) -> None:
     """Equal as bags of rows. Floating-point values may differ by a billionth."""
-    actual, expected = (sorted(side, key=_sort_key) if isinstance(side, list) else rows_of(side) for side in (actual, expected))
+    actual = sorted(actual, key=_sort_key) if isinstance(actual, list) else rows_of(actual)
+    expected = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"

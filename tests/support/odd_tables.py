@@ -43,7 +43,7 @@ def write_odd_tables(folder: Path, seed: int = 0, size: int = 900) -> str:
         "geo_zones": zone_table(ZONES),
         "geo_zones_revised": zone_table(REVISED_ZONES),
         "geo_places": zone_table([*places, (-1, "Lost", "NaN", "1,2.3", "UTC")]),
-        "zone_file_lines": pa.table({"file_name": ["a.csv"] * 2, "line_no": [1, 2], "line": ["id;city", "1;A;0;0;UTC"]}),
+        "zone_file_lines": pa.table({"file_name": ["a.csv"], "line_no": [2], "line": ["1;Seam;0;0;UTC"]}),
     }
     for name, table in tables.items():
         write_table(table, folder / f"{name}.parquet")
@@ -62,7 +62,8 @@ def _row(rng: random.Random, days_later: int) -> dict:
 
     user = 1 if rng.random() < 1 / 3 else rng.choice(_USERS)
     moment = rng.choice(_BUSY_DAYS) + timedelta(days_later + rng.choice([0, 0, 0, 1, 27, 28]), 600 * rng.randrange(9))
-    time = sometimes(_ODD_TIMES, rng.choice([f"{moment}", f" {moment.isoformat()}Z", f"{moment + timedelta(0.5)}+12:00"]))
+    spellings = [f"{moment}", f" {moment.isoformat()}Z", f"{moment + timedelta(hours=12)}+12:00"]
+    time = sometimes(_ODD_TIMES, rng.choice(spellings))
     haunt = _HAUNTS[user % len(_HAUNTS)] if rng.random() < 0.7 else rng.choice(_HAUNTS)
     shared = {
         "position": sometimes(_ODD_POSITIONS, _near(rng, haunt)),
@@ -72,7 +73,10 @@ def _row(rng: random.Random, days_later: int) -> dict:
     kind = rng.random()
     if kind < 0.6:
         recipient = sometimes([None, user, 99], user // 8 * 8 + (user + rng.choice([-3, -1, 1, 3])) % 8)
-        fields = {"message_id": sometimes([None], rng.randrange(300)), "datetime": rng.choice([None, f"{moment}.1234567"])}
+        fields = {
+            "message_id": sometimes([None], rng.randrange(300)),
+            "datetime": rng.choice([None, f"{moment}.1234567"]),
+        }
         return message(actor, time, to=recipient, user=user, subscription_channel=channel, **fields, **shared)
     if kind < 0.75:
         return reaction(actor, time, message_ts="2001-01-01 00:00:00", **shared)

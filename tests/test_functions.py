@@ -77,7 +77,8 @@ def test_vectors_lead_back_to_their_position():
 
 
 def test_coordinates_take_points_or_commas_and_nothing_else(spark):
-    expected = {" -27,5 ": -27.5, "+.5": 0.5, "90": 90.0} | dict.fromkeys(["90.1", "NaN", "1,2.5", "5d", "0x1p2", "", "5°"])
+    refused = ["90.1", "NaN", "1,2.5", "5d", "0x1p2", "", "5°"]
+    expected = {" -27,5 ": -27.5, "+.5": 0.5, "90": 90.0} | dict.fromkeys(refused)
     assert apply(spark, parse_coordinate("text", 90), expected) == expected
 
 

@@ -42,10 +42,13 @@ def test_the_zone_mart_scans_the_events_once(tables):
     assert plan.count("FileScan") == 1 and "message:string" not in plan
 
 
-def test_the_user_mart_has_no_join_and_no_window_over_a_whole_user(tables):
-    plan = physical_plan(travel_mart(find_stays(zoned_messages(tables.events, tables.zones), tables.zones), tables.zones))
+def test_the_user_mart_has_no_join_and_no_window_over_a_whole_mass_sender(spark, large_dir):
+    tables = Tables(spark, large_dir)
+    stays = find_stays(zoned_messages(tables.events, tables.zones), tables.zones)
+    plan = physical_plan(travel_mart(stays, tables.zones))
     assert plan.count("FileScan") == 1 and "Join" not in plan
-    assert set(re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)#", plan)) == {("user_id", "_lane")}
+    partitions = set(re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)#", plan))
+    assert partitions == {("user_id", "slice_no"), ("user_id", "_lane")}
 
 
 def test_recommendations_meet_on_channel_and_map_cell(tables):

@@ -61,4 +61,5 @@ def test_only_snapshots_of_the_same_run_are_ever_removed(spark, tmp_path):
         for delivery in deliveries:
             tables.replace("snapshot", spark.range(1))
             tables.commit(delivery)
-    assert sorted(folder.name for folder in Path(tmp_path, "snapshot").iterdir()) == ["version=1", "version=4", "version=5"]
+    kept = {folder.name for folder in Path(tmp_path, "snapshot").iterdir()}
+    assert kept == {"version=1", "version=4", "version=5"}

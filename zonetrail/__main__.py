@@ -1,4 +1,4 @@
-"""The script for ``python -m zonetrail`` and for ``spark-submit``."""
+"""Runs the command line for ``python -m zonetrail``."""
 
 from zonetrail.cli import main
 

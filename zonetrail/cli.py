@@ -158,7 +158,7 @@ def _parser() -> ArgumentParser:
         publisher.add_argument("--radius-km", type=float, help="how close recommended users must be (1)")
         publisher.add_argument("--by-year", action="store_true", help="keep years apart in the zone marts")
         publisher.add_argument("--processed-at", type=_instant, help="ISO time to stamp on recommendations (now)")
-        publisher.add_argument("--account-scores", help="result of automated_account_detection; leaves out those flagged")
+        publisher.add_argument("--account-scores", help="table from automated_account_detection, to leave bots out")
         publisher.add_argument("--legacy", action="store_true", help="apply the rules of the earlier marts")
 
     batch = command("apply", _apply, "events", "zones", "output")

@@ -37,6 +37,11 @@ def unit_vector(lat: str = "lat", lon: str = "lon", prefix: str = "") -> dict[st
     }
 
 
+def cube_of(side: float, lat: str = "lat", lon: str = "lon") -> Column:
+    """Which cube of a lattice with this ``side`` holds a position's unit vector, as a struct of three numbers."""
+    return F.struct(*(F.floor(value / side).alias(axis) for axis, value in unit_vector(lat, lon).items()))
+
+
 def chord_to_km(chord: str) -> Column:
     """The great-circle distance over a chord of the unit sphere."""
     # Between antipodes the chord can come out a hair above 2, where the arcsine is undefined.

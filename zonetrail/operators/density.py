@@ -11,15 +11,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.geo import km_to_chord, unit_vector
+from zonetrail.functions.geo import cube_of, km_to_chord, unit_vector
 from zonetrail.operators.graph import connected_components
 from zonetrail.operators.proximity import close_pairs
-from zonetrail.operators.rows import both_ways, union_all
+from zonetrail.operators.rows import both_ways, lookup, union_all
 from zonetrail.operators.tiling import tiled_join
 from zonetrail.session import side_by_side
 from zonetrail.sinks.scratch import materialize, materialize_counted
 
 _AXES = ("x", "y", "z")
+_LINK = ("cube_id", "other_id")
 
 # Half of the offsets at which two cubes can hold neighbours; the other half are their mirror images.
 _CUBE_OFFSETS = [offset for offset in itertools.product(range(-2, 3), repeat=3) if offset > (0, 0, 0)]
@@ -33,82 +34,85 @@ def density_clusters(points: DataFrame, radius_km: float, min_neighbours: int) -
     All others are noise and have no cluster.
     """
     chord = km_to_chord(radius_km)
-    side = chord / math.sqrt(3) * (1 - 1e-9)
-    points = points.select("id", "lat", "lon").withColumns(unit_vector())
-    points = points.withColumn("cube", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES)))
+    points = points.select("id", "lat", "lon", cube_of(chord / math.sqrt(3) * (1 - 1e-9)).alias("cube"))
     cubes = points.groupBy("cube").agg(F.min("id").alias("cube_id"), (F.count("*") <= min_neighbours).alias("sparse"))
-    points = materialize(points.join(cubes, "cube"), "points")
+    points = materialize(lookup(points, cubes, "cube"), "points")
 
     neighbours, full_cube_links = side_by_side(
         points.sparkSession,
         lambda: _sparse_neighbours(points, radius_km),
-        lambda: _full_cube_links(points.where("NOT sparse"), chord),
+        lambda: _full_cube_links(_facing_points(points.where("NOT sparse"), chord), chord),
     )
-    counted = points.join(neighbours.groupBy("own.id").count(), "id", "left")
+    counted = points.join(neighbours.groupBy("id").count(), "id", "left")
     core = materialize(counted.where(f"NOT sparse OR count >= {min_neighbours}").select("id", "cube_id"), "core")
-    near_core = neighbours.join(core, F.col("other.id") == core.id, "left_semi")
-
-    # A cube stands for its core points, under the lowest of their ids.
-    heads = core.groupBy("cube_id").agg(F.min("id").alias("head"))
-    links = union_all(
-        full_cube_links,
-        near_core.join(core, F.col("own.id") == core.id, "left_semi").selectExpr("own.cube_id", "other.cube_id other_id"),
-        heads.selectExpr("cube_id", "cube_id other_id"),
-    )
-    edges = links.join(heads.toDF("cube_id", "source"), "cube_id").join(heads.toDF("other_id", "target"), "other_id")
-    clusters = heads.join(connected_components(edges), F.col("head") == F.col("node")).select("cube_id", "component")
+    near_core = lookup(neighbours, core.selectExpr("id AS neighbour"), "neighbour", how="left_semi")
+    core_links = lookup(near_core, core, "id", how="left_semi").select(*_LINK).distinct()
+    clusters = _clusters_of_cubes(core, core_links.unionByName(full_cube_links))
 
     claims = union_all(
-        core.withColumn("is_core", F.lit(True)), near_core.select("own.id", "other.cube_id", F.lit(False).alias("is_core"))
+        core.selectExpr("id", "cube_id", "true AS is_core"),
+        near_core.selectExpr("id", "other_id AS cube_id", "false AS is_core"),
     )
     role = F.when(F.bool_or("is_core"), "core").when(F.count("is_core") > 0, "border").otherwise("noise")
     return (
-        union_all(claims.join(clusters, "cube_id"), points.select("id"))
+        union_all(lookup(claims, clusters, "cube_id"), points.select("id"))
         .groupBy("id")
-        .agg(role.alias("role"), F.min("component").alias("cluster_id"))
+        .agg(role.alias("role"), F.min("cluster_id").alias("cluster_id"))
     )
 
 
 def _sparse_neighbours(points: DataFrame, radius_km: float) -> DataFrame:
-    """``own`` and ``other``: both directions of every close pair that has a point outside the full cubes."""
-    pairs = close_pairs(points.select("id", "lat", "lon", "cube_id", "sparse"), "id", radius_km, involving="sparse")
-    ends = (F.struct(f"{end}.id", f"{end}.cube_id").alias(end) for end in ("left", "right"))
-    return both_ways(materialize(pairs.select(*ends), "neighbours"), "left", "right", "own", "other")
-
-
-def _full_cube_links(points: DataFrame, chord: float) -> DataFrame:
-    """``cube_id`` and ``other_id`` of the full cubes that hold a pair of neighbours between them."""
-    boxes = points.groupBy("cube", "cube_id").agg(
-        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+    """``id`` and ``neighbour`` with their cubes: both ways of each close pair with a point outside the full cubes."""
+    pairs = close_pairs(points.drop("cube"), "id", radius_km, involving="sparse")
+    ends = pairs.selectExpr("struct(left.id, left.cube_id) AS a", "struct(right.id, right.cube_id) AS b")
+    ends = materialize(ends, "neighbours")
+    return both_ways(ends, "a", "b", "own", "other").selectExpr("own.*", "other.id neighbour", "other.cube_id other_id")
+
+
+def _facing_points(points: DataFrame, chord: float) -> DataFrame:
+    """Each position once for every other cube whose points' bounding box is within its reach."""
+    points = points.withColumns(unit_vector())
+    corners = (F.struct(*(edge(axis).alias(axis) for axis in _AXES)) for edge in (F.min, F.max))
+    boxes = points.groupBy("cube", "cube_id").agg(*corners).toDF("cube", "cube_id", "low", "high")
+    boxes = boxes.selectExpr("cube", "struct(cube_id, low, high) AS box")
+    offsets = ", ".join(f"array{offset}" for offset in _CUBE_OFFSETS)
+    adjacent = (
+        boxes.selectExpr("*", f"explode(array({offsets})) AS step")
+        .selectExpr("box", "struct(cube.x + step[0] AS x, cube.y + step[1] AS y, cube.z + step[2] AS z) AS cube")
+        .join(boxes.toDF("cube", "next_box"), "cube")
     )
-    boxes = boxes.select("cube", F.struct("cube_id", "low", "high").alias("box"))
-    offset = F.explode(F.expr(f"array({', '.join(f'array{offset}' for offset in _CUBE_OFFSETS)})"))
-    shifted = F.struct(*((F.col(f"cube.{axis}") + F.col("offset")[i]).alias(axis) for i, axis in enumerate(_AXES)))
-    adjacent = boxes.withColumn("offset", offset).withColumn("cube", shifted).join(boxes.toDF("cube", "next_box"), "cube")
-
-    to_box = _squared("greatest(other.low.{0} - {0}, {0} - other.high.{0}, 0)")
-    to_middle = _squared("{0} - (other.low.{0} + other.high.{0}) / 2")
-    facing = materialize(
-        points.select("cube_id", *_AXES)
-        .distinct()
-        .join(both_ways(adjacent, "box", "next_box", "own", "other"), F.col("cube_id") == F.col("own.cube_id"))
-        .where(to_box < chord**2)
-        .select("cube_id", F.col("other.cube_id").alias("other_id"), *_AXES, to_middle.alias("to_middle")),
-        "facing-points",
+    others = both_ways(adjacent, "box", "next_box", "own", "other").select("own.cube_id", "other")
+    facing = (
+        lookup(points.select("cube_id", *_AXES).distinct(), others, "cube_id")
+        .where(_squared("greatest(other.low.{0} - {0}, {0} - other.high.{0}, 0)") < chord**2)
+        .withColumn("to_middle", _squared("{0} - (other.low.{0} + other.high.{0}) / 2"))
+        .selectExpr("cube_id", "other.cube_id AS other_id", *_AXES, "to_middle")
     )
+    return materialize(facing, "facing-points")
+
 
-    # Each cube's point closest to the other cube settles nearly every link. Only the rest compare all facing points.
-    pair = ["cube_id", "other_id"]
-    opposite = ["other_id AS cube_id", "cube_id AS other_id", "struct(x, y, z) AS partner"]
+def _full_cube_links(facing: DataFrame, chord: float) -> DataFrame:
+    """The full cubes that hold a pair of neighbours between them.
+
+    Each cube's point closest to the other cube settles nearly every link. Only the rest compare all facing points.
+    """
+    opposite = ("other_id AS cube_id", "cube_id AS other_id", "struct(x, y, z) AS partner")
     is_close = _squared("{0} - partner.{0}") < chord**2
-    scouts = facing.selectExpr(*opposite, "to_middle").groupBy(*pair).agg(F.min_by("partner", "to_middle").alias("partner"))
-    settled = materialize(facing.join(scouts, pair).where(is_close).select(*pair).distinct(), "cube-links")
-    unsettled, remaining = materialize_counted(facing.join(settled, pair, "left_anti"), "facing-points")
+    scouts = facing.selectExpr(*opposite, "to_middle").groupBy(*_LINK).agg(F.expr("min_by(partner, to_middle) partner"))
+    settled = materialize(lookup(facing, scouts, *_LINK).where(is_close).select(*_LINK).distinct(), "cube-links")
+    unsettled, remaining = materialize_counted(lookup(facing, settled, *_LINK, how="left_anti"), "facing-points")
     if not remaining:
         return settled
-    searched = tiled_join(unsettled, unsettled.selectExpr(*opposite), pair, is_close)
-    return settled.unionByName(searched.select(*pair).distinct())
+    searched = tiled_join(unsettled, unsettled.selectExpr(*opposite), _LINK, is_close)
+    return settled.unionByName(searched.select(*_LINK).distinct())
+
+
+def _clusters_of_cubes(core: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``cluster_id`` of each cube with a core point. A cube enters the graph under its lowest core id."""
+    heads = core.groupBy("cube_id").agg(F.min("id").alias("node"))
+    edges = links.join(heads.toDF("cube_id", "source"), "cube_id").join(heads.toDF("other_id", "target"), "other_id")
+    components = connected_components(union_all(edges, heads.selectExpr("node AS source", "node AS target")))
+    return heads.join(components, "node").selectExpr("cube_id", "component AS cluster_id")
 
 
 def _squared(difference: str) -> Column:

@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import both_ways, sums, union_all
-from zonetrail.sinks.scratch import materialize, materialize_counted, materialize_measured
+from zonetrail.operators.rows import both_ways, lookup, sums, union_all
+from zonetrail.sinks.scratch import materialize, materialize_counted
 
 MAX_TARGETS_PER_ROW = 10_000
 
@@ -33,16 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
         for end in ("source", "target"):
-            edges = edges.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+            edges = lookup(edges, merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges, remaining = materialize_counted(_undirected(edges.where("source != target")), "edges")
 
     roots = merges.pop()
     for leaders in reversed(merges):
-        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+        followed = lookup(leaders, roots.toDF("leader", "root"), "leader", how="left")
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
     roots = materialize(roots, "roots")
     names = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return roots.join(names, "leader").drop("leader")
+    return lookup(roots, names, "leader").drop("leader")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -99,13 +99,13 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     neighbours one hop closer to the seeds; ties go to the lowest label.
     """
     wave, size = materialize_counted(seeds.select("node", "label", F.lit(0).alias("hops")), "wave")
-    edges = materialize(edges.join(wave.selectExpr("node AS target"), "target", "left_anti"), "open-edges")
+    edges = materialize(lookup(edges, wave.selectExpr("node AS target"), "target", how="left_anti"), "open-edges")
     waves = [wave]
     while size:
-        offers = edges.join(wave.withColumnRenamed("node", "source"), "source").selectExpr("target AS node", "label")
+        offers = lookup(edges, wave.withColumnRenamed("node", "source"), "source").selectExpr("target AS node", "label")
+        chosen = offers.groupBy("node", "label").count().groupBy("node").agg(_most_frequent_label())
         # Edges run both ways, so a wave's neighbours lie in the wave before it, in itself, or are new.
-        offers = offers.join(union_all(*waves[-2:]), "node", "left_anti")
-        reached = offers.groupBy("node", "label").count().groupBy("node").agg(_most_frequent_label())
+        reached = chosen.join(union_all(*waves[-2:]), "node", "left_anti")
         wave, size = materialize_counted(reached.withColumn("hops", F.lit(len(waves))), "wave")
         waves.append(wave)
     return union_all(*waves)
@@ -123,7 +123,7 @@ class _Fanout:
             .selectExpr("*", f"degree DIV {MAX_TARGETS_PER_ROW} + 1 AS parts")
         )
         lists = (
-            union_all(nodes.join(edges, "node"), nodes.selectExpr("*", "node AS target"))
+            union_all(lookup(edges, nodes, "node"), nodes.selectExpr("*", "node AS target"))
             .groupBy("node", "degree", "parts", F.expr("pmod(xxhash64(target), parts) AS _part"))
             .agg(F.collect_list("target").alias("_targets"))
         )
@@ -159,7 +159,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     priority = f"if(node = neighbour, {2**63 - 1}, xxhash64(neighbour, {seed}))"
     choices = neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {priority}) AS choice"))
     leader = f"if(xxhash64(choice, {seed}) < xxhash64(next_choice, {seed}), choice, next_choice) AS leader"
-    return choices.join(choices.toDF("choice", "next_choice"), "choice").selectExpr("node", leader)
+    return lookup(choices, choices.toDF("choice", "next_choice"), "choice").selectExpr("node", leader)
 
 
 def _most_frequent_label() -> Column:

@@ -17,7 +17,7 @@ from zonetrail.functions.geo import unit_vector
 from zonetrail.operators import box_tree, neighbour_tasks
 from zonetrail.operators.box_tree import BoxTree, SiteIndex, power_of_two
 from zonetrail.operators.neighbour_tasks import AXES
-from zonetrail.operators.rows import top_per_group
+from zonetrail.operators.rows import lookup, top_per_group
 from zonetrail.session import shuffle_partitions
 from zonetrail.sinks.scratch import materialize, materialize_counted
 
@@ -60,7 +60,7 @@ def with_nearest_sites(
         found = placed.withColumn("nearest", _task(rows, neighbour_tasks.nearest_lists, _NEAREST_TYPE, index, k))
     else:
         positions = placed.select(*AXES).dropna().distinct()
-        found = placed.join(_search_tiles(positions, sites, site_count, k, tile_rows), list(AXES), "left")
+        found = lookup(placed, _search_tiles(positions, sites, site_count, k, tile_rows), *AXES, how="left")
     return found.select(*rows.columns, "nearest")
 
 
@@ -75,7 +75,7 @@ def _search_tiles(positions: DataFrame, sites: DataFrame, site_count: int, k: in
 
     tiled = materialize(sites.withColumn("tile", _task(sites, neighbour_tasks.home_tiles, "bigint", outline)), "tiles")
     tiles = _task(sites, neighbour_tasks.candidate_tiles, "array<bigint>", outline, _tile_boxes(tiled, tile_count), k)
-    routed = materialize(positions.withColumn("_tiles", tiles).select(*AXES, F.explode("_tiles").alias("tile")), "routes")
+    routed = materialize(positions.withColumn("tiles", tiles).selectExpr(*AXES, "explode(tiles) AS tile"), "routes")
 
     # A tile that many positions ask for is searched by several tasks, each with its own copy of the sites.
     shards = routed.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("shards"))

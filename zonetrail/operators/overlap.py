@@ -11,7 +11,7 @@ number of ``shared`` items, those ``items``, and the ``jaccard`` similarity of t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import compute_once, greatest_per_group
+from zonetrail.operators.rows import compute_once, greatest_per_group, lookup, with_group_size
 from zonetrail.operators.tiling import tiled_join
 from zonetrail.sinks.scratch import materialize, materialize_measured
 
@@ -25,7 +25,9 @@ def overlapping_pairs(holdings: DataFrame, short_list: int = MAX_SHORT_LIST) ->
     return _pairs(holdings.withColumn("_rank", F.lit(0)), F.col("size"), F.lit(True), short_list)
 
 
-def similar_pairs(holdings: DataFrame, min_jaccard: float, min_size: int, short_list: int = MAX_SHORT_LIST) -> DataFrame:
+def similar_pairs(
+    holdings: DataFrame, min_jaccard: float, min_size: int, short_list: int = MAX_SHORT_LIST
+) -> DataFrame:
     """All pairs of owners of at least ``min_size`` items whose Jaccard similarity reaches ``min_jaccard``.
 
     Lists that must share many items already share two among their rarest, so only those are used to meet.
@@ -38,7 +40,7 @@ def similar_pairs(holdings: DataFrame, min_jaccard: float, min_size: int, short_
     least_shared = F.ceil((size + smallest_partner) * overlap_share - _SLACK)
     smaller, larger = F.least("left_size", "right_size"), F.greatest("left_size", "right_size")
     comparable = (smaller >= min_size) & (smaller >= larger * min_jaccard - _SLACK)
-    by_rarity = holdings.join(holdings.groupBy("item").agg(F.count("*").alias("_rank")), "item")
+    by_rarity = with_group_size(holdings, "item", "_rank")
     return _pairs(by_rarity, size - least_shared + 2, comparable, short_list).where(F.col("jaccard") >= min_jaccard)
 
 
@@ -48,11 +50,14 @@ def shared_items(pairs: DataFrame, left: str, right: str, holdings: DataFrame) -
     The shorter of the two lists is walked, so a very long list is not repeated for each of its owner's partners.
     """
     sizes = holdings.groupBy("owner").count()
-    sized = pairs.join(sizes.toDF(left, "_left_size"), left).join(sizes.toDF(right, "_right_size"), right)
-    shorter, longer = (F.expr(f"if(_left_size <= _right_size, `{a}`, `{b}`)") for a, b in ((left, right), (right, left)))
+    sized = lookup(lookup(pairs, sizes.toDF(left, "_left_size"), left), sizes.toDF(right, "_right_size"), right)
+    by_length = sized.selectExpr(
+        "*",
+        f"if(_left_size <= _right_size, {left}, {right}) AS _shorter",
+        f"if(_left_size <= _right_size, {right}, {left}) AS _longer",
+    )
     return (
-        sized.withColumns({"_shorter": shorter, "_longer": longer})
-        .join(holdings.withColumnRenamed("owner", "_shorter"), "_shorter")
+        lookup(by_length, holdings.withColumnRenamed("owner", "_shorter"), "_shorter")
         .join(holdings.withColumnRenamed("owner", "_longer"), ["_longer", "item"], "left_semi")
         .select(*pairs.columns, "item")
     )
@@ -62,7 +67,7 @@ def _pairs(ranked: DataFrame, meeting_items: Column, comparable: Column, short_l
     is_short = F.col("size") <= short_list
     # A short list becomes one row. A long list stays one row per item, so that no array outgrows the limit.
     lists, measured = materialize_measured(
-        ranked.join(ranked.groupBy("owner").agg(F.count("*").alias("size")), "owner")
+        with_group_size(ranked, "owner", "size")
         .groupBy("owner", "size", F.when(~is_short, F.col("item")))
         .agg(F.sort_array(F.collect_list(F.struct("_rank", "item")))["item"].alias("items"))
         .select("owner", "size", "items"),
@@ -100,16 +105,17 @@ def _short_list_pairs(lists: DataFrame, meeting_items: Column, comparable: Colum
 def _long_list_pairs(holdings: DataFrame, short_list: int, comparable: Column) -> DataFrame:
     long_lists = holdings.where(F.col("size") > short_list)
     popularity = holdings.groupBy("item").count()
-    skipped = greatest_per_group(long_lists.join(popularity, "item"), ["owner"], ["count", "item"])
+    skipped = greatest_per_group(lookup(long_lists, popularity, "item"), ["owner"], ["count", "item"])
     seeking = materialize(
-        long_lists.join(skipped.selectExpr("owner", "item _skipped"), "owner")
+        lookup(long_lists, skipped.selectExpr("owner", "item _skipped"), "owner")
         .where("item != _skipped")
         .selectExpr("item", "owner `left`", "size left_size", "_skipped"),
         "long-lists",
     )
+    everyone = holdings.selectExpr("item", "owner `right`", "size right_size")
     once = (F.col("right_size") <= short_list) | (F.col("left") < F.col("right"))
     found = (
-        tiled_join(seeking, holdings.selectExpr("item", "owner `right`", "size right_size"), ["item"], once & comparable)
+        tiled_join(seeking, everyone, ["item"], once & comparable)
         .groupBy("left", "right", "left_size", "right_size", "_skipped")
         .agg(F.count("*").alias("shared"), F.collect_list("item").alias("items"))
         .join(holdings.selectExpr("owner `right`", "item _skipped", "item _also"), ["right", "_skipped"], "left")

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.geo import chord_to_km, km_to_chord, unit_vector
+from zonetrail.functions.geo import chord_to_km, cube_of, km_to_chord, unit_vector
 from zonetrail.operators.proximity import close_pairs, is_within
-from zonetrail.operators.rows import union_all
+from zonetrail.operators.rows import lookup, sums, union_all
 from zonetrail.operators.tiling import tiled_join
-from zonetrail.sinks.scratch import materialize, materialize_measured
+from zonetrail.sinks.scratch import materialize
 
 # A blob is the points of one cube whose side is this share of the radius.
 _BLOB_SIDE = 1 / 16
@@ -22,20 +22,14 @@ _MARGIN_KM = 1e-9
 
 def count_close_pairs(points: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
     """For each value of ``keys``, the number of pairs of its points strictly within the radius, as ``close_pairs``."""
-    side = km_to_chord(radius_km) * _BLOB_SIDE
-    cube = F.struct(*(F.floor(value / side).alias(axis) for axis, value in unit_vector().items()))
-    spots = materialize(points.groupBy(*keys, "lat", "lon").count().withColumn("cube", cube), "spots")
+    spots = points.groupBy(*keys, "lat", "lon").count().withColumn("cube", cube_of(km_to_chord(radius_km) * _BLOB_SIDE))
+    spots = materialize(spots, "spots")
     blobs = materialize(_blobs(spots, keys), "blobs")
-
-    # The diagonal of a cube is under twice its side, so this reach finds every two blobs with a close pair.
-    near = close_pairs(blobs, "cube", radius_km * (1 + 4 * _BLOB_SIDE), keys=keys)
-    slack = F.col("left.extent_km") + F.col("right.extent_km") + _MARGIN_KM
-    distance = F.col("distance_km")
-    wholly_within = near.where(distance + slack < radius_km)
-    straddling = near.where((distance + slack >= radius_km) & (distance - slack < radius_km))
+    between_blobs = materialize(_blob_pairs(blobs, radius_km, keys), "blob-pairs")
+    straddling = between_blobs.where("cubes IS NOT NULL").select(*keys, "cubes.*")
     counts = union_all(
         blobs.selectExpr(*keys, "count * (count - 1) DIV 2 AS pairs"),
-        wholly_within.selectExpr(*keys, "left.count * right.count AS pairs"),
+        between_blobs.where("cubes IS NULL"),
         _compare_points(straddling, spots, radius_km, keys),
     )
     return counts.groupBy(*keys).agg(F.sum("pairs").alias("close_pairs"))
@@ -44,20 +38,32 @@ def count_close_pairs(points: DataFrame, radius_km: float, keys: Sequence[str])
 def _blobs(spots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each cube's number of points, one of them as its centre, and a limit on how far the others are from that."""
     axes = unit_vector()
-    diagonal = f"sqrt({' + '.join(f'pow(max({axis}) - min({axis}), 2)' for axis in axes)})"
+    diagonal = chord_to_km(f"sqrt({' + '.join(f'pow(max({axis}) - min({axis}), 2)' for axis in axes)})")
     return (
         spots.withColumns(axes)
         .groupBy(*keys, "cube")
-        .agg(F.sum("count").alias("count"), F.min(F.struct("lat", "lon")).alias("centre"), chord_to_km(diagonal).alias("extent_km"))
+        .agg(*sums("count"), F.expr("min(struct(lat, lon)) AS centre"), diagonal.alias("extent_km"))
         .select(*keys, "cube", "count", "centre.*", "extent_km")
     )
 
 
-def _compare_points(blob_pairs: DataFrame, spots: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
-    cubes = materialize(blob_pairs.selectExpr(*keys, "left.cube AS left_cube", "right.cube AS right_cube"), "blob-pairs")
-    left, right = (
-        cubes.join(spots.selectExpr(*keys, f"cube {end}_cube", f"struct(lat, lon, count) {end}_spot"), [*keys, f"{end}_cube"])
-        for end in ("left", "right")
+def _blob_pairs(blobs: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
+    """Per key: the ``pairs`` that are certainly close, and a row with the ``cubes`` of each two straddling blobs."""
+    slack = f"(left.extent_km + right.extent_km + {_MARGIN_KM})"
+    cubes = f"if(distance_km + {slack} < {radius_km}, NULL, struct(left.cube left_cube, right.cube right_cube)) cubes"
+    # The diagonal of a cube is under twice its side, so this reach finds every two blobs with a close pair.
+    return (
+        close_pairs(blobs, "cube", radius_km * (1 + 4 * _BLOB_SIDE), keys=keys)
+        .where(f"distance_km - {slack} < {radius_km}")
+        .groupBy(*keys, F.expr(cubes))
+        .agg(F.expr("sum(left.count * right.count) AS pairs"))
     )
-    close = tiled_join(left, right, cubes.columns, is_within("left_spot", "right_spot", radius_km))
+
+
+def _compare_points(blob_pairs: DataFrame, spots: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
+    def side(end: str) -> DataFrame:
+        named = spots.selectExpr(*keys, f"cube AS {end}_cube", f"struct(lat, lon, count) AS {end}_spot")
+        return lookup(named, blob_pairs, *keys, f"{end}_cube")
+
+    close = tiled_join(side("left"), side("right"), blob_pairs.columns, is_within("left_spot", "right_spot", radius_km))
     return close.selectExpr(*keys, "left_spot.count * right_spot.count AS pairs")

@@ -9,7 +9,7 @@ Inputs need valid ``lat`` and ``lon``. Results have the join ``keys``, the other
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -27,7 +27,8 @@ def within_radius(left: DataFrame, right: DataFrame, radius_km: float, tile_rows
     """Each left row with each right row strictly within the radius. The smaller table should be on the left."""
     grid = _Grid(radius_km)
     joined = tiled_join(grid.probes(left), grid.sites(right), ["_cell"], grid.is_close(), tile_rows)
-    probe, site = {name: f"probe_{name}" for name in left.columns}, {name: f"site_{name}" for name in right.columns}
+    probe = [f"probe_{name} AS {name}" for name in left.columns]
+    site = [f"site_{name} AS {name}" for name in right.columns]
     return _pairs(joined, (), left=probe, right=site)
 
 
@@ -167,16 +168,16 @@ def _cell_id(band: str, step: str, cells: str) -> str:
     return f"coalesce(shiftleft({band}, 32) + pmod({step}, {cells}), -1)"
 
 
-def _pairs(joined: DataFrame, keys: Sequence[str], **ends: Mapping[str, str]) -> DataFrame:
+def _pairs(joined: DataFrame, keys: Sequence[str], left: Sequence[str], right: Sequence[str]) -> DataFrame:
     """The keys, a struct of named SQL expressions for each end, and the distance."""
-    structs = (f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})" for fields in ends.values())
+    ends = f"struct({', '.join(left)}) AS `left`", f"struct({', '.join(right)}) AS `right`"
     measured = joined.withColumn("distance_km", chord_to_km(f"sqrt({_SQUARED_CHORD})"))
-    return measured.selectExpr(*keys, *structs, "distance_km").toDF(*keys, *ends, "distance_km")
+    return measured.selectExpr(*keys, *ends, "distance_km")
 
 
 def _in_order(joined: DataFrame, columns: Sequence[str], identity: str, keys: Sequence[str]) -> DataFrame:
-    def pick(first: str, second: str) -> dict[str, str]:
+    def pick(first: str, second: str) -> list[str]:
         in_order = f"probe_{identity} < site_{identity}"
-        return {name: f"if({in_order}, {first}_{name}, {second}_{name})" for name in columns if name not in keys}
+        return [f"if({in_order}, {first}_{name}, {second}_{name}) AS {name}" for name in columns if name not in keys]
 
     return _pairs(joined, keys, left=pick("probe", "site"), right=pick("site", "probe"))

@@ -28,6 +28,23 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, with a ``table`` that has few rows per key.
+
+    Adaptive execution splits a hot key's partition only if both sides are shuffled for this very join and no later
+    step reuses its partitioning. A table that was just grouped by the key rules that out, and so does grouping the
+    result by it. A redundant join column makes the join's partitioning its own.
+    """
+    spread = F.hash(*keys)
+    joined = rows.withColumn("_spread", spread).join(table.withColumn("_spread", spread), [*keys, "_spread"], how)
+    return joined.drop("_spread")
+
+
+def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add column ``name`` with the number of rows that have the same ``key``, however many those are."""
+    return lookup(rows, rows.groupBy(key).agg(F.expr(f"count(*) AS {name}")), key)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in column ``rank``.
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import union_all
+from zonetrail.operators.rows import lookup, union_all
 from zonetrail.session import shuffle_partitions
 from zonetrail.sinks.scratch import materialize
 
@@ -76,9 +76,9 @@ def tiled_join_between_owners(
     if not dominant.isEmpty():
         dominant = materialize(dominant, "dominant-owners")
         lanes = F.when(left_owner != F.col("_dominant"), F.lit([False, True])).otherwise(F.lit([False]))
-        left = left.join(dominant, keys, "left").withColumn("_lane", F.explode(lanes)).drop("_dominant")
-        right = right.join(dominant, keys, "left").withColumn("_lane", right_owner.eqNullSafe(F.col("_dominant")))
-        right = right.drop("_dominant")
+        left = lookup(left, dominant, *keys, how="left").withColumn("_lane", F.explode(lanes)).drop("_dominant")
+        lane = right_owner.eqNullSafe(F.col("_dominant"))
+        right = lookup(right, dominant, *keys, how="left").withColumn("_lane", lane).drop("_dominant")
         keys.append("_lane")
     return tiled_join(left, right, keys, (left_owner != right_owner) & condition, tile_rows).drop("_lane")
 
@@ -94,7 +94,7 @@ def _tiles(sampled_rows: Column, tile_rows: int) -> Column:
 def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row in one band of its own side, and copy it for every band of the other side."""
     own_bands, other_bands = (F.greatest(F.col(f"{side}_bands"), F.lit(1)) for side in (own, other))
-    return rows.join(crowded, keys, "left").select(
+    return lookup(rows, crowded, *keys, how="left").select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), own_bands).alias(f"{own}_band"),
         F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),

@@ -1,133 +1,172 @@
 """Order-dependent calculations per key, for timelines that are too long for one task.
 
-A window over ``partitionBy(key)`` sends all rows of a key to one task. These operators cut every timeline into
-slices of time instead, and work in three passes:
+A window over ``partitionBy(key)`` sends all rows of a key to one task. Here a long timeline is cut into slices of about
+equal size, wherever in time its rows crowd. Each slice is worked on by itself, and what the slices need to know of
+each other passes through one or two rows per slice. A short timeline is a single slice.
 
-1. inside each slice;
-2. along the key, over just the one or two edge rows that sum up each slice;
-3. inside each slice again, to pass on what the edge rows have learned.
-
-A task thus holds one slice of a key, or at most two rows for each of its slices.
+The cuts come from a bounded sample. They decide only where rows are processed, never what comes out.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from zonetrail.session import shuffle_partitions
+from zonetrail.sinks.scratch import materialize_counted
 
-from zonetrail.functions.times import HOUR, period_number
+MIN_SLICE_ROWS = 10_000
+
+_SLICES_PER_TASK = 8
+_SAMPLED_PER_SLICE = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Fold:
-    """How to sum up a column: by ``aggregate`` over rows, and by ``combine`` for an earlier and a later result."""
+    """One way to sum up the ``value`` of many rows.
+
+    Attributes:
+        in_order: The aggregate over values that come in order.
+        in_any_order: The same over values in any order, given each one's place.
+        combine: Joins the result for earlier rows with that for later ones. Either can be null.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    in_order: Callable[[Column], Column]
+    in_any_order: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column) -> Fold:
     """The sum of the values; 0 if there are none."""
-    return Fold(value, F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+    return Fold(value, F.sum, lambda values, _: F.sum(values), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def latest(value: Column) -> Fold:
     """The last value that is not null."""
-    return Fold(value, lambda values: F.last(values, True), lambda earlier, later: F.coalesce(later, earlier))
+    return Fold(value, lambda values: F.last(values, True), F.max_by, lambda earlier, later: F.coalesce(later, earlier))
 
 
 def earliest(value: Column) -> Fold:
     """The first value that is not null."""
-    return Fold(value, lambda values: F.first(values, True), F.coalesce)
-
-
-@dataclass(frozen=True)
-class Timeline:
-    """The rows of each ``key``, ordered by ``time`` (never null) and then by ``ties`` (nulls first)."""
-
-    key: str
-    time: str
-    ties: Sequence[str] = ()
-    slice_length: timedelta = HOUR
-
-    def look_back(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold that sums up all earlier rows of the key, the row itself left out."""
-        in_slice = Window.partitionBy(self.key, "_slice")
-        ordered = in_slice.orderBy(self.time, *self.ties)
-        closes = F.col("_closes")
-        over_closing_rows = _earlier(Window.partitionBy(self.key, "_lane").orderBy("_slice"))
-
-        inside, carried, results = {}, {}, []
-        for name, fold in folds.items():
-            inside[name] = fold.aggregate(fold.value).over(_earlier(ordered))
-            whole_slice = fold.combine(F.col(name), fold.value)
-            carried[f"_{name}"] = F.when(closes, fold.aggregate(whole_slice).over(over_closing_rows))
-            results.append(fold.combine(F.last(f"_{name}", True).over(in_slice), F.col(name)).alias(name))
-
-        return (
-            rows.withColumn("_slice", period_number(self.time, self.slice_length))
-            .withColumns({**inside, "_closes": F.lead(self.time).over(ordered).isNull()})
-            .withColumn("_lane", F.when(~closes, F.col("_slice")))
-            .withColumns(carried)
-            .select(*rows.columns, *results)
-        )
-
-    def runs(self, rows: DataFrame, value: str) -> DataFrame:
+    return Fold(value, lambda values: F.first(values, True), F.min_by, F.coalesce)
+
+
+class Timelines:
+    """The rows of each ``key`` (never null), in the order of the columns ``order`` with nulls first.
+
+    No two rows of a key may be equal in all of ``order``; count or drop copies first. The rows are computed and stored
+    when the object is made. ``rows`` has them with a number ``slice_no`` that never falls along a timeline.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS):
+        self._key, self._order = key, list(order)
+        self._mark = f"struct({', '.join(order)})"
+        stored, size = materialize_counted(rows, "timelines")
+        slice_rows = max(min_slice_rows, size // (_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+        cuts = self._sample_cuts(stored, size, slice_rows) if size > slice_rows else []
+        self._long_keys = list({long_key for long_key, _ in cuts})
+        self.rows = self._with_slice_numbers(stored, [cut for _, cut in cuts])
+
+    def look_back(self, **folds: Fold) -> DataFrame:
+        """The rows with one more column per fold, which sums up all earlier rows of the key but not the row itself."""
+        in_slice = Window.partitionBy(*self._lanes("slice_no")).orderBy(*self._order)
+        earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        inside = {name: fold.in_order(fold.value).over(earlier_rows) for name, fold in folds.items()}
+        rows = self.rows.withColumns(inside)
+        carried = dict.fromkeys(folds, F.lit(None))
+        if self._long_keys:
+            # One row per slice of a long timeline, so a few for each task.
+            rows = rows.join(F.broadcast(self._earlier_slices(folds)), [self._key, "slice_no"], "left")
+            carried = {name: F.col(f"_{name}") for name in folds}
+        results = {name: fold.combine(carried[name], F.col(name)) for name, fold in folds.items()}
+        return rows.withColumns(results).drop("slice_no", *(f"_{name}" for name in folds))
+
+    def runs(self, value: str) -> DataFrame:
         """One row for each maximal run of rows with the same ``value``.
 
-        Besides the key and the value it has ``run_no`` (from 1), ``size``, the ordering columns of its ``first``
-        and ``last`` row as structs, and the value and time of the rows just ``before`` and ``after`` it.
+        Besides the key and the value it has ``run_no`` (from 1), ``size``, and as structs the order columns of its
+        ``first`` and ``last`` row, and the value and leading order column of the rows just ``before`` and ``after`` it.
         """
-        order = [self.time, *self.ties]
-        mark = f"struct({', '.join(order)})"
-        unknown = f"if(false, struct({value}, {self.time}), NULL)"
+        unknown = f"if(false, struct({value}, {self._order[0]}), NULL)"
         single_rows = (
-            rows.withColumn("_lane", period_number(self.time, self.slice_length))
             # Shuffling and sorting come first, while the rows are still narrow.
-            .repartition(self.key, "_lane")
-            .sortWithinPartitions(self.key, "_lane", *order)
-            .selectExpr("*", f"{mark} first", f"{mark} last", f"{unknown} before", f"{unknown} after")
+            self.rows.repartition(*self._lanes("slice_no"))
+            .sortWithinPartitions(*self._lanes("slice_no"), *self._order)
+            .selectExpr("*", f"{self._mark} first", f"{self._mark} last", f"{unknown} before", f"{unknown} after")
             .selectExpr("*", "1 size", "0 _skipped", "0 _piece_no")
         )
-        pieces = self._join_pieces(single_rows, value, order)
-
-        # A piece with a neighbour on both sides is a finished run. The others may go on in another slice.
-        edges_together = pieces.withColumns(
-            {
-                "_lane": F.expr("if(before IS NOT NULL AND after IS NOT NULL, _lane, NULL)"),
-                "_skipped": F.expr("if(before IS NOT NULL AND after IS NULL, run_no - 2, 0)"),
-                "_piece_no": F.expr("run_no"),
-            }
+        runs = self._join_pieces(single_rows, value, "slice_no", self._order)
+        if self._long_keys:
+            runs = self._join_slices(runs, value)
+        return runs.selectExpr(self._key, "run_no", value, "size", "first", "last", "before", "after")
+
+    def _sample_cuts(self, rows: DataFrame, size: int, slice_rows: int) -> list[tuple[object, str]]:
+        """The key, and the key and order columns as JSON, of about every ``slice_rows``-th row of a timeline."""
+        per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
+        ordered = rows.sample(per_slice / slice_rows, seed=0).orderBy(self._key, *self._order)
+        cut = F.to_json(F.struct(self._key, *self._order), _EXACT_TIMES)
+        sample = ordered.select(self._key, cut).take(2 * per_slice * (size // slice_rows + 1))
+        return [row for _, of_key in groupby(sample, itemgetter(0)) for row in list(of_key)[per_slice::per_slice]]
+
+    def _with_slice_numbers(self, rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+        """In a long timeline, ``slice_no`` is the number of cuts up to the row, found by bisection."""
+        if not cuts:
+            return rows.selectExpr("*", "0 AS slice_no")
+        placed = rows.withColumn("_place", F.struct(self._key, *self._order))
+        listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType), _EXACT_TIMES)
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+        passed = f"aggregate(array({steps}), 0, (n, step) -> if(get(_cuts, n + step - 1) <= _place, n + step, n))"
+        number = F.when(F.col(self._key).isin(self._long_keys), F.expr(passed)).otherwise(0)
+        return placed.withColumn("_cuts", listed).withColumn("slice_no", number).drop("_place", "_cuts")
+
+    def _lanes(self, column: str) -> list[str]:
+        """What to partition by. Without long timelines the key will do, which later groupings by it can reuse."""
+        return [self._key, column] if self._long_keys else [self._key]
+
+    def _earlier_slices(self, folds: dict[str, Fold]) -> DataFrame:
+        """For each slice of a long timeline, each fold over the slices before it."""
+        whole = (
+            fold.in_any_order(fold.value, F.when(fold.value.isNotNull(), F.expr(self._mark))).alias(name)
+            for name, fold in folds.items()
         )
-        runs = self._join_pieces(edges_together, value, [f"first.{self.time}", "_piece_no"])
-
-        # Only the runs from edge pieces are numbered along the key so far. The others take their slice's offset.
-        opened_in_slice = Window.partitionBy(self.key, period_number(f"first.{self.time}", self.slice_length))
-        offset = F.expr("max(if(_lane IS NULL, run_no - _piece_no, NULL))").over(opened_in_slice)
-        return runs.withColumn("run_no", offset + F.col("_piece_no")).drop("_lane", "_piece_no")
+        slices = self.rows.where(F.col(self._key).isin(self._long_keys)).groupBy(self._key, "slice_no").agg(*whole)
+        earlier = Window.partitionBy(self._key).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+        carried = {f"_{name}": fold.in_order(F.col(name)).over(earlier) for name, fold in folds.items()}
+        return slices.withColumns(carried).drop(*folds)
+
+    def _join_slices(self, pieces: DataFrame, value: str) -> DataFrame:
+        """Merge the runs that go on from one slice into the next, and number all runs along their key."""
+        # A piece with a neighbour on both sides is finished and stays apart. The two at a slice's edges share a lane.
+        edges_together = {
+            "_lane": F.expr("if(before IS NOT NULL AND after IS NOT NULL, slice_no, NULL)"),
+            "_skipped": F.expr("if(before IS NOT NULL AND after IS NULL, run_no - 2, 0)"),
+            "_piece_no": F.expr("run_no"),
+        }
+        runs = self._join_pieces(pieces.withColumns(edges_together), value, "_lane", ["slice_no", "_piece_no"])
+        offset = f"max(if(_lane IS NULL, run_no - _piece_no, NULL)) OVER (PARTITION BY {self._key}, _first_slice)"
+        return runs.withColumn("run_no", F.expr(f"{offset} + _piece_no"))
 
-    def _join_pieces(self, pieces: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
+    def _join_pieces(self, pieces: DataFrame, value: str, lane: str, order: Sequence[str]) -> DataFrame:
         """Within each lane of a key, merge consecutive pieces that have the same value."""
-        in_lane = f"PARTITION BY {self.key}, _lane ORDER BY {', '.join(order)}"
+        in_lane = f"PARTITION BY {', '.join(self._lanes(lane))} ORDER BY {', '.join(order)}"
         so_far = f"{in_lane} ROWS UNBOUNDED PRECEDING"
         opens, closes = (f"({side} IS NULL OR {side}.{value} IS DISTINCT FROM {value})" for side in ("before", "after"))
         linked = {
-            "before": F.expr(f"coalesce(before, lag(struct({value}, last.{self.time})) OVER ({in_lane}))"),
-            "after": F.expr(f"coalesce(after, lead(struct({value}, first.{self.time})) OVER ({in_lane}))"),
+            "before": F.expr(f"coalesce(before, lag(struct({value}, last.{self._order[0]})) OVER ({in_lane}))"),
+            "after": F.expr(f"coalesce(after, lead(struct({value}, first.{self._order[0]})) OVER ({in_lane}))"),
             "_seen": F.expr(f"sum(size) OVER ({so_far})"),
         }
-        opening = f"if({opens}, struct(first, before, _piece_no, _seen - size AS seen), NULL)"
+        opening = "struct(first, before, _piece_no, slice_no AS _first_slice, _seen - size AS _seen_before)"
         numbered = {
-            "_opening": F.expr(f"last({opening}) IGNORE NULLS OVER ({so_far})"),
+            "_opening": F.expr(f"last(if({opens}, {opening}, NULL)) IGNORE NULLS OVER ({so_far})"),
             "run_no": F.expr(f"sum(int({opens}) + _skipped) OVER ({so_far})"),
         }
-        from_opening = ("_seen - _opening.seen AS size", "_opening.first", "_opening.before", "_opening._piece_no")
+        size = "_seen - _opening._seen_before AS size"
         closing = pieces.withColumns(linked).withColumns(numbered).where(closes)
-        return closing.selectExpr(self.key, "run_no", value, *from_opening, "last", "after", "_lane")
-
-
-def _earlier(ordered: WindowSpec) -> WindowSpec:
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return closing.selectExpr(self._key, lane, "run_no", value, size, "_opening.*", "last", "after")

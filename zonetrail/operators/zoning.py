@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from zonetrail.functions.geo import Vector, chord_to_km, unit_vector, vector_of
 from zonetrail.functions.times import wall_clock
 from zonetrail.operators.neighbours import with_nearest_sites
-from zonetrail.operators.rows import compute_once
+from zonetrail.operators.rows import compute_once, lookup
 
 # Beyond this many centres the generated comparison outgrows what the JVM compiles well.
 MAX_INLINE_CENTRES = 64
@@ -59,8 +58,9 @@ class Zones:
     def describe(self, rows: DataFrame, *attributes: str, prefix: str = "", key: str = "zone_id") -> DataFrame:
         """Add columns of the zone list, under ``prefix``, to rows that have a zone's id in column ``key``."""
         if not self._inline:
-            listed = self.table.selectExpr(f"zone_id AS {key}", *(f"{name} AS {prefix}{name}" for name in set(attributes)))
-            return rows.join(listed, key, "left")
+            named = {f"{name} AS {prefix}{name}" for name in attributes}
+            listed = self.table.selectExpr(f"zone_id AS {key}", *sorted(named))
+            return lookup(rows, listed, key, how="left")
         number = F.array_position(self._values("zone_id"), F.expr(key)).cast("int")
         return rows.withColumns({prefix + name: F.get(self._values(name), number - 1) for name in attributes})
 
@@ -72,7 +72,7 @@ class Zones:
     def _values(self, attribute: str) -> Column:
         """One column of the inlined list as a constant array."""
         as_json = F.lit(json.dumps([zone[attribute] for zone in self._inline]))
-        return F.from_json(as_json, ArrayType(self.table.schema[attribute].dataType))
+        return F.from_json(as_json, f"array<{self.table.schema[attribute].dataType.simpleString()}>")
 
     def _angles(self, lat: str, lon: str) -> tuple[str, str]:
         return (f"degrees({lat})", f"degrees({lon})") if self._legacy_angles else (lat, lon)

@@ -62,7 +62,8 @@ def daily_population(messages: DataFrame, zones: Zones) -> DataFrame:
 
 def cohort_retention(raw: DataFrame, registrations: DataFrame) -> DataFrame:
     """For the users who registered in one zone and month: how many did anything, anywhere, in each later month."""
-    active = dated(attributed(typed_events(raw))).select("user_id", utc_month_start("event_time").alias("month")).distinct()
+    events = dated(attributed(typed_events(raw)))
+    active = events.select("user_id", utc_month_start("event_time").alias("month")).distinct()
     cohorts = registrations.select("user_id", "zone_id", utc_month_start("event_time").alias("cohort_month"))
     months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
     # Everyone is active in the month of their first message, so that month's count is the greatest and the size.

@@ -6,10 +6,10 @@ By default weeks and months are plain numbers, so different years are pooled. ``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.times import HOUR, period_number, utc_date
+from zonetrail.functions.times import utc_date
 from zonetrail.operators.rows import least_per_group, repeat_rows, union_all
+from zonetrail.operators.timeline import Timelines
 from zonetrail.plans.zoned import MESSAGE_ORDER
-from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import MESSAGE, TYPE_COUNTS, counts_by_type
 
 PERIODS = ("week", "month")
@@ -92,7 +92,7 @@ def period_totals(mart: DataFrame, period: str) -> DataFrame:
 def running_activity_mart(events: DataFrame, registrations: DataFrame, by_year: bool = False) -> DataFrame:
     """One row per event with its zone's totals for the week and the month up to and including its time.
 
-    A busy zone's month is too much for one window. Sums run within each hour, on top of those of the earlier hours.
+    A busy zone's month is too much for one window. Sums run within bounded blocks, on top of the earlier blocks.
     """
     calendar = _calendar(utc_date("event_time"), by_year)
     flags = (f"int(event_type = '{MEASURES[count]}') AS {count}" for count in TYPE_COUNTS)
@@ -100,18 +100,23 @@ def running_activity_mart(events: DataFrame, registrations: DataFrame, by_year:
         events.selectExpr("zone_id", "event_time", *flags),
         registrations.selectExpr("zone_id", "event_time", "1 AS registrations"),
     )
-    moments = materialize(counted.groupBy("zone_id", "event_time").agg(*_measure_sums()), "moments")
-    moments = moments.withColumns({**calendar, "hour": period_number("event_time", HOUR)})
+    # A stretch is the days that share both a week and a month.
+    day = utc_date("event_time")
+    stretch = F.greatest(F.trunc(day, "week"), F.trunc(day, "month"))
+    moments = Timelines(counted.groupBy("zone_id", "event_time").agg(*_measure_sums()), "zone_id", ["event_time"])
+    moments = moments.rows.withColumns({**calendar, "stretch": stretch})
+    block = ["zone_id", "stretch", "slice_no"]
 
     offsets, running = {}, {}
-    this_hour = "PARTITION BY zone_id, hour ORDER BY event_time ROWS UNBOUNDED PRECEDING"
+    in_block = f"PARTITION BY {', '.join(block)} ORDER BY event_time ROWS UNBOUNDED PRECEDING"
+    earlier = "ORDER BY stretch, slice_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     for period, count, column in _mart_columns():
-        earlier = f"{_zone_and_period(period, by_year)} ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        offsets[column] = F.expr(f"coalesce(sum({count}) OVER ({earlier}), 0)")
-        running[f"{count}_so_far"] = F.expr(f"sum({count}) OVER ({this_hour})")
+        offsets[column] = F.expr(f"coalesce(sum({count}) OVER ({_zone_and_period(period, by_year)} {earlier}), 0)")
+        running[f"{count}_so_far"] = F.expr(f"sum({count}) OVER ({in_block})")
 
-    hours = moments.groupBy("zone_id", "hour", *calendar).agg(*_measure_sums()).repartition("zone_id")
-    joined = moments.withColumns(running).join(hours.withColumns(offsets).drop(*calendar, *MEASURES), ["zone_id", "hour"])
+    blocks = moments.groupBy(*block, *calendar).agg(*_measure_sums()).repartition("zone_id")
+    before_block = blocks.withColumns(offsets).drop(*calendar, *MEASURES)
+    joined = moments.withColumns(running).join(before_block.hint("merge"), block)
     totals = (f"{column} + {count}_so_far AS {column}" for _, count, column in _mart_columns())
     rows = joined.selectExpr("event_time", *calendar, "zone_id", *totals, f"{' + '.join(TYPE_COUNTS)} AS events")
     return repeat_rows(rows, "events")

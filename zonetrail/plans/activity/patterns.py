@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import MAX_LON
 from zonetrail.functions.times import MINUTE, micros, micros_between, period_number
 from zonetrail.operators.rows import compute_once, sums
-from zonetrail.operators.timeline import Timeline, latest
+from zonetrail.operators.timeline import Timelines, latest
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.zoned import MESSAGE_ORDER
 from zonetrail.sinks.scratch import materialize_measured
@@ -22,8 +22,7 @@ def calendar_totals(events: DataFrame) -> DataFrame:
     # After this a user has at most one row per zone and day, however active they are.
     user_days = events.groupBy("user_id", "zone_id", "event_date").agg(*counts_by_type(), first.alias("first_message"))
     registers = F.col("first_message") == F.min("first_message").over(Window.partitionBy("user_id"))
-    day = F.col("event_date")
-    periods = F.create_map(F.lit("day"), day, F.lit("week"), F.trunc(day, "week"), F.lit("month"), F.trunc(day, "month"))
+    periods = F.expr("map('day', event_date, 'week', trunc(event_date, 'week'), 'month', trunc(event_date, 'month'))")
     return (
         user_days.withColumn("registers", registers)
         .select("*", F.explode(periods).alias("grain", "period_start"))
@@ -55,9 +54,8 @@ def spikes(events: DataFrame, baseline_days: int = 28, factor: float = 3, min_ev
 
     Days that are too close to the start of the history to have a full baseline are left out.
     """
-    daily, measured = materialize_measured(
-        events.groupBy("zone_id", "event_date").agg(F.count("*").alias("event_count")), "daily", start=F.min("event_date")
-    )
+    daily = events.groupBy("zone_id", "event_date").agg(F.count("*").alias("event_count"))
+    daily, measured = materialize_measured(daily, "daily", start=F.min("event_date"))
     days_before = Window.partitionBy("zone_id").orderBy(F.unix_date("event_date")).rangeBetween(-baseline_days, -1)
     count, earlier = F.col("event_count"), F.col("earlier_events")
     return (
@@ -132,9 +130,9 @@ def message_flows(messages: DataFrame) -> DataFrame:
         .count()
     )
     # Entries that place a user have no sender, so they come first among the entries of one moment.
-    timeline = Timeline("whose", "event_time", ["sender", "message_id", "zone_id"])
+    timelines = Timelines(counted, "whose", ["event_time", "sender", "message_id", "zone_id"])
     return (
-        timeline.look_back(counted, to_zone_id=latest(F.when(F.isnull("sender"), F.col("zone_id"))))
+        timelines.look_back(to_zone_id=latest(F.when(F.isnull("sender"), F.col("zone_id"))))
         .where("sender IS NOT NULL")
         .groupBy(F.col("zone_id").alias("from_zone_id"), "to_zone_id")
         .agg(

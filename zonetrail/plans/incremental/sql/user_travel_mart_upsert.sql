@@ -2,6 +2,6 @@
 -- uses: travel_mart_states, user_travel_mart
 SELECT
     n.*,
-    CASE WHEN o.user_id IS NULL THEN 'inserted' WHEN n IS DISTINCT FROM o THEN 'updated' ELSE 'unchanged' END AS change_type
+    if(o.user_id IS NULL, 'inserted', if(n IS DISTINCT FROM o, 'updated', 'unchanged')) AS change_type
 FROM (SELECT * EXCLUDE (with_new) FROM travel_mart_states WHERE with_new) n
 LEFT JOIN user_travel_mart o ON o.user_id = n.user_id

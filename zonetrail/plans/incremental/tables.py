@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.functions.times import utc_hour_start
-from zonetrail.operators.rows import label_changes, sums, union_all
+from zonetrail.operators.rows import label_changes, lookup, sums, union_all
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.activity.mart import activity_mart, daily_counts, daily_registrations, first_messages
-from zonetrail.plans.location.positions import last_seen, latest_messages
+from zonetrail.plans.location.positions import LATEST_ORDER, last_seen
 from zonetrail.plans.social.recommendations import zoned_recommendations
 from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
 from zonetrail.plans.travel.stays import find_stays, travel_mart
@@ -79,7 +79,7 @@ class UserTravelTable(IncrementalTable):
     def _advance(self, raw: DataFrame) -> DataFrame:
         new = self.store.append("messages", zoned_messages(raw, self.zones).select("user_id", *MESSAGE_ORDER))
         senders = new.select("user_id").distinct()
-        earlier = self.store.log("messages", like=new).join(senders, "user_id", "left_semi")
+        earlier = lookup(self.store.log("messages", like=new), senders, "user_id", how="left_semi")
         fresh = travel_mart(find_stays(new.unionByName(earlier), self.zones), self.zones)
         return fresh.unionByName(self.store.snapshot(RESULT, like=fresh).join(senders, "user_id", "left_anti"))
 
@@ -123,7 +123,7 @@ class LastPositionTable(IncrementalTable):
     keys = ["user_id"]
 
     def _advance(self, raw: DataFrame) -> DataFrame:
-        messages = sent_messages(raw).select("user_id", "message_id", "event_time", "lat", "lon")
+        messages = sent_messages(raw).select("user_id", *LATEST_ORDER)
         return last_seen(self._with_stored(RESULT, messages), self.zones)
 
 
@@ -147,23 +147,33 @@ class RecommendationTable(IncrementalTable):
         return compared.select(*PAIR, change.alias("change_type"), "details.*")
 
     def _advance(self, raw: DataFrame) -> DataFrame:
-        written, joined, contacted = side_by_side(
+        users, joined, contacted = side_by_side(
             self.spark,
-            lambda: self.store.replace("last_delivery_senders", latest_messages(sent_messages(raw))),
+            lambda: self._latest_messages(raw),
             lambda: self._log_unknown("memberships", memberships(raw)),
             lambda: self._log_unknown("contacts", contact_pairs(raw).select(*PAIR)),
         )
-        touched = written.select("user_id").union(joined.select("user_id")).distinct().withColumn("touched", F.lit(True))
-        latest = latest_messages(self._with_stored("latest_messages", written))
-        users = self.store.replace("latest_messages", latest.join(touched, "user_id", "left").fillna({"touched": False}))
+        joiners = joined.selectExpr("user_id", "true AS joined").distinct()
+        users = users.join(joiners, "user_id", "left").withColumn("touched", F.expr("wrote OR joined IS NOT NULL"))
 
         members = union_all(joined, self.store.log("memberships", like=joined))
         contacts = union_all(contacted, self.store.log("contacts", like=contacted))
-        fresh = zoned_recommendations(located(users), members, contacts, self.zones, involving="touched")
+        positions = located(users).select("user_id", "event_time", "lat", "lon", "touched")
+        fresh = zoned_recommendations(positions, members, contacts, self.zones, involving="touched")
+
         carried = without_contacts(self.store.snapshot(RESULT, like=fresh), contacted)
         for user in PAIR:
-            carried = carried.join(users.where("touched").select(F.col("user_id").alias(user)), user, "left_anti")
+            carried = lookup(carried, users.where("touched").selectExpr(f"user_id AS {user}"), user, how="left_anti")
         return fresh.unionByName(carried)
 
+    def _latest_messages(self, raw: DataFrame) -> DataFrame:
+        """Every sender's latest message so far, and whether they ``wrote`` in this delivery."""
+        new = sent_messages(raw).select("user_id", *LATEST_ORDER)
+        messages = union_all(new.selectExpr("*", "true AS is_new"), self.store.snapshot("latest_messages", like=new))
+        senders = messages.groupBy("user_id").agg(
+            F.max(F.struct(*LATEST_ORDER)).alias("latest"), (F.count("is_new") > 0).alias("wrote")
+        )
+        return self.store.replace("latest_messages", senders.select("user_id", "latest.*", "wrote"))
+
     def _log_unknown(self, table: str, rows: DataFrame) -> DataFrame:
         return self.store.append(table, rows.join(self.store.log(table, like=rows), rows.columns, "left_anti"))

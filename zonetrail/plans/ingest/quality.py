@@ -27,7 +27,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
     )
     return contents.groupBy("load_date", "event_type").agg(
         F.sum("count").alias("row_count"),
-        *(F.sum(F.when(F.col(flag), F.col("count")).otherwise(0)).alias(flag) for flag in [*faults, "defective", "late_rows"]),
+        *(F.expr(f"sum(if({flag}, count, 0)) AS {flag}") for flag in [*faults, "defective", "late_rows"]),
         F.sum(F.col("count") - 1).alias("repeated_rows"),
     )
 

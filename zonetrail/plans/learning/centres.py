@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import Vector, chord_to_km, km_to_chord, position_of, unit_vector, vector_of
+from zonetrail.operators.rows import sums
 from zonetrail.operators.zoning import Zones, with_nearest_centre
 from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import located, typed_events
@@ -39,7 +40,7 @@ def fit_centres(raw: DataFrame, zones: Zones, k: int = 24) -> DataFrame:
     """Up to ``k`` centres, each with its nearest existing zone and the number and mean distance of its events."""
     spots = materialize(located(typed_events(raw)).groupBy("lat", "lon").agg(F.count("*").alias("events")), "spots")
     cells = spots.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in ("lat", "lon"))).agg(
-        _mean(F.col("lat")).alias("lat"), _mean(F.col("lon")).alias("lon"), F.sum("events").alias("events")
+        _mean(F.col("lat")).alias("lat"), _mean(F.col("lon")).alias("lon"), *sums("events")
     )
     cells = materialize(cells.select(*spots.columns), "cells")
     centres = _settle(spots, _settle(cells, _busiest_zones(cells, zones, k), k), k)
@@ -55,7 +56,7 @@ def fit_centres(raw: DataFrame, zones: Zones, k: int = 24) -> DataFrame:
 
 
 def _busiest_zones(points: DataFrame, zones: Zones, k: int) -> list[Vector]:
-    busy = zones.assign(points).groupBy("zone_id").agg(F.sum("events").alias("events"))
+    busy = zones.assign(points).groupBy("zone_id").agg(*sums("events"))
     ranked = zones.table.join(busy, "zone_id", "left").orderBy(F.desc("events"), "zone_id")
     return [vector_of(zone.lat, zone.lng) for zone in ranked.take(k)]
 
@@ -74,7 +75,7 @@ def _improve(points: DataFrame, centres: list[Vector], k: int) -> list[Vector]:
     """Move the centres to the means of their points, and give spare or cheaply freed ones to the worst points."""
     resultant = F.array(*(F.sum(F.col("events") * axis) for axis in unit_vector().values())).alias("resultant")
     worst = F.expr("max(struct(events * chord * chord AS misfit, chord, events, lat, lon)) AS worst")
-    summary = with_nearest_centre(points, centres).groupBy("centre").agg(F.sum("events").alias("events"), resultant, worst)
+    summary = with_nearest_centre(points, centres).groupBy("centre").agg(*sums("events"), resultant, worst)
     rows = sorted(summary.collect())
     clusters = {row.centre: _Cluster(row.events, np.array(row.resultant)) for row in rows}
     founded = []

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.operators.numbering import number_rows
-from zonetrail.operators.rows import top_per_group, union_all
+from zonetrail.operators.rows import lookup, top_per_group, union_all
 from zonetrail.plans.social.channels import channel_overlaps, channel_sizes
 from zonetrail.session import side_by_side
 from zonetrail.sinks.scratch import materialize
@@ -30,15 +30,11 @@ def suggest_channels(members: DataFrame, per_user: int = 10, neighbours: int = 3
         .join(by_popularity, "channel")
         .selectExpr("channel", "related_channel", f"(shared_users - 1) / (subscribers + {_SHRINKAGE}) AS vote")
     )
-    voted = members.join(model, "channel").selectExpr("user_id", "related_channel AS channel", "vote")
+    voted = lookup(members, model, "channel").selectExpr("user_id", "related_channel AS channel", "vote")
 
     # Whatever n channels a user has, the n + per_user most popular ones fill their list.
-    popular = (
-        members.groupBy("user_id")
-        .count()
-        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + per_user)).alias("popularity_rank"))
-        .join(by_popularity, "popularity_rank")
-    )
+    ranks = f"explode(sequence(1, count + {per_user})) AS popularity_rank"
+    popular = lookup(members.groupBy("user_id").count().selectExpr("user_id", ranks), by_popularity, "popularity_rank")
     scored = (
         union_all(voted, popular, members.withColumn("has", F.lit(True)))
         .groupBy("user_id", "channel")

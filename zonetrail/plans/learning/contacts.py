@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.times import utc_date
 from zonetrail.operators.overlap import shared_items
-from zonetrail.operators.rows import both_ways
+from zonetrail.operators.rows import both_ways, with_group_size
 from zonetrail.plans.learning.horizon import HORIZON_DAYS
 from zonetrail.plans.learning.logistic import fit_probability
 from zonetrail.plans.location.positions import user_positions
-from zonetrail.plans.social.channels import channel_sizes
 from zonetrail.plans.social.recommendations import nearby_members
 from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
 from zonetrail.session import side_by_side
@@ -55,10 +54,10 @@ def _described_pairs(raw: DataFrame, cut: date) -> DataFrame:
     """The recommended pairs with the columns that the features need."""
     silence = F.coalesce(F.datediff(F.lit(cut), utc_date("event_time")), F.lit(_UNKNOWN_SILENCE_DAYS))
     positions = user_positions(raw).withColumn("silence", F.greatest(silence, F.lit(0)))
-    members = memberships(raw)
+    members = with_group_size(memberships(raw), "channel", "subscribers")
     nearby, contacts = side_by_side(
         raw.sparkSession,
-        lambda: nearby_members(positions, members.join(channel_sizes(members), "channel")),
+        lambda: nearby_members(positions, members),
         lambda: materialize(contact_pairs(raw).select(*PAIR), "contacts"),
     )
     pairs = nearby.groupBy(*PAIR).agg(

@@ -7,7 +7,7 @@ move, with only the stays before that move in view.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import greatest_per_group, least_per_group
+from zonetrail.operators.rows import greatest_per_group, least_per_group, lookup
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.learning.logistic import fit_probability
 from zonetrail.plans.zoned import MESSAGE_ORDER
@@ -30,14 +30,15 @@ def predict_next_city(stays: DataFrame, zones: Zones) -> DataFrame:
     chance = fit_probability(examples.where("city != current_city"), _FEATURES, F.col("city") == F.col("went_to"))
 
     is_other = F.col("city") != F.col("current_city")
-    scored = _options(stays, zones).withColumns({"chance": F.when(is_other, chance), "city": F.when(is_other, F.col("city"))})
+    elsewhere = {"chance": F.when(is_other, chance), "city": F.when(is_other, F.col("city"))}
+    scored = _options(stays, zones).withColumns(elsewhere)
     best = greatest_per_group(scored, ["user_id", "current_city", "last_time"], ["chance", "arrivals", "city"])
     return materialize(best.selectExpr("user_id", "current_city", "last_time", "city AS predicted_city"), "predictions")
 
 
 def with_actual_city(predictions: DataFrame, later_messages: DataFrame) -> DataFrame:
-    """Add ``actual_city``: the first other city that the user wrote from afterwards, among zoned messages with ``city``."""
-    moved = later_messages.join(predictions, "user_id").where("event_time > last_time AND city != current_city")
+    """Add ``actual_city``: the first other ``city`` that the user wrote from afterwards in the zoned messages."""
+    moved = lookup(later_messages, predictions, "user_id").where("event_time > last_time AND city != current_city")
     first = least_per_group(moved, ["user_id"], [*MESSAGE_ORDER, "city"]).selectExpr("user_id", "city AS actual_city")
     return predictions.join(first, "user_id", "left").drop("last_time")
 
@@ -47,7 +48,7 @@ def _options(stays: DataFrame, zones: Zones) -> DataFrame:
     users = stays.groupBy("user_id").agg(
         F.max(F.struct("first", "city", "prev_city", "last_time")).alias("now"), F.count("*").alias("all_own_stays")
     )
-    users = users.selectExpr("user_id", "now.city current_city", "now.prev_city came_from", "now.last_time", "all_own_stays")
+    users = users.selectExpr("* EXCEPT (now)", "now.city current_city", "now.prev_city came_from", "now.last_time")
     own = stays.groupBy("user_id", "city").agg(F.count("*").alias("own_stays"), F.sum("diff_in_days").alias("own_days"))
     flows = stays.groupBy(F.col("prev_city").alias("current_city"), "city").agg(F.count("*").alias("moves"))
 
@@ -60,4 +61,5 @@ def _options(stays: DataFrame, zones: Zones) -> DataFrame:
         .withColumn("all_moves", F.sum("moves").over(Window.partitionBy("current_city")))
         .withColumn("arrivals", F.sum("moves").over(Window.partitionBy("city")))
     )
-    return users.join(materialize(routes, "routes"), "current_city").join(own, ["user_id", "city"], "left").fillna(0)
+    options = lookup(users, materialize(routes, "routes"), "current_city")
+    return options.join(own, ["user_id", "city"], "left").fillna(0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import chord_to_km
 from zonetrail.operators.neighbours import with_nearest_sites
 from zonetrail.operators.proximity import within_radius
+from zonetrail.operators.rows import lookup
 from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import MESSAGE, located, typed_events
 
@@ -18,12 +19,11 @@ def place_messages(raw: DataFrame, places: DataFrame) -> DataFrame:
     """Every located message with the place whose centre is nearest, however far; null if no place is usable."""
     places = _usable(places)
     messages = located(typed_events(raw, [MESSAGE])).select("message_id", "user_id", "event_time", "lat", "lon")
-    return (
-        with_nearest_sites(messages, places.withColumnRenamed("place_id", "site_id"), k=1)
-        .withColumns({"place_id": F.expr("nearest[0].site_id"), "distance_km": chord_to_km("nearest[0].chord")})
-        .join(places.select("place_id", "place_name"), "place_id", "left")
-        .select(*messages.columns, "place_id", "place_name", "distance_km")
+    placed = with_nearest_sites(messages, places.withColumnRenamed("place_id", "site_id"), k=1).withColumns(
+        {"place_id": F.expr("nearest[0].site_id"), "distance_km": chord_to_km("nearest[0].chord")}
     )
+    named = lookup(placed, places.select("place_id", "place_name"), "place_id", how="left")
+    return named.select(*messages.columns, "place_id", "place_name", "distance_km")
 
 
 def catchments(positions: DataFrame, places: DataFrame, radius_km: float = 1.0) -> DataFrame:
@@ -41,6 +41,6 @@ def catchments(positions: DataFrame, places: DataFrame, radius_km: float = 1.0)
             F.min(F.struct("distance_km", "right.user_id"))["user_id"].alias("closest_user"),
         )
     )
-    return places.join(around, ["lat", "lon"], "left").select(
+    return lookup(places, around, "lat", "lon", how="left").select(
         "place_id", F.zeroifnull("user_count").alias("user_count"), "mean_km", "closest_user"
     )

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import distance_km
 from zonetrail.functions.times import DAY, micros, micros_between
 from zonetrail.operators.rows import greatest_per_group, repeat_rows
-from zonetrail.operators.timeline import Timeline, latest
+from zonetrail.operators.timeline import Timelines, latest
 from zonetrail.operators.zoning import Zones
 from zonetrail.sources.events import attributed, dated, located, sent_messages, typed_events
 
+# A user's latest message is the greatest by these columns, with nulls lowest.
+LATEST_ORDER = ("event_time", "message_id", "lat", "lon")
+
 
 def latest_messages(messages: DataFrame) -> DataFrame:
     """Each user's latest message. It may lack a position; an older message never stands in for it.
 
     The result can be fed in again together with newer messages.
     """
-    return greatest_per_group(messages, ["user_id"], ["event_time", "message_id", "lat", "lon"])
+    return greatest_per_group(messages, ["user_id"], LATEST_ORDER)
 
 
 def user_positions(raw: DataFrame) -> DataFrame:
@@ -46,15 +49,16 @@ def backfill_positions(raw: DataFrame, zones: Zones, max_age: timedelta = DAY) -
     ``source_time``, ``lat``, ``lon`` and ``zone_id`` are null if the actor gave no position in that time.
     """
     asks = F.isnull("lat")
-    events = attributed(dated(typed_events(raw))).withColumn("question", F.when(asks, F.struct("event_type", "message_id")))
+    question = F.when(asks, F.struct("event_type", "message_id"))
+    events = dated(attributed(typed_events(raw))).withColumn("question", question)
     counted = events.groupBy("user_id", "event_time", "question", "lat", "lon").count()
 
     # Located events have no question, so they come first among the events of one moment.
-    timeline = Timeline("user_id", "event_time", ["question", "lat", "lon"])
+    timelines = Timelines(counted, "user_id", ["event_time", "question", "lat", "lon"])
     known = F.when(~asks, F.struct(F.col("event_time").alias("source_time"), "lat", "lon"))
     recent = micros_between("source.source_time", "event_time") <= micros(max_age)
     answered = (
-        timeline.look_back(counted, source=latest(known))
+        timelines.look_back(source=latest(known))
         .where(asks)
         .withColumn("source", F.when(recent, F.col("source")))
         .select("user_id", "question.*", "event_time", "source.*", "count")

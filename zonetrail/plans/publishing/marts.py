@@ -47,7 +47,9 @@ class MartOptions:
 
 
 # How the earlier generation of the marts behaved, for reconciling with figures that were published back then.
-LEGACY_OPTIONS = MartOptions(counted_types=(MESSAGE,), count_server_times=False, channels_from=MESSAGE, legacy_angles=True)
+LEGACY_OPTIONS = MartOptions(
+    counted_types=(MESSAGE,), count_server_times=False, channels_from=MESSAGE, legacy_angles=True
+)
 
 
 class Build(NamedTuple):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonetrail.operators.overlap import overlapping_pairs, shared_items, similar_pairs
 from zonetrail.operators.pair_counts import count_close_pairs
 from zonetrail.operators.proximity import is_within
-from zonetrail.operators.rows import both_ways, top_per_group, union_all
+from zonetrail.operators.rows import both_ways, lookup, top_per_group, union_all, with_group_size
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.location.positions import user_positions
 from zonetrail.plans.social.recommendations import RADIUS_KM
@@ -33,7 +33,8 @@ def pair_counts(raw: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     )
     contacts = contact_pairs(raw)
     for user in PAIR:
-        contacts = contacts.join(positions.select("user_id", F.struct("lat", "lon")).toDF(user, f"{user}_at"), user, "left")
+        where = positions.selectExpr(f"user_id AS {user}", f"struct(lat, lon) AS {user}_at")
+        contacts = lookup(contacts, where, user, how="left")
     contacts = contacts.select(*PAIR, is_within("user_left_at", "user_right_at", radius_km).alias("nearby"))
     in_contact = (
         shared_items(contacts, *PAIR, _holdings(members, "user_id", "channel"))
@@ -80,10 +81,10 @@ def most_related(members: DataFrame, per_channel: int = 5) -> DataFrame:
     Among the channels that share just one given user with a channel, smaller ones are more similar. So besides all
     channels with two or more shared users, only each user's few smallest channels can make the list.
     """
-    sized = materialize(members.join(channel_sizes(members), "channel"), "memberships")
+    sized = materialize(with_group_size(members, "channel", "subscribers"), "memberships")
     smallest = top_per_group(sized, ["user_id"], ["subscribers", "channel"], per_channel + 1, "rank")
     through_one_user = (
-        sized.join(smallest.selectExpr("user_id", "channel related_channel", "subscribers others"), "user_id")
+        lookup(sized, smallest.selectExpr("user_id", "channel related_channel", "subscribers others"), "user_id")
         .where("channel != related_channel")
         .selectExpr("channel", "related_channel", "1L AS shared_users", "1 / (subscribers + others - 1) AS jaccard")
     )

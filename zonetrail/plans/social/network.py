@@ -1,10 +1,9 @@
 """The message network as a graph: components, influence, circles of friends, and zones by association."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonetrail.operators.graph import connected_components, page_rank, propagate_labels, spread_labels
-from zonetrail.operators.rows import both_ways
+from zonetrail.operators.rows import both_ways, with_group_size
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.location.positions import user_positions
 from zonetrail.plans.social.relations import PAIR, contact_pairs, message_links
@@ -27,8 +26,7 @@ def communities(raw: DataFrame, steps: int = 10) -> DataFrame:
     """The circles that label propagation finds among users who have written to each other both ways."""
     friendships = both_ways(contact_pairs(raw).where("mutual"), *PAIR, "source", "target")
     labelled = propagate_labels(friendships, steps).toDF("user_id", "community_id")
-    sizes = labelled.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return labelled.join(sizes, "community_id").select("user_id", "community_id", "community_size")
+    return with_group_size(labelled, "community_id", "community_size").select(*labelled.columns, "community_size")
 
 
 def inferred_zones(raw: DataFrame, zones: Zones) -> DataFrame:
@@ -45,7 +43,8 @@ def inferred_zones(raw: DataFrame, zones: Zones) -> DataFrame:
 
 def _message_ends(raw: DataFrame) -> DataFrame:
     """The lower and higher user id of each message. With only one known end, that user is both."""
-    ends = typed_events(raw, [MESSAGE]).selectExpr("least(user_id, message_to) source", "greatest(user_id, message_to) target")
+    messages = typed_events(raw, [MESSAGE])
+    ends = messages.selectExpr("least(user_id, message_to) AS source", "greatest(user_id, message_to) AS target")
     return ends.where("source IS NOT NULL")
 
 

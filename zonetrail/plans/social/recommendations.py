@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import distance_km
 from zonetrail.operators.overlap import overlapping_pairs
 from zonetrail.operators.proximity import close_pairs
-from zonetrail.operators.rows import both_ways, top_per_group
+from zonetrail.operators.rows import both_ways, lookup, top_per_group
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.location.positions import user_positions
 from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
@@ -79,7 +79,11 @@ def backtest(recommended: DataFrame, later_raw: DataFrame) -> DataFrame:
     return (
         recommended.join(contact_pairs(later_raw), PAIR, "left")
         .groupBy("zone_id")
-        .agg(F.count("*").alias("recommended"), F.count("mutual").alias("contacted"), F.count_if("mutual").alias("both_ways"))
+        .agg(
+            F.count("*").alias("recommended"),
+            F.count("mutual").alias("contacted"),
+            F.count_if("mutual").alias("both_ways"),
+        )
         .withColumn("contact_rate", F.col("contacted") / F.col("recommended"))
     )
 
@@ -92,6 +96,6 @@ def friends_of_friends(raw: DataFrame) -> DataFrame:
     pairs = without_contacts(pairs, contacts)
     positions = user_positions(raw).select("user_id", "lat", "lon")
     for user in PAIR:
-        pairs = pairs.join(positions.toDF(user, f"{user}_lat", f"{user}_lon"), user, "left")
+        pairs = lookup(pairs, positions.toDF(user, f"{user}_lat", f"{user}_lon"), user, how="left")
     distance = distance_km("user_left_lat", "user_left_lon", "user_right_lat", "user_right_lon")
     return pairs.select(*PAIR, "mutual_friends", distance.alias("distance_km"))

@@ -16,7 +16,8 @@ def addressed_messages(raw: DataFrame) -> DataFrame:
 
 def message_links(raw: DataFrame) -> DataFrame:
     """The distinct pairs of a ``source`` and a different ``target`` to whom they have written."""
-    return addressed_messages(raw).selectExpr("user_id source", "message_to target").where("source != target").distinct()
+    links = addressed_messages(raw).selectExpr("user_id AS source", "message_to AS target")
+    return links.where("source != target").distinct()
 
 
 def contact_pairs(raw: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def contact_list(raw: DataFrame) -> DataFrame:
     )
     sides = """inline(slice(array(
         named_struct('user_a', low, 'user_b', high, 'sent', upwards, 'received', downwards),
-        named_struct('user_a', high, 'user_b', low, 'sent', downwards, 'received', upwards)), 1, if(low = high, 1, 2)))"""
+        named_struct('user_a', high, 'user_b', low, 'sent', downwards, 'received', upwards)
+    ), 1, if(low = high, 1, 2)))"""
     return pairs.selectExpr(sides, "first_time", "last_time")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.functions.times import HOUR, micros, micros_between, utc_month_start
-from zonetrail.operators.timeline import Timeline, total
+from zonetrail.operators.rows import lookup
+from zonetrail.operators.timeline import Timelines, total
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.travel.stays import HOME_AFTER_DAYS, cities_in_order, find_stays, home_cities
 from zonetrail.sinks.scratch import materialize
@@ -41,19 +42,24 @@ def trips(stays: DataFrame, home_after_days: int = HOME_AFTER_DAYS) -> DataFrame
     """Each run of stays elsewhere that directly follows a stay in the home city, with departure and return."""
     stays = materialize(stays.drop("stay_no", "last"), "stays")
     away = (
-        stays.join(home_cities(stays, home_after_days), "user_id")
+        lookup(stays, home_cities(stays, home_after_days), "user_id")
         .where("city != home_city")
         .withColumn("left_at", F.expr("if(prev_city = home_city, prev_time, NULL)"))
         .withColumn("returned_at", F.expr("if(next_city = home_city, next_time, NULL)"))
+        .select("user_id", "first", "city", "home_city", "left_at", "returned_at")
     )
     departs = F.isnotnull("left_at").cast("bigint")
     return (
-        Timeline("user_id", "first_time", ["first"])
-        .look_back(away, earlier_trips=total(departs))
+        Timelines(away, "user_id", ["first"])
+        .look_back(earlier_trips=total(departs))
         .withColumn("trip_no", F.col("earlier_trips") + departs)
         .where("trip_no > 0")
         .groupBy("user_id", "trip_no", "home_city")
-        .agg(F.max("left_at").alias("left_at"), F.max("returned_at").alias("returned_at"), cities_in_order().alias("cities"))
+        .agg(
+            F.max("left_at").alias("left_at"),
+            F.max("returned_at").alias("returned_at"),
+            cities_in_order().alias("cities"),
+        )
     )
 
 
@@ -72,7 +78,8 @@ def relocations(stays: DataFrame, home_after_days: int = HOME_AFTER_DAYS) -> Dat
 
 def monthly_visitors(messages: DataFrame, zones: Zones, home_after_days: int = HOME_AFTER_DAYS) -> DataFrame:
     """The senders in each city and month, split by whether their home is this city, another one, or unknown."""
-    writers = zones.describe(messages, "city").select("user_id", "city", utc_month_start("event_time").alias("month_start"))
+    month = utc_month_start("event_time").alias("month_start")
+    writers = zones.describe(messages, "city").select("user_id", "city", month)
     return (
         writers.distinct()
         .join(home_cities(find_stays(messages, zones), home_after_days), "user_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import distance_km
 from zonetrail.functions.times import HOUR, micros, micros_between
-from zonetrail.operators.timeline import Timeline, earliest, latest, total
+from zonetrail.operators.timeline import Timelines, earliest, latest, total
 from zonetrail.operators.zoning import Zones
 from zonetrail.sources.events import attributed, dated, located, typed_events
 
@@ -54,9 +54,8 @@ def impossible_hops(fixes: DataFrame, min_km: float = 100, max_kmh: float = 1000
 def _track(fixes: DataFrame) -> DataFrame:
     """Each fix with the ``previous`` one, the first one as ``origin``, and the ``hop_km`` that led to it."""
     return (
-        Timeline("user_id", "event_time", ["lat", "lon"])
+        Timelines(fixes, "user_id", ["event_time", "lat", "lon"])
         .look_back(
-            fixes,
             previous=latest(F.struct("event_time", "lat", "lon")),
             origin=earliest(F.struct("lat", "lon")),
             earlier_fixes=total(F.lit(1)),

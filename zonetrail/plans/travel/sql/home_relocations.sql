@@ -8,6 +8,8 @@ SELECT
     first_time AS moved_at,
     diff_in_days AS stay_days
 FROM (
-    SELECT *, lag(city) OVER (PARTITION BY user_id ORDER BY stay_no) AS from_city FROM city_stays WHERE diff_in_days > 27
+    SELECT *, lag(city) OVER (PARTITION BY user_id ORDER BY stay_no) AS from_city
+    FROM city_stays
+    WHERE diff_in_days > 27
 )
 WHERE from_city != city

@@ -17,7 +17,9 @@ numbered AS (
     FROM ordered
 ),
 grouped AS (
-    SELECT with_new, user_id, stay_no, city, count(*) AS message_count, arg_min(m, n) AS opening, arg_max(m, n) AS closing
+    SELECT
+        with_new, user_id, stay_no, city,
+        count(*) AS message_count, arg_min(m, n) AS opening, arg_max(m, n) AS closing
     FROM numbered m
     GROUP BY ALL
 )

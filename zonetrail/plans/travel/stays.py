@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.times import utc_date, wall_clock
 from zonetrail.operators.rows import greatest_per_group
-from zonetrail.operators.timeline import Timeline
+from zonetrail.operators.timeline import Timelines
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.zoned import MESSAGE_ORDER
 
@@ -21,7 +21,7 @@ def find_stays(messages: DataFrame, zones: Zones) -> DataFrame:
     message. A single message says little about when the user came, so such a stay counts from the message before it.
     """
     distinct = zones.describe(messages.select("user_id", *MESSAGE_ORDER).distinct(), "city")
-    runs = Timeline("user_id", MESSAGE_ORDER[0], MESSAGE_ORDER[1:]).runs(distinct, "city")
+    runs = Timelines(distinct, "user_id", MESSAGE_ORDER).runs("city")
     start = "coalesce(if(size = 1, before.event_time, NULL), first.event_time)"
     end_day = F.coalesce(utc_date("after.event_time"), F.date_add(utc_date("last.event_time"), 1))
     return runs.withColumn("diff_in_days", F.datediff(end_day, utc_date(start))).selectExpr(

@@ -15,8 +15,8 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
         .config("spark.ui.enabled", "false")
         # Recording a Python call site for every column expression slows down the building of plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Split the partitions of a hot join key even where that costs one more shuffle afterwards.
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Jobs and micro-batches share many stages, more than the default cache of compiled code holds.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
     )
     return builder.config(map=dict(settings or {})).getOrCreate()
 

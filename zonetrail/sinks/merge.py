@@ -14,8 +14,8 @@ def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: s
     """Store the rows whose ``keys`` (nulls equal) the table does not have yet, and return the id of that load.
 
     The rows must have distinct keys, and ``partition`` must be a date that follows from the keys. Only partitions
-    that the rows fall in are listed and read, and only those with new rows are written. Repeating the call, after a success or
-    after a stop at any point, adds exactly what is still missing.
+    that the rows fall in are listed and read, and only those with new rows are written. Repeating the call, after a
+    success or after a stop at any point, adds exactly what is still missing.
     """
     table = Folder(rows.sparkSession, path)
     if table.count_entries(f"{partition}=*"):

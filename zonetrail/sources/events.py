@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import is_located
 from zonetrail.functions.times import parse_instant
-from zonetrail.operators.rows import compute_once
+from zonetrail.operators.rows import compute_once, lookup
 from zonetrail.sources.schemas import EVENT_SCHEMA, OPTIONAL_EVENT_FIELDS, check_schema
 
 MESSAGE, REACTION, SUBSCRIPTION = EVENT_TYPES = ("message", "reaction", "subscription")
@@ -64,7 +64,7 @@ def content_key() -> Column:
 
 def without_actors(raw: DataFrame, users: DataFrame) -> DataFrame:
     """The raw rows whose actor is not among the ``user_id`` values of ``users``."""
-    return raw.join(users.selectExpr("user_id AS excluded_user"), actor() == F.col("excluded_user"), "left_anti")
+    return lookup(raw.withColumn("user_id", actor()), users, "user_id", how="left_anti").drop("user_id")
 
 
 def typed_events(raw: DataFrame, types: Sequence[str] = EVENT_TYPES, **extra: Column) -> DataFrame:

@@ -34,19 +34,21 @@ def normalize_zones(listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``timezone`` is null unless it is an IANA name, while ``listed_timezone`` is whatever the list says. A row is
     ``usable`` when it has an id and both coordinates. The columns in ``keep`` are passed through.
     """
+    timezone = F.expr("timezone")
     typed = {
         "zone_id": parse_id("id"),
         "city": F.expr("city"),
         "lat": parse_coordinate("lat", MAX_LAT),
         "lng": parse_coordinate("lng", MAX_LON),
-        "timezone": F.expr(f"if(timezone IN {_iana_timezones(listed.sparkSession)}, timezone, NULL)"),
-        "listed_timezone": F.expr("timezone"),
+        "timezone": F.when(F.array_contains(_iana_timezones(listed.sparkSession), timezone), timezone),
+        "listed_timezone": timezone,
     }
     usable = "zone_id IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL AS usable"
     return listed.withColumns(typed).selectExpr(*keep, *typed, usable)
 
 
-def _iana_timezones(spark: SparkSession) -> tuple[str, ...]:
-    """The names of the IANA time zones that the cluster can convert to."""
+def _iana_timezones(spark: SparkSession) -> Column:
+    """The names of the IANA time zones that the cluster can convert to, as a constant array."""
     known = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    return tuple(name for name in [*known, *_UNLISTED_TIMEZONES] if not name.startswith("SystemV/"))
+    names = [name for name in [*known, *_UNLISTED_TIMEZONES] if not name.startswith("SystemV/")]
+    return F.split(F.lit(",".join(names)), ",")

@@ -43,7 +43,9 @@ class Inbox:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def start(self, output_dir: str, handle: Callable[[DataFrame, int], object], bodies: bool = False) -> StreamingQuery:
+    def start(
+        self, output_dir: str, handle: Callable[[DataFrame, int], object], bodies: bool = False
+    ) -> StreamingQuery:
         """Call ``handle`` with each batch of raw events and its number. Message bodies are read only on request."""
         events = read_event_stream(self.spark, self.path, self.files_per_batch)
         if not bodies:
