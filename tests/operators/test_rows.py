@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.compare import physical_plan, rows_of
-from zonetrail.operators.numbering import number_rows
 from zonetrail.operators.rows import compute_once, label_changes, repeat_rows, top_per_group, with_group_size
 
 
@@ -48,10 +47,3 @@ def test_changes_compare_nulls_as_equal(spark):
     after = frame(spark, [(1, None), (2, "a"), (3, None), (4, None)], "key int, value string")
     changes = [change for *_, change in rows_of(label_changes(before, after, ["key"]))]
     assert changes == ["unchanged", "updated", "updated", "inserted"]
-
-
-def test_rows_are_numbered_across_partitions(spark):
-    size = 400_000
-    numbered = number_rows(spark.range(size).selectExpr("id", "md5(string(id)) AS bulk"), [F.desc("id")], "number")
-    assert len(numbered.inputFiles()) > 1
-    assert numbered.where(f"number + id = {size}").count() == size

@@ -6,7 +6,7 @@ from tests.support.builders import ALDER, ZONE_ROWS, frame, zones_of
 from tests.support.compare import assert_same_rows, km_between, rows_of
 from tests.support.odd_tables import ZONES
 from tests.support.points import awkward_points, point_rows
-from zonetrail.operators.zoning import NoUsableZoneError
+from zonetrail.operators.zoning import ZoneListError
 
 
 def positions(spark, rows):
@@ -30,7 +30,7 @@ def test_nearest_zone_with_ties_gaps_and_the_180th_meridian(spark):
 @pytest.mark.parametrize("legacy_angles", [False, True])
 def test_a_list_too_long_to_inline_gives_the_same_answers(spark, legacy_angles):
     rows = positions(spark, [*point_rows(awkward_points(1, 30, km=5000)), (-1, None, None)])
-    inlined, joined = (zones_of(spark, ZONES, legacy_angles=legacy_angles, inline_limit=limit) for limit in (64, 2))
+    inlined, joined = (zones_of(spark, ZONES, legacy_angles=legacy_angles, inline_limit=limit) for limit in (48, 2))
     details = ("city", "timezone", "distance_km", "local_time")
     assert_same_rows(joined.assign(rows, *details), inlined.assign(rows, *details))
     for zones in (inlined, joined):
@@ -38,6 +38,7 @@ def test_a_list_too_long_to_inline_gives_the_same_answers(spark, legacy_angles):
         assert rows_of(every) == sorted(zone[:2] for zone in ZONES[:7])
 
 
-def test_a_list_without_a_usable_zone_is_refused(spark):
-    with pytest.raises(NoUsableZoneError):
-        zones_of(spark, [(1, "Lost", "n/a", "174", "UTC")])
+@pytest.mark.parametrize("rows", [[(1, "Lost", "n/a", "174", "UTC")], [ZONE_ROWS[0], (1, *ZONE_ROWS[1][1:])]])
+def test_a_list_without_a_usable_zone_or_with_an_id_twice_is_refused(spark, rows):
+    with pytest.raises(ZoneListError):
+        zones_of(spark, rows)

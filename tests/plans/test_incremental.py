@@ -4,8 +4,9 @@ import pytest
 
 from tests.support.builders import ALDER, BIRCH, day, events_of, message, subscription
 from tests.support.compare import data_files, rows_of
-from zonetrail.plans.incremental.tables import HourlyCountTable, LastPositionTable, RecommendationTable
-from zonetrail.plans.incremental.tables import UserTravelTable, ZoneActivityTable
+from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
+from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
+from zonetrail.plans.incremental.travel import UserTravelTable
 from zonetrail.sinks.versions import VersionedTables
 
 
@@ -44,6 +45,13 @@ def test_a_late_message_splits_an_old_stay(deliver):
     ]
 
 
+def test_the_pieces_of_a_split_stay_get_their_true_lengths(deliver):
+    """Without the messages of days 40 and 42 from inside the old stay, Birch would seem to be the home."""
+    history = [message(1, day(number)) for number in (0, 40, 42, 43)]
+    mart = deliver(UserTravelTable, history, [message(1, day(41), BIRCH)]).current()
+    assert rows_of(mart.select("home_city", "travel_count")) == [("Alder", 3)]
+
+
 def test_an_earlier_message_moves_the_registration(deliver):
     history = [message(1, day(40)), message(2, day(70))]
     changes = deliver(ZoneActivityTable, history, [message(1, day(5), BIRCH)]).changes()

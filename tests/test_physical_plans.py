@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.support.builders import zones_of
 from tests.support.compare import physical_plan
+from zonetrail.operators.zoning import MAX_INLINE_CENTRES
 from zonetrail.plans.activity.mart import activity_mart, daily_activity
+from zonetrail.plans.location.audit import legacy_zone_confusion
 from zonetrail.plans.social.recommendations import recommendation_mart
 from zonetrail.plans.social.relations import contact_pairs
 from zonetrail.plans.travel.stays import find_stays, travel_mart
@@ -26,6 +29,14 @@ def test_zones_are_assigned_without_a_shuffle_or_python(tables):
     assert not re.search("Exchange|Join|Python", plan)
 
 
+def test_the_longest_inlined_zone_list_stays_small_enough_to_be_compiled(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    zones = zones_of(session, [(n, "Town", f"{n}.5", f"{n}.25", "UTC") for n in range(MAX_INLINE_CENTRES)])
+    legacy_zone_confusion(Tables(session, small_dir).events, zones).explain("codegen")
+    assert 5000 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7000
+
+
 def test_times_are_parsed_once_although_they_are_filtered_on(tables):
     plan = physical_plan(zoned_messages(tables.events, tables.zones).select("event_time", "zone_id"))
     assert len(re.findall(r"message_ts, None\) as timestamp_ntz", plan)) == 1

@@ -2,14 +2,16 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from tests.support.builders import frame
+from tests.support.builders import frame, write_table
 from tests.support.compare import rows_of
-from zonetrail.sinks.folders import OwnFolder
+from zonetrail.session import side_by_side
+from zonetrail.sinks.folders import Folder, OwnFolder
 from zonetrail.sinks.merge import insert_missing
 from zonetrail.sinks.reports import REPORT_FILE, read_report
-from zonetrail.sinks.scratch import CHECKPOINT_SETTING, materialize_counted, shared_folder
+from zonetrail.sinks.scratch import CHECKPOINT_SETTING, materialize, materialize_counted, scratch_scope, shared_folder
 from zonetrail.sinks.versions import VersionedTables
 
 
@@ -20,6 +22,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, size):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope(spark):
+        [inside] = side_by_side(spark, lambda: materialize(spark.range(1), "inside"))
+        assert inside.count() == 1
+    assert [Folder(spark, table.inputFiles()[0]).exists() for table in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -43,6 +53,13 @@ def test_insert_missing_treats_null_keys_as_equal(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path)).select("key")) == [(None,), (1,), (2,), (3,)]
 
 
+def test_what_a_killed_append_left_behind_is_never_published(spark, tmp_path):
+    staged = tmp_path / "_temporary/0/task_202101010000_0001_m_000000/day=2021-01-01/part-0.parquet"
+    write_table(pa.table({"key": [1]}), staged)
+    insert_missing(frame(spark, [(1, date(2021, 1, 1))], "key bigint, day date"), str(tmp_path), ["key"], "day")
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
 def test_an_uncommitted_version_stays_invisible(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path))
     for rows, delivery in ((spark.range(1), "in/2021*"), (spark.range(5, 7), None)):

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.builders import day, event_table, events_of, message, raw_row, write_table
 from tests.support.compare import rows_of
-from zonetrail.plans.incremental.tables import ZoneActivityTable
+from zonetrail.plans.incremental.activity import ZoneActivityTable
 from zonetrail.streaming import jobs
 from zonetrail.streaming.replay import split_by_load_date
 

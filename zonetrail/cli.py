@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from zonetrail.catalog import QUERIES
 from zonetrail.operators.zoning import Zones
-from zonetrail.plans.incremental import tables
+from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
+from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
+from zonetrail.plans.incremental.travel import UserTravelTable
 from zonetrail.plans.ingest.quality import validate_events
 from zonetrail.plans.ingest.zone_files import load_zone_files, read_zone_lines
 from zonetrail.plans.location.event_store import BY_DAY, BY_REGION, DistinctEventStore, EventStore
@@ -29,11 +31,11 @@ _MARTS = {
     "recommendations": marts.RECOMMENDATION_MART,
 }
 _TABLES = {
-    "users": tables.UserTravelTable,
-    "zones": tables.ZoneActivityTable,
-    "recommendations": tables.RecommendationTable,
-    "positions": tables.LastPositionTable,
-    "hourly": tables.HourlyCountTable,
+    "users": UserTravelTable,
+    "zones": ZoneActivityTable,
+    "recommendations": RecommendationTable,
+    "positions": LastPositionTable,
+    "hourly": HourlyCountTable,
 }
 _PATHS = {
     "events": "Parquet file or folder of raw events",

@@ -26,7 +26,7 @@ TILE_ROWS = 100_000
 
 _MAX_TILES = 65_536
 _MIN_TILE_ROWS = 256
-_SAMPLED_PER_TILE = 32
+_SAMPLED_PER_TILE = 64
 _NEAREST_TYPE = "array<struct<chord: double, site_id: bigint>>"
 
 # The task code travels with the job, so executors need NumPy and Arrow but not this package.
@@ -46,7 +46,7 @@ def with_nearest_sites(
 ) -> DataFrame:
     """Add ``nearest``: the ``chord`` and ``site_id`` of each row's ``k`` nearest sites, closest and lowest id first.
 
-    ``sites`` has ``site_id``, ``lat`` and ``lon``. The list is null for a row without position and without sites.
+    ``sites`` has ``site_id``, ``lat`` and ``lon``. The list is null if the row has no position or there are no sites.
     """
     # Of many sites on one spot, only the k lowest ids can ever be chosen.
     eligible = top_per_group(sites, ["lat", "lon"], ["site_id"], k, "_rank").withColumns(unit_vector(prefix="_"))
@@ -57,7 +57,7 @@ def with_nearest_sites(
     placed = rows.withColumns(unit_vector(lat, lon, prefix="_"))
     if site_count <= broadcast_limit:
         index = neighbour_tasks.index_of(sites.toArrow())
-        found = placed.withColumn("nearest", _task(rows, neighbour_tasks.nearest_lists, _NEAREST_TYPE, index, k))
+        found = placed.withColumn("nearest", _per_batch(neighbour_tasks.nearest_lists, _NEAREST_TYPE, index, k))
     else:
         positions = placed.select(*AXES).dropna().distinct()
         found = lookup(placed, _search_tiles(positions, sites, site_count, k, tile_rows), *AXES, how="left")
@@ -65,33 +65,29 @@ def with_nearest_sites(
 
 
 def _search_tiles(positions: DataFrame, sites: DataFrame, site_count: int, k: int, tile_rows: int) -> DataFrame:
+    """The ``nearest`` list of each distinct position."""
     tasks = shuffle_partitions(sites.sparkSession)
     wanted = max(site_count / tile_rows, min(tasks, site_count / _MIN_TILE_ROWS))
     tile_count = min(power_of_two(wanted), _MAX_TILES)
     sample_size = tile_count * _SAMPLED_PER_TILE
-    share = min(1.0, 2 * sample_size / site_count)
-    sample = sites.sample(share, seed=0).limit(4 * sample_size).unionByName(sites.limit(1)).distinct()
+    sample = sites.sample(min(1.0, sample_size / site_count), seed=0).limit(2 * sample_size)
     outline = neighbour_tasks.index_of(sample.toArrow(), leaves=tile_count)
 
-    tiled = materialize(sites.withColumn("tile", _task(sites, neighbour_tasks.home_tiles, "bigint", outline)), "tiles")
-    tiles = _task(sites, neighbour_tasks.candidate_tiles, "array<bigint>", outline, _tile_boxes(tiled, tile_count), k)
+    tiled = materialize(sites.withColumn("tile", _per_batch(neighbour_tasks.home_tiles, "bigint", outline)), "tiles")
+    tiles = _per_batch(neighbour_tasks.candidate_tiles, "array<bigint>", outline, _tile_boxes(tiled, tile_count), k)
     routed = materialize(positions.withColumn("tiles", tiles).selectExpr(*AXES, "explode(tiles) AS tile"), "routes")
 
     # A tile that many positions ask for is searched by several tasks, each with its own copy of the sites.
-    shards = routed.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("shards"))
-    shards = F.broadcast(shards.limit(tile_count))
+    # The table that says so has one row per tile.
+    shards = F.broadcast(routed.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("shards")))
     asking = routed.join(shards, "tile").withColumn("shard", F.pmod(F.xxhash64(*AXES), "shards"))
-    offered = tiled.join(shards, "tile").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    asking, offered = (side.drop("shards").repartition(tasks, "tile", "shard") for side in (asking, offered))
+    offered = tiled.join(shards, "tile").selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+    unit = ("tile", "shard")
+    asking, offered = (side.drop("shards").repartition(tasks, *unit).groupBy(*unit) for side in (asking, offered))
 
     schema = ", ".join([*(f"{axis} double" for axis in AXES), f"nearest {_NEAREST_TYPE}"])
-    per_tile = (
-        asking.groupBy("tile", "shard")
-        .cogroup(offered.groupBy("tile", "shard"))
-        .applyInArrow(neighbour_tasks.tile_search(k), schema)
-    )
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
-    return per_tile.groupBy(*AXES).agg(best.alias("nearest"))
+    per_tile = asking.cogroup(offered).applyInArrow(neighbour_tasks.tile_search(k), schema)
+    return per_tile.groupBy(*AXES).agg(F.expr(f"slice(sort_array(flatten(collect_list(nearest))), 1, {k}) AS nearest"))
 
 
 def _tile_boxes(tiled: DataFrame, tile_count: int) -> BoxTree:
@@ -105,7 +101,6 @@ def _tile_boxes(tiled: DataFrame, tile_count: int) -> BoxTree:
     return BoxTree(low, high, size)
 
 
-def _task(rows: DataFrame, function: Callable, result_type: str, *arguments: SiteIndex | BoxTree | int) -> Column:
-    """Call ``function(*arguments, x, y, z)`` on Arrow batches, sending the arguments to each executor once."""
-    shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((function, arguments)))
-    return F.arrow_udf(neighbour_tasks.batch_caller(shared), result_type)(*AXES)
+def _per_batch(function: Callable, result_type: str, *arguments: SiteIndex | BoxTree | int) -> Column:
+    """Call ``function(*arguments, x, y, z)`` on Arrow batches. Spark broadcasts the arguments if they are large."""
+    return F.arrow_udf(lambda x, y, z: function(*arguments, x, y, z), result_type)(*AXES)

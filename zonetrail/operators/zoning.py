@@ -12,14 +12,12 @@ from zonetrail.functions.times import wall_clock
 from zonetrail.operators.neighbours import with_nearest_sites
 from zonetrail.operators.rows import compute_once, lookup
 
-# Beyond this many centres the generated comparison outgrows what the JVM compiles well.
-MAX_INLINE_CENTRES = 64
+# Each centre adds about 125 bytes to a generated method, and the JVM only interprets methods of over 8,000.
+MAX_INLINE_CENTRES = 48
 
-_ATTRIBUTES = ("zone_id", "city", "lat", "lng", "timezone", "listed_timezone")
 
-
-class NoUsableZoneError(ValueError):
-    """The zone list has no row with valid coordinates."""
+class ZoneListError(ValueError):
+    """No zone can be assigned from this list."""
 
 
 class Zones:
@@ -37,7 +35,9 @@ class Zones:
         self._legacy_angles = legacy_angles
         head = self.table.take(inline_limit + 1)
         if not head:
-            raise NoUsableZoneError("The zone list has no zone with valid coordinates")
+            raise ZoneListError("The zone list has no zone with valid coordinates")
+        if len({zone.zone_id for zone in head}) < len(head):
+            raise ZoneListError("The zone list has an id twice")
         self._inline = sorted(head, key=lambda zone: zone.zone_id) if len(head) <= inline_limit else None
 
     def assign(self, rows: DataFrame, *details: str, prefix: str = "") -> DataFrame:
@@ -46,20 +46,18 @@ class Zones:
         ``details`` names further columns to add: ``distance_km`` to the centre, ``local_time`` of the row's
         ``event_time``, or columns of the zone list. All get ``prefix``, and all are null without a position.
         """
-        listed = [name for name in details if name in _ATTRIBUTES]
         found = self._compare(rows) if self._inline else self._search(rows)
+        attributes = {"timezone" if name == "local_time" else name for name in details} - {"distance_km"}
+        if attributes:
+            found = self.describe(found, *sorted(attributes), prefix="_", key="_zone_id")
         derived = {"distance_km": chord_to_km("_chord"), "local_time": wall_clock("event_time", "_timezone")}
-        if "local_time" in details:
-            listed.append("timezone")
         added = {prefix + name: derived.get(name, F.expr(f"_{name}")) for name in ["zone_id", *details]}
-        described = self.describe(found, *listed, prefix="_", key="_zone_id") if listed else found
-        return described.withColumns(added).selectExpr(*rows.columns, *added)
+        return found.withColumns(added).selectExpr(*rows.columns, *added)
 
     def describe(self, rows: DataFrame, *attributes: str, prefix: str = "", key: str = "zone_id") -> DataFrame:
         """Add columns of the zone list, under ``prefix``, to rows that have a zone's id in column ``key``."""
         if not self._inline:
-            named = {f"{name} AS {prefix}{name}" for name in attributes}
-            listed = self.table.selectExpr(f"zone_id AS {key}", *sorted(named))
+            listed = self.table.selectExpr(f"zone_id AS {key}", *(f"{name} AS {prefix}{name}" for name in attributes))
             return lookup(rows, listed, key, how="left")
         number = F.array_position(self._values("zone_id"), F.expr(key)).cast("int")
         return rows.withColumns({prefix + name: F.get(self._values(name), number - 1) for name in attributes})

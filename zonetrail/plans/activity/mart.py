@@ -116,6 +116,7 @@ def running_activity_mart(events: DataFrame, registrations: DataFrame, by_year:
 
     blocks = moments.groupBy(*block, *calendar).agg(*_measure_sums()).repartition("zone_id")
     before_block = blocks.withColumns(offsets).drop(*calendar, *MEASURES)
+    # The window has already shuffled and sorted the moments by block, so a merge join costs nothing more.
     joined = moments.withColumns(running).join(before_block.hint("merge"), block)
     totals = (f"{column} + {count}_so_far AS {column}" for _, count, column in _mart_columns())
     rows = joined.selectExpr("event_time", *calendar, "zone_id", *totals, f"{' + '.join(TYPE_COUNTS)} AS events")

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetrail.plans.incremental.tables import IncrementalTable, RecommendationTable, UserTravelTable, ZoneActivityTable
+from zonetrail.plans.incremental.activity import ZoneActivityTable
+from zonetrail.plans.incremental.base import IncrementalTable
+from zonetrail.plans.incremental.positions import RecommendationTable
+from zonetrail.plans.incremental.travel import UserTravelTable
 from zonetrail.sinks.scratch import scratch_path
 from zonetrail.sources.tables import EVENTS, NEW_EVENTS, Tables
 

@@ -50,7 +50,7 @@ def fit_centres(raw: DataFrame, zones: Zones, k: int = 24) -> DataFrame:
         with_nearest_centre(spots, centres)
         .groupBy(F.col("centre").alias("centre_id"))
         .agg(F.sum("events").alias("event_count"), _mean(chord_to_km("chord")).alias("mean_km"))
-        .withColumns({"lat": positions[0], "lon": positions[1]})
+        .withColumns({"lat": F.bround(positions[0], 10), "lon": F.bround(positions[1], 10)})
     )
     return zones.assign(fitted).select("centre_id", "lat", "lon", "zone_id", "event_count", "mean_km")
 

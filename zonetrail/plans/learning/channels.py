@@ -1,47 +1,58 @@
-"""Which further channels to offer each subscriber: an item-based nearest-neighbour recommender.
+"""Which further channels to offer each subscriber, from association rules between channels.
 
-Each channel of a user votes for its ``neighbours``, the channels that its subscribers most often have as well. Any
-channel without a vote is ranked by popularity alone, below those with one.
+A rule says how confidently having one channel points to having another. A channel scores by the strongest rule that
+leads to it from the user's own channels. Channels without a rule score by popularity, below all that have one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.numbering import number_rows
-from zonetrail.operators.rows import lookup, top_per_group, union_all
+from zonetrail.operators.rows import lookup, top_per_group, union_all, with_group_size
+from zonetrail.operators.timeline import Timelines, total
 from zonetrail.plans.social.channels import channel_overlaps, channel_sizes
-from zonetrail.session import side_by_side
 from zonetrail.sinks.scratch import materialize
 
-# Imaginary further subscribers of every channel, which keep the votes of tiny channels modest.
+# Imaginary further subscribers of every channel, which keep the rules of tiny channels modest.
 _SHRINKAGE = 5
 
+# What a rule starts from: having a certain channel, or, for popularity, nothing at all.
+_HAS_CHANNEL = "concat('has ', channel) AS premise"
+_ANYONE = "'anyone' AS premise"
 
-def suggest_channels(members: DataFrame, per_user: int = 10, neighbours: int = 30) -> DataFrame:
-    """For each subscriber the best channels that they lack, by ``suggestion_rank``, with a ``score``."""
-    members = materialize(members, "memberships")
-    by_popularity, overlaps = side_by_side(
-        members.sparkSession,
-        lambda: number_rows(channel_sizes(members), [F.desc("subscribers"), "channel"], "popularity_rank"),
-        lambda: channel_overlaps(members),
-    )
-    model = (
-        top_per_group(overlaps, ["channel"], [F.desc("shared_users"), "related_channel"], neighbours, "rank")
-        .join(by_popularity, "channel")
-        .selectExpr("channel", "related_channel", f"(shared_users - 1) / (subscribers + {_SHRINKAGE}) AS vote")
-    )
-    voted = lookup(members, model, "channel").selectExpr("user_id", "related_channel AS channel", "vote")
 
-    # Whatever n channels a user has, the n + per_user most popular ones fill their list.
-    ranks = f"explode(sequence(1, count + {per_user})) AS popularity_rank"
-    popular = lookup(members.groupBy("user_id").count().selectExpr("user_id", ranks), by_popularity, "popularity_rank")
+def suggest_channels(members: DataFrame, per_user: int = 10) -> DataFrame:
+    """For each subscriber the best channels that they lack, by ``suggestion_rank``, with a ``score``.
+
+    A user with n channels can already have at most n of a premise's conclusions, so its n + ``per_user`` strongest
+    rules are all that can matter. The result is the same as if every channel had been scored for every user.
+    """
+    members = materialize(with_group_size(members, "user_id", "own_channels"), "memberships")
+    rules = _ranked_rules(members)
+    premises = union_all(
+        members.selectExpr("user_id", "own_channels", _HAS_CHANNEL),
+        members.selectExpr("user_id", "own_channels", _ANYONE).distinct(),
+    )
+    places = f"explode(sequence(0, least(own_channels + {per_user}, count) - 1)) AS place"
+    needed = lookup(premises, rules.groupBy("premise").count(), "premise").selectExpr("user_id", "premise", places)
     scored = (
-        union_all(voted, popular, members.withColumn("has", F.lit(True)))
+        lookup(needed, rules, "premise", "place")
         .groupBy("user_id", "channel")
-        .agg(F.coalesce(1 + F.sum("vote"), 1 / F.min("popularity_rank")).alias("score"), F.count("has").alias("has"))
-        .where("has = 0")
-        .withColumn("score", F.bround("score", 12))
+        .agg(F.max("score").alias("score"))
+        .join(members, ["user_id", "channel"], "left_anti")
     )
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "channel"], per_user, "suggestion_rank").select(
-        "user_id", "suggestion_rank", "channel", "score"
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "channel"], per_user, "suggestion_rank")
+    return best.select("user_id", "suggestion_rank", "channel", "score")
+
+
+def _ranked_rules(members: DataFrame) -> DataFrame:
+    """Each ``premise`` with every ``channel`` that it leads to, its ``score``, and its ``place`` from 0."""
+    sizes = channel_sizes(members)
+    # One shared subscriber is taken for chance.
+    confidence = f"(shared_users - 1) / (subscribers + {_SHRINKAGE})"
+    overlaps = lookup(channel_overlaps(members), sizes, "channel")
+    rules = union_all(
+        overlaps.selectExpr(_HAS_CHANNEL, "related_channel AS channel", f"1 + {confidence} AS score"),
+        sizes.selectExpr(_ANYONE, "channel", "subscribers / (subscribers + 1) AS score"),
     )
+    strongest_first = Timelines(rules.selectExpr("*", "-score AS weakness"), "premise", ["weakness", "channel"])
+    return materialize(strongest_first.look_back(place=total(F.lit(1))).drop("weakness"), "rules")

@@ -14,6 +14,7 @@ from zonetrail.plans.publishing.marts import STANDARD_MARTS, Mart, MartOptions
 from zonetrail.session import side_by_side
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.reports import read_report, write_report
+from zonetrail.sinks.scratch import scratch_scope
 from zonetrail.sources.events import read_events, without_actors
 from zonetrail.sources.zones import read_zone_list
 
@@ -84,10 +85,11 @@ class _Inputs:
     def publish(self, mart: Mart, path: str, **notes: str) -> DataFrame:
         """Overwriting clears the old report and the new one is written last, so a report marks a finished mart."""
         spark = self.raw.sparkSession
-        rows, gaps = mart.build(self.raw, self.zones, self.options)
-        stored, counts = side_by_side(
-            spark, lambda: overwrite(rows, path), lambda: {} if gaps is None else gaps.first().asDict()
-        )
+        with scratch_scope(spark):
+            rows, gaps = mart.build(self.raw, self.zones, self.options)
+            stored, counts = side_by_side(
+                spark, lambda: overwrite(rows, path), lambda: {} if gaps is None else gaps.first().asDict()
+            )
         write_report(spark, path, {**counts, **notes})
         return stored
 

@@ -23,6 +23,6 @@ def insert_missing(rows: DataFrame, path: str, keys: Sequence[str], partition: s
         rows, measured = materialize_measured(rows, "incoming", dates=dates)
         touched = f"{partition}={{{measured['dates']}}}"
         if table.count_entries(touched):
-            stored = read_like(rows.select(*keys), f"{path}/{touched}/*")
+            stored = read_like(rows.select(*keys), f"{path}/{touched}")
             rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
     return add_load(rows, path, partition)

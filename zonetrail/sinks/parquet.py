@@ -17,24 +17,24 @@ def overwrite(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path``, leftovers of stopped runs included."""
-    _writer(rows, partition_by, "static").parquet(path)
+    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which there are rows and leave all others untouched."""
-    _writer(rows, partition_by, "dynamic").parquet(path)
+    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def add_load(rows: DataFrame, path: str, partition: str) -> str:
     """Add rows to a partitioned table under a new load id, and return the id.
 
-    A plain append can publish the finished tasks of an earlier, killed append along with its own. A load is staged
-    under a name of its own instead, and appears as one new folder inside each partition that it has rows for.
+    Appends normally share one staging folder, so that one of them can publish what an earlier, killed one left there.
+    An attempt id of its own gives each load a staging folder of its own.
     """
-    load_id = f"load-{uuid.uuid4().hex}"
-    loaded = rows.withColumn(LOAD_COLUMN, F.lit(load_id))
-    replace_partitions(loaded, path, [partition, LOAD_COLUMN])
-    return load_id
+    load = uuid.uuid4()
+    writer = _writer(rows.withColumn(LOAD_COLUMN, F.lit(load.hex)), [partition]).mode("append")
+    writer.option("mapreduce.job.application.attempt.id", 1 + load.int % 2**30).parquet(path)
+    return load.hex
 
 
 def read_like(model: DataFrame, path: str) -> DataFrame:
@@ -42,8 +42,8 @@ def read_like(model: DataFrame, path: str) -> DataFrame:
     return model.sparkSession.read.schema(model.schema).parquet(path)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     if partition_by:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by)
+    return rows.write.partitionBy(*partition_by)

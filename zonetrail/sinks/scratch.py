@@ -1,12 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Written tables outlive lost executors, cut the lineage of iterative jobs, and tell the optimizer their true size.
-They lie in one folder per application, which is removed when the application ends.
+They lie in one folder per application, which is removed when the application ends, or in that of a scope.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path that lives as long as the application."""
-    with _lock:
-        owner = (spark.sparkContext.applicationId, shared_folder(spark).rstrip("/"))
-        if owner not in _application_folders:
-            folder = OwnFolder(spark, f"{owner[1]}/zonetrail-{uuid.uuid4().hex}")
-            folder.remove_on_exit()
-            _application_folders[owner] = folder.path
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path that lives as long as the enclosing ``scratch_scope``, or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a job that runs for months piles none up."""
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -59,3 +69,14 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """``materialize``, plus the number of rows."""
     stored, measured = materialize_measured(rows, label, rows_written=F.count("*"))
     return stored, measured["rows_written"]
+
+
+def _application_folder(spark: SparkSession) -> str:
+    with _lock:
+        parent = shared_folder(spark).rstrip("/")
+        owner = spark.sparkContext.applicationId, parent
+        if owner not in _application_folders:
+            folder = OwnFolder(spark, f"{parent}/zonetrail-{uuid.uuid4().hex}")
+            folder.remove_on_exit()
+            _application_folders[owner] = folder.path
+        return _application_folders[owner]

@@ -37,7 +37,7 @@ def normalize_zones(listed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     timezone = F.expr("timezone")
     typed = {
         "zone_id": parse_id("id"),
-        "city": F.expr("city"),
+        "city": F.expr("coalesce(city, '')"),
         "lat": parse_coordinate("lat", MAX_LAT),
         "lng": parse_coordinate("lng", MAX_LON),
         "timezone": F.when(F.array_contains(_iana_timezones(listed.sparkSession), timezone), timezone),

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonetrail.functions.times import utc_date
 from zonetrail.operators.zoning import Zones
-from zonetrail.plans.incremental.tables import IncrementalTable
+from zonetrail.plans.incremental.base import IncrementalTable
 from zonetrail.session import side_by_side
 from zonetrail.sinks.merge import insert_missing
 from zonetrail.sinks.parquet import overwrite
+from zonetrail.sinks.scratch import scratch_scope
 from zonetrail.sources.events import (
     dated,
     has_position,
@@ -47,11 +48,16 @@ class Inbox:
         self, output_dir: str, handle: Callable[[DataFrame, int], object], bodies: bool = False
     ) -> StreamingQuery:
         """Call ``handle`` with each batch of raw events and its number. Message bodies are read only on request."""
+
+        def handle_tidily(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, number)
+
         events = read_event_stream(self.spark, self.path, self.files_per_batch)
         if not bodies:
             events = events.withColumn("event", F.col("event").dropFields("message"))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = events.writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = events.writeStream.foreachBatch(handle_tidily).trigger(**trigger)
         return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").start()
 
 

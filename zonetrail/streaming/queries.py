@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetrail.plans.incremental import tables as incremental
+from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
+from zonetrail.plans.incremental.base import IncrementalTable
+from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
+from zonetrail.plans.incremental.travel import UserTravelTable
 from zonetrail.sinks.scratch import scratch_path
 from zonetrail.sources.tables import Tables
 from zonetrail.streaming import jobs
 from zonetrail.streaming.replay import replay
 
 
-def _kept_current(spark: SparkSession, data_dir: str, kind: type[incremental.IncrementalTable]) -> DataFrame:
+def _kept_current(spark: SparkSession, data_dir: str, kind: type[IncrementalTable]) -> DataFrame:
     tables = Tables(spark, data_dir)
     table = kind(spark, scratch_path(spark, "stream"), tables.zones)
     replay(tables.events, scratch_path(spark, "inbox"), lambda inbox: jobs.keep_current(inbox, table))
@@ -32,24 +35,24 @@ def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event counts per zone, without the events that arrive more than two days late."""
-    return _kept_current(spark, data_dir, incremental.HourlyCountTable)
+    return _kept_current(spark, data_dir, HourlyCountTable)
 
 
 def stream_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart, kept current as events arrive."""
-    return _kept_current(spark, data_dir, incremental.ZoneActivityTable)
+    return _kept_current(spark, data_dir, ZoneActivityTable)
 
 
 def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last position, kept current as messages arrive out of order."""
-    return _kept_current(spark, data_dir, incremental.LastPositionTable)
+    return _kept_current(spark, data_dir, LastPositionTable)
 
 
 def stream_user_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user mart, kept current as messages arrive."""
-    return _kept_current(spark, data_dir, incremental.UserTravelTable)
+    return _kept_current(spark, data_dir, UserTravelTable)
 
 
 def stream_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend recommendations, kept current as users move, subscribe and make contact."""
-    return _kept_current(spark, data_dir, incremental.RecommendationTable)
+    return _kept_current(spark, data_dir, RecommendationTable)
