@@ -1,4 +1,4 @@
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pyarrow as pa
 import pytest
@@ -42,6 +42,13 @@ def test_recommendations_carry_the_time_of_the_run(spark, paths):
     assert started <= processed.replace(tzinfo=timezone.utc) <= datetime.now(timezone.utc)
 
 
+def test_a_mart_can_be_rebuilt_as_of_an_earlier_delivery(spark, paths, tmp_path):
+    rows = [message(user, loaded=date(2021, 1, user)) for user in (1, 2, 3)]
+    write_table(event_table(rows), tmp_path / "events.parquet")
+    mart = publish_mart(spark, USER_MART, *paths, options=MartOptions(loaded_until=date(2021, 1, 2)))
+    assert rows_of(mart.select("user_id")) == [(1,), (2,)]
+
+
 def test_automated_accounts_can_be_left_out(spark, paths, tmp_path):
     scores = write_table(pa.table({"user_id": [1, 2], "automated": [True, False]}), tmp_path / "scores.parquet")
     mart = publish_mart(spark, USER_MART, *paths, options=MartOptions(account_scores=scores))

@@ -1,4 +1,6 @@
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +30,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in lines] == list(QUERIES) and all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(QUERIES)
+
+
 def test_publish_passes_its_options_on(run):
     inputs = "--events @events --zones @zones.csv --output @out"
     pairs = run(f"publish recommendations {inputs} --name far --radius-km 2500 --processed-at 2022-02-02", "out/far")

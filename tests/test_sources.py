@@ -6,16 +6,17 @@ import pytest
 from tests.support.builders import ALDER, ZONE_ROWS, day, event_table, events_of, message, raw_row, reaction
 from tests.support.builders import write_table, zone_table
 from tests.support.compare import rows_of
-from zonetrail.sources.events import read_events, sent_messages, typed_events
+from zonetrail.sources.events import read_event_stream, read_events, sent_messages, typed_events
 from zonetrail.sources.schemas import SchemaError
 from zonetrail.sources.zones import read_zone_list
 
 
-def test_every_schema_problem_is_named(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_events, read_event_stream])
+def test_every_schema_problem_is_named(spark, tmp_path, read):
     table = event_table([message(1)]).drop_columns("lon").set_column(1, "lat", pa.array(["-36.0"]))
     table = table.set_column(2, "event", pa.array([{"message_id": 1}]))
     with pytest.raises(SchemaError, match="lat is string instead of double; lon is missing; event.message_from is"):
-        read_events(spark, write_table(table, tmp_path / "events.parquet"))
+        read(spark, write_table(table, tmp_path / "events.parquet"))
 
 
 def test_extra_and_optional_columns_are_tolerated(spark, tmp_path):

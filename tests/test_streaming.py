@@ -50,6 +50,18 @@ def test_a_repeated_batch_is_counted_once(spark, zones, feed):
     assert rows_of(ZoneActivityTable(spark, output, zones).current().select("week_message", "week_user")) == [(2, 1)]
 
 
+def test_a_running_job_can_start_on_an_empty_inbox(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = jobs.deduplicate_messages(jobs.Inbox(spark, f"{tmp_path}/inbox", interval="0 seconds"), f"{tmp_path}/out")
+    try:
+        write_table(event_table([message(1, message_id=1)] * 2), tmp_path / "staged.parquet")
+        (tmp_path / "staged.parquet").rename(tmp_path / "inbox" / "0.parquet")
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert jobs.read_unique_messages(spark, f"{tmp_path}/out").count() == 1
+
+
 @pytest.mark.parametrize(
     ("days", "expected"),
     [([1, 4, 5, 10, None], [[1, 4], [5], [None, 10]]), ([7, 7], [[7, 7]]), ([None], [[None]])],

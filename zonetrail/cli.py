@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -160,6 +160,7 @@ def _parser() -> ArgumentParser:
         publisher.add_argument("--radius-km", type=float, help="how close recommended users must be (1)")
         publisher.add_argument("--by-year", action="store_true", help="keep years apart in the zone marts")
         publisher.add_argument("--processed-at", type=_instant, help="ISO time to stamp on recommendations (now)")
+        publisher.add_argument("--loaded-until", type=date.fromisoformat, help="leave out rows loaded after this day")
         publisher.add_argument("--account-scores", help="table from automated_account_detection, to leave bots out")
         publisher.add_argument("--legacy", action="store_true", help="apply the rules of the earlier marts")
 

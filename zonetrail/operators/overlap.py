@@ -64,6 +64,7 @@ def shared_items(pairs: DataFrame, left: str, right: str, holdings: DataFrame) -
 
 
 def _pairs(ranked: DataFrame, meeting_items: Column, comparable: Column, short_list: int) -> DataFrame:
+    """The pairs whose sizes are ``comparable``. Short lists meet on their first ``meeting_items`` by ``_rank``."""
     is_short = F.col("size") <= short_list
     # A short list becomes one row. A long list stays one row per item, so that no array outgrows the limit.
     lists, measured = materialize_measured(
@@ -84,6 +85,7 @@ def _pairs(ranked: DataFrame, meeting_items: Column, comparable: Column, short_l
 
 
 def _short_list_pairs(lists: DataFrame, meeting_items: Column, comparable: Column) -> DataFrame:
+    """The pairs of two short lists."""
     meeting_points = (
         lists.withColumn("_head", F.slice("items", 1, F.greatest(meeting_items, F.lit(0)).cast("int")))
         .select("*", F.posexplode("_head").alias("_at", "_first"))
@@ -103,6 +105,7 @@ def _short_list_pairs(lists: DataFrame, meeting_items: Column, comparable: Colum
 
 
 def _long_list_pairs(holdings: DataFrame, short_list: int, comparable: Column) -> DataFrame:
+    """The pairs with at least one long list, which is on the left."""
     long_lists = holdings.where(F.col("size") > short_list)
     popularity = holdings.groupBy("item").count()
     skipped = greatest_per_group(lookup(long_lists, popularity, "item"), ["owner"], ["count", "item"])

@@ -48,9 +48,11 @@ def close_pairs(
     grid = _Grid(radius_km)
     in_order = F.col(f"probe_{identity}") < F.col(f"site_{identity}")
     if involving:
+        # Two flagged points find each other; the find of the lower one counts.
         probes = grid.probes(points.where(involving), keys)
         once = in_order | ~F.col(f"site_{involving}")
     else:
+        # Each of two close points reaches the other's cell, so looking into cells with higher ids is enough.
         probes = grid.probes(points, keys).where("_cell >= _home")
         once = in_order | F.expr("_cell > _home")
     joined = tiled_join(probes, grid.sites(points, keys), [*keys, "_cell"], once & grid.is_close(), tile_rows)
@@ -59,7 +61,8 @@ def close_pairs(
 
 def is_within(left: str, right: str, radius_km: float) -> Column:
     """Whether two structs of ``lat`` and ``lon`` are strictly within the radius, decided exactly as the joins do."""
-    x, y, z = (a - b for a, b in zip(*(unit_vector(f"{end}.lat", f"{end}.lon").values() for end in (left, right))))
+    a, b = (unit_vector(f"{end}.lat", f"{end}.lon") for end in (left, right))
+    x, y, z = (a[axis] - b[axis] for axis in "xyz")
     return x * x + y * y + z * z < km_to_chord(radius_km) ** 2
 
 
@@ -176,6 +179,8 @@ def _pairs(joined: DataFrame, keys: Sequence[str], left: Sequence[str], right: S
 
 
 def _in_order(joined: DataFrame, columns: Sequence[str], identity: str, keys: Sequence[str]) -> DataFrame:
+    """``_pairs`` with whichever of probe and site has the lower identity on the left."""
+
     def pick(first: str, second: str) -> list[str]:
         in_order = f"probe_{identity} < site_{identity}"
         return [f"if({in_order}, {first}_{name}, {second}_{name}) AS {name}" for name in columns if name not in keys]

@@ -36,6 +36,12 @@ def registration_table(registrations: DataFrame) -> DataFrame:
     )
 
 
+def flagged_events(events: DataFrame) -> DataFrame:
+    """Zoned events with the ``month`` and ``week`` in which the mart counts them, and a 1 or 0 for each type."""
+    flags = {count: F.expr(f"int(event_type = '{MEASURES[count]}')") for count in TYPE_COUNTS}
+    return events.withColumns({**_calendar(F.col("event_date"), by_year=False), **flags})
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """Zoned events counted by type for each ``zone_id`` and ``event_date``."""
     return events.groupBy(*_DAY).agg(*counts_by_type())
@@ -95,9 +101,8 @@ def running_activity_mart(events: DataFrame, registrations: DataFrame, by_year:
     A busy zone's month is too much for one window. Sums run within bounded blocks, on top of the earlier blocks.
     """
     calendar = _calendar(utc_date("event_time"), by_year)
-    flags = (f"int(event_type = '{MEASURES[count]}') AS {count}" for count in TYPE_COUNTS)
     counted = union_all(
-        events.selectExpr("zone_id", "event_time", *flags),
+        flagged_events(events).selectExpr("zone_id", "event_time", *TYPE_COUNTS),
         registrations.selectExpr("zone_id", "event_time", "1 AS registrations"),
     )
     # A stretch is the days that share both a week and a month.

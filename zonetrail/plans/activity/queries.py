@@ -6,6 +6,7 @@ from zonetrail.plans.activity import audience, mart, patterns, sketches
 from zonetrail.plans.zoned import zoned_events, zoned_messages
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.scratch import scratch_path
+from zonetrail.sources.events import TYPE_COUNTS
 from zonetrail.sources.tables import Tables
 
 
@@ -26,6 +27,12 @@ def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.registration_table(_registrations(Tables(spark, data_dir)))
 
 
+def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event that the zone mart counts, with its zone, month, week and type flags, for drilling into a total."""
+    flagged = mart.flagged_events(_events(Tables(spark, data_dir)))
+    return flagged.select("message_id", "user_id", "event_time", "zone_id", "month", "week", *TYPE_COUNTS)
+
+
 def zone_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart's week totals, once per zone and week number, so that they can be added up."""
     return mart.period_totals(_mart(Tables(spark, data_dir)), "week")

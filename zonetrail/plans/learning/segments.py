@@ -17,6 +17,7 @@ STAY_AT_HOME = "stay_at_home"
 TRAVELLING_SEGMENTS = ("occasional_visitor", "regular_traveller", "nomad")
 
 _FEATURES = ("ln(stay_count)", "ln(city_count)", "sqrt(away_share)", "ln(1 + visit_km)")
+_TRAVELS = "stay_count > 1"
 _SETTLED = 0.02
 _MAX_STEPS = 30
 
@@ -24,21 +25,15 @@ _MAX_STEPS = 30
 def segment_travellers(stays: DataFrame, zones: Zones) -> DataFrame:
     """Each user's ``segment``, with the travel profile that it rests on (see ``travel_profiles``)."""
     profiles = materialize(travel_profiles(stays, zones), "profiles")
-    travellers = profiles.where("stay_count > 1")
-    scales = travellers.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in _FEATURES)).first()
-    features = [(F.expr(name) - _snap(mean)) / (_snap(spread) or 1) for name, (mean, spread) in zip(_FEATURES, scales)]
+    moments = (f"array(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES)
+    scales = zip(_FEATURES, profiles.where(_TRAVELS).selectExpr(*moments).first())
+    scaled = (f"({feature} - {_snap(mean)}d) / {_snap(spread) or 1}d" for feature, (mean, spread) in scales)
+    described = profiles.selectExpr("*", f"array({', '.join(scaled)}) AS features")
 
-    centres = [[level] * len(features) for level in (-1.0, 0.0, 1.0)]
-    for _ in range(_MAX_STEPS):
-        means = dict(travellers.groupBy(_nearest(features, centres)).agg(F.array(*map(F.avg, features))).collect())
-        before = centres
-        centres = [list(map(_snap, means.get(number, centre))) for number, centre in enumerate(before, start=1)]
-        if max(map(math.dist, before, centres)) < _SETTLED:
-            break
-
-    by_mobility = F.element_at(F.lit(list(TRAVELLING_SEGMENTS)), _nearest(features, sorted(centres, key=sum)))
-    segment = F.when(F.col("stay_count") == 1, STAY_AT_HOME).otherwise(by_mobility)
-    return profiles.select("user_id", segment.alias("segment"), *profiles.drop("user_id").columns)
+    least_mobile_first = sorted(_fit_centres(described.where(_TRAVELS)), key=sum)
+    kind = F.element_at(F.lit(list(TRAVELLING_SEGMENTS)), _nearest(least_mobile_first))
+    segment = F.when(F.expr(_TRAVELS), kind).otherwise(STAY_AT_HOME)
+    return described.select("user_id", segment.alias("segment"), *profiles.drop("user_id").columns)
 
 
 def travel_profiles(stays: DataFrame, zones: Zones) -> DataFrame:
@@ -69,10 +64,24 @@ def travel_profiles(stays: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
-def _nearest(features: list[Column], centres: list[list[float]]) -> Column:
-    """The number, from 1, of the centre closest to a row's features."""
-    squares = F.array(*(sum((value - at) ** 2 for value, at in zip(features, centre)) for centre in centres))
-    return F.array_position(squares, F.array_min(squares)).cast("int").alias("centre")
+def _fit_centres(travellers: DataFrame) -> list[list[float]]:
+    """Move each centre to the mean ``features`` of its travellers until they settle."""
+    centres = [[level] * len(_FEATURES) for level in (-1.0, 0.0, 1.0)]
+    mean = F.array(*(F.expr(f"avg(features[{index}])") for index in range(len(_FEATURES))))
+    for _ in range(_MAX_STEPS):
+        means = dict(travellers.groupBy(_nearest(centres).alias("centre")).agg(mean).collect())
+        before = centres
+        centres = [list(map(_snap, means.get(number, centre))) for number, centre in enumerate(before, start=1)]
+        if max(map(math.dist, before, centres)) < _SETTLED:
+            break
+    return centres
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number, from 1, of the centre closest to a row's ``features``."""
+    distances = (" + ".join(f"pow(features[{i}] - {at}d, 2)" for i, at in enumerate(centre)) for centre in centres)
+    squares = F.array(*map(F.expr, distances))
+    return F.array_position(squares, F.array_min(squares)).cast("int")
 
 
 def _snap(value: float | None) -> float:

@@ -78,6 +78,8 @@ class _Inputs:
     def open(cls, spark: SparkSession, events_path: str, zones_path: str, options: MartOptions) -> "_Inputs":
         """Fails if the events do not have the declared schema or if no zone is usable."""
         raw = read_events(spark, events_path)
+        if options.loaded_until:
+            raw = raw.where(F.col("load_date") <= options.loaded_until)
         if options.account_scores:
             raw = without_actors(raw, spark.read.parquet(options.account_scores).where("automated"))
         return cls(raw, Zones(read_zone_list(spark, zones_path), legacy_angles=options.legacy_angles), options)

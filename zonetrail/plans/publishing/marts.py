@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ class MartOptions:
         radius_km: Recommended users were last seen strictly less than this apart.
         by_year: Keep the same week or month of different years apart in the zone marts.
         processed_at: The time stamped on the recommendations; by default the start of their build.
+        loaded_until: Use only the rows that had arrived by this day, to rebuild a mart as it was then.
         account_scores: The path of a table with ``user_id`` and ``automated``; such accounts' events are left out.
         counted_types: The event types that the zone marts count.
         count_server_times: Whether the zone marts date a message by the server's time if it has none of its own.
@@ -39,6 +40,7 @@ class MartOptions:
     radius_km: float = RADIUS_KM
     by_year: bool = False
     processed_at: datetime | None = None
+    loaded_until: date | None = None
     account_scores: str | None = None
     counted_types: tuple[str, ...] = EVENT_TYPES
     count_server_times: bool = True

@@ -18,12 +18,17 @@ _ACTOR_FIELDS = {MESSAGE: "event.message_from", REACTION: "event.reaction_from",
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw events with the declared schema. Raises ``SchemaError`` at once if the files do not fit it."""
-    check_schema(spark.read.parquet(path).schema, EVENT_SCHEMA, f"events at {path}", OPTIONAL_EVENT_FIELDS)
+    _check_files(spark, path)
     return spark.read.schema(EVENT_SCHEMA).parquet(path).selectExpr(*EVENT_SCHEMA.names)
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw events of Parquet files as they arrive under ``path``, oldest file first."""
+    """The raw events of Parquet files as they arrive under ``path``, oldest file first.
+
+    Files that are already there are checked like those of ``read_events``.
+    """
+    if spark.read.schema(EVENT_SCHEMA).parquet(path).inputFiles():
+        _check_files(spark, path)
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -109,3 +114,7 @@ def attributed(events: DataFrame) -> DataFrame:
 def counts_by_type() -> list[Column]:
     """The aggregates ``messages``, ``reactions`` and ``subscriptions``."""
     return [F.expr(f"count_if(event_type = {name!r}) AS {count}") for name, count in zip(EVENT_TYPES, TYPE_COUNTS)]
+
+
+def _check_files(spark: SparkSession, path: str) -> None:
+    check_schema(spark.read.parquet(path).schema, EVENT_SCHEMA, f"events at {path}", OPTIONAL_EVENT_FIELDS)
