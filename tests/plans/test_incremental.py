@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
-from tests.support.builders import ALDER, BIRCH, day, events_of, message, subscription
+from tests.support.builders import ALDER, BIRCH, ZONE_ROWS, day, events_of, message, subscription, zones_of
 from tests.support.compare import data_files, rows_of
+from zonetrail.operators.zoning import ZoneListError
 from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
 from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
 from zonetrail.plans.incremental.travel import UserTravelTable
@@ -86,3 +87,11 @@ def test_events_more_than_two_days_late_are_set_aside(deliver):
     table = deliver(HourlyCountTable, [on_time], [just_in_time, too_late])
     assert rows_of(table.current().select("messages")) == [(2,)]
     assert rows_of(table.too_late().select("user_id")) == [(4,)]
+
+
+def test_a_delivery_with_another_zone_list_is_refused(spark, zones, tmp_path):
+    rows = events_of(spark, [message(1)])
+    LastPositionTable(spark, str(tmp_path), zones).apply(rows, "first")
+    assert LastPositionTable(spark, str(tmp_path), zones_of(spark, ZONE_ROWS[::-1])).apply(rows, "same zones")
+    with pytest.raises(ZoneListError, match="another zone list"):
+        LastPositionTable(spark, str(tmp_path), zones_of(spark, ZONE_ROWS[1:])).apply(rows, "fewer zones")

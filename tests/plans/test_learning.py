@@ -13,6 +13,7 @@ from tests.support.compare import assert_same_rows, km_between, rows_of, run_sql
 from zonetrail.catalog import QUERIES
 from zonetrail.functions.geo import position_of, vector_of
 from zonetrail.plans.learning import queries
+from zonetrail.plans.learning.accounts import score_accounts
 from zonetrail.plans.learning.channels import suggest_channels
 from zonetrail.plans.learning.logistic import fit_probability
 from zonetrail.plans.learning.next_city import predict_next_city
@@ -46,9 +47,9 @@ def test_contacts_are_predicted_better_than_by_chance(spark, large_dir):
 
 
 def test_next_city_beats_naming_the_most_visited_one(spark, large_dir):
-    result = queries.next_city_prediction(spark, large_dir).toPandas()
-    current = dict(rows_of(run_sql(large_dir, "actual_city").select(["user_id", "act_city"])))
-    assert dict(zip(result.user_id, result.current_city)) == current
+    predictions = queries.next_city_prediction(spark, large_dir).toArrow()
+    assert_same_rows(predictions.drop_columns("predicted_city"), run_sql(large_dir, "next_cities"))
+    result = predictions.to_pandas()
     assert (result.predicted_city.notna() & (result.predicted_city != result.current_city)).all()
 
     (first, _), (second, _) = Counter(run_sql(large_dir, "city_stays")["city"].to_pylist()).most_common(2)
@@ -123,6 +124,20 @@ def test_the_mass_sender_stands_out_as_automated(spark, large_dir):
     assert result.score.between(0, 1).all() and result.automated.mean() < 0.005
 
 
+def test_planted_programs_are_found_and_a_merely_busy_user_is_not(spark):
+    """All accounts are made up: sixty ordinary ones, a busy one, a sleepless mass mailer and a teleporting one."""
+    rows = [message(user, day(n * 1.3), to=user ^ 1) for user in range(60) for n in range(20 + user % 9)]
+    rows += [message(100, day(n // 5), to=0) for n in range(900)]
+    rows += [message(101, day(n / 24), to=1000 + n) for n in range(48)]
+    rows += [message(102, day(n / 24), [ALDER, BIRCH][n % 2]) for n in range(48)]
+    flagged = score_accounts(events_of(spark, rows)).where("size(reasons) > 0")
+    assert rows_of(flagged.select("user_id", "automated", "reasons")) == [
+        (100, False, ["volume"]),
+        (101, True, ["rhythm", "recipients"]),
+        (102, True, ["rhythm", "movement"]),
+    ]
+
+
 @pytest.mark.parametrize("query", [value for value in vars(queries).values() if value in QUERIES.values()])
 def test_odd_rows_give_the_same_finite_numbers_every_time(spark, odd_dir, query):
     with ThreadPoolExecutor() as pool:

@@ -64,5 +64,7 @@ def test_command_writes_its_table(run, line, table, rows):
     assert run(line, table).count() == rows
 
 
-def test_a_named_query_is_written_as_parquet(run, odd_dir):
+def test_a_named_query_is_written_to_a_new_folder_only(run, odd_dir):
+    with pytest.raises(SystemExit, match="exists already"):
+        run(f"query zones_normalized --data {odd_dir} --output @events", "events")
     assert "usable" in run(f"query zones_normalized --data {odd_dir} --output @out", "out").columns

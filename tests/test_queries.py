@@ -1,4 +1,4 @@
-"""Every exact query against its plain SQL statement, on the sample tables and on a folder of odd rows."""
+"""Every query that SQL can state against its statement, on the sample tables and on a folder of odd rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 

@@ -3,8 +3,18 @@ from datetime import datetime
 import pyarrow as pa
 import pytest
 
-from tests.support.builders import ALDER, ZONE_ROWS, day, event_table, events_of, message, raw_row, reaction
-from tests.support.builders import write_table, zone_table
+from tests.support.builders import (
+    ALDER,
+    ZONE_ROWS,
+    day,
+    event_table,
+    events_of,
+    message,
+    raw_row,
+    reaction,
+    write_table,
+    zone_table,
+)
 from tests.support.compare import rows_of
 from zonetrail.sources.events import read_event_stream, read_events, sent_messages, typed_events
 from zonetrail.sources.schemas import SchemaError

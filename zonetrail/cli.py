@@ -19,7 +19,7 @@ from zonetrail.plans.location.event_store import BY_DAY, BY_REGION, DistinctEven
 from zonetrail.plans.publishing import marts
 from zonetrail.plans.publishing.jobs import publish_all, publish_mart
 from zonetrail.session import get_session
-from zonetrail.sinks.parquet import replace_table
+from zonetrail.sinks.folders import Folder
 from zonetrail.sources.events import read_events
 from zonetrail.sources.zones import read_zone_list
 from zonetrail.streaming.jobs import Inbox, deduplicate_messages, keep_current, tag_events
@@ -105,8 +105,9 @@ def _store_events(spark: SparkSession, args: Namespace) -> None:
 
 
 def _revise_zones(spark: SparkSession, args: Namespace) -> None:
-    """Apply a new zone list to stored events, and write what moved between zones."""
-    replace_table(EventStore(spark, args.store, args.layout).revise(_zones(spark, args)), args.output)
+    """Apply a new zone list to stored events, and write what moved between zones to a new folder."""
+    output = _new_path(spark, args.output)
+    EventStore(spark, args.store, args.layout).revise(_zones(spark, args)).write.parquet(output)
 
 
 def _merge_events(spark: SparkSession, args: Namespace) -> None:
@@ -115,8 +116,15 @@ def _merge_events(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a data folder and write its result as Parquet."""
-    replace_table(QUERIES[args.name](spark, args.data), args.output)
+    """Run a named query on a data folder and write its result to a new Parquet folder."""
+    output = _new_path(spark, args.output)
+    QUERIES[args.name](spark, args.data).write.parquet(output)
+
+
+def _new_path(spark: SparkSession, path: str) -> str:
+    if Folder(spark, path).exists():
+        raise SystemExit(f"{path} exists already; name a new folder")
+    return path
 
 
 def _zones(spark: SparkSession, args: Namespace) -> Zones:

@@ -93,15 +93,7 @@ class Timelines:
         Besides the key and the value it has ``run_no`` (from 1), ``size``, and as structs the order columns of its
         ``first`` and ``last`` row, and the value and leading order column of the rows just ``before`` and ``after`` it.
         """
-        unknown = f"if(false, struct({value}, {self._order[0]}), NULL)"
-        single_rows = (
-            # Shuffling and sorting come first, while the rows are still narrow.
-            self.rows.repartition(*self._lanes("slice_no"))
-            .sortWithinPartitions(*self._lanes("slice_no"), *self._order)
-            .selectExpr("*", f"{self._mark} first", f"{self._mark} last", f"{unknown} before", f"{unknown} after")
-            .selectExpr("*", "1 size", "0 _skipped", "0 _piece_no")
-        )
-        runs = self._join_pieces(single_rows, value, "slice_no", self._order)
+        runs = self._join_pieces(self._run_ends(value), value, "slice_no", self._order)
         if self._long_keys:
             runs = self._join_slices(runs, value)
         return runs.selectExpr(self._key, "run_no", value, "size", "first", "last", "before", "after")
@@ -140,9 +132,25 @@ class Timelines:
         carried = {f"_{name}": fold.in_order(F.col(name)).over(earlier) for name, fold in folds.items()}
         return slices.withColumns(carried).drop(*folds)
 
+    def _run_ends(self, value: str) -> DataFrame:
+        """The rows that may begin or end a run, as pieces whose ``size`` includes the inner rows before them."""
+        in_slice = f"OVER (PARTITION BY {', '.join(self._lanes('slice_no'))} ORDER BY {', '.join(self._order)})"
+        is_inner = f"lag({value}) {in_slice} = {value} AND lead({value}) {in_slice} = {value}"
+        unknown = f"if(false, struct({value}, {self._order[0]}), NULL)"
+        return (
+            self.rows.selectExpr("*", f"row_number() {in_slice} AS _row_no", f"{is_inner} AS _is_inner")
+            .where("_is_inner IS NOT TRUE")
+            .selectExpr("*", f"_row_no - lag(_row_no, 1, 0) {in_slice} AS size", "0 AS _skipped", "0 AS _piece_no")
+            .selectExpr("*", f"{self._mark} first", f"{self._mark} last", f"{unknown} before", f"{unknown} after")
+        )
+
     def _join_slices(self, pieces: DataFrame, value: str) -> DataFrame:
-        """Merge the runs that go on from one slice into the next, and number all runs along their key."""
-        # A piece with a neighbour on both sides is finished and stays apart. The two at a slice's edges share a lane.
+        """Merge the runs that go on from one slice into the next, and number all runs along their key.
+
+        A piece with a neighbour on both sides is finished and stays in its slice's lane. The edge pieces of all slices
+        meet in the null lane, where they are merged and numbered, leaving room for the ``_skipped`` pieces between
+        them. Those then get their numbers from the edge piece that began in the same slice.
+        """
         edges_together = {
             "_lane": F.expr("if(before IS NOT NULL AND after IS NOT NULL, slice_no, NULL)"),
             "_skipped": F.expr("if(before IS NOT NULL AND after IS NULL, run_no - 2, 0)"),

@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ class Zones:
             raise ZoneListError("The zone list has an id twice")
         self._inline = sorted(head, key=lambda zone: zone.zone_id) if len(head) <= inline_limit else None
 
+    @cached_property
+    def digest(self) -> str:
+        """A text that differs between zone lists that could give different results."""
+        content = "bit_xor(xxhash64(zone_id, city, lat, lng, listed_timezone))"
+        return self.table.selectExpr(f"hex(xxhash64({content}, {self._legacy_angles}))").first()[0]
+
     def assign(self, rows: DataFrame, *details: str, prefix: str = "") -> DataFrame:
         """Add the ``zone_id`` nearest to each row's ``lat`` and ``lon``; ties go to the lowest id.
 

@@ -10,17 +10,23 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.operators.rows import label_changes
-from zonetrail.operators.zoning import Zones
+from zonetrail.operators.zoning import ZoneListError, Zones
+from zonetrail.sinks.folders import Folder
 from zonetrail.sinks.scratch import scratch_scope
 from zonetrail.sinks.versions import VersionedTables
 
 RESULT = "mart"
 
+_ZONES_FILE = "_zones"
+
 log = logging.getLogger(__name__)
 
 
 class IncrementalTable(ABC):
-    """A result with the unique ``keys`` that is stored under ``folder``. Use the same zones for all its deliveries."""
+    """A result with the unique ``keys`` that is stored under ``folder``.
+
+    The state holds zone ids, so all deliveries must come with the same zones. A new zone list needs a new folder.
+    """
 
     keys: tuple[str, ...]
 
@@ -35,6 +41,7 @@ class IncrementalTable(ABC):
         if self.store.has_applied(delivery_id):
             log.info("Skipping delivery %s, which %s already has", delivery_id, self.folder)
             return False
+        self._check_zones()
         with scratch_scope(self.spark):
             self.store.replace(RESULT, self._advance(raw))
         self.store.commit(delivery_id)
@@ -48,6 +55,13 @@ class IncrementalTable(ABC):
         """``current`` with a ``change_type`` that says what the last delivery did to each row."""
         return label_changes(self._previous(), self.current(), self.keys)
 
+    def _check_zones(self) -> None:
+        folder = Folder(self.spark, self.folder)
+        if not self.store.version:
+            folder.write_text(_ZONES_FILE, self.zones.digest)
+        elif folder.read_text(_ZONES_FILE) != self.zones.digest:
+            raise ZoneListError(f"{self.folder} was built with another zone list")
+
     def _previous(self) -> DataFrame:
         return self.store.read(RESULT, self.store.version - 1) if self.store.version > 1 else self.current().limit(0)
 

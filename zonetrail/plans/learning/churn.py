@@ -48,6 +48,7 @@ def _profiles(raw: DataFrame, zones: Zones, cut: date) -> DataFrame:
     recent = age < HORIZON_DAYS
 
     def days_active(first_age: int) -> Column:
+        """The distinct days of one horizon, counted as the bits of a mask."""
         in_period = age.between(first_age, first_age + HORIZON_DAYS - 1)
         return F.zeroifnull(F.bit_count(F.bit_or(F.when(in_period, F.expr(f"shiftleft(1L, age - {first_age})")))))
 

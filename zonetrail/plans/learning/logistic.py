@@ -1,5 +1,6 @@
 """Logistic regression whose result is a plain column expression."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,8 @@ from zonetrail.sinks.scratch import materialize_measured
 # Distributed sums differ in their last bits from run to run. Cutting the weights short makes scores repeatable.
 _WEIGHT_DIGITS = 4
 
+log = logging.getLogger(__name__)
+
 
 def fit_probability(examples: DataFrame, features: Mapping[str, str], outcome: Column, penalty: float = 0.01) -> Column:
     """Learn the chance of a boolean ``outcome`` from ``features``, which are named SQL expressions that are never null.
@@ -30,5 +33,7 @@ def fit_probability(examples: DataFrame, features: Mapping[str, str], outcome: C
         return F.lit((seen["positives"] + 1) / (seen["examples"] + 2))
     learner = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4)
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    terms = (round(float(weight), _WEIGHT_DIGITS) * value for weight, value in zip(model.coefficients, values))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _WEIGHT_DIGITS)))))
+    intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in [model.intercept, *model.coefficients])
+    log.info("Learned from %s: %s", seen, dict(zip(features, weights)))
+    log_odds = sum((weight * value for weight, value in zip(weights, values)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))

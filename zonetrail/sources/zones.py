@@ -15,8 +15,7 @@ _UNLISTED_TIMEZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 def read_zone_list(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows (see ``normalize_zones``) of a Parquet table, or else of delimited text with a header."""
-    files = spark.read.text(path).inputFiles()
-    if any(name.endswith(".parquet") for name in files):
+    if path.endswith(".parquet") or any(file.endswith(".parquet") for file in spark.read.text(path).inputFiles()):
         listed = spark.read.parquet(path)
     else:
         listed = spark.read.csv(
