@@ -1,11 +1,15 @@
 """The session and the data folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from tests.support.builders import ZONE_ROWS, zones_of
+from tests.support.compare import physical_plan
 from tests.support.odd_tables import write_odd_tables
+from zonetrail.catalog import QUERIES
 from zonetrail.session import get_session
 
 
@@ -46,3 +50,34 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def zones(spark):
     return zones_of(spark, ZONE_ROWS)
+
+
+@pytest.fixture
+def result(request, start_query):
+    """The rows, as an Arrow table, of the query and data folder that the test's ``query`` mark names."""
+    name, folder = request.node.get_closest_marker("query").args
+    return start_query(name, request.getfixturevalue(folder)).result()
+
+
+@pytest.fixture(scope="session")
+def start_query(spark):
+    """Starts a named query in the background, once per data folder, and returns its future."""
+
+    def run(name: str, data_dir: str):
+        rows = QUERIES[name](spark, data_dir)
+        plan = physical_plan(rows)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        return rows.toArrow()
+
+    pool = ThreadPoolExecutor(3)
+    yield cache(lambda name, data_dir: pool.submit(run, name, data_dir))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request):
+    """On so few rows one job leaves most cores idle, so the selected tests' queries run alongside the other tests."""
+    for test in request.session.items:
+        if mark := test.get_closest_marker("query"):
+            name, folder = mark.args
+            request.getfixturevalue("start_query")(name, request.getfixturevalue(folder))

@@ -8,7 +8,6 @@ from zonetrail.operators.zoning import ZoneListError
 from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
 from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
 from zonetrail.plans.incremental.travel import UserTravelTable
-from zonetrail.sinks.versions import VersionedTables
 
 
 @pytest.fixture
@@ -23,9 +22,10 @@ def deliver(spark, zones, tmp_path, monkeypatch):
             return kind(spark, str(tmp_path), zones)
 
         assert reopened().apply(events_of(spark, history), "history")
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(VersionedTables, "commit", stop)
-            reopened().apply(events_of(spark, delivery), "delivery")
+        stopping = reopened()
+        monkeypatch.setattr(stopping.store, "commit", stop)
+        with pytest.raises(InterruptedError):
+            stopping.apply(events_of(spark, delivery), "delivery")
         assert reopened().apply(events_of(spark, delivery), "delivery")
         files = data_files(tmp_path)
         assert not reopened().apply(events_of(spark, delivery), "delivery")

@@ -27,38 +27,41 @@ def area_under_roc(scores, outcomes) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (len(scores) - positives)
 
 
-def test_churn_is_predicted_better_than_by_chance(spark, large_dir):
-    result = queries.user_churn_prediction(spark, large_dir).toPandas().set_index("user_id").sort_index()
+@pytest.mark.query("user_churn_prediction", "large_dir")
+def test_churn_is_predicted_better_than_by_chance(result, large_dir):
+    users = result.to_pandas().set_index("user_id").sort_index()
     events = run_sql(large_dir, "zoned_deliveries").select(["is_new", "user_id", "event_date", "load_date"]).to_pandas()
     cut = events[~events.is_new].load_date.max()
     events = events.dropna().assign(offset=lambda rows: [(date - cut).days for date in rows.event_date])
     recent = events[~events.is_new & events.offset.between(-27, 0)].groupby("user_id").offset.nunique()
-    assert result.active_days.to_dict() == recent.to_dict()
-    assert (result.churned != result.index.isin(events[events.is_new & events.offset.between(1, 28)].user_id)).all()
-    assert result.score.between(0, 1).all() and area_under_roc(result.score, result.churned) > 0.65
+    assert users.active_days.to_dict() == recent.to_dict()
+    assert (users.churned != users.index.isin(events[events.is_new & events.offset.between(1, 28)].user_id)).all()
+    assert users.score.between(0, 1).all() and area_under_roc(users.score, users.churned) > 0.65
 
 
-def test_contacts_are_predicted_better_than_by_chance(spark, large_dir):
-    result = queries.contact_prediction(spark, large_dir).toPandas()
+@pytest.mark.query("contact_prediction", "large_dir")
+def test_contacts_are_predicted_better_than_by_chance(result, large_dir):
+    pairs = result.to_pandas()
     recommended = run_sql(large_dir, "recommended_pairs").select(["user_left", "user_right"])
-    assert sorted(zip(result.user_left, result.user_right)) == rows_of(recommended)
-    assert result.contacted.sum() == sum(run_sql(large_dir, "recommendation_backtest")["contacted"].to_pylist())
-    assert result.score.between(0, 1).all() and area_under_roc(result.score, result.contacted) > 0.75
+    assert sorted(zip(pairs.user_left, pairs.user_right)) == rows_of(recommended)
+    assert pairs.contacted.sum() == sum(run_sql(large_dir, "recommendation_backtest")["contacted"].to_pylist())
+    assert pairs.score.between(0, 1).all() and area_under_roc(pairs.score, pairs.contacted) > 0.75
 
 
-def test_next_city_beats_naming_the_most_visited_one(spark, large_dir):
-    predictions = queries.next_city_prediction(spark, large_dir).toArrow()
-    assert_same_rows(predictions.drop_columns("predicted_city"), run_sql(large_dir, "next_cities"))
-    result = predictions.to_pandas()
-    assert (result.predicted_city.notna() & (result.predicted_city != result.current_city)).all()
+@pytest.mark.query("next_city_prediction", "large_dir")
+def test_next_city_beats_naming_the_most_visited_one(result, large_dir):
+    assert_same_rows(result.drop_columns("predicted_city"), run_sql(large_dir, "next_cities"))
+    users = result.to_pandas()
+    assert (users.predicted_city.notna() & (users.predicted_city != users.current_city)).all()
 
     (first, _), (second, _) = Counter(run_sql(large_dir, "city_stays")["city"].to_pylist()).most_common(2)
-    moved = result.dropna(subset="actual_city")
+    moved = users.dropna(subset="actual_city")
     naive = np.where(moved.current_city == first, second, first)
     assert (moved.predicted_city == moved.actual_city).sum() > 1.3 * (naive == moved.actual_city).sum()
 
 
-def test_channel_suggestions_beat_the_most_popular_channels(spark, large_dir):
+@pytest.mark.query("channel_recommendations", "large_dir")
+def test_channel_suggestions_beat_the_most_popular_channels(result, large_dir):
     has = defaultdict(set)
     for channel, user, *_ in rows_of(run_sql(large_dir, "user_channels")):
         has[user].add(channel)
@@ -67,10 +70,10 @@ def test_channel_suggestions_beat_the_most_popular_channels(spark, large_dir):
     popular = [channel for channel, _ in Counter(c for channels in has.values() for c in channels).most_common(300)]
     naive = {(user, c) for user in has for c in [channel for channel in popular if channel not in has[user]][:10]}
 
-    result = rows_of(queries.channel_recommendations(spark, large_dir))
-    suggested = {(user, channel) for user, _, channel, _ in result if channel not in has[user]}
-    assert len(suggested) == len(result) == 10 * len(has)
-    assert all(a[3] >= b[3] for a, b in zip(result, result[1:]) if a[0] == b[0])
+    rows = rows_of(result)
+    suggested = {(user, channel) for user, _, channel, _ in rows if channel not in has[user]}
+    assert len(suggested) == len(rows) == 10 * len(has)
+    assert all(a[3] >= b[3] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
     assert len(suggested & joined) > 2 * len(naive & joined)
 
 
@@ -80,16 +83,17 @@ def test_users_get_as_many_suggestions_as_they_lack_channels(spark):
     assert rows_of(suggested.groupBy("user_id").count()) == [(1, 1), (2, 2), (3, 3)]
 
 
-def test_the_forecast_beats_the_recent_mean(spark, large_dir):
-    result = queries.zone_activity_forecast(spark, large_dir).toPandas()
+@pytest.mark.query("zone_activity_forecast", "large_dir")
+def test_the_forecast_beats_the_recent_mean(result, large_dir):
+    days = result.to_pandas()
     events = run_sql(large_dir, "zoned_deliveries").select(["is_new", "zone_id", "event_date"]).to_pandas().dropna()
-    first_day = result.event_date.min()
+    first_day = days.event_date.min()
     events["offset"] = [(date - first_day).days for date in events.event_date]
-    assert len(result) == 28 * run_sql(large_dir, "usable_zones").num_rows
-    assert result.baseline.sum() == pytest.approx((~events.is_new & events.offset.between(-28, -1)).sum())
-    assert result.actual.sum() == (events.is_new & events.offset.between(0, 27)).sum()
-    assert (result.forecast >= 0).all()
-    assert (result.forecast - result.actual).abs().sum() < 0.9 * (result.baseline - result.actual).abs().sum()
+    assert len(days) == 28 * run_sql(large_dir, "usable_zones").num_rows
+    assert days.baseline.sum() == pytest.approx((~events.is_new & events.offset.between(-28, -1)).sum())
+    assert days.actual.sum() == (events.is_new & events.offset.between(0, 27)).sum()
+    assert (days.forecast >= 0).all()
+    assert (days.forecast - days.actual).abs().sum() < 0.9 * (days.baseline - days.actual).abs().sum()
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -108,20 +112,22 @@ def test_fitted_centres_lie_amid_their_events_and_beat_the_zones(spark, request,
     assert len(centres) <= 24 and (km.min(axis=1) ** 2).sum() < (events.distance_km**2).sum()
 
 
-def test_segments_are_ordered_by_mobility(spark, small_dir):
-    result = queries.traveller_segments(spark, small_dir).toPandas()
+@pytest.mark.query("traveller_segments", "small_dir")
+def test_segments_are_ordered_by_mobility(result, small_dir):
+    users = result.to_pandas()
     stays = dict(rows_of(run_sql(small_dir, "travel_path").select(["user_id", "travel_count"])))
-    assert dict(zip(result.user_id, result.stay_count)) == stays
-    typical = result.groupby("segment")[["stay_count", "city_count", "visit_km"]].mean()
+    assert dict(zip(users.user_id, users.stay_count)) == stays
+    typical = users.groupby("segment")[["stay_count", "city_count", "visit_km"]].mean()
     assert (typical.loc[[STAY_AT_HOME, *TRAVELLING_SEGMENTS]].diff().dropna() > 0).all(axis=None)
 
 
-def test_the_mass_sender_stands_out_as_automated(spark, large_dir):
-    result = queries.automated_account_detection(spark, large_dir).toPandas().sort_values("score")
-    top = result.iloc[-1]
-    assert top.event_count == result.event_count.max()
+@pytest.mark.query("automated_account_detection", "large_dir")
+def test_the_mass_sender_stands_out_as_automated(result):
+    accounts = result.to_pandas().sort_values("score")
+    top = accounts.iloc[-1]
+    assert top.event_count == accounts.event_count.max()
     assert top.automated and {"volume", "recipients"} <= set(top.reasons)
-    assert result.score.between(0, 1).all() and result.automated.mean() < 0.005
+    assert accounts.score.between(0, 1).all() and accounts.automated.mean() < 0.005
 
 
 def test_planted_programs_are_found_and_a_merely_busy_user_is_not(spark):

@@ -5,7 +5,6 @@ import pytest
 from tests.support.builders import ALDER, BIRCH, day, events_of, frame, message, subscription
 from tests.support.compare import rows_of, run_sql
 from tests.support.graphs import page_rank_of
-from zonetrail.plans.social import queries
 from zonetrail.plans.social.channels import most_related
 from zonetrail.plans.social.recommendations import recommendation_mart
 
@@ -44,9 +43,10 @@ def test_a_user_in_every_channel_does_not_pair_up_all_channels(spark):
     assert rows_of(related.where("channel = 'c49999'").drop("channel")) == [(1, "c49998", 2, 1), (2, "c00000", 1, 0.5)]
 
 
-def test_influence_is_within_a_percent_of_converged_page_rank(spark, small_dir):
+@pytest.mark.query("contact_influence", "small_dir")
+def test_influence_is_within_a_percent_of_converged_page_rank(result, small_dir):
     links = [(a, b) for a, b, sent, *_ in rows_of(run_sql(small_dir, "contacts_symmetric")) if sent and a != b]
     zone_of = dict(rows_of(run_sql(small_dir, "last_position").select(["user_id", "zone_id"])))
-    result = rows_of(queries.contact_influence(spark, small_dir))
-    assert {user: score for user, score, _ in result} == pytest.approx(page_rank_of(links), rel=0.01)
-    assert all(zone == zone_of.get(user) for user, _, zone in result)
+    rows = rows_of(result)
+    assert {user: score for user, score, _ in rows} == pytest.approx(page_rank_of(links), rel=0.01)
+    assert all(zone == zone_of.get(user) for user, _, zone in rows)

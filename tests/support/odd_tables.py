@@ -37,13 +37,18 @@ def write_odd_tables(folder: Path, seed: int = 0, size: int = 900) -> str:
     history += [{**row, "load_date": row["load_date"] + timedelta(rng.choice([0, 3]))} for row in history[::9]]
     delivery = [_row(rng, rng.choice([-3, 0, 20, 365])) for _ in range(size // 8)] + history[::50]
     places = [(number, "Spot", *map(str, _near(rng, rng.choice(_HAUNTS))), None) for number in range(size // 20)]
+    lines = [
+        {"file_name": name, "line_no": number, "line": ";".join(f'"{value}"' for value in zone)}
+        for name, listed in (("b.csv", ZONES[:3] + ZONES[4:]), ("a.csv", REVISED_ZONES[:2]))
+        for number, zone in enumerate(listed, start=1)
+    ]
     tables = {
         "geo_events": event_table(history),
         "geo_events_new": event_table(delivery),
         "geo_zones": zone_table(ZONES),
         "geo_zones_revised": zone_table(REVISED_ZONES),
         "geo_places": zone_table([*places, (-1, "Lost", "NaN", "1,2.3", "UTC")]),
-        "zone_file_lines": pa.table({"file_name": ["a.csv"], "line_no": [2], "line": ["1;Seam;0;0;UTC"]}),
+        "zone_file_lines": pa.Table.from_pylist(lines),
     }
     for name, table in tables.items():
         write_table(table, folder / f"{name}.parquet")

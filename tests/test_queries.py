@@ -1,10 +1,10 @@
 """Every query that SQL can state against its statement, on the sample tables and on a folder of odd rows."""
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
-from tests.support.compare import assert_same_rows, physical_plan, run_sql
+from tests.support.compare import assert_same_rows, run_sql
 from zonetrail.catalog import QUERIES
 from zonetrail.sql import statement_names
 
@@ -22,26 +22,13 @@ UNSTATED_COLUMNS = ("event_key", "processed_dttm")
 STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | OTHER_STATEMENTS
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, small_dir, odd_dir):
-    """The selected cases, run a few at a time: on so few rows one query leaves most cores idle."""
-    folders = {"sample": small_dir, "odd": odd_dir}
-
-    def run(name: str, data: str):
-        result = QUERIES[name](spark, folders[data]).drop(*UNSTATED_COLUMNS)
-        return result.toArrow(), run_sql(folders[data], STATEMENTS[name]), physical_plan(result)
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample", "odd"])
-def test_query_matches_sql(results, name, data):
-    actual, expected, plan = results[name, data].result()
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [pytest.param(*case, marks=pytest.mark.query(*case)) for case in product(STATEMENTS, ["small_dir", "odd_dir"])],
+)
+def test_query_matches_sql(request, result, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), STATEMENTS[name])
+    stated = [column for column in result.column_names if column not in UNSTATED_COLUMNS]
     assert expected.num_rows > 0
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual, expected)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert stated == expected.column_names
+    assert_same_rows(result.select(stated), expected)
