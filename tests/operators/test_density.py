@@ -16,6 +16,13 @@ def clumps():
     return dict(enumerate(point for centre in centres for point in scatter(rng, centre, 4, km=0.25) * 5))
 
 
+def barely_linked():
+    """Two full cubes whose only close pair has neither cube's point closest to the middle of the other."""
+    west = [(0.0019, 0.0034), (0.0034, 0.0013), (0.0047, 0.0037)]
+    east = [(0.0042, 0.013), (0.0023, 0.0124), (0.0014, 0.0123)]
+    return dict(enumerate((west + east) * 2))
+
+
 def brute_force(points):
     near = {spot: {b for b in points if km_between(spot, points[b]) < 1} for spot in set(points.values())}
     core = {a for a in points if len(near[points[a]]) > 4}
@@ -25,7 +32,11 @@ def brute_force(points):
         yield a, "core" if a in core else "noise" if cluster is None else "border", cluster
 
 
-@pytest.mark.parametrize("points", [awkward_points(1, 60, km=3.2), clumps(), {}], ids=["scattered", "clumps", "none"])
+@pytest.mark.parametrize(
+    "points",
+    [awkward_points(1, 60, km=3.2), clumps(), barely_linked(), {}],
+    ids=["scattered", "clumps", "barely linked", "none"],
+)
 def test_clusters_equal_brute_force(spark, points):
     found = density_clusters(frame(spark, point_rows(points), "id bigint, lat double, lon double"), 1, min_neighbours=4)
     assert_same_rows(found, list(brute_force(points)))

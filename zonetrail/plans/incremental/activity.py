@@ -9,6 +9,7 @@ from zonetrail.plans.activity.mart import activity_mart, daily_counts, daily_reg
 from zonetrail.plans.incremental.base import RESULT, IncrementalTable
 from zonetrail.plans.zoned import MESSAGE_ORDER, zoned_events, zoned_messages
 from zonetrail.session import side_by_side
+from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import TYPE_COUNTS, counts_by_type
 
 
@@ -41,8 +42,12 @@ class HourlyCountTable(IncrementalTable):
     def _advance(self, raw: DataFrame) -> DataFrame:
         events = zoned_events(raw, self.zones).withColumn("hour_start", utc_hour_start("event_time"))
         too_late = F.zeroifnull(F.datediff("load_date", "event_date")) > self.max_days_late
-        self.store.append("too_late", events.where(too_late))
-        return _added_up(self._with_stored(RESULT, events.where(~too_late).groupBy(*self.keys).agg(*counts_by_type())))
+        counts, _ = side_by_side(
+            self.spark,
+            lambda: materialize(events.where(~too_late).groupBy(*self.keys).agg(*counts_by_type()), "hourly"),
+            lambda: self.store.append("too_late", events.where(too_late)),
+        )
+        return _added_up(self._with_stored(RESULT, counts))
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
