@@ -42,3 +42,8 @@ def test_a_list_too_long_to_inline_gives_the_same_answers(spark, legacy_angles):
 def test_a_list_without_a_usable_zone_or_with_an_id_twice_is_refused(spark, rows):
     with pytest.raises(ZoneListError):
         zones_of(spark, rows)
+
+
+def test_a_repeated_id_is_found_at_the_end_of_a_long_list(spark):
+    with pytest.raises(ZoneListError, match="twice"):
+        zones_of(spark, [(min(number, 59), "Town", str(number), "0", "UTC") for number in range(61)])

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import numpy as np
 import pytest
@@ -14,12 +15,15 @@ from zonetrail.catalog import QUERIES
 from zonetrail.functions.geo import position_of, vector_of
 from zonetrail.plans.learning import queries
 from zonetrail.plans.learning.accounts import score_accounts
+from zonetrail.plans.learning.centres import fit_centres
 from zonetrail.plans.learning.channels import suggest_channels
+from zonetrail.plans.learning.forecast import forecast_activity
 from zonetrail.plans.learning.logistic import fit_probability
 from zonetrail.plans.learning.next_city import predict_next_city
-from zonetrail.plans.learning.segments import STAY_AT_HOME, TRAVELLING_SEGMENTS
+from zonetrail.plans.learning.segments import STAY_AT_HOME, TRAVELLING_SEGMENTS, segment_travellers
 from zonetrail.plans.travel.stays import find_stays
-from zonetrail.plans.zoned import zoned_messages
+from zonetrail.plans.zoned import zoned_events, zoned_messages
+from zonetrail.sources.tables import Tables
 
 
 def area_under_roc(scores, outcomes) -> float:
@@ -152,6 +156,29 @@ def test_odd_rows_give_the_same_finite_numbers_every_time(spark, odd_dir, query)
     assert first and all(math.isfinite(value) for row in first for value in row if isinstance(value, float))
 
 
+def test_small_accounts_are_scored_too(spark):
+    """All accounts are made up: ordinary ones of 1 to 30 events, and two mass mailers that teleport."""
+    rows = [message(user, day(n * 1.3), to=user ^ 1) for user in range(60) for n in range(1 + user // 2)]
+    rows += [message(-size, day(n / 24), [ALDER, BIRCH][n % 2], to=1000 + n) for size in (19, 20) for n in range(size)]
+    flagged = rows_of(score_accounts(events_of(spark, rows)).where("automated").select("user_id", "score"))
+    assert [user for user, _ in flagged] == [-20, -19] and flagged[0][1] == pytest.approx(flagged[1][1], abs=0.01)
+
+
+def test_a_fit_that_has_not_settled_is_refused(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        fit_centres(tables.events, tables.zones, max_steps=1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        segment_travellers(find_stays(zoned_messages(tables.events, tables.zones), tables.zones), tables.zones, 1)
+
+
+@pytest.mark.parametrize(("memory_days", "level"), [([14], 1), ([140], 5)])
+def test_the_memory_of_the_forecast_can_be_chosen(spark, zones, memory_days, level):
+    raw = events_of(spark, [message(1, day(number)) for number in range(140) for _ in range(5 if number < 84 else 1)])
+    forecast = forecast_activity(zoned_events(raw, zones), zones, date(2021, 5, 20), memory_days)
+    assert [row[2] for row in rows_of(forecast.where("zone_id = 1"))] == pytest.approx([level] * 28)
+
+
 def test_examples_with_one_outcome_give_the_base_rate(spark):
     chance = fit_probability(spark.range(8), {"number": "id"}, F.lit(False))
     assert spark.range(1).select(chance).first()[0] == 0.1

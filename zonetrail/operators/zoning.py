@@ -16,6 +16,8 @@ from zonetrail.operators.rows import compute_once, lookup
 # Each centre adds about 125 bytes to a generated method, and the JVM only interprets methods of over 8,000.
 MAX_INLINE_CENTRES = 48
 
+_IDS_PER_BLOCK = 1_000
+
 
 class ZoneListError(ValueError):
     """No zone can be assigned from this list."""
@@ -37,9 +39,14 @@ class Zones:
         head = self.table.take(inline_limit + 1)
         if not head:
             raise ZoneListError("The zone list has no zone with valid coordinates")
-        if len({zone.zone_id for zone in head}) < len(head):
+        if len(head) <= inline_limit:
+            self._inline = sorted(head, key=lambda zone: zone.zone_id)
+            self._count, ids = len(head), len({zone.zone_id for zone in head})
+        else:
+            self._inline = None
+            self._count, ids = self.table.agg(F.count("*"), F.count_distinct("zone_id")).first()
+        if ids < self._count:
             raise ZoneListError("The zone list has an id twice")
-        self._inline = sorted(head, key=lambda zone: zone.zone_id) if len(head) <= inline_limit else None
 
     @cached_property
     def digest(self) -> str:
@@ -70,9 +77,14 @@ class Zones:
         return rows.withColumns({prefix + name: F.get(self._values(name), number - 1) for name in attributes})
 
     def for_each(self, rows: DataFrame) -> DataFrame:
-        """Each row once per zone, with its ``zone_id``."""
-        ids = self._values("zone_id") if self._inline else self.table.select(F.collect_list("zone_id")).scalar()
-        return rows.withColumn("_ids", ids).withColumn("zone_id", F.explode("_ids")).drop("_ids")
+        """Each row once per zone, with its ``zone_id``. A long list is dealt into blocks of bounded size."""
+        if self._inline:
+            return rows.withColumn("zone_id", F.explode(self._values("zone_id")))
+        count = math.ceil(self._count / _IDS_PER_BLOCK)
+        blocks = self.table.groupBy(F.pmod(F.hash("zone_id"), count).alias("_block"))
+        copies = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        listed = lookup(copies, blocks.agg(F.collect_list("zone_id").alias("_ids")), "_block")
+        return listed.withColumn("zone_id", F.explode("_ids")).drop("_block", "_ids")
 
     def _values(self, attribute: str) -> Column:
         """One column of the inlined list as a constant array."""

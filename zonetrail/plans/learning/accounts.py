@@ -1,7 +1,8 @@
 """Accounts that behave like programs.
 
-No labels exist, so each signal is compared with the accounts that have enough events to be assessed. A signal is
-unusual from the far fence on, three interquartile ranges above the upper quartile.
+This needs no labels: each signal is compared with all accounts, and is unusual from the far fence on, three
+interquartile ranges above the upper quartile. Every account is scored. Few events are weak evidence, so they count
+for less, smoothly, both in the quartiles and in the account's own score.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,6 @@ from zonetrail.plans.travel.movement import impossible_hops, user_fixes
 from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import attributed, typed_events
 
-MIN_EVENTS = 20
-
 # Each signal, and the least spread assumed for it where nearly all accounts have the same value.
 _SIGNALS = {
     "volume": ("ln(event_count)", 0.5),
@@ -23,6 +22,9 @@ _SIGNALS = {
     "movement": ("ln(1 + impossible_hops)", 0.5),
 }
 _FENCE = 3
+# The numbers of events at which an account has half its weight in the quartiles, and its signals half their strength.
+_HALF_WEIGHT_EVENTS = 50
+_HALF_STRENGTH_EVENTS = 2
 
 
 def score_accounts(raw: DataFrame) -> DataFrame:
@@ -31,15 +33,16 @@ def score_accounts(raw: DataFrame) -> DataFrame:
     The score passes one half, and the account counts as ``automated``, when at least two signals are unusual.
     """
     profiles = materialize(account_profiles(raw), "accounts")
-    assessed = F.col("event_count") >= MIN_EVENTS
+    events = F.col("event_count")
+    weight, strength = F.ceil(1000 * events / (events + _HALF_WEIGHT_EVENTS)), events / (events + _HALF_STRENGTH_EVENTS)
     # At two decimals a logarithm takes few values, so exact quartiles need only a small histogram.
     coarse = (F.bround(F.expr(signal), 2) for signal, _ in _SIGNALS.values())
-    quartiles = profiles.where(assessed).select(*(F.percentile(value, [0.25, 0.75]) for value in coarse)).first()
+    quartiles = profiles.select(*(F.percentile(value, [0.25, 0.75], weight) for value in coarse)).first()
     excess = {}
     for (name, (signal, least_spread)), found in zip(_SIGNALS.items(), quartiles):
         lower, upper = found or (0.0, 0.0)
         fences_above = (F.expr(signal) - upper) / (_FENCE * max(upper - lower, least_spread))
-        excess[name] = F.when(assessed, F.greatest(fences_above, F.lit(0.0))).otherwise(0.0)
+        excess[name] = strength * F.greatest(fences_above, F.lit(0.0))
 
     second_highest = F.sort_array(F.array(*excess.values()), asc=False)[1]
     return profiles.select(

@@ -21,7 +21,6 @@ from zonetrail.sources.events import located, typed_events
 
 _CELLS_PER_DEGREE = 100
 _SETTLED_CHORD = km_to_chord(1.0)
-_MAX_STEPS = 100
 
 
 class _Cluster(NamedTuple):
@@ -36,14 +35,19 @@ class _Cluster(NamedTuple):
         return vector_of(*(round(angle, 4) for angle in position_of(self.resultant)))
 
 
-def fit_centres(raw: DataFrame, zones: Zones, k: int = 24) -> DataFrame:
-    """Up to ``k`` centres, each with its nearest existing zone and the number and mean distance of its events."""
+def fit_centres(raw: DataFrame, zones: Zones, k: int = 24, max_steps: int = 1_000) -> DataFrame:
+    """Up to ``k`` centres, each with its nearest existing zone and the number and mean distance of its events.
+
+    Raises ``ArithmeticError`` if the centres have not settled after ``max_steps``.
+    """
     spots = materialize(located(typed_events(raw)).groupBy("lat", "lon").agg(F.count("*").alias("events")), "spots")
     cells = spots.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in ("lat", "lon"))).agg(
         _mean(F.col("lat")).alias("lat"), _mean(F.col("lon")).alias("lon"), *sums("events")
     )
     cells = materialize(cells.select(*spots.columns), "cells")
-    centres = _settle(spots, _settle(cells, _busiest_zones(cells, zones, k), k), k)
+    centres = _busiest_zones(cells, zones, k)
+    for points in (cells, spots):
+        centres = _settle(points, centres, k, max_steps)
 
     positions = F.element_at(F.lit([list(position_of(centre)) for centre in centres]), F.col("centre_id"))
     fitted = (
@@ -61,14 +65,14 @@ def _busiest_zones(points: DataFrame, zones: Zones, k: int) -> list[Vector]:
     return [vector_of(zone.lat, zone.lng) for zone in ranked.take(k)]
 
 
-def _settle(points: DataFrame, centres: list[Vector], k: int) -> list[Vector]:
+def _settle(points: DataFrame, centres: list[Vector], k: int, max_steps: int) -> list[Vector]:
     """Improve the centres until none of them would move by much."""
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         improved = _improve(points, centres, k) or centres
         if len(improved) == len(centres) and max(map(math.dist, centres, improved)) < _SETTLED_CHORD:
-            break
+            return centres
         centres = improved
-    return centres
+    raise ArithmeticError(f"The zone centres did not settle in {max_steps} steps")
 
 
 def _improve(points: DataFrame, centres: list[Vector], k: int) -> list[Vector]:

@@ -3,6 +3,7 @@
 Both are learned with medians, so that a festival or a half-delivered last day does not carry into the forecast.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,15 +13,21 @@ from zonetrail.operators.zoning import Zones
 from zonetrail.plans.learning.horizon import HORIZON_DAYS
 from zonetrail.sinks.scratch import materialize_measured
 
-# The level is the mean of the medians over these numbers of days, which weighs recent days more.
-_MEMORY_DAYS = (14, 28, 56, 84)
+MEMORY_DAYS = (14, 28, 56, 84)
 
 
-def forecast_activity(events: DataFrame, zones: Zones, cut: date) -> DataFrame:
-    """For every zone and day of the horizon after ``cut``: the ``forecast``, and the recent mean as ``baseline``."""
+def forecast_activity(
+    events: DataFrame, zones: Zones, cut: date, memory_days: Sequence[int] = MEMORY_DAYS
+) -> DataFrame:
+    """For every zone and day of the horizon after ``cut``: the ``forecast``, and the recent mean as ``baseline``.
+
+    A zone's level is the mean of its medians over the last so many ``memory_days``, which weighs recent days more.
+    Older events play no part, and are left out before their zones are computed.
+    """
     age = F.datediff(F.lit(cut), "event_date")
-    daily, measured = materialize_measured(_daily(events.where(age >= 0), "events"), "daily", oldest=F.max(age))
-    remembered = min(max(_MEMORY_DAYS), (measured["oldest"] or 0) + 1)
+    recent = events.where(age.between(0, max(*memory_days, HORIZON_DAYS) - 1))
+    daily, measured = materialize_measured(_daily(recent, "events"), "daily", oldest=F.max(age))
+    remembered = (measured["oldest"] or 0) + 1
 
     def calendar(first_offset: int, days: int) -> DataFrame:
         offsets = events.sparkSession.range(first_offset, first_offset + days, numPartitions=1)
@@ -29,7 +36,7 @@ def forecast_activity(events: DataFrame, zones: Zones, cut: date) -> DataFrame:
 
     history = calendar(1 - remembered, remembered).join(daily, ["zone_id", "event_date"], "left").fillna(0)
     pattern = F.get(F.lit(_weekday_pattern(history)), F.col("weekday"))
-    medians = [F.median(F.when(age < days, F.col("events") / pattern)) for days in _MEMORY_DAYS]
+    medians = [F.median(F.when(age < days, F.col("events") / pattern)) for days in memory_days]
     levels = history.groupBy("zone_id").agg(
         (sum(medians) / len(medians)).alias("level"),
         (F.sum(F.when(age < HORIZON_DAYS, F.col("events"))) / HORIZON_DAYS).alias("baseline"),

@@ -19,18 +19,20 @@ TRAVELLING_SEGMENTS = ("occasional_visitor", "regular_traveller", "nomad")
 _FEATURES = ("ln(stay_count)", "ln(city_count)", "sqrt(away_share)", "ln(1 + visit_km)")
 _TRAVELS = "stay_count > 1"
 _SETTLED = 0.02
-_MAX_STEPS = 30
 
 
-def segment_travellers(stays: DataFrame, zones: Zones) -> DataFrame:
-    """Each user's ``segment``, with the travel profile that it rests on (see ``travel_profiles``)."""
+def segment_travellers(stays: DataFrame, zones: Zones, max_steps: int = 1_000) -> DataFrame:
+    """Each user's ``segment``, with the travel profile that it rests on (see ``travel_profiles``).
+
+    Raises ``ArithmeticError`` if the groups have not settled after ``max_steps``.
+    """
     profiles = materialize(travel_profiles(stays, zones), "profiles")
     moments = (f"array(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES)
     scales = zip(_FEATURES, profiles.where(_TRAVELS).selectExpr(*moments).first())
     scaled = (f"({feature} - {_snap(mean)}d) / {_snap(spread) or 1}d" for feature, (mean, spread) in scales)
     described = profiles.selectExpr("*", f"array({', '.join(scaled)}) AS features")
 
-    least_mobile_first = sorted(_fit_centres(described.where(_TRAVELS)), key=sum)
+    least_mobile_first = sorted(_fit_centres(described.where(_TRAVELS), max_steps), key=sum)
     kind = F.element_at(F.lit(list(TRAVELLING_SEGMENTS)), _nearest(least_mobile_first))
     segment = F.when(F.expr(_TRAVELS), kind).otherwise(STAY_AT_HOME)
     return described.select("user_id", segment.alias("segment"), *profiles.drop("user_id").columns)
@@ -64,17 +66,17 @@ def travel_profiles(stays: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
-def _fit_centres(travellers: DataFrame) -> list[list[float]]:
+def _fit_centres(travellers: DataFrame, max_steps: int) -> list[list[float]]:
     """Move each centre to the mean ``features`` of its travellers until they settle."""
     centres = [[level] * len(_FEATURES) for level in (-1.0, 0.0, 1.0)]
     mean = F.array(*(F.expr(f"avg(features[{index}])") for index in range(len(_FEATURES))))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         means = dict(travellers.groupBy(_nearest(centres).alias("centre")).agg(mean).collect())
         before = centres
         centres = [list(map(_snap, means.get(number, centre))) for number, centre in enumerate(before, start=1)]
         if max(map(math.dist, before, centres)) < _SETTLED:
-            break
-    return centres
+            return centres
+    raise ArithmeticError(f"The traveller segments did not settle in {max_steps} steps")
 
 
 def _nearest(centres: list[list[float]]) -> Column:
