@@ -13,14 +13,17 @@ from zonetrail.operators.zoning import Zones
 from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
 from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
 from zonetrail.plans.incremental.travel import UserTravelTable
+from zonetrail.plans.ingest.feeds import unify_feeds
 from zonetrail.plans.ingest.quality import validate_events
 from zonetrail.plans.ingest.zone_files import load_zone_files, read_zone_lines
 from zonetrail.plans.location.event_store import BY_DAY, BY_REGION, DistinctEventStore, EventStore
 from zonetrail.plans.publishing import marts
 from zonetrail.plans.publishing.jobs import publish_all, publish_mart
+from zonetrail.plans.publishing.purge import MartStore, purge_and_report
 from zonetrail.session import get_session
 from zonetrail.sinks.folders import Folder
 from zonetrail.sources.events import read_events
+from zonetrail.sources.reviews import account_verdicts
 from zonetrail.sources.zones import read_zone_list
 from zonetrail.streaming.jobs import Inbox, deduplicate_messages, keep_current, tag_events
 
@@ -42,7 +45,8 @@ _PATHS = {
     "zones": "zone list, as Parquet or as a semicolon-separated file with a header",
     "output": "folder to write to",
     "inbox": "folder in which Parquet files of raw events arrive",
-    "store": "folder of the event store",
+    "store": "folder of the stored events or tables",
+    "reviews": "Parquet table of moderators' reviews",
     "files": "file or folder of semicolon-separated zone files",
     "data": "data folder with geo_events.parquet, geo_zones.parquet and the other tables",
 }
@@ -74,6 +78,31 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     _TABLES[args.table](spark, args.output, _zones(spark, args)).apply(read_events(spark, args.events), args.delivery)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a table that deliveries keep up to date to a new Parquet folder."""
+    output = _new_path(spark, args.output)
+    _TABLES[args.table](spark, args.store, _zones(spark, args)).current().write.parquet(output)
+
+
+def _store_marts(spark: SparkSession, args: Namespace) -> None:
+    """Store all events and the three marts so that accounts can be purged from them."""
+    MartStore(spark, args.store).fill(read_events(spark, args.events), _zones(spark, args))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete the accounts that reviews found automated, and write the effect on each zone to a new folder."""
+    output = _new_path(spark, args.output)
+    banned = account_verdicts(spark.read.parquet(args.reviews)).where("automated")
+    purge_and_report(MartStore(spark, args.store), banned, _zones(spark, args)).write.parquet(output)
+
+
+def _unify(spark: SparkSession, args: Namespace) -> None:
+    """Replace a folder with the events of several feeds, converted to the declared schema."""
+    if len(feeds := dict(args.feed)) < len(args.feed):
+        raise SystemExit("Two feeds have the same name")
+    unify_feeds(spark, feeds, args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current as event files arrive."""
     keep_current(_inbox(spark, args), _TABLES[args.table](spark, args.output, _zones(spark, args))).awaitTermination()
@@ -170,12 +199,15 @@ def _parser() -> ArgumentParser:
         publisher.add_argument("--processed-at", type=_instant, help="ISO time to stamp on recommendations (now)")
         publisher.add_argument("--loaded-until", type=date.fromisoformat, help="leave out rows loaded after this day")
         publisher.add_argument("--account-scores", help="table from automated_account_detection, to leave bots out")
+        publisher.add_argument("--convert-types", action="store_true", help="accept timestamps and 32-bit ids")
         publisher.add_argument("--legacy", action="store_true", help="apply the rules of the earlier marts")
 
     batch = command("apply", _apply, "events", "zones", "output")
     batch.add_argument("table", choices=_TABLES)
     batch.add_argument("--delivery", required=True, help="unique name of the delivery; a known one is skipped")
 
+    command("export", _export, "store", "zones", "output").add_argument("table", choices=_TABLES)
+
     stream = command("stream", _stream, "inbox", "zones", "output")
     stream.add_argument("table", choices=_TABLES)
     tagging = command("stream-tagging", _stream_tagging, "inbox", "zones", "output")
@@ -184,6 +216,11 @@ def _parser() -> ArgumentParser:
         job.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
 
     command("validate", _validate, "events", "output")
+    command("unify", _unify, "output").add_argument(
+        "--feed", nargs=2, action="append", required=True, metavar=("NAME", "PATH"), help="a feed; can be repeated"
+    )
+    command("store-marts", _store_marts, "events", "zones", "store")
+    command("purge", _purge, "store", "reviews", "zones", "output")
     command("load-zones", _load_zones, "files", "output")
     command("merge-events", _merge_events, "events", "zones", "store")
     storing = command("store-events", _store_events, "events", "zones", "store")

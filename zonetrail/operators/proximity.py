@@ -12,24 +12,35 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import EARTH_RADIUS_KM, chord_to_km, km_to_chord, unit_vector
 from zonetrail.functions.times import micros
+from zonetrail.operators.rows import lookup
 from zonetrail.operators.tiling import TILE_ROWS, tiled_join, tiled_join_between_owners
 
 _SQUARED_CHORD = " + ".join(f"(_probe_{axis} - _site_{axis}) * (_probe_{axis} - _site_{axis})" for axis in "xyz")
 
 
-def within_radius(left: DataFrame, right: DataFrame, radius_km: float, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each left row with each right row strictly within the radius. The smaller table should be on the left."""
+def within_radius(
+    left: DataFrame, right: DataFrame, radius_km: float, *, keys: Sequence[str] = (), tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Each left row with each right row of equal ``keys`` strictly within the radius. The left should be the fewer."""
+    grid = _Grid(radius_km)
+    joined = tiled_join(grid.probes(left, keys), grid.sites(right, keys), [*keys, "_cell"], grid.is_close(), tile_rows)
+    probe = [f"probe_{name} AS {name}" for name in left.columns if name not in keys]
+    site = [f"site_{name} AS {name}" for name in right.columns if name not in keys]
+    return _pairs(joined, keys, left=probe, right=site)
+
+
+def in_reach(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
+    """Once each, the points within the radius of any centre, and the others in their cells. No pair is formed."""
     grid = _Grid(radius_km)
-    joined = tiled_join(grid.probes(left), grid.sites(right), ["_cell"], grid.is_close(), tile_rows)
-    probe = [f"probe_{name} AS {name}" for name in left.columns]
-    site = [f"site_{name} AS {name}" for name in right.columns]
-    return _pairs(joined, (), left=probe, right=site)
+    reached = lookup(grid.sites(points), grid.probes(centres).select("_cell").distinct(), "_cell", how="left_semi")
+    return reached.selectExpr(*(f"site_{name} AS {name}" for name in points.columns))
 
 
 def close_pairs(
@@ -39,11 +50,13 @@ def close_pairs(
     *,
     keys: Sequence[str] = (),
     involving: str | None = None,
+    apart: str | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each pair of points with equal ``keys`` strictly within the radius, once, with the lower ``identity`` left.
 
-    ``involving`` names a flag; if given, only pairs with a flagged point are looked for.
+    ``involving`` names a flag; if given, only pairs with a flagged point are looked for. ``apart`` names a column in
+    which the two must differ.
     """
     grid = _Grid(radius_km)
     in_order = F.col(f"probe_{identity}") < F.col(f"site_{identity}")
@@ -55,7 +68,8 @@ def close_pairs(
         # Each of two close points reaches the other's cell, so looking into cells with higher ids is enough.
         probes = grid.probes(points, keys).where("_cell >= _home")
         once = in_order | F.expr("_cell > _home")
-    joined = tiled_join(probes, grid.sites(points, keys), [*keys, "_cell"], once & grid.is_close(), tile_rows)
+    join = partial(tiled_join_between_owners, owners=(f"probe_{apart}", f"site_{apart}")) if apart else tiled_join
+    joined = join(probes, grid.sites(points, keys), [*keys, "_cell"], once & grid.is_close(), tile_rows=tile_rows)
     return _in_order(joined, points.columns, identity, keys)
 
 

@@ -1,13 +1,35 @@
 """Small building blocks on rows and keys."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.session import shuffle_partitions
 
+MAX_LISTED_VALUES = 500
+
+
+class Among:
+    """The values of an integer ``column`` of some ``rows``, for picking the rows with those values from other tables.
+
+    Up to ``MAX_LISTED_VALUES`` become a filter that reaches the files. More are joined.
+    """
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._values = rows.select(column).distinct()
+
+    def pick(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that have one of the values in ``column``."""
+        if len(self._head) <= MAX_LISTED_VALUES:
+            return rows.where(F.col(column).isin(self._head))
+        return lookup(rows, self._values.toDF(column), column, how="left_semi")
+
+    @cached_property
+    def _head(self) -> list[int]:
+        return [value for (value,) in self._values.take(MAX_LISTED_VALUES + 1)]
+
 
 def compute_once(rows: DataFrame, name: str, value: Column | None = None) -> DataFrame:
     """Pin a costly column, so that later filters test its value instead of repeating its expression.

@@ -92,11 +92,13 @@ class Timelines:
 
         Besides the key and the value it has ``run_no`` (from 1), ``size``, and as structs the order columns of its
         ``first`` and ``last`` row, and the value and leading order column of the rows just ``before`` and ``after`` it.
+        Its ``chunk`` is the slice in which it begins.
         """
         runs = self._join_pieces(self._run_ends(value), value, "slice_no", self._order)
         if self._long_keys:
             runs = self._join_slices(runs, value)
-        return runs.selectExpr(self._key, "run_no", value, "size", "first", "last", "before", "after")
+        ends = ("first", "last", "before", "after")
+        return runs.selectExpr(self._key, "run_no", value, "size", *ends, "_first_slice AS chunk")
 
     def _sample_cuts(self, rows: DataFrame, size: int, slice_rows: int) -> list[tuple[object, str]]:
         """The key, and the key and order columns as JSON, of about every ``slice_rows``-th row of a timeline."""

@@ -10,14 +10,15 @@ from zonetrail.functions.times import utc_date
 from zonetrail.operators.rows import least_per_group, repeat_rows, union_all
 from zonetrail.operators.timeline import Timelines
 from zonetrail.plans.zoned import MESSAGE_ORDER
-from zonetrail.sources.events import MESSAGE, TYPE_COUNTS, counts_by_type
+from zonetrail.sinks.scratch import materialize
+from zonetrail.sources.events import MESSAGE, TYPE_COUNTS, attributed, counts_by_type, dated, has_type, located
 
 PERIODS = ("week", "month")
 
 # Each count, and what the mart calls it after ``week_`` or ``month_``.
 MEASURES = {"messages": "message", "reactions": "reaction", "subscriptions": "subscription", "registrations": "user"}
 
-_DAY = ["zone_id", "event_date"]
+DAY_KEYS = ["zone_id", "event_date"]
 
 
 def first_messages(messages: DataFrame) -> DataFrame:
@@ -42,36 +43,38 @@ def flagged_events(events: DataFrame) -> DataFrame:
     return events.withColumns({**_calendar(F.col("event_date"), by_year=False), **flags})
 
 
+def with_registration_flags(events: DataFrame) -> DataFrame:
+    """Zoned events that have an ``event_key``, with ``registrations`` 1 on exactly one row for each sender."""
+    copies = materialize(events.groupBy(*events.columns).count(), "events")
+    identity = ["user_id", "event_key"]
+    firsts = least_per_group(attributed(copies.where(has_type([MESSAGE]))), ["user_id"], [*MESSAGE_ORDER, "event_key"])
+    marked = copies.join(firsts.selectExpr(*identity, "1L AS first"), identity, "left").fillna({"first": 0})
+    split = marked.selectExpr(*events.columns, "stack(2, 1, first, 0, count - first) AS (registrations, count)")
+    return repeat_rows(split, "count")
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """Zoned events counted by type for each ``zone_id`` and ``event_date``."""
-    return events.groupBy(*_DAY).agg(*counts_by_type())
+    return events.groupBy(*DAY_KEYS).agg(*counts_by_type())
 
 
 def daily_registrations(registrations: DataFrame) -> DataFrame:
     """``first_messages`` counted for each ``zone_id`` and ``event_date``."""
     dated = registrations.withColumn("event_date", utc_date("event_time"))
-    return dated.groupBy(*_DAY).agg(F.count("*").alias("registrations"))
+    return dated.groupBy(*DAY_KEYS).agg(F.count("*").alias("registrations"))
 
 
-def daily_activity(events: DataFrame) -> DataFrame:
-    """``daily_counts`` and ``daily_registrations`` together, in a single pass over the events.
+def daily_activity(events: DataFrame, any_message_is_first: bool = False) -> DataFrame:
+    """``daily_counts`` and ``daily_registrations`` together.
 
-    Events without a zone or a date may be among them. They are counted under null and never register anyone.
+    Events without a zone or a date may be among them, and are counted under null. Such a message registers its sender,
+    also under null, only if ``any_message_is_first``. Undated ones then come first, and unknown senders count as one.
     """
-    can_register = f"event_type = '{MESSAGE}' AND zone_id IS NOT NULL AND event_time IS NOT NULL"
-    per_day_and_per_sender = (
-        events.selectExpr("*", f"if({can_register}, user_id, NULL) sender", f"struct({', '.join(MESSAGE_ORDER)}) mark")
-        .groupingSets([_DAY, ["sender"]], *_DAY, "sender")
-        .agg(*counts_by_type(), F.min("mark").alias("first"), F.expr("grouping(sender) = 1 AS is_day"))
-    )
-    as_days = {
-        "zone_id": F.expr("if(is_day, zone_id, first.zone_id)"),
-        "event_date": F.when(F.col("is_day"), F.col("event_date")).otherwise(utc_date("first.event_time")),
-        **{count: F.expr(f"if(is_day, {count}, 0)") for count in TYPE_COUNTS},
-        "registrations": F.expr("int(NOT is_day)"),
-    }
-    counted = per_day_and_per_sender.where("is_day OR sender IS NOT NULL").withColumns(as_days)
-    return counted.groupBy(*_DAY).agg(*_measure_sums())
+    messages = events.where(has_type([MESSAGE]))
+    if not any_message_is_first:
+        messages = dated(attributed(located(messages)))
+    counted = union_all(daily_counts(events), daily_registrations(first_messages(messages)))
+    return counted.groupBy(*DAY_KEYS).agg(*_measure_sums())
 
 
 def activity_mart(daily: DataFrame, by_year: bool = False) -> DataFrame:
@@ -85,7 +88,7 @@ def activity_mart(daily: DataFrame, by_year: bool = False) -> DataFrame:
         for period, count, column in _mart_columns()
     }
     # A zone has one row per day here, so one shuffle by zone serves the grouping and both windows.
-    by_zone = daily.dropna(subset=_DAY).repartition("zone_id").withColumns(calendar)
+    by_zone = daily.dropna(subset=DAY_KEYS).repartition("zone_id").withColumns(calendar)
     return by_zone.groupBy(*calendar, "zone_id").agg(*_measure_sums()).withColumns(totals).drop(*MEASURES)
 
 

@@ -6,7 +6,7 @@ from zonetrail.plans.activity import audience, mart, patterns, sketches
 from zonetrail.plans.zoned import zoned_events, zoned_messages
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.scratch import scratch_path
-from zonetrail.sources.events import TYPE_COUNTS
+from zonetrail.sources.events import content_key
 from zonetrail.sources.tables import Tables
 
 
@@ -28,9 +28,11 @@ def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event that the zone mart counts, with its zone, month, week and type flags, for drilling into a total."""
-    flagged = mart.flagged_events(_events(Tables(spark, data_dir)))
-    return flagged.select("message_id", "user_id", "event_time", "zone_id", "month", "week", *TYPE_COUNTS)
+    """Each event that the zone mart counts, with its key, zone, calendar and flags, for drilling into a total."""
+    tables = Tables(spark, data_dir)
+    details = ("event_key", "message_id", "user_id", "event_time", "event_date", "zone_id")
+    events = zoned_events(tables.events, tables.zones, event_key=content_key()).select("event_type", *details)
+    return mart.flagged_events(mart.with_registration_flags(events)).select(*details, "month", "week", *mart.MEASURES)
 
 
 def zone_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,69 @@
 """Event counts per zone that deliveries add to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.times import utc_hour_start
-from zonetrail.operators.rows import sums, union_all
-from zonetrail.plans.activity.mart import activity_mart, daily_counts, daily_registrations, first_messages
+from zonetrail.operators.rows import Among, union_all
+from zonetrail.plans.activity.mart import DAY_KEYS, activity_mart, daily_counts, daily_registrations, first_messages
 from zonetrail.plans.incremental.base import RESULT, IncrementalTable
-from zonetrail.plans.zoned import MESSAGE_ORDER, zoned_events, zoned_messages
-from zonetrail.session import side_by_side
+from zonetrail.plans.zoned import zoned_events, zoned_messages
 from zonetrail.sinks.scratch import materialize
-from zonetrail.sources.events import TYPE_COUNTS, counts_by_type
+from zonetrail.sinks.versions import VersionedTables, changed_rows
+from zonetrail.sources.events import counts_by_type
 
 
 class ZoneActivityTable(IncrementalTable):
     """The zone mart, from daily counts that only grow and registrations that an earlier message can move."""
 
     keys = ("month", "week", "zone_id")
+    state_keys = {"daily": DAY_KEYS, "registrations": ["user_id"]}
 
     def _advance(self, raw: DataFrame) -> DataFrame:
-        counts = daily_counts(zoned_events(raw, self.zones))
-        messages = zoned_messages(raw, self.zones).select("user_id", *MESSAGE_ORDER)
-        daily, registrations = side_by_side(
-            self.spark,
-            lambda: self.store.replace("daily", _added_up(self._with_stored("daily", counts))),
-            lambda: self.store.replace("registrations", first_messages(self._with_stored("registrations", messages))),
-        )
-        return activity_mart(union_all(daily, daily_registrations(registrations)))
+        counts = union_all(daily_counts(zoned_events(raw, self.zones)), self._move_registrations(raw))
+        days = self.store.upsert("daily", _added_to(self.store, "daily", DAY_KEYS, counts))
+        if not self.store.version:
+            return activity_mart(days)
+        zones = Among(days, "zone_id")
+        mart = activity_mart(self.store.read("daily", self.store.version + 1, zone_id=zones))
+        return changed_rows(self.store.read(RESULT, zone_id=zones), mart, self.keys)
+
+    def _move_registrations(self, raw: DataFrame) -> DataFrame:
+        """Store the first messages that are new or earlier, and return what each day gains and loses by them."""
+        firsts = first_messages(zoned_messages(raw, self.zones))
+        if not self.store.version:
+            return daily_registrations(self.store.upsert("registrations", firsts))
+        firsts = materialize(firsts, "first-messages")
+        known = materialize(self.store.read("registrations", user_id=Among(firsts, "user_id")), "registrations")
+        moved = self.store.upsert("registrations", first_messages(union_all(firsts, known)).subtract(known))
+        lost = daily_registrations(known.join(moved, "user_id", "left_semi"))
+        return union_all(daily_registrations(moved), lost.withColumn("registrations", -F.col("registrations")))
 
 
 class HourlyCountTable(IncrementalTable):
     """Events by type per zone and UTC hour. Those loaded too long after their day go to a log of their own."""
 
     keys = ("zone_id", "hour_start")
+    state_keys = {"too_late": ["load_date"]}
     max_days_late = 2
 
     def too_late(self) -> DataFrame:
         """The zoned events that were set aside."""
-        return self.store.log("too_late", like=self.store.read("too_late"))
+        return self.store.log("too_late")
 
     def _advance(self, raw: DataFrame) -> DataFrame:
         events = zoned_events(raw, self.zones).withColumn("hour_start", utc_hour_start("event_time"))
         too_late = F.zeroifnull(F.datediff("load_date", "event_date")) > self.max_days_late
-        counts, _ = side_by_side(
-            self.spark,
-            lambda: materialize(events.where(~too_late).groupBy(*self.keys).agg(*counts_by_type()), "hourly"),
-            lambda: self.store.append("too_late", events.where(too_late)),
-        )
-        return _added_up(self._with_stored(RESULT, counts))
+        self.store.append("too_late", events.where(too_late))
+        counts = events.where(~too_late).groupBy(*self.keys).agg(*counts_by_type())
+        return _added_to(self.store, RESULT, self.keys, counts)
 
 
-def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*counts.drop(*TYPE_COUNTS).columns).agg(*sums(*TYPE_COUNTS))
+def _added_to(store: VersionedTables, table: str, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+    """The new totals of a stored table for just the keys that have ``counts``."""
+    if store.version:
+        counts = materialize(counts, "counts")
+        counts = union_all(counts, store.read(table).join(counts, list(keys), "left_semi"))
+    return counts.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.drop(*keys).columns))

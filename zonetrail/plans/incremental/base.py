@@ -1,11 +1,13 @@
 """Tables that are kept current delivery by delivery, from batch jobs and from streams alike.
 
-Each stores a compact state next to its result, so a delivery never makes it read the raw history again. Late rows
-take their place in time: after any sequence of deliveries the result is what a full build over all of them gives.
+Each stores a compact state next to its result, so a delivery never makes it read the raw history again, and writes only
+the rows of the users, days or pairs that it touches. Late rows take their place in time: after any sequence of
+deliveries the result is what a full build over all of them gives.
 """
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,18 +25,19 @@ log = logging.getLogger(__name__)
 
 
 class IncrementalTable(ABC):
-    """A result with the unique ``keys`` that is stored under ``folder``.
+    """A result with the unique ``keys`` that is stored under ``folder``, next to the tables in ``state_keys``.
 
     The state holds zone ids, so all deliveries must come with the same zones. A new zone list needs a new folder.
     """
 
     keys: tuple[str, ...]
+    state_keys: Mapping[str, Sequence[str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones):
         self.spark = spark
         self.folder = folder
         self.zones = zones
-        self.store = VersionedTables(spark, folder)
+        self.store = VersionedTables(spark, folder, {RESULT: self.keys, **self.state_keys})
 
     def apply(self, raw: DataFrame, delivery_id: str) -> bool:
         """Take in a delivery of raw events, entirely or not at all. Returns False if that id was applied before."""
@@ -43,7 +46,7 @@ class IncrementalTable(ABC):
             return False
         self._check_zones()
         with scratch_scope(self.spark):
-            self.store.replace(RESULT, self._advance(raw))
+            self.store.upsert(RESULT, self._advance(raw))
         self.store.commit(delivery_id)
         return True
 
@@ -65,9 +68,6 @@ class IncrementalTable(ABC):
     def _previous(self) -> DataFrame:
         return self.store.read(RESULT, self.store.version - 1) if self.store.version > 1 else self.current().limit(0)
 
-    def _with_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(self.store.snapshot(table, like=rows))
-
     @abstractmethod
     def _advance(self, raw: DataFrame) -> DataFrame:
-        """Write the state of the coming version, and return its result."""
+        """Write what the delivery changes in the state, and return the rows to upsert into the result."""

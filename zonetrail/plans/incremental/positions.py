@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import lookup, union_all
+from zonetrail.operators.proximity import in_reach
+from zonetrail.operators.rows import Among, union_all
 from zonetrail.plans.incremental.base import RESULT, IncrementalTable
-from zonetrail.plans.location.positions import LATEST_ORDER, last_seen
-from zonetrail.plans.social.recommendations import zoned_recommendations
-from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
+from zonetrail.plans.location.positions import last_seen, latest_messages
+from zonetrail.plans.social.recommendations import RADIUS_KM, zoned_recommendations
+from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships
 from zonetrail.session import side_by_side
+from zonetrail.sinks.scratch import materialize
+from zonetrail.sinks.versions import VersionedTables, changed_rows
 from zonetrail.sources.events import located, sent_messages
 
 
@@ -18,18 +21,18 @@ class LastPositionTable(IncrementalTable):
     keys = ("user_id",)
 
     def _advance(self, raw: DataFrame) -> DataFrame:
-        messages = sent_messages(raw).select("user_id", *LATEST_ORDER)
-        return last_seen(self._with_stored(RESULT, messages), self.zones)
+        return last_seen(_contenders(raw, self.store, RESULT), self.zones)
 
 
 class RecommendationTable(IncrementalTable):
     """The recommended pairs.
 
-    A pair can change only if it makes contact, or if one of its users writes or joins a channel. Pairs are searched
-    for around those users alone; all other stored pairs are carried over.
+    A pair can change only if one of its users writes or joins a channel. Pairs are searched for around those users
+    alone; all other stored pairs stay as they are.
     """
 
     keys = tuple(PAIR)
+    state_keys = {"latest_messages": ["user_id"], "memberships": ["user_id"], "contacts": PAIR}
 
     def changes(self) -> DataFrame:
         """The pairs that the last delivery added, kept or removed; removed ones as they were before."""
@@ -42,33 +45,37 @@ class RecommendationTable(IncrementalTable):
         return compared.select(*PAIR, change.alias("change_type"), "details.*")
 
     def _advance(self, raw: DataFrame) -> DataFrame:
-        users, joined, contacted = side_by_side(
+        store, coming = self.store, self.store.version + 1
+        senders, joined, contacted = side_by_side(
             self.spark,
-            lambda: self._latest_messages(raw),
-            lambda: self._log_unknown("memberships", memberships(raw)),
-            lambda: self._log_unknown("contacts", contact_pairs(raw).select(*PAIR)),
+            lambda: store.upsert("latest_messages", latest_messages(_contenders(raw, store, "latest_messages"))),
+            lambda: self._log_unknown("memberships", memberships(raw), "user_id"),
+            lambda: self._log_unknown("contacts", contact_pairs(raw).select(*PAIR), "user_left"),
         )
-        joiners = joined.selectExpr("user_id", "true AS joined").distinct()
-        users = users.join(joiners, "user_id", "left").withColumn("touched", F.expr("wrote OR joined IS NOT NULL"))
-
-        members = union_all(joined, self.store.log("memberships", like=joined))
-        contacts = union_all(contacted, self.store.log("contacts", like=contacted))
-        positions = located(users).select("user_id", "event_time", "lat", "lon", "touched")
-        fresh = zoned_recommendations(positions, members, contacts, self.zones, involving="touched")
-
-        carried = without_contacts(self.store.snapshot(RESULT, like=fresh), contacted)
-        for user in PAIR:
-            carried = lookup(carried, users.where("touched").selectExpr(f"user_id AS {user}"), user, how="left_anti")
-        return fresh.unionByName(carried)
-
-    def _latest_messages(self, raw: DataFrame) -> DataFrame:
-        """Every sender's latest message so far, and whether they ``wrote`` in this delivery."""
-        new = sent_messages(raw).select("user_id", *LATEST_ORDER)
-        messages = union_all(new.selectExpr("*", "true AS is_new"), self.store.snapshot("latest_messages", like=new))
-        senders = messages.groupBy("user_id").agg(
-            F.max(F.struct(*LATEST_ORDER)).alias("latest"), (F.count("is_new") > 0).alias("wrote")
-        )
-        return self.store.replace("latest_messages", senders.select("user_id", "latest.*", "wrote"))
-
-    def _log_unknown(self, table: str, rows: DataFrame) -> DataFrame:
-        return self.store.append(table, rows.join(self.store.log(table, like=rows), rows.columns, "left_anti"))
+        if not store.version:
+            return zoned_recommendations(located(senders).drop("message_id"), joined, contacted, self.zones)
+
+        actors = union_all(senders, joined).selectExpr("user_id", "true AS touched").distinct()
+        touched = Among(actors, "user_id")
+        everyone = located(store.read("latest_messages", coming))
+        seekers = located(store.read("latest_messages", coming, user_id=touched))
+        around = in_reach(everyone.drop("message_id"), seekers, RADIUS_KM).join(actors, "user_id", "left")
+        around = materialize(around.fillna({"touched": False}), "neighbours")
+        neighbours = Among(around, "user_id")
+        members = store.log("memberships", coming, user_id=neighbours)
+        contacts = store.log("contacts", coming, user_left=neighbours)
+        fresh = zoned_recommendations(around, members, contacts, self.zones, involving="touched")
+        stale = union_all(store.read(RESULT, user_left=touched), store.read(RESULT, user_right=touched))
+        return changed_rows(stale.distinct(), fresh, PAIR)
+
+    def _log_unknown(self, table: str, rows: DataFrame, user: str) -> DataFrame:
+        if self.store.version:
+            rows = materialize(rows, table)
+            rows = rows.join(self.store.log(table, **{user: Among(rows, user)}), rows.columns, "left_anti")
+        return self.store.append(table, rows)
+
+
+def _contenders(raw: DataFrame, store: VersionedTables, table: str) -> DataFrame:
+    """The messages of a delivery, and the latest message that a table has of each of their senders."""
+    messages = sent_messages(raw)
+    return union_all(messages, store.read(table, user_id=Among(messages, "user_id"))) if store.version else messages

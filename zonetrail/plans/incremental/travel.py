@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import lookup, union_all
+from zonetrail.operators.rows import Among, lookup, union_all
 from zonetrail.plans.incremental.base import IncrementalTable
 from zonetrail.plans.travel.stays import find_stays, travel_mart
 from zonetrail.plans.zoned import MESSAGE_ORDER, zoned_messages
-from zonetrail.sinks.scratch import materialize_counted
+from zonetrail.sinks.scratch import materialize, materialize_counted
 
-_STAY_COLUMNS = ("user_id", "city", "first", "last", "prev_time", "next_time", "diff_in_days")
+_STAY_COLUMNS = ("user_id", "chunk", "city", "first", "last", "prev_time", "next_time", "diff_in_days")
 
 
 class UserTravelTable(IncrementalTable):
@@ -20,23 +20,16 @@ class UserTravelTable(IncrementalTable):
     """
 
     keys = ("user_id",)
+    state_keys = {"stays": ["user_id"], "messages": ["user_id", "event_time"]}
 
     def _advance(self, raw: DataFrame) -> DataFrame:
-        new = self.store.append("messages", zoned_messages(raw, self.zones).select("user_id", *MESSAGE_ORDER))
-        if not self.store.version:
-            return travel_mart(self.store.replace("stays", self._stays(new)), self.zones)
-
-        senders = new.select("user_id").distinct()
-        stored = self.store.read("stays").select(*_STAY_COLUMNS)
-        touched, untouched = (lookup(stored, senders, "user_id", how=how) for how in ("left_semi", "left_anti"))
-        ends = touched.selectExpr("user_id", "inline(array(first, last))")
-        fresh = self._stays(union_all(new, ends, self._inside_split_stays(stored, new)))
-        stays = self.store.replace("stays", union_all(fresh.selectExpr("*", "true AS is_fresh"), untouched))
-        unchanged = self.current().join(senders, "user_id", "left_anti")
-        return travel_mart(stays.where("is_fresh"), self.zones).unionByName(unchanged)
-
-    def _stays(self, messages: DataFrame) -> DataFrame:
-        return find_stays(messages, self.zones).select(*_STAY_COLUMNS)
+        messages = self.store.append("messages", zoned_messages(raw, self.zones).select("user_id", *MESSAGE_ORDER))
+        if self.store.version:
+            stored = materialize(self.store.read("stays", user_id=Among(messages, "user_id")), "stays")
+            ends = stored.selectExpr("user_id", "inline(array(first, last))")
+            messages = union_all(messages, ends, self._inside_split_stays(stored, messages))
+        stays = self.store.upsert("stays", find_stays(messages, self.zones).select(*_STAY_COLUMNS))
+        return travel_mart(stays, self.zones)
 
     def _inside_split_stays(self, stays: DataFrame, new: DataFrame) -> DataFrame:
         """The logged messages of the stays that overlap the period of their user's new messages from another city."""
@@ -54,5 +47,5 @@ class UserTravelTable(IncrementalTable):
         )
         if not users:
             return new.limit(0)
-        logged = lookup(self.store.log("messages", like=new), reopened, "user_id")
+        logged = lookup(self.store.log("messages", user_id=Among(reopened, "user_id")), reopened, "user_id")
         return logged.where("event_time BETWEEN since AND until").select(*new.columns)

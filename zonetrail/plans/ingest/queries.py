@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.operators.rows import union_all
-from zonetrail.plans.ingest import messages, quality, zone_files
+from zonetrail.plans.ingest import feeds, messages, quality, zone_files
 from zonetrail.sinks.scratch import scratch_path
-from zonetrail.sources.tables import PLACES, ZONES, Tables
+from zonetrail.sources.tables import EVENTS, PARTNER_EVENTS, PLACES, ZONES, Tables
 from zonetrail.sources.zones import read_zone_list
 
 
@@ -30,6 +30,12 @@ def event_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.identified_events(Tables(spark, data_dir).events)
 
 
+def event_feeds_unify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the own and the partner's feed, from one store with the declared schema."""
+    paths = {name: Tables(spark, data_dir).path(name) for name in (EVENTS, PARTNER_EVENTS)}
+    return feeds.flat_rows(feeds.unify_feeds(spark, paths, scratch_path(spark, "unified-events")))
+
+
 def zone_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each line of the zone files: a typed zone, or the reason for its rejection."""
     return zone_files.load_zone_files(Tables(spark, data_dir).zone_file_lines, scratch_path(spark, "zone-load"))

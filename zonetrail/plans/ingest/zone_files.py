@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetrail.operators.rows import compute_once, least_per_group
+from zonetrail.operators.timeline import Timelines, total
 from zonetrail.session import side_by_side
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.scratch import materialize
@@ -19,10 +20,15 @@ _QUOTED = r'^"([^"]*)"\z'
 
 
 def read_zone_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of the text files at ``path``."""
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select("_metadata.file_name", F.posexplode(F.split("value", r"\r?\n")).alias("index", "line"))
-    return lines.select("file_name", (F.col("index") + 1).cast("bigint").alias("line_no"), "line")
+    """The full path as ``file_name``, the ``line_no`` (from 1) and each ``line`` of the text files at ``path``."""
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+    )
+    numbered = Timelines(lines, "file_name", ["block", "place"]).look_back(earlier=total(F.lit(1)))
+    return numbered.selectExpr("file_name", "earlier + 1 AS line_no", "line")
 
 
 def check_zone_lines(lines: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from zonetrail.functions.times import utc_date
 from zonetrail.operators.zoning import Zones
-from zonetrail.session import side_by_side
+from zonetrail.sinks.folders import Folder
 from zonetrail.sinks.merge import insert_missing
-from zonetrail.sinks.parquet import LOAD_COLUMN, replace_partitions, replace_table
-from zonetrail.sinks.reports import write_report
+from zonetrail.sinks.parquet import LOAD_COLUMN, replace_table
+from zonetrail.sinks.reports import count_on_the_way, write_report
+from zonetrail.sinks.rewrite import Rewriter
 from zonetrail.sinks.scratch import materialize
 from zonetrail.sources.events import content_key, dated, located, typed_events
 
@@ -41,24 +42,27 @@ class EventStore:
 
     def read(self) -> DataFrame:
         """The stored events."""
+        if self._rewriter.is_pending():
+            raise RuntimeError(f"A revision of {self.path} was stopped midway; run it again to complete it")
         return _read(self.spark, self.path, {BY_REGION: "int"} if self.layout == BY_REGION else {})
 
     def replace(self, raw: DataFrame, zones: Zones) -> None:
         """Fill the store anew. Undated events are kept, and the number without a position goes into the report."""
-        events = typed_events(raw)
+        events = typed_events(raw).drop("message_to", "channel", "load_date")
+        events, counted = count_on_the_way(events, "count_if(lat IS NULL) AS no_position")
         rows = _with_zones(located(events), zones)
         if self.layout == BY_REGION:
             rows = rows.selectExpr("*", f"int(floor(lat / 10 + 9) * 100 + floor(lon / 10 + 18)) AS {BY_REGION}")
-        _, unlocated = side_by_side(
-            self.spark, lambda: replace_table(rows, self.path, [self.layout]), events.where("lat IS NULL").count
-        )
-        write_report(self.spark, self.path, {"no_position": unlocated})
+        replace_table(rows, self.path, [self.layout])
+        write_report(self.spark, self.path, counted(Folder(self.spark, self.path).count_entries("*=*") > 0))
 
     def revise(self, zones: Zones) -> DataFrame:
         """Apply a new edition of the zone list, and return how many events and users went from which zone to which.
 
-        Only partitions with a changed event are rewritten, so applying an edition a second time writes nothing.
+        Only partitions with a changed event are rewritten, so applying an edition a second time writes nothing. A
+        revision that was stopped loses no event, and is completed by the next.
         """
+        self._rewriter.finish()
         stored = self.read()
         move = ["zone_id", "new_zone_id", "city", "new_city"]
         moves = materialize(
@@ -70,7 +74,7 @@ class EventStore:
         )
         if stale := [value for (value,) in moves.where("stale").select("stale_partition").distinct().collect()]:
             affected = stored.where(F.col(self.layout).isin(stale) | (F.isnull(self.layout) & F.lit(None in stale)))
-            replace_partitions(zones.assign(affected.drop(*_ZONE_COLUMNS), *_ZONE_DETAILS), self.path, [self.layout])
+            self._rewriter.rewrite(zones.assign(affected.drop(*_ZONE_COLUMNS), *_ZONE_DETAILS))
         return (
             moves.groupBy(*move)
             .agg(F.sum("count").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
@@ -78,6 +82,10 @@ class EventStore:
             .withColumnsRenamed({"zone_id": "old_zone_id", "city": "old_city"})
         )
 
+    @property
+    def _rewriter(self) -> Rewriter:
+        return Rewriter(self.spark, self.path, f"{self.path}/_rewrite", [self.layout])
+
 
 @dataclass(frozen=True)
 class DistinctEventStore:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from zonetrail.operators.rows import union_all
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.publishing.marts import STANDARD_MARTS, Mart, MartOptions
-from zonetrail.session import side_by_side
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.reports import read_report, write_report
 from zonetrail.sinks.scratch import scratch_scope
@@ -77,7 +76,7 @@ class _Inputs:
     @classmethod
     def open(cls, spark: SparkSession, events_path: str, zones_path: str, options: MartOptions) -> "_Inputs":
         """Fails if the events do not have the declared schema or if no zone is usable."""
-        raw = read_events(spark, events_path)
+        raw = read_events(spark, events_path, options.convert_types)
         if options.loaded_until:
             raw = raw.where(F.col("load_date") <= options.loaded_until)
         if options.account_scores:
@@ -89,10 +88,8 @@ class _Inputs:
         spark = self.raw.sparkSession
         with scratch_scope(spark):
             rows, gaps = mart.build(self.raw, self.zones, self.options)
-            stored, counts = side_by_side(
-                spark, lambda: overwrite(rows, path), lambda: {} if gaps is None else gaps.first().asDict()
-            )
-        write_report(spark, path, {**counts, **notes})
+            stored = overwrite(rows, path)
+            write_report(spark, path, {**gaps(stored), **notes})
         return stored
 
 

@@ -14,8 +14,9 @@ from zonetrail.plans.activity.mart import activity_mart, daily_activity, first_m
 from zonetrail.plans.social.recommendations import RADIUS_KM, recommendation_mart
 from zonetrail.plans.social.relations import PAIR
 from zonetrail.plans.travel.stays import HOME_AFTER_DAYS, find_stays, travel_mart
-from zonetrail.plans.zoned import zoned_events, zoned_messages
-from zonetrail.sinks.scratch import materialize
+from zonetrail.plans.zoned import zoned_events
+from zonetrail.sinks.reports import count_on_the_way
+from zonetrail.sinks.scratch import materialize_measured
 from zonetrail.sources.events import EVENT_TYPES, MESSAGE, SUBSCRIPTION, TYPE_COUNTS, attributed, has_type, typed_events
 
 
@@ -30,8 +31,11 @@ class MartOptions:
         processed_at: The time stamped on the recommendations; by default the start of their build.
         loaded_until: Use only the rows that had arrived by this day, to rebuild a mart as it was then.
         account_scores: The path of a table with ``user_id`` and ``automated``; such accounts' events are left out.
+        convert_types: Accept events whose fields have other types, if those convert without loss.
         counted_types: The event types that the zone marts count.
         count_server_times: Whether the zone marts date a message by the server's time if it has none of its own.
+        any_message_is_first: Whether a message without time or position can be a sender's first, so that the zone
+            marts count no registration for them. Messages without a time then come before all others.
         channels_from: The type of the events whose user and channel make a membership.
         legacy_angles: Choose zones by the old formula that took degrees for radians.
     """
@@ -42,23 +46,29 @@ class MartOptions:
     processed_at: datetime | None = None
     loaded_until: date | None = None
     account_scores: str | None = None
+    convert_types: bool = False
     counted_types: tuple[str, ...] = EVENT_TYPES
     count_server_times: bool = True
+    any_message_is_first: bool = False
     channels_from: str = SUBSCRIPTION
     legacy_angles: bool = False
 
 
 # How the earlier generation of the marts behaved, for reconciling with figures that were published back then.
 LEGACY_OPTIONS = MartOptions(
-    counted_types=(MESSAGE,), count_server_times=False, channels_from=MESSAGE, legacy_angles=True
+    counted_types=(MESSAGE,),
+    count_server_times=False,
+    any_message_is_first=True,
+    channels_from=MESSAGE,
+    legacy_angles=True,
 )
 
 
 class Build(NamedTuple):
-    """A mart's ``rows``, and one row of counts on the events that it had to leave out."""
+    """A mart's ``rows``, and a function from them, once stored, to counts of the events that were left out."""
 
     rows: DataFrame
-    gaps: DataFrame | None = None
+    gaps: Callable[[DataFrame], dict] = lambda stored: {}
 
 
 class Mart(NamedTuple):
@@ -69,29 +79,38 @@ class Mart(NamedTuple):
 
 
 def _users(raw: DataFrame, zones: Zones, options: MartOptions) -> Build:
-    gaps = typed_events(raw, [MESSAGE]).selectExpr(
+    messages, gaps = count_on_the_way(
+        typed_events(raw, [MESSAGE]).select("user_id", "message_id", "event_time", "lat", "lon"),
         "count(*) AS messages",
         "count_if(user_id IS NULL) AS no_sender",
         "count_if(event_time IS NULL) AS no_time",
         "count_if(lat IS NULL) AS no_position",
     )
-    return Build(travel_mart(find_stays(zoned_messages(raw, zones), zones), zones, options.home_after_days), gaps)
+    zoned = zones.assign(messages.dropna(subset=["user_id", "event_time", "lat"]))
+    mart = travel_mart(find_stays(zoned, zones), zones, options.home_after_days)
+    return Build(mart, lambda stored: gaps(not stored.isEmpty()))
 
 
 def _zone_totals(raw: DataFrame, zones: Zones, options: MartOptions) -> Build:
     events = zones.assign(typed_events(_with_counted_times(raw, options), options.counted_types))
-    daily = materialize(daily_activity(events.withColumn("event_date", utc_date("event_time"))), "daily")
-    gaps = daily.selectExpr("*", f"{' + '.join(TYPE_COUNTS)} AS counted").selectExpr(
-        "coalesce(sum(counted), 0) AS events",
-        "coalesce(sum(counted) FILTER (WHERE event_date IS NULL), 0) AS no_time",
-        "coalesce(sum(counted) FILTER (WHERE zone_id IS NULL), 0) AS no_position",
+    events = events.withColumn("event_date", utc_date("event_time"))
+    daily, gaps = materialize_measured(
+        daily_activity(events, options.any_message_is_first).withColumn("counted", sum(map(F.col, TYPE_COUNTS))),
+        "daily",
+        events=F.expr("coalesce(sum(counted), 0)"),
+        no_time=F.expr("coalesce(sum(if(event_date IS NULL, counted, 0)), 0)"),
+        no_position=F.expr("coalesce(sum(if(zone_id IS NULL, counted, 0)), 0)"),
     )
-    return Build(activity_mart(daily, options.by_year), gaps)
+    return Build(activity_mart(daily, options.by_year), lambda stored: gaps)
 
 
 def _zone_running_totals(raw: DataFrame, zones: Zones, options: MartOptions) -> Build:
-    events = zoned_events(_with_counted_times(raw, options), zones, types=options.counted_types)
-    registrations = first_messages(attributed(events.where(has_type([MESSAGE]))))
+    raw = _with_counted_times(raw, options)
+    events = zoned_events(raw, zones, types=options.counted_types)
+    candidates = attributed(events)
+    if options.any_message_is_first:
+        candidates = zones.assign(typed_events(raw, options.counted_types))
+    registrations = first_messages(candidates.where(has_type([MESSAGE]))).dropna(subset=["event_time", "zone_id"])
     return Build(running_activity_mart(events, registrations, options.by_year))
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetrail.plans.publishing import marts
 from zonetrail.plans.publishing.jobs import publish_all, publish_mart
 from zonetrail.plans.publishing.marts import LEGACY_OPTIONS, Mart, MartOptions
+from zonetrail.plans.publishing.purge import MartStore, purge_and_report
 from zonetrail.sinks.scratch import scratch_path
+from zonetrail.sources.reviews import account_verdicts
 from zonetrail.sources.tables import EVENTS, ZONES, Tables
 
 
@@ -51,3 +53,10 @@ def friend_recommendations_mart(spark: SparkSession, data_dir: str) -> DataFrame
 def all_marts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the user, zone and recommendation marts, published in one resumable run."""
     return publish_all(spark, *_paths(spark, data_dir))
+
+
+def banned_account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each zone loses when the accounts that moderators found automated are deleted from events and marts."""
+    tables, store = Tables(spark, data_dir), MartStore(spark, scratch_path(spark, "marts"))
+    store.fill(tables.all_feeds, tables.zones)
+    return purge_and_report(store, account_verdicts(tables.reviews).where("automated"), tables.zones)

@@ -6,12 +6,13 @@ WITH messages AS (
         legacy_zone_id AS zone_id,
         month(own_time)::INT AS month,
         weekofyear(own_time)::INT AS week,
-        user_id IS NOT NULL AND row_number() OVER (
-            PARTITION BY user_id ORDER BY own_time, message_id NULLS FIRST, legacy_zone_id
+        row_number() OVER (
+            PARTITION BY user_id ORDER BY own_time NULLS FIRST, message_id NULLS FIRST, legacy_zone_id NULLS FIRST
         ) = 1 AS registers
     FROM history
-    JOIN legacy_position_zones USING (lat, lon)
-    WHERE own_time IS NOT NULL
+    LEFT JOIN legacy_position_zones USING (lat, lon)
+    WHERE event_type = 'message'
+    QUALIFY own_time IS NOT NULL AND legacy_zone_id IS NOT NULL
 )
 SELECT DISTINCT
     month, week, zone_id,

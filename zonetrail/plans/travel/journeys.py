@@ -7,7 +7,7 @@ from zonetrail.functions.times import HOUR, micros, micros_between, utc_month_st
 from zonetrail.operators.rows import lookup
 from zonetrail.operators.timeline import Timelines, total
 from zonetrail.operators.zoning import Zones
-from zonetrail.plans.travel.stays import HOME_AFTER_DAYS, cities_in_order, find_stays, home_cities
+from zonetrail.plans.travel.stays import HOME_AFTER_DAYS, find_stays, home_cities, with_city_lists
 from zonetrail.sinks.scratch import materialize
 
 
@@ -46,21 +46,17 @@ def trips(stays: DataFrame, home_after_days: int = HOME_AFTER_DAYS) -> DataFrame
         .where("city != home_city")
         .withColumn("left_at", F.expr("if(prev_city = home_city, prev_time, NULL)"))
         .withColumn("returned_at", F.expr("if(next_city = home_city, next_time, NULL)"))
-        .select("user_id", "first", "city", "home_city", "left_at", "returned_at")
+        .select("user_id", "chunk", "first", "city", "home_city", "left_at", "returned_at")
     )
     departs = F.isnotnull("left_at").cast("bigint")
-    return (
+    numbered = (
         Timelines(away, "user_id", ["first"])
         .look_back(earlier_trips=total(departs))
         .withColumn("trip_no", F.col("earlier_trips") + departs)
         .where("trip_no > 0")
-        .groupBy("user_id", "trip_no", "home_city")
-        .agg(
-            F.max("left_at").alias("left_at"),
-            F.max("returned_at").alias("returned_at"),
-            cities_in_order().alias("cities"),
-        )
     )
+    trip = ["user_id", "trip_no", "home_city"]
+    return with_city_lists(numbered, trip, left_at=F.col("left_at"), returned_at=F.col("returned_at"))
 
 
 def relocations(stays: DataFrame, home_after_days: int = HOME_AFTER_DAYS) -> DataFrame:

@@ -1,7 +1,6 @@
 """Travel queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonetrail.plans.travel import journeys, movement, stays
 from zonetrail.plans.zoned import zoned_messages
@@ -15,7 +14,7 @@ def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's stays in cities, with their bounds and their length in days."""
-    return _stays(spark, data_dir).drop("prev_time", "next_time", "first", "last")
+    return _stays(spark, data_dir).drop("prev_time", "next_time", "first", "last", "chunk")
 
 
 def city_run_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +35,7 @@ def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cities in order as one text, for tools that cannot read arrays."""
-    path = F.array_join(stays.cities_in_order(), ">").alias("travel_path")
-    return _stays(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("travel_count"), path)
+    return stays.travel_paths(_stays(spark, data_dir))
 
 
 def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:

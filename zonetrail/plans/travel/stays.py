@@ -1,9 +1,11 @@
 """Stays in cities, and the user mart that is built from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.times import utc_date, wall_clock
+from zonetrail.functions.times import DAY, micros, utc_date, wall_clock
 from zonetrail.operators.rows import greatest_per_group
 from zonetrail.operators.timeline import Timelines
 from zonetrail.operators.zoning import Zones
@@ -38,21 +40,36 @@ def find_stays(messages: DataFrame, zones: Zones) -> DataFrame:
         "after.event_time AS next_time",
         "first",
         "last",
+        "chunk",
     )
 
 
 def stay_bounds(stays: DataFrame) -> DataFrame:
-    """The messages that open and close each stay, as ``bound`` arrival and departure, or only for a single one."""
-    single = F.col("message_count") == 1
-    arrival = F.col("first").withField("bound", F.when(single, "only").otherwise("arrival"))
-    departure = F.col("last").withField("bound", F.lit("departure"))
-    bounds = F.when(single, F.array(arrival)).otherwise(F.array(arrival, departure))
-    return stays.select("user_id", "stay_no", "city", F.inline(bounds))
+    """The messages that open and close each stay, as ``bound`` arrival and departure, or only for a single one.
+
+    ``prev_city`` and ``next_city`` are those of the adjacent messages. ``prev_datetime`` and ``next_datetime`` are the
+    times of the adjacent bounds, or at the ends of a history the own time and that a day later. A stay's length runs
+    between these two times of its last bound.
+    """
+
+    def bound(name: str, opens: bool, closes: bool) -> str:
+        own = "first" if opens else "last"
+        day_later = f"timestamp_micros(unix_micros(last_time) + {micros(DAY)})"
+        return f"""struct(
+            {own}.*, '{name}' AS bound,
+            {"prev_city" if opens else "city"} AS prev_city, {"next_city" if closes else "city"} AS next_city,
+            {"coalesce(prev_time, first_time)" if opens else "first_time"} AS prev_datetime,
+            {f"coalesce(next_time, {day_later})" if closes else "last_time"} AS next_datetime
+        )"""
+
+    single, both = bound("only", True, True), f"{bound('arrival', True, False)}, {bound('departure', False, True)}"
+    bounds = f"inline(if(message_count = 1, array({single}), array({both})))"
+    return stays.selectExpr("user_id", "stay_no", "city", bounds)
 
 
 def home_cities(stays: DataFrame, home_after_days: int = HOME_AFTER_DAYS) -> DataFrame:
     """Each user's ``home_city``: that of their only stay, else of their latest long one, else null."""
-    return stays.groupBy("user_id").agg(_home_city(home_after_days))
+    return stays.groupBy("user_id").agg(F.max(_settled_stay(home_after_days))["city"].alias("home_city"))
 
 
 def current_cities(messages: DataFrame, zones: Zones) -> DataFrame:
@@ -64,26 +81,42 @@ def current_cities(messages: DataFrame, zones: Zones) -> DataFrame:
 
 def travel_mart(stays: DataFrame, zones: Zones, home_after_days: int = HOME_AFTER_DAYS) -> DataFrame:
     """One row per user: current city, home city, the cities of all stays in order, and the last local time."""
-    per_user = stays.groupBy("user_id").agg(
-        F.max("last").alias("latest"),
-        _home_city(home_after_days),
-        F.count("*").alias("travel_count"),
-        cities_in_order().alias("travel_array"),
-    )
-    return _with_whereabouts(per_user.select("*", "latest.*"), zones).select(
-        "user_id", "act_city", "home_city", "timezone", "travel_count", "travel_array", "local_time"
+    per_user = with_city_lists(stays, ["user_id"], latest=F.col("last"), home=_settled_stay(home_after_days))
+    return _with_whereabouts(per_user.select("*", "latest.*"), zones).selectExpr(
+        "user_id",
+        "act_city",
+        "home.city AS home_city",
+        "timezone",
+        "bigint(size(cities)) AS travel_count",
+        "cities AS travel_array",
+        "local_time",
     )
 
 
-def cities_in_order() -> Column:
-    """The aggregate that lists the cities of a group of stays from the earliest on."""
-    return F.sort_array(F.collect_list(F.struct("first", "city")))["city"]
+def travel_paths(stays: DataFrame) -> DataFrame:
+    """Each user's cities in order, joined by ``>``. A backslash precedes any ``>`` or backslash within a name."""
+    escaped = F.transform("cities", lambda city: F.regexp_replace(city, r"[>\\]", r"\\$0"))
+    count, path = F.size("cities").cast("bigint"), F.array_join(escaped, ">")
+    return with_city_lists(stays, ["user_id"]).select("user_id", count.alias("travel_count"), path.alias("travel_path"))
+
+
+def with_city_lists(stays: DataFrame, keys: Sequence[str], **greatest: Column) -> DataFrame:
+    """For each group of one user's stays: their ``cities`` in order, and the ``greatest`` of each named value.
+
+    Stays are sorted within their bounded ``chunk``. Only the finished lists of names meet in the task that joins them.
+    """
+    chunks = stays.groupBy(*keys, "chunk").agg(
+        F.expr("sort_array(collect_list(struct(first, city))).city AS cities"),
+        *(F.max(value).alias(name) for name, value in greatest.items()),
+    )
+    cities = F.expr("flatten(sort_array(collect_list(struct(chunk, cities))).cities) AS cities")
+    return chunks.groupBy(*keys).agg(*(F.max(name).alias(name) for name in greatest), cities)
 
 
-def _home_city(home_after_days: int) -> Column:
+def _settled_stay(home_after_days: int) -> Column:
+    """The beginning and city of a stay that can make a home, else null."""
     only_stay = F.isnull("prev_time") & F.isnull("next_time")
-    settled = only_stay | (F.col("diff_in_days") > home_after_days)
-    return F.max_by("city", F.when(settled, F.col("first"))).alias("home_city")
+    return F.when(only_stay | (F.col("diff_in_days") > home_after_days), F.struct("first", "city"))
 
 
 def _with_whereabouts(latest: DataFrame, zones: Zones) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from zonetrail.functions.times import utc_date
 from zonetrail.operators.zoning import Zones
@@ -12,9 +12,11 @@ from zonetrail.sources.events import EVENT_TYPES, dated, located, sent_messages,
 MESSAGE_ORDER = ("event_time", "message_id", "zone_id")
 
 
-def zoned_events(raw: DataFrame, zones: Zones, *details: str, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """Dated, located events with their ``event_date``, ``zone_id`` and the zone ``details`` asked for."""
-    return _zoned(typed_events(raw, types), zones, details)
+def zoned_events(
+    raw: DataFrame, zones: Zones, *details: str, types: Sequence[str] = EVENT_TYPES, **extra: Column
+) -> DataFrame:
+    """Dated, located ``typed_events`` with their ``event_date``, ``zone_id`` and the zone ``details`` asked for."""
+    return _zoned(typed_events(raw, types, **extra), zones, details)
 
 
 def zoned_messages(raw: DataFrame, zones: Zones, *details: str) -> DataFrame:

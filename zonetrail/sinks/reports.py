@@ -2,8 +2,10 @@
 
 import json
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from zonetrail.sinks.folders import Folder
 
@@ -12,6 +14,20 @@ REPORT_FILE = "_report.json"
 log = logging.getLogger(__name__)
 
 
+def count_on_the_way(rows: DataFrame, *counts: str) -> tuple[DataFrame, Callable[[bool], dict]]:
+    """The rows, and a function that gives the SQL aggregates ``counts`` after a job, told if that had any result.
+
+    The counts are taken while the rows pass through the job, so a stage that is run again may raise them. When a
+    stage comes out empty Spark drops it with its counts; only then are the rows read a second time.
+    """
+    observation = Observation()
+
+    def counted(has_result: bool) -> dict:
+        return observation.get if has_result else rows.selectExpr(*counts).first().asDict()
+
+    return rows.observe(observation, *map(F.expr, counts)), counted
+
+
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Log the report and store it with the table at ``path``."""
     log.info("Wrote %s: %s", path, report)

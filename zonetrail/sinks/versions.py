@@ -1,80 +1,149 @@
-"""Plain Parquet tables that move forward together, one delivery at a time.
+"""Plain Parquet tables that move forward together, one delivery at a time, and store only what each one changes.
 
 ::
 
-    <folder>/<table>/version=<n>/   the table as written for the n-th delivery
-    <folder>/_applied/<delivery>    an empty file, created when all tables of that delivery are written
+    <folder>/<table>/version=<n>/             the rows that the n-th delivery added, replaced or deleted
+    <folder>/compacted/<table>/version=<n>/   now and then: a whole keyed table, or a log's latest versions in one
+    <folder>/_applied/<delivery>              an empty file, created when all tables of that delivery are written
 
 The number of files in ``_applied`` is the current version. A run that stops before creating its file has changed
-nothing that a reader can see, and the next run overwrites what it left. There must be one writer at a time.
+nothing that a reader can see, and the next run overwrites what it left. There must be one writer at a time, and each
+delivery must write every table. Files are sorted by key, so that reading a few keys skips most of their pages.
 """
 
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from zonetrail.operators.rows import Among, lookup, union_all
 from zonetrail.sinks.folders import Folder, OwnFolder
-from zonetrail.sinks.parquet import overwrite, read_like
+from zonetrail.sinks.parquet import overwrite
+
+DELETED = "is_deleted"
 
 
 class VersionedTables:
-    """Snapshots, which each delivery replaces, and logs, to which each delivery adds.
+    """Keyed tables, in which a delivery replaces all rows of some ``keys``, and logs, to which it adds.
 
-    The newest ``keep`` versions of a snapshot stay readable. Older ones are removed if this object wrote them;
-    those of earlier runs are left to the retention rules of the storage.
+    The current version and the one before stay readable. What a compaction has made unnecessary is removed if this
+    object wrote it. ``superseded`` lists what earlier runs left, for the retention rules of the storage.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: int = 3):
+    # Part of the layout: stored tables can be read only with the value that they were written with.
+    compact_every = 32
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, Sequence[str]]):
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._applied = self._folder / "_applied"
-        self._keep = keep
-        self._own_snapshots: dict[int, list[OwnFolder]] = {}
+        self._keys = keys
+        self._schemas: dict[str, StructType] = {}
+        self._own: dict[str, OwnFolder] = {}
         self.version = self._applied.count_entries()
 
     def has_applied(self, delivery_id: str) -> bool:
         """Whether the delivery is part of the current version."""
         return (self._applied / _marker(delivery_id)).exists()
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """A snapshot as of ``version``, by default the current one."""
-        return self._spark.read.parquet(self.path(table, self.version if version is None else version))
-
-    def snapshot(self, table: str, like: DataFrame) -> DataFrame:
-        """The columns of ``like`` from the current snapshot; no rows before the first delivery."""
-        return read_like(like, self.path(table, self.version)) if self.version else like.limit(0)
-
-    def log(self, table: str, like: DataFrame) -> DataFrame:
-        """The columns of ``like`` from everything that applied deliveries added to a log."""
-        if not self.version:
-            return like.limit(0)
-        schema = StructType([*like.schema, StructField("version", LongType())])
-        entries = self._spark.read.schema(schema).parquet((self._folder / table).path)
-        return entries.where(F.col("version") <= self.version).drop("version")
+    def read(self, table: str, version: int | None = None, **among: Among) -> DataFrame:
+        """A keyed table as of ``version``, by default the current one. ``among`` narrows it by key columns."""
+        version, keys = version or self.version, self._keys[table]
+        base = self._last_compaction(version)
+        rows = self._scan(table, [base or 1], among, compacted=bool(base))
+        if later := range(max(base, 1) + 1, version + 1):
+            changes = self._scan(table, later, among)
+            newest = changes.groupBy(*keys).agg(F.max("version").alias("version"))
+            unchanged = lookup(rows, changes.select(*keys).distinct(), *keys, how="left_anti")
+            rows = union_all(unchanged, lookup(changes, newest, *keys, "version", how="left_semi"))
+        return rows.where(~F.col(DELETED)).select(*self._schema(table).names).drop(DELETED)
+
+    def log(self, table: str, version: int | None = None, **among: Among) -> DataFrame:
+        """All that was added to a log up to ``version``, by default the current one. ``among`` narrows it."""
+        version = version or self.version
+        segments = range(self.compact_every, version + 1, self.compact_every)
+        parts = ((segments, True), (range(self._last_compaction(version) + 1, version + 1), False))
+        scans = [self._scan(table, versions, among, compacted) for versions, compacted in parts if versions]
+        return union_all(*scans).select(*self._schema(table).names)
+
+    def upsert(self, table: str, rows: DataFrame) -> DataFrame:
+        """Let ``rows`` replace those with their keys in the coming version, and return them from storage.
+
+        A row whose optional column ``DELETED`` is true only removes its key.
+        """
+        coming = self.version + 1
+        stored = self._write(table, rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)))
+        if self._last_compaction(coming) == coming:
+            keys = self._keys[table]
+            kept = lookup(self.read(table), stored.select(*keys).distinct(), *keys, how="left_anti")
+            whole = union_all(stored.where(~F.col(DELETED)), kept.withColumn(DELETED, F.lit(False)))
+            self._write(table, whole.repartitionByRange(*keys), compacted=True)
+        return stored.where(~F.col(DELETED)).drop(DELETED)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write what the coming version adds to a log, and return those rows from storage."""
-        return overwrite(rows, self.path(table, self.version + 1))
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write the coming version of a snapshot, and return it from storage."""
-        path = self.path(table, self.version + 1)
-        if not Folder(self._spark, path).exists():
-            self._own_snapshots.setdefault(self.version + 1, []).append(OwnFolder(self._spark, path))
-        return overwrite(rows, path)
+        coming = self.version + 1
+        stored = self._write(table, rows)
+        if self._last_compaction(coming) == coming:
+            recent = self._scan(table, range(coming - self.compact_every + 1, coming + 1), {}).drop("version")
+            self._write(table, recent.repartitionByRange(*self._keys[table], *rows.columns), compacted=True)
+        return stored
 
     def commit(self, delivery_id: str) -> None:
         """Make the coming version the current one."""
         self._applied.write_text(_marker(delivery_id))
         self.version += 1
-        for superseded in self._own_snapshots.pop(self.version - self._keep, []):
-            superseded.remove()
-
-    def path(self, table: str, version: int) -> str:
-        """The folder that holds one version of a table."""
-        return f"{self._folder.path}/{table}/version={version}"
+        if self._last_compaction(self.version - 1) == self.version - 1 > 0:
+            for path in self._own.keys() & self.superseded():
+                self._own.pop(path).remove()
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the current version nor the one before needs. They may be gone already."""
+        base, paths = self._last_compaction(max(self.version - 1, 0)), []
+        for table in self._keys if base else ():
+            paths += [self._path(table, version) for version in range(1, base + 1)]
+            if DELETED in self._schema(table).names:
+                earlier = range(self.compact_every, base, self.compact_every)
+                paths += [self._path(table, version, compacted=True) for version in earlier]
+        return paths
+
+    def _last_compaction(self, version: int) -> int:
+        return version - version % self.compact_every
+
+    def _write(self, table: str, rows: DataFrame, compacted: bool = False) -> DataFrame:
+        path = self._path(table, self.version + 1, compacted)
+        if not Folder(self._spark, path).exists():
+            self._own[path] = OwnFolder(self._spark, path)
+        self._schemas.setdefault(table, rows.schema)
+        return overwrite(rows.sortWithinPartitions(*self._keys[table]), path)
+
+    def _scan(
+        self, table: str, versions: Sequence[int], among: Mapping[str, Among], compacted: bool = False
+    ) -> DataFrame:
+        paths = [self._path(table, version, compacted) for version in versions]
+        reader = self._spark.read.schema(self._schema(table)).option("basePath", paths[0].rpartition("/")[0])
+        rows = reader.parquet(*paths)
+        for column, values in among.items():
+            rows = values.pick(rows, column)
+        return rows
+
+    def _schema(self, table: str) -> StructType:
+        if table not in self._schemas:
+            self._schemas[table] = self._spark.read.parquet(self._path(table, self.version)).schema
+        return self._schemas[table]
+
+    def _path(self, table: str, version: int, compacted: bool = False) -> str:
+        return f"{self._folder.path}/{'compacted/' * compacted}{table}/version={version}"
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What ``upsert`` needs to turn ``before`` into ``after``, both unique in ``keys``, and no more."""
+    values = [name for name in after.columns if name not in keys]
+    old, new = (rows.select(*keys, F.struct(*values).alias(name)) for rows, name in ((before, "_old"), (after, "_new")))
+    differing = old.join(new, list(keys), "full").where("_old IS DISTINCT FROM _new")
+    return differing.select(*keys, "_new.*", F.isnull("_new").alias(DELETED)).select(*after.columns, DELETED)
 
 
 def _marker(delivery_id: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import is_located
 from zonetrail.functions.times import parse_instant
 from zonetrail.operators.rows import compute_once, lookup
-from zonetrail.sources.schemas import EVENT_SCHEMA, OPTIONAL_EVENT_FIELDS, check_schema
+from zonetrail.sources.schemas import EVENT_SCHEMA, OPTIONAL_EVENT_FIELDS, check_schema, conform
 
 MESSAGE, REACTION, SUBSCRIPTION = EVENT_TYPES = ("message", "reaction", "subscription")
 TYPE_COUNTS = ("messages", "reactions", "subscriptions")
@@ -16,8 +16,13 @@ TYPE_COUNTS = ("messages", "reactions", "subscriptions")
 _ACTOR_FIELDS = {MESSAGE: "event.message_from", REACTION: "event.reaction_from", SUBSCRIPTION: "event.user"}
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Raw events with the declared schema. Raises ``SchemaError`` at once if the files do not fit it."""
+def read_events(spark: SparkSession, path: str, convert: bool = False) -> DataFrame:
+    """Raw events with the declared schema. Raises ``SchemaError`` at once if the files do not fit it.
+
+    With ``convert``, fields may have any type that turns into the declared one without loss (see ``conform``).
+    """
+    if convert:
+        return conform(spark.read.parquet(path), EVENT_SCHEMA, f"events at {path}", OPTIONAL_EVENT_FIELDS)
     _check_files(spark, path)
     return spark.read.schema(EVENT_SCHEMA).parquet(path).selectExpr(*EVENT_SCHEMA.names)
 
@@ -72,6 +77,11 @@ def without_actors(raw: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(raw.withColumn("user_id", actor()), users, "user_id", how="left_anti").drop("user_id")
 
 
+def without_bodies(raw: DataFrame) -> DataFrame:
+    """The raw rows without the text of the messages."""
+    return raw.withColumn("event", F.col("event").dropFields("message"))
+
+
 def typed_events(raw: DataFrame, types: Sequence[str] = EVENT_TYPES, **extra: Column) -> DataFrame:
     """The raw rows of the given types, flattened. Spark reads and parses only the columns that a job uses.
 

@@ -2,8 +2,12 @@
 
 from collections.abc import Collection, Iterator
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructType
 
+from zonetrail.functions.times import wall_clock
+
 EVENT_SCHEMA = (
     StructType()
     .add("event_type", StringType())
@@ -39,25 +43,61 @@ ZONE_FILE_SCHEMA = (
     .add("timezone", StringType())
 )
 
+# For each declared type, the others whose values it can all hold.
+_CONVERTIBLE = {
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+    "string": ("timestamp", "timestamp_ntz"),
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a field or holds it with another type."""
 
 
-def check_schema(actual: StructType, declared: StructType, source: str, optional: Collection[str] = ()) -> None:
-    """Raise a ``SchemaError`` that names every declared field that is missing or has another type."""
+def check_schema(
+    actual: StructType, declared: StructType, source: str, optional: Collection[str] = (), convert: bool = False
+) -> None:
+    """Raise a ``SchemaError`` that names every declared field that is missing or has another type.
+
+    With ``convert``, the types that ``conform`` can convert pass.
+    """
     found = dict(_leaf_types(actual))
     problems = []
     for name, expected in _leaf_types(declared):
         if name not in found:
             if name not in optional:
                 problems.append(f"{name} is missing")
-        elif found[name] != expected:
+        elif found[name] != expected and not (convert and _is_convertible(found[name], expected)):
             problems.append(f"{name} is {found[name].simpleString()} instead of {expected.simpleString()}")
     if problems:
         raise SchemaError(f"Cannot read {source}: {'; '.join(problems)}")
 
 
+def conform(rows: DataFrame, declared: StructType, source: str, optional: Collection[str] = ()) -> DataFrame:
+    """The rows with the declared fields, matched by name, and types. Raises ``SchemaError`` if that would lose values.
+
+    Narrow numbers are widened, and timestamps become text in UTC, to the microsecond. An ``optional`` field that is
+    missing becomes null, and a null struct stays null.
+    """
+    check_schema(rows.schema, declared, source, optional, convert=True)
+    found = dict(_leaf_types(rows.schema))
+
+    def converted(name: str, wanted: DataType) -> Column:
+        if isinstance(wanted, StructType):
+            fields = (converted(f"{name}.{field.name}", field.dataType).alias(field.name) for field in wanted)
+            return F.when(F.isnotnull(name), F.struct(*fields))
+        if name not in found:
+            return F.lit(None).cast(wanted)
+        return (wall_clock(name, "'UTC'") if found[name].simpleString() == "timestamp" else F.col(name)).cast(wanted)
+
+    return rows.select(*(converted(field.name, field.dataType).alias(field.name) for field in declared))
+
+
+def _is_convertible(given: DataType, wanted: DataType) -> bool:
+    return given.simpleString() in _CONVERTIBLE.get(wanted.simpleString(), ())
+
+
 def _leaf_types(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

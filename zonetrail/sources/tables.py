@@ -15,7 +15,9 @@ ZONES = "geo_zones"
 REVISED_ZONES = "geo_zones_revised"
 PLACES = "geo_places"
 ZONE_FILE_LINES = "zone_file_lines"
-ALL_TABLES = (EVENTS, NEW_EVENTS, ZONES, REVISED_ZONES, PLACES, ZONE_FILE_LINES)
+PARTNER_EVENTS = "partner_events"
+REVIEWS = "account_reviews"
+ALL_TABLES = (EVENTS, NEW_EVENTS, ZONES, REVISED_ZONES, PLACES, ZONE_FILE_LINES, PARTNER_EVENTS, REVIEWS)
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,16 @@ class Tables:
         """The raw events of the delivery that follows the history."""
         return read_events(self.spark, self.path(NEW_EVENTS))
 
+    @cached_property
+    def all_feeds(self) -> DataFrame:
+        """The raw event history together with that of the partner app, whose exporter uses other types."""
+        return self.events.unionByName(read_events(self.spark, self.path(PARTNER_EVENTS), convert=True))
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        """The moderators' reviews of accounts."""
+        return self.spark.read.parquet(self.path(REVIEWS))
+
     @cached_property
     def zones(self) -> Zones:
         """The city zones."""

@@ -27,6 +27,7 @@ from zonetrail.sources.events import (
     read_event_stream,
     sent_messages,
     typed_events,
+    without_bodies,
 )
 
 _MESSAGE_IDENTITY = {"message_id": "bigint", "user_id": "bigint", "message_to": "bigint", "event_time": "timestamp"}
@@ -55,7 +56,7 @@ class Inbox:
 
         events = read_event_stream(self.spark, self.path, self.files_per_batch)
         if not bodies:
-            events = events.withColumn("event", F.col("event").dropFields("message"))
+            events = without_bodies(events)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = events.writeStream.foreachBatch(handle_tidily).trigger(**trigger)
         return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").start()

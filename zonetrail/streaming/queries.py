@@ -1,5 +1,7 @@
 """What each streaming job holds after the history in a data folder has been replayed through it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
@@ -22,7 +24,8 @@ def _kept_current(spark: SparkSession, data_dir: str, kind: type[IncrementalTabl
 def stream_zone_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving events tagged with their nearest zone and local time."""
     tables, output = Tables(spark, data_dir), scratch_path(spark, "stream")
-    replay(tables.events, scratch_path(spark, "inbox"), lambda inbox: jobs.tag_events(inbox, tables.zones, output))
+    start = partial(jobs.tag_events, zones=tables.zones, output_dir=output)
+    replay(tables.events, scratch_path(spark, "inbox"), start, bodies=True)
     return jobs.read_tagged_events(spark, output)
 
 

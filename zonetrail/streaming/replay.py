@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonetrail.sources.events import without_bodies
 from zonetrail.streaming.jobs import Inbox
 
 # Small row groups let many tasks share a delivery that consists of few files.
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
-def replay(raw: DataFrame, inbox_path: str, start: Callable[[Inbox], StreamingQuery], deliveries: int = 3) -> None:
-    """Copy the rows unchanged into an inbox in order of ``load_date``, letting the job catch up after each delivery."""
-    for delivery in split_by_load_date(raw, deliveries):
+def replay(
+    raw: DataFrame, inbox_path: str, start: Callable[[Inbox], StreamingQuery], deliveries: int = 3, bodies: bool = False
+) -> None:
+    """Copy the rows into an inbox in order of ``load_date``, letting the job catch up after each delivery.
+
+    Message bodies, which are most of the bytes, are copied only on request.
+    """
+    for delivery in split_by_load_date(raw if bodies else without_bodies(raw), deliveries):
         delivery.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox_path)
         start(Inbox(raw.sparkSession, inbox_path)).awaitTermination()
 
