@@ -1,69 +1,86 @@
 """Counting close pairs without listing those inside crowds.
 
-Points are gathered into blobs, each with a centre and an extent. Two blobs that lie wholly within the radius of each
-other count as the product of their sizes. Only blobs that straddle the radius have their points compared.
+Points are gathered into blobs, each with its bounding box. Two blobs that lie wholly within the radius of each other
+count as the product of their sizes. Two that straddle the radius are split, and their parts are judged in turn, until
+they are small enough to have their points compared. The share of pairs that is compared falls as a crowd grows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.functions.geo import chord_to_km, cube_of, km_to_chord, unit_vector
-from zonetrail.operators.proximity import close_pairs, is_within
+from zonetrail.functions.geo import cube_of, km_to_chord, unit_vector
+from zonetrail.operators.proximity import close_pairs
 from zonetrail.operators.rows import lookup, sums, union_all
 from zonetrail.operators.tiling import tiled_join
-from zonetrail.sinks.scratch import materialize
+from zonetrail.sinks.scratch import materialize, materialize_measured
 
-# A blob is the points of one cube whose side is this share of the radius.
-_BLOB_SIDE = 1 / 16
-_MARGIN_KM = 1e-9
+MAX_COMPARISONS = 10_000
 
+# The first blobs are cubes whose side is this share of the radius.
+_BLOB_SIDE = 1 / 8
 
-def count_close_pairs(points: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
+
+def count_close_pairs(
+    points: DataFrame, radius_km: float, keys: Sequence[str], max_comparisons: int = MAX_COMPARISONS
+) -> DataFrame:
     """For each value of ``keys``, the number of pairs of its points strictly within the radius, as ``close_pairs``."""
-    spots = points.groupBy(*keys, "lat", "lon").count().withColumn("cube", cube_of(km_to_chord(radius_km) * _BLOB_SIDE))
-    spots = materialize(spots, "spots")
-    blobs = materialize(_blobs(spots, keys), "blobs")
-    between_blobs = materialize(_blob_pairs(blobs, radius_km, keys), "blob-pairs")
-    straddling = between_blobs.where("cubes IS NOT NULL").select(*keys, "cubes.*")
-    counts = union_all(
-        blobs.selectExpr(*keys, "count * (count - 1) DIV 2 AS pairs"),
-        between_blobs.where("cubes IS NULL"),
-        _compare_points(straddling, spots, radius_km, keys),
-    )
-    return counts.groupBy(*keys).agg(F.sum("pairs").alias("close_pairs"))
-
-
-def _blobs(spots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each cube's number of points, one of them as its centre, and a limit on how far the others are from that."""
-    axes = unit_vector()
-    diagonal = chord_to_km(f"sqrt({' + '.join(f'pow(max({axis}) - min({axis}), 2)' for axis in axes)})")
-    return (
-        spots.withColumns(axes)
-        .groupBy(*keys, "cube")
-        .agg(*sums("count"), F.expr("min(struct(lat, lon)) AS centre"), diagonal.alias("extent_km"))
-        .select(*keys, "cube", "count", "centre.*", "extent_km")
-    )
-
-
-def _blob_pairs(blobs: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
-    """Per key: the ``pairs`` that are certainly close, and a row with the ``cubes`` of each two straddling blobs."""
-    slack = f"(left.extent_km + right.extent_km + {_MARGIN_KM})"
-    cubes = f"if(distance_km + {slack} < {radius_km}, NULL, struct(left.cube left_cube, right.cube right_cube)) cubes"
+    spots = materialize(points.groupBy(*keys, "lat", "lon").count().withColumns(unit_vector()), "spots")
+    side, limit = km_to_chord(radius_km) * _BLOB_SIDE, km_to_chord(radius_km) ** 2
+    blobs = materialize(_blobs(spots, keys, side), "blobs")
+    counts = [blobs.selectExpr(*keys, "count * (count - 1) DIV 2 AS pairs")]
     # The diagonal of a cube is under twice its side, so this reach finds every two blobs with a close pair.
-    return (
-        close_pairs(blobs, "cube", radius_km * (1 + 4 * _BLOB_SIDE), keys=keys)
-        .where(f"distance_km - {slack} < {radius_km}")
-        .groupBy(*keys, F.expr(cubes))
-        .agg(F.expr("sum(left.count * right.count) AS pairs"))
-    )
+    pairs = close_pairs(blobs, "cube", radius_km * (1 + 4 * _BLOB_SIDE), keys=keys)
+    while True:
+        judged, found = materialize_measured(
+            _judge(pairs, keys, limit, max_comparisons),
+            "blob-pairs",
+            small=F.expr("count_if(is_small)"),
+            large=F.expr("count_if(NOT is_small)"),
+        )
+        counts.append(judged.where("is_small IS NULL"))
+        if found["small"]:
+            met = _contents(judged.where("is_small"), spots.withColumn("within", cube_of(side)), keys)
+            is_close = _squared_length("left.{0} - right.{0}") < limit
+            counts.append(met.where(is_close).selectExpr(*keys, "left.count * right.count AS pairs"))
+        if not found["large"]:
+            return union_all(*counts).groupBy(*keys).agg(F.sum("pairs").alias("close_pairs"))
+        parts = materialize(_blobs(spots, keys, side / 2).withColumn("within", cube_of(side)), "blobs")
+        pairs, side = _contents(judged.where("NOT is_small"), parts, keys), side / 2
+
+
+def _blobs(spots: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
+    """Each cube's numbers of points and distinct ``spots``, the position of one of them, and its bounding box."""
+    box = (F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz")
+    position = (F.first(name).alias(name) for name in ("lat", "lon"))
+    cubes = spots.groupBy(*keys, cube_of(side).alias("cube"))
+    return cubes.agg(*sums("count"), F.count("*").alias("spots"), *position, *box)
+
 
+def _judge(pairs: DataFrame, keys: Sequence[str], limit: float, max_comparisons: int) -> DataFrame:
+    """Per key: the ``pairs`` that are certainly close, and a row with the cubes of each two straddling blobs."""
+    nearest = _squared_length("greatest(left.min_{0} - right.max_{0}, right.min_{0} - left.max_{0}, 0)")
+    farthest = _squared_length("greatest(left.max_{0} - right.min_{0}, right.max_{0} - left.min_{0})")
+    straddling = {
+        "left_cube": "left.cube",
+        "right_cube": "right.cube",
+        "is_small": f"left.spots * right.spots <= {max_comparisons}",
+    }
+    details = (F.when(farthest >= limit, F.expr(value)).alias(name) for name, value in straddling.items())
+    return pairs.where(nearest < limit).groupBy(*keys, *details).agg(F.expr("sum(left.count * right.count) AS pairs"))
+
+
+def _contents(blob_pairs: DataFrame, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each two blobs, the ``parts`` that lie ``within`` one, as ``left``, with those in the other, as ``right``."""
+    blob_pairs = blob_pairs.select(*keys, "left_cube", "right_cube")
 
-def _compare_points(blob_pairs: DataFrame, spots: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
     def side(end: str) -> DataFrame:
-        named = spots.selectExpr(*keys, f"cube AS {end}_cube", f"struct(lat, lon, count) AS {end}_spot")
-        return lookup(named, blob_pairs, *keys, f"{end}_cube")
+        part = F.struct(*parts.drop(*keys, "within", "lat", "lon").columns).alias(end)
+        return lookup(parts.select(*keys, F.col("within").alias(f"{end}_cube"), part), blob_pairs, *keys, f"{end}_cube")
+
+    return tiled_join(side("left"), side("right"), blob_pairs.columns, F.lit(True))
+
 
-    close = tiled_join(side("left"), side("right"), blob_pairs.columns, is_within("left_spot", "right_spot", radius_km))
-    return close.selectExpr(*keys, "left_spot.count * right_spot.count AS pairs")
+def _squared_length(along_axis: str) -> Column:
+    return F.expr(" + ".join(f"({along_axis}) * ({along_axis})".format(axis) for axis in "xyz"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.operators.rows import lookup, union_all
 from zonetrail.session import shuffle_partitions
-from zonetrail.sinks.scratch import materialize
+from zonetrail.sinks.scratch import materialize_counted
 
 TILE_ROWS = 2_000
 
@@ -38,8 +38,8 @@ def tiled_join(
         .agg(*(_tiles(F.count(side), tile_rows).alias(f"{side}_bands") for side in ("_left", "_right")))
         .where("_left_bands > 1 OR _right_bands > 1")
     )
-    if not crowded.isEmpty():
-        crowded = materialize(crowded, "crowded-keys")
+    crowded, crowded_count = materialize_counted(crowded, "crowded-keys")
+    if crowded_count:
         left = _deal(left, crowded, keys, own="_left", other="_right")
         right = _deal(right, crowded, keys, own="_right", other="_left")
         keys += ["_left_band", "_right_band"]
@@ -73,8 +73,8 @@ def tiled_join_between_owners(
         .groupBy(*keys)
         .agg(F.max_by(right_owner, "count").alias("_dominant"))
     )
-    if not dominant.isEmpty():
-        dominant = materialize(dominant, "dominant-owners")
+    dominant, dominant_count = materialize_counted(dominant, "dominant-owners")
+    if dominant_count:
         lanes = F.when(left_owner != F.col("_dominant"), F.lit([False, True])).otherwise(F.lit([False]))
         left = lookup(left, dominant, *keys, how="left").withColumn("_lane", F.explode(lanes)).drop("_dominant")
         lane = right_owner.eqNullSafe(F.col("_dominant"))

@@ -7,52 +7,63 @@ leads to it from the user's own channels. Channels without a rule score by popul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import lookup, top_per_group, union_all, with_group_size
+from zonetrail.operators.overlap import MAX_SHORT_LIST
+from zonetrail.operators.rows import lookup, top_per_group, union_all
 from zonetrail.operators.timeline import Timelines, total
-from zonetrail.plans.social.channels import channel_overlaps, channel_sizes
+from zonetrail.plans.social.channels import channel_sizes
+from zonetrail.plans.social.overlaps import Overlaps, channel_overlaps
 from zonetrail.sinks.scratch import materialize
 
 # Imaginary further subscribers of every channel, which keep the rules of tiny channels modest.
 _SHRINKAGE = 5
 
-# What a rule starts from: having a certain channel, or, for popularity, nothing at all.
+# What a rule starts from: having a certain channel, or any channel of a group, or, for popularity, nothing at all.
 _HAS_CHANNEL = "concat('has ', channel) AS premise"
+_HAS_GROUP = "concat('in ', group) AS premise"
 _ANYONE = "'anyone' AS premise"
+# One shared subscriber is taken for chance.
+_SCORE = f"nvl2(subscribers, 1 + (support - 1) / (subscribers + {_SHRINKAGE}), support / (support + 1))"
 
 
-def suggest_channels(members: DataFrame, per_user: int = 10) -> DataFrame:
+def suggest_channels(members: DataFrame, per_user: int = 10, heavy_above: int = MAX_SHORT_LIST) -> DataFrame:
     """For each subscriber the best channels that they lack, by ``suggestion_rank``, with a ``score``.
 
     A user with n channels can already have at most n of a premise's conclusions, so its n + ``per_user`` strongest
     rules are all that can matter. The result is the same as if every channel had been scored for every user.
     """
-    members = materialize(with_group_size(members, "user_id", "own_channels"), "memberships")
-    rules = _ranked_rules(members)
+    members = materialize(members, "memberships")
+    sizes = materialize(channel_sizes(members), "channel-sizes")
+    overlaps = channel_overlaps(members, heavy_above)
+    rules = _ranked_rules(overlaps, sizes)
+    sized = lookup(members, sizes, "channel")
+    # Within a group, a user's smallest channel makes the most confident rules.
+    in_groups = lookup(sized, overlaps.groups, "channel").groupBy("user_id", "group")
     premises = union_all(
-        members.selectExpr("user_id", "own_channels", _HAS_CHANNEL),
-        members.selectExpr("user_id", "own_channels", _ANYONE).distinct(),
+        sized.selectExpr("user_id", _HAS_CHANNEL, "subscribers"),
+        in_groups.agg(F.min("subscribers").alias("subscribers")).selectExpr("user_id", _HAS_GROUP, "subscribers"),
+        members.selectExpr("user_id", _ANYONE).distinct(),
     )
+    premises = lookup(premises, members.groupBy("user_id").agg(F.count("*").alias("own_channels")), "user_id")
     places = f"explode(sequence(0, least(own_channels + {per_user}, count) - 1)) AS place"
-    needed = lookup(premises, rules.groupBy("premise").count(), "premise").selectExpr("user_id", "premise", places)
+    needed = lookup(premises, rules.groupBy("premise").count(), "premise").selectExpr("*", places)
     scored = (
         lookup(needed, rules, "premise", "place")
         .groupBy("user_id", "channel")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(F.expr(_SCORE)).alias("score"))
         .join(members, ["user_id", "channel"], "left_anti")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "channel"], per_user, "suggestion_rank")
     return best.select("user_id", "suggestion_rank", "channel", "score")
 
 
-def _ranked_rules(members: DataFrame) -> DataFrame:
-    """Each ``premise`` with every ``channel`` that it leads to, its ``score``, and its ``place`` from 0."""
-    sizes = channel_sizes(members)
-    # One shared subscriber is taken for chance.
-    confidence = f"(shared_users - 1) / (subscribers + {_SHRINKAGE})"
-    overlaps = lookup(channel_overlaps(members), sizes, "channel")
+def _ranked_rules(overlaps: Overlaps, sizes: DataFrame) -> DataFrame:
+    """Each ``premise`` with every ``channel`` that it leads to, the users in ``support``, and its ``place`` from 0."""
+    conclusions = overlaps.groups.withColumnRenamed("group", "related_group")
+    of_groups = lookup(conclusions, overlaps.between_groups, "related_group")
     rules = union_all(
-        overlaps.selectExpr(_HAS_CHANNEL, "related_channel AS channel", f"1 + {confidence} AS score"),
-        sizes.selectExpr(_ANYONE, "channel", "subscribers / (subscribers + 1) AS score"),
+        overlaps.listed.selectExpr(_HAS_CHANNEL, "related_channel AS channel", "shared_users AS support"),
+        of_groups.selectExpr(_HAS_GROUP, "channel", "shared_users AS support"),
+        sizes.selectExpr(_ANYONE, "channel", "subscribers AS support"),
     )
-    strongest_first = Timelines(rules.selectExpr("*", "-score AS weakness"), "premise", ["weakness", "channel"])
+    strongest_first = Timelines(rules.selectExpr("*", "-support AS weakness"), "premise", ["weakness", "channel"])
     return materialize(strongest_first.look_back(place=total(F.lit(1))).drop("weakness"), "rules")

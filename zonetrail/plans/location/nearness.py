@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.functions.geo import chord_to_km
-from zonetrail.functions.times import MINUTE, utc_date
+from zonetrail.functions.times import MINUTE, micros, utc_date
 from zonetrail.operators.density import density_clusters
 from zonetrail.operators.neighbours import with_nearest_sites
 from zonetrail.operators.proximity import close_pairs, meetings
+from zonetrail.operators.rows import lookup
 from zonetrail.operators.zoning import Zones
-from zonetrail.sinks.scratch import materialize
+from zonetrail.sinks.scratch import materialize, materialize_counted
 
+FIXES_PER_VISIT = 10_000
 PAIR_OF_USERS = ("left.user_id AS user_left", "right.user_id AS user_right")
 
 
@@ -49,18 +51,44 @@ def encounters(
 ) -> DataFrame:
     """The pairs of users whose fixes came close in space and time on at least ``min_days`` different days.
 
-    A meeting is dated by the earlier of its two fixes.
+    A meeting is dated by the earlier of its two fixes. Fixes are compared in visits: a user's times on one spot and
+    day that lie within ``max_gap``. Two visits have a meeting exactly if their periods are at most that far apart.
     """
-    met = meetings(materialize(fixes, "fixes"), "user_id", "event_time", radius_km, max_gap).selectExpr(
-        *PAIR_OF_USERS, "least(left.event_time, right.event_time) AS met_at", "distance_km"
-    )
+    gap = micros(max_gap)
+    met = meetings(_visits(materialize(fixes, "fixes"), gap), "user_id", "began", radius_km, 2 * max_gap)
+    ready = f"greatest(left.first, right.first) - {gap}"
+    first_met = f"array_min(filter(if(left.first < right.first, left.times, right.times), time -> time >= {ready}))"
+    # The times between a visit's ends matter only if its first one is too early for the other visit.
+    first_met = f"if(least(left.first, right.first) >= {ready}, least(left.first, right.first), {first_met})"
     return (
-        met.groupBy("user_left", "user_right")
+        met.where(f"least(left.last, right.last) >= {ready}")
+        .selectExpr(
+            *PAIR_OF_USERS,
+            f"timestamp_micros({first_met}) AS first_met",
+            "timestamp_micros(least(left.last, right.last)) AS last_met",
+            "distance_km",
+        )
+        .groupBy("user_left", "user_right")
         .agg(
-            F.count_distinct(utc_date("met_at")).alias("meeting_days"),
-            F.min("met_at").alias("first_met"),
-            F.max("met_at").alias("last_met"),
+            F.count_distinct(utc_date("first_met")).alias("meeting_days"),
+            F.min("first_met").alias("first_met"),
+            F.max("last_met").alias("last_met"),
             F.min("distance_km").alias("closest_km"),
         )
         .where(F.col("meeting_days") >= min_days)
     )
+
+
+def _visits(fixes: DataFrame, gap: int) -> DataFrame:
+    """Each visit's ``times``, ``first`` and ``last`` in microseconds. A burst is dealt into visits of bounded size."""
+    keys = ["user_id", "lat", "lon", "day", "period"]
+    timed = fixes.withColumns({"day": utc_date("event_time"), "time": F.unix_micros("event_time")})
+    timed = timed.selectExpr("*", f"time - pmod(time, {gap + 1}) AS period")
+    bursts = timed.groupBy(*keys).agg(F.ceil(F.count("*") / FIXES_PER_VISIT).alias("parts")).where("parts > 1")
+    bursts, burst_count = materialize_counted(bursts, "bursts")
+    if burst_count:
+        timed = lookup(timed, bursts, *keys, how="left").selectExpr("*", "pmod(xxhash64(time), parts) AS part")
+        keys.append("part")
+    visits = timed.groupBy(*keys).agg(F.collect_list("time").alias("times"))
+    ends = "array_min(times) AS first", "array_max(times) AS last", "timestamp_micros(array_min(times)) AS began"
+    return materialize(visits.selectExpr("user_id", "lat", "lon", "times", *ends), "visits")

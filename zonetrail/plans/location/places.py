@@ -30,17 +30,14 @@ def catchments(positions: DataFrame, places: DataFrame, radius_km: float = 1.0)
     """For each usable place: how many users are strictly within the radius, their mean distance, and the closest."""
     places = _usable(places)
     # Users on one spot, and places on one centre, are measured once.
-    spots = positions.groupBy("lat", "lon").agg(F.count("*").alias("users"), F.min("user_id").alias("user_id"))
-    users = F.col("right.users")
+    spots = positions.groupBy("lat", "lon").agg(F.count("*").alias("users"), F.min("user_id").alias("site_id"))
+    spots, users = materialize(spots, "spots"), F.col("right.users")
     around = (
-        within_radius(places.select("lat", "lon").distinct(), materialize(spots, "spots"), radius_km)
+        within_radius(places.select("lat", "lon").distinct(), spots.drop("site_id"), radius_km)
         .groupBy("left.lat", "left.lon")
-        .agg(
-            F.sum(users).alias("user_count"),
-            (F.sum(users * F.col("distance_km")) / F.sum(users)).alias("mean_km"),
-            F.min(F.struct("distance_km", "right.user_id"))["user_id"].alias("closest_user"),
-        )
+        .agg(F.sum(users).alias("user_count"), (F.sum(users * F.col("distance_km")) / F.sum(users)).alias("mean_km"))
     )
-    return lookup(places, around, "lat", "lon", how="left").select(
-        "place_id", F.zeroifnull("user_count").alias("user_count"), "mean_km", "closest_user"
+    around = with_nearest_sites(materialize(around, "catchments"), spots, k=1)
+    return lookup(places, around, "lat", "lon", how="left").selectExpr(
+        "place_id", "zeroifnull(user_count) AS user_count", "mean_km", "nearest[0].site_id AS closest_user"
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetrail.operators.overlap import overlapping_pairs, shared_items, similar_pairs
+from zonetrail.operators.overlap import MAX_SHORT_LIST, overlapping_pairs, shared_items, similar_pairs
 from zonetrail.operators.pair_counts import count_close_pairs
 from zonetrail.operators.proximity import is_within
-from zonetrail.operators.rows import both_ways, lookup, top_per_group, union_all, with_group_size
+from zonetrail.operators.rows import lookup, top_per_group, union_all
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.location.positions import user_positions
+from zonetrail.plans.social.overlaps import channel_overlaps
 from zonetrail.plans.social.recommendations import RADIUS_KM
 from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
 from zonetrail.session import side_by_side
@@ -69,30 +70,31 @@ def similar_subscribers(members: DataFrame, min_jaccard: float = 0.5, min_channe
     return pairs.drop("items").toDF(*PAIR, "shared_channels", "jaccard")
 
 
-def channel_overlaps(members: DataFrame) -> DataFrame:
-    """``channel``, ``related_channel``, ``shared_users`` and ``jaccard`` wherever two or more users have both."""
-    pairs = overlapping_pairs(_holdings(members, "channel", "user_id")).drop("items")
-    return both_ways(pairs, "left", "right", "channel", "related_channel").withColumnRenamed("shared", "shared_users")
-
-
-def most_related(members: DataFrame, per_channel: int = 5) -> DataFrame:
+def most_related(members: DataFrame, per_channel: int = 5, heavy_above: int = MAX_SHORT_LIST) -> DataFrame:
     """For each channel, the others whose subscribers are most like its own by Jaccard similarity. Exact.
 
-    Among the channels that share just one given user with a channel, smaller ones are more similar. So besides all
-    channels with two or more shared users, only each user's few smallest channels can make the list.
+    Among the channels that share the same users with a channel, smaller ones are more similar. So besides the listed
+    ``channel_overlaps``, only the few smallest channels of each user and of each group can make the list.
     """
-    sized = materialize(with_group_size(members, "channel", "subscribers"), "memberships")
-    smallest = top_per_group(sized, ["user_id"], ["subscribers", "channel"], per_channel + 1, "rank")
-    through_one_user = (
-        lookup(sized, smallest.selectExpr("user_id", "channel related_channel", "subscribers others"), "user_id")
-        .where("channel != related_channel")
-        .selectExpr("channel", "related_channel", "1L AS shared_users", "1 / (subscribers + others - 1) AS jaccard")
-    )
+
+    def smallest(rows: DataFrame, key: str) -> DataFrame:
+        ranked = top_per_group(rows, [key], ["subscribers", "channel"], per_channel + 1, "rank")
+        return ranked.selectExpr(key, "channel AS related_channel")
+
+    members = materialize(members, "memberships")
+    sizes = materialize(channel_sizes(members), "channel-sizes")
+    listed, groups, between_groups = channel_overlaps(members, heavy_above)
+    through_one_user = lookup(members, smallest(lookup(members, sizes, "channel"), "user_id"), "user_id")
+    offers = smallest(groups.join(sizes, "channel").withColumnRenamed("group", "related_group"), "related_group")
+    through_groups = lookup(groups, lookup(between_groups, offers, "related_group"), "group")
     candidates = (
-        union_all(channel_overlaps(sized), through_one_user)
+        union_all(listed, through_groups, through_one_user.selectExpr("*", "1L AS shared_users"))
+        .where("channel != related_channel")
         .groupBy("channel", "related_channel")
-        .agg(F.max("shared_users").alias("shared_users"), F.max("jaccard").alias("jaccard"))
+        .agg(F.max("shared_users").alias("shared_users"))
     )
+    sized = lookup(lookup(candidates, sizes, "channel"), sizes.toDF("related_channel", "others"), "related_channel")
+    candidates = sized.selectExpr("*", "shared_users / (subscribers + others - shared_users) AS jaccard")
     order = [F.desc("jaccard"), F.desc("shared_users"), "related_channel"]
     return top_per_group(candidates, ["channel"], order, per_channel, "related_rank").select(
         "channel", "related_rank", "related_channel", "shared_users", "jaccard"

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetrail.plans.location.positions import user_positions
 from zonetrail.plans.social import channels, network, recommendations, relations
+from zonetrail.plans.social.backtest import backtest
+from zonetrail.plans.social.suggestions import best_suggestions
 from zonetrail.sources.tables import Tables
 
 
+def _relations(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return user_positions(raw), relations.memberships(raw), relations.contact_pairs(raw)
+
+
 def user_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One membership per channel and user, with the first subscription and their number."""
     return relations.subscription_history(Tables(spark, data_dir).events)
@@ -32,13 +38,13 @@ def pair_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best friend suggestions for each user."""
-    return recommendations.best_suggestions(Tables(spark, data_dir).events)
+    return best_suggestions(*_relations(Tables(spark, data_dir).events))
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how many recommended pairs went on to write to each other in the next delivery."""
     tables = Tables(spark, data_dir)
-    return recommendations.backtest(recommendations.recommendation_mart(tables.events, tables.zones), tables.new_events)
+    return backtest(*_relations(tables.events), relations.contact_pairs(tables.new_events), tables.zones)
 
 
 def mutual_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

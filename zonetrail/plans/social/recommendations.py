@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonetrail.functions.geo import distance_km
 from zonetrail.operators.overlap import overlapping_pairs
 from zonetrail.operators.proximity import close_pairs
-from zonetrail.operators.rows import both_ways, lookup, top_per_group
+from zonetrail.operators.rows import both_ways, lookup
 from zonetrail.operators.zoning import Zones
 from zonetrail.plans.location.positions import user_positions
 from zonetrail.plans.social.relations import PAIR, contact_pairs, memberships, without_contacts
@@ -65,29 +65,6 @@ def recommendation_mart(
     return zoned_recommendations(user_positions(raw), members, contact_pairs(raw), zones, radius_km)
 
 
-def best_suggestions(raw: DataFrame, per_user: int = 10) -> DataFrame:
-    """Each user's best candidates among the recommended pairs: most shared channels first, then the closest."""
-    candidates = both_ways(recommended_pairs(raw, "distance_km"), *PAIR, "user_id", "candidate_id")
-    order = [F.desc("shared_channels"), "distance_km", "candidate_id"]
-    return top_per_group(candidates, ["user_id"], order, per_user, "suggestion_rank").select(
-        "user_id", "suggestion_rank", "candidate_id", "shared_channels", "distance_km"
-    )
-
-
-def backtest(recommended: DataFrame, later_raw: DataFrame) -> DataFrame:
-    """Per zone: how many recommended pairs have a message in the later events, and how many have one each way."""
-    return (
-        recommended.join(contact_pairs(later_raw), PAIR, "left")
-        .groupBy("zone_id")
-        .agg(
-            F.count("*").alias("recommended"),
-            F.count("mutual").alias("contacted"),
-            F.count_if("mutual").alias("both_ways"),
-        )
-        .withColumn("contact_rate", F.col("contacted") / F.col("recommended"))
-    )
-
-
 def friends_of_friends(raw: DataFrame) -> DataFrame:
     """The pairs who are not contacts but have at least two ``mutual_friends``, with their distance if it is known."""
     contacts = materialize(contact_pairs(raw), "contacts")
