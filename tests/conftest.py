@@ -1,16 +1,18 @@
 """The session and the data folders that all tests share."""
 
 import os
+from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
 from tests.support.builders import ZONE_ROWS, zones_of
-from tests.support.compare import physical_plan
+from tests.support.compare import plan_without_cross_joins
 from tests.support.odd_tables import write_odd_tables
 from zonetrail.catalog import QUERIES
 from zonetrail.session import get_session
+from zonetrail.sinks import parquet
 
 
 @pytest.fixture(scope="session")
@@ -65,8 +67,7 @@ def start_query(spark):
 
     def run(name: str, data_dir: str):
         rows = QUERIES[name](spark, data_dir)
-        plan = physical_plan(rows)
-        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        plan_without_cross_joins(rows)
         return rows.toArrow()
 
     pool = ThreadPoolExecutor(3)
@@ -75,7 +76,21 @@ def start_query(spark):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def head_start(request):
+def written_plans():
+    """The latest plans of the tables that jobs have written, intermediate ones too. None may have a cross join."""
+    plans, writer = deque(maxlen=1_000), parquet._writer
+
+    def checked_writer(rows, partition_by):
+        plans.append(plan_without_cross_joins(rows))
+        return writer(rows, partition_by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(parquet, "_writer", checked_writer)
+        yield plans
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request, written_plans):
     """On so few rows one job leaves most cores idle, so the selected tests' queries run alongside the other tests."""
     for test in request.session.items:
         if mark := test.get_closest_marker("query"):

@@ -51,11 +51,13 @@ def test_two_tables_equal_brute_force(spark):
     assert_same_rows(found.selectExpr(*PAIR_COLUMNS), [pair for pair in measured if pair[2] < 1])
 
 
-def test_counts_equal_brute_force_in_crowds_and_between_them(spark):
+@pytest.mark.parametrize("max_comparisons", [20, 10_000])
+def test_counts_equal_brute_force_in_crowds_and_between_them(spark, max_comparisons):
     rng = random.Random(5)
     crowds = [((0.0, 0.0), 0.001), ((0.004, 0.0), 0.02), ((0.009, 0.0), 0.02), ((0.0, 0.0), 0), ((0.0, 0.005), 1.5)]
     points = dict(enumerate(point for centre, km in crowds for point in scatter(rng, centre, 150, km)))
-    counted = count_close_pairs(points_frame(spark, points).selectExpr("*", "id % 2 AS parity"), 1, ["parity"])
+    keyed = points_frame(spark, points).selectExpr("*", "id % 2 AS parity")
+    counted = count_close_pairs(keyed, 1, ["parity"], max_comparisons)
     assert_same_rows(counted, list(Counter(a % 2 for a, b, _ in brute_force(points, 1) if a % 2 == b % 2).items()))
 
 

@@ -1,9 +1,11 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.builders import ALDER, BIRCH, ZONE_ROWS, day, events_of, message, subscription, zones_of
-from tests.support.compare import data_files, rows_of
+from tests.support.compare import data_files, physical_plan, rows_of
+from zonetrail.operators.rows import Among
 from zonetrail.operators.zoning import ZoneListError
 from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
 from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
@@ -95,3 +97,28 @@ def test_a_delivery_with_another_zone_list_is_refused(spark, zones, tmp_path):
     assert LastPositionTable(spark, str(tmp_path), zones_of(spark, ZONE_ROWS[::-1])).apply(rows, "same zones")
     with pytest.raises(ZoneListError, match="another zone list"):
         LastPositionTable(spark, str(tmp_path), zones_of(spark, ZONE_ROWS[1:])).apply(rows, "fewer zones")
+
+
+@pytest.mark.parametrize(
+    ("kind", "written"),
+    [
+        (UserTravelTable, {"messages": 1, "stays": 3, "mart": 1}),
+        (LastPositionTable, {"mart": 1}),
+        (ZoneActivityTable, {"registrations": 0, "daily": 1, "mart": 1}),
+        (HourlyCountTable, {"too_late": 0, "mart": 1}),
+        (RecommendationTable, {"latest_messages": 1, "memberships": 0, "contacts": 1, "mart": 1}),
+    ],
+)
+def test_a_delivery_of_one_message_writes_only_what_it_changes(spark, zones, tmp_path, kind, written):
+    history = [message(user, day(number), loaded=None) for user in range(30) for number in (0, 10)]
+    table = kind(spark, str(tmp_path), zones)
+    table.apply(events_of(spark, history + [subscription(user, "news") for user in range(30)]), "history")
+    table.apply(events_of(spark, [message(7, day(5), BIRCH, to=8, loaded=None)]), "delivery")
+    assert {folder.parent.name: pq.read_table(folder).num_rows for folder in tmp_path.glob("*/version=2")} == written
+
+
+def test_a_few_users_are_looked_up_in_the_files_of_a_log(spark, zones, tmp_path):
+    table = UserTravelTable(spark, str(tmp_path), zones)
+    table.apply(events_of(spark, [message(user) for user in range(30)]), "history")
+    plan = physical_plan(table.store.log("messages", user_id=Among(spark.range(7, 8), "id")))
+    assert "EqualTo(user_id,7)" in plan and "Join" not in plan

@@ -39,7 +39,7 @@ def test_zone_lines_get_the_first_status_that_applies(spark, tmp_path):
     outcomes = [*LINES.values(), "duplicate"]
     expected = [(status, *[None] * 5) if isinstance(status, str) else status for status in outcomes]
     assert [row[2:] for row in rows_of(outcome)] == expected
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").where("file_name = 'a.csv'").select("line", "reason")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").where("file_name LIKE '%/in/a.csv'")["line", "reason"]
     assert dict(rows_of(quarantine)) == {line: status for line, status in LINES.items() if isinstance(status, str)}
     assert read_zone_list(spark, f"{tmp_path}/zones").where("usable").count() == 3
 

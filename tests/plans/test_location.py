@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.builders import ALDER, BIRCH, CEDAR, ZONE_ROWS, day, events_of, message, reaction, zones_of
 from tests.support.compare import data_files, rows_of
+from tests.support.kills import killed_while_replacing_partitions
 from zonetrail.plans.location.event_store import BY_DAY, BY_REGION, DistinctEventStore, EventStore
 from zonetrail.plans.location.positions import backfill_positions
 from zonetrail.sinks.reports import read_report
@@ -45,6 +46,22 @@ def test_a_revision_rewrites_only_what_changes_and_only_once(spark, zones, tmp_p
     assert data_files(tmp_path) == after
 
 
+def test_a_store_without_any_located_event_still_gets_its_report(spark, zones, tmp_path):
+    EventStore(spark, str(tmp_path)).replace(events_of(spark, [message(3, position=None)]), zones)
+    assert read_report(spark, str(tmp_path)) == {"no_position": 1}
+
+
+def test_a_revision_that_is_killed_while_it_replaces_files_loses_nothing(spark, zones, tmp_path):
+    store, revised = EventStore(spark, str(tmp_path)), zones_of(spark, ZONE_ROWS[:1])
+    store.replace(events_of(spark, [message(1), message(2, day(1)), message(3, day(1), BIRCH)]), zones)
+    with killed_while_replacing_partitions(tmp_path):
+        store.revise(revised)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        store.read()
+    store.revise(revised)
+    assert rows_of(store.read().select("user_id", "zone_id")) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_a_merge_adds_only_unknown_events_and_touches_no_other_file(spark, zones, tmp_path):
     store = DistinctEventStore(spark, str(tmp_path))
     store.merge(events_of(spark, [message(1), message(1), message(2, day(300))]), zones)

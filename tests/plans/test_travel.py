@@ -2,11 +2,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.builders import ALDER, BIRCH, CEDAR, day, events_of, message, reaction
+from tests.support.builders import ALDER, BIRCH, CEDAR, day, events_of, message, reaction, zones_of
 from tests.support.compare import km_between, rows_of
 from zonetrail.plans.travel.journeys import relocations, trips
 from zonetrail.plans.travel.movement import impossible_hops, user_fixes
-from zonetrail.plans.travel.stays import find_stays, travel_mart
+from zonetrail.plans.travel.stays import find_stays, travel_mart, travel_paths
 from zonetrail.plans.zoned import zoned_messages
 from zonetrail.sinks.scratch import materialize
 
@@ -69,3 +69,9 @@ def test_two_far_places_at_one_time_are_impossible(spark):
     rows = [message(1, day(0), ALDER), reaction(1, day(0), BIRCH), message(1, day(1), ALDER)]
     [(_, fix_no, _, _, km, speed)] = rows_of(impossible_hops(user_fixes(events_of(spark, rows))))
     assert (fix_no, km, speed) == (2, pytest.approx(km_between(ALDER, BIRCH)), None)
+
+
+def test_a_path_cannot_be_misread_when_a_name_holds_the_separator(spark):
+    zones = zones_of(spark, [(1, "A>B", "-36", "174", "UTC"), (2, "C\\", "-20", "166", "UTC")])
+    raw = events_of(spark, [message(1, day(0), ALDER), message(1, day(1), BIRCH), message(1, day(2), ALDER)])
+    assert rows_of(travel_paths(find_stays(zoned_messages(raw, zones), zones))) == [(1, 3, r"A\>B>C\\>A\>B")]

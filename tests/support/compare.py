@@ -51,6 +51,12 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_without_cross_joins(rows) -> str:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    return plan
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

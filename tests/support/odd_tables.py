@@ -49,12 +49,35 @@ def write_odd_tables(folder: Path, seed: int = 0, size: int = 900) -> str:
         "geo_zones_revised": zone_table(REVISED_ZONES),
         "geo_places": zone_table([*places, (-1, "Lost", "NaN", "1,2.3", "UTC")]),
         "zone_file_lines": pa.Table.from_pylist(lines),
+        "partner_events": _as_partner_feed([_row(rng, 1) for _ in range(size // 8)]),
+        "account_reviews": pa.Table.from_pylist([_review(rng, number) for number in range(30)]),
     }
     for name, table in tables.items():
         write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
+def _as_partner_feed(rows: list[dict]) -> pa.Table:
+    """The rows with timestamps in place of time text, the fields in another order, and no bodies."""
+    times = dict.fromkeys(["message_ts", "datetime"], pa.timestamp("us"))
+    for event in filter(None, (row["event"] for row in rows)):
+        for name in times:
+            event[name] = None if event.get(name) in _ODD_TIMES else datetime.fromisoformat(event[name].strip())
+    schema = event_table([]).schema
+    fields = {field.name: field.type for field in schema.field("event").type if field.name != "message"} | times
+    struct = pa.field("event", pa.struct(sorted(fields.items())))
+    return pa.Table.from_pylist(rows, schema.set(schema.get_field_index("event"), struct))
+
+
+def _review(rng: random.Random, number: int) -> dict:
+    return {
+        "review_id": number,
+        "user_id": rng.choice([None, 404, *_USERS[::3]]),
+        "reviewed_on": rng.choice(_BUSY_DAYS[:2]).date(),
+        "verdict": rng.choice(["automated", "automated", "human", "unsure", "Automated", None]),
+    }
+
+
 def _near(rng: random.Random, centre: tuple[float, float]) -> tuple[float, float]:
     """One of a dozen spots around a centre, so that exact positions repeat."""
     spot = random.Random(rng.randrange(12))

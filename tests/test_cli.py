@@ -2,6 +2,7 @@ import re
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.support.builders import BIRCH, day, event_table, message, subscription, write_table
@@ -68,3 +69,22 @@ def test_a_named_query_is_written_to_a_new_folder_only(run, odd_dir):
     with pytest.raises(SystemExit, match="exists already"):
         run(f"query zones_normalized --data {odd_dir} --output @events", "events")
     assert "usable" in run(f"query zones_normalized --data {odd_dir} --output @out", "out").columns
+
+
+def test_zone_files_of_one_name_are_told_apart(run, tmp_path):
+    for folder in ("a", "b"):
+        (tmp_path / "handed-in" / folder).mkdir(parents=True)
+        (tmp_path / "handed-in" / folder / "zones.csv").write_text((tmp_path / "zones.csv").read_text())
+    [(name, line)] = rows_of(run("load-zones --files @handed-in/* --output @out", "out/zones")["file_name", "line_no"])
+    assert name.endswith("/a/zones.csv") and line == 2
+
+
+def test_feeds_are_unified_stored_purged_and_exported(run, tmp_path):
+    review = {"review_id": [1], "user_id": [2], "reviewed_on": [datetime(2022, 1, 1).date()], "verdict": ["automated"]}
+    write_table(pa.table(review), tmp_path / "reviews.parquet")
+    assert run("unify --feed own @events --feed again @events --output @all", "all").count() == 8
+    assert run("store-marts --events @all --zones @zones.csv --store @store", "store/first_mart").count() == 2
+    purge = "purge --store @store --reviews @reviews.parquet --zones @zones.csv --output @effect"
+    assert run(purge, "store/first_mart").count() == 1
+    run("apply positions --events @all --zones @zones.csv --output @state --delivery one", "state/mart")
+    assert run("export positions --store @state --zones @zones.csv --output @current", "current").count() == 2

@@ -48,9 +48,10 @@ def test_filters_and_nested_columns_reach_the_scan(tables):
     assert "ReadSchema: struct<event_type:string,event:struct<message_from:bigint,message_to:bigint>>" in plan
 
 
-def test_the_zone_mart_scans_the_events_once(tables):
+def test_the_zone_mart_counts_by_hashing_and_sorts_only_messages(tables):
     plan = physical_plan(activity_mart(daily_activity(zoned_events(tables.events, tables.zones))))
-    assert plan.count("FileScan") == 1 and "message:string" not in plan
+    assert "Expand" not in plan and "message:string" not in plan and "EqualTo(event_type,message)" in plan
+    assert plan.count("FileScan") == 2 and set(re.findall(r"SortAggregate\(key=\[(\w+)#", plan)) == {"user_id"}
 
 
 def test_the_user_mart_has_no_join_and_no_window_over_a_whole_mass_sender(spark, large_dir):

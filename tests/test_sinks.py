@@ -12,7 +12,9 @@ from zonetrail.sinks.folders import Folder, OwnFolder
 from zonetrail.sinks.merge import insert_missing
 from zonetrail.sinks.reports import REPORT_FILE, read_report
 from zonetrail.sinks.scratch import CHECKPOINT_SETTING, materialize, materialize_counted, scratch_scope, shared_folder
-from zonetrail.sinks.versions import VersionedTables
+from zonetrail.sinks.versions import DELETED, VersionedTables
+
+KEYS = {"keyed": ["id"], "log": ["id"]}
 
 
 @pytest.mark.parametrize("size", [0, 5])
@@ -60,23 +62,35 @@ def test_what_a_killed_append_left_behind_is_never_published(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 1
 
 
+def test_a_local_session_without_a_checkpoint_folder_is_left_unchanged():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert shared_folder(local).startswith("file:")
+
+
 def test_an_uncommitted_version_stays_invisible(spark, tmp_path):
-    tables = VersionedTables(spark, str(tmp_path))
+    tables = VersionedTables(spark, str(tmp_path), KEYS)
     for rows, delivery in ((spark.range(1), "in/2021*"), (spark.range(5, 7), None)):
-        tables.replace("snapshot", rows)
+        tables.upsert("keyed", rows)
         tables.append("log", rows)
         if delivery:
             tables.commit(delivery)
-    reopened = VersionedTables(spark, str(tmp_path))
+    reopened = VersionedTables(spark, str(tmp_path), KEYS)
     assert reopened.has_applied("in/2021*") and not reopened.has_applied("in/2021")
-    assert rows_of(reopened.read("snapshot")) == rows_of(reopened.log("log", like=spark.range(0))) == [(0,)]
-
-
-def test_only_snapshots_of_the_same_run_are_ever_removed(spark, tmp_path):
-    for deliveries in ("a", "bcde"):
-        tables = VersionedTables(spark, str(tmp_path), keep=2)
-        for delivery in deliveries:
-            tables.replace("snapshot", spark.range(1))
-            tables.commit(delivery)
-    kept = {folder.name for folder in Path(tmp_path, "snapshot").iterdir()}
-    assert kept == {"version=1", "version=4", "version=5"}
+    assert rows_of(reopened.read("keyed")) == rows_of(reopened.log("log")) == [(0,)]
+
+
+def test_compaction_changes_no_row_and_removes_only_what_the_same_run_wrote(spark, tmp_path):
+    for deliveries in ([1], range(2, 8)):
+        tables = VersionedTables(spark, str(tmp_path), KEYS)
+        tables.compact_every = 3
+        for number in deliveries:
+            changes = [(0, number, False), (number, number, False), (number - 2 or -1, None, True)]
+            tables.upsert("keyed", frame(spark, changes, f"id int, written_by int, {DELETED} boolean"))
+            tables.append("log", spark.range(number, number + 1))
+            tables.commit(str(number))
+            assert rows_of(tables.read("keyed")) == [(0, number), *((key, key) for key in (number - 1, number) if key)]
+    assert rows_of(tables.read("keyed", 6)) == [(0, 6), (5, 5), (6, 6)]
+    assert rows_of(tables.log("log")) == [(number,) for number in range(1, 8)]
+    assert {folder.name for folder in Path(tmp_path, "keyed").iterdir()} == {"version=1", "version=7"}
+    left_over = [path for path in tables.superseded() if Path(path).exists()]
+    assert left_over == [f"{tmp_path}/{table}/version=1" for table in KEYS]
