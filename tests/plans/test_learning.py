@@ -164,6 +164,15 @@ def test_small_accounts_are_scored_too(spark):
     assert [user for user, _ in flagged] == [-20, -19] and flagged[0][1] == pytest.approx(flagged[1][1], abs=0.01)
 
 
+@pytest.mark.query("scripted_account_scores", "large_dir")
+def test_scripts_are_recognised_among_accounts_whose_reviews_were_held_out(result):
+    accounts = result.to_pandas()
+    reviewed = accounts[accounts.held_out].dropna().astype({"found_automated": bool})
+    assert reviewed[reviewed.automated].found_automated.mean() > 0.9
+    assert reviewed[reviewed.found_automated].automated.mean() > 0.65
+    assert accounts.user_id.is_unique and accounts[accounts.event_count < 10].automated.any()
+
+
 def test_a_fit_that_has_not_settled_is_refused(spark, small_dir):
     tables = Tables(spark, small_dir)
     with pytest.raises(ArithmeticError, match="did not settle"):

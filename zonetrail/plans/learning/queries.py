@@ -1,12 +1,15 @@
 """Models learned from the history in a data folder, with the outcomes from its new delivery where there are any."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonetrail.plans.learning import accounts, centres, channels, churn, contacts, forecast, next_city, segments
 from zonetrail.plans.learning.horizon import last_load_date
+from zonetrail.plans.learning.scripts import script_scores
 from zonetrail.plans.social.relations import memberships
 from zonetrail.plans.travel.stays import find_stays
 from zonetrail.plans.zoned import zoned_events, zoned_messages
+from zonetrail.sources.reviews import account_verdicts
 from zonetrail.sources.tables import Tables
 
 
@@ -63,3 +66,11 @@ def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How automated each account's volume, rhythm, recipients and movement look."""
     return accounts.score_accounts(Tables(spark, data_dir).events)
+
+
+def scripted_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each account of both feeds is a script, learned from reviews of which a fifth are held out."""
+    tables, held_out = Tables(spark, data_dir), F.xxhash64("user_id") % 5 == 0
+    verdicts = account_verdicts(tables.reviews)
+    scores = script_scores(tables.all_feeds, verdicts.where(~held_out)).withColumn("held_out", held_out)
+    return scores.join(verdicts.withColumnRenamed("automated", "found_automated"), "user_id", "left")
