@@ -5,7 +5,9 @@ choose the same fingerprint at the same offset, so joining fingerprints misses n
 and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003). Each hit is then extended in both
 directions on the words themselves, which also rules out collisions.
 
-Items shorter than a window need a finer winnowing, which is run only for the size classes that the benchmark has.
+A benchmark of up to ``MAX_BROADCAST_FINGERPRINTS`` is broadcast, and only the few words around each hit are shuffled.
+A larger one is joined by a shuffle, and the hits are brought back to their texts. Items shorter than a window need a
+finer winnowing, which is run only for the size classes that the benchmark has.
 """
 
 from collections.abc import Sequence
@@ -70,15 +72,14 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
     anchors, count, guarantees = _item_anchors(benchmark, window)
     wanted = anchors.select("fingerprint").distinct()
     texts = keyed(docs)
-    # An outer generator gets no inferred filter, which would compute the marks a second time.
-    marks = winnow(texts.select(*DOC, _words()), guarantees).select(*DOC, F.inline_outer("marks"))
+    marked = winnow(texts.select(*DOC, _words()), guarantees)
     if count <= MAX_BROADCAST_FINGERPRINTS:
-        hits = marks.join(F.broadcast(wanted), "fingerprint", "left_semi")
+        hits = _each_mark(marked).join(F.broadcast(wanted), "fingerprint", "left_semi")
     else:
-        hits = lookup(marks, wanted, "fingerprint", how="left_semi")
-    hits = materialize(listed(hits, "marks"), "fingerprint-hits")
-
-    places = _with_context(texts.join(hits, DOC).select(*DOC, "marks", _words()), DOC, window)
+        found = lookup(_each_mark(marked.drop("words")), wanted, "fingerprint", how="left_semi")
+        sources = texts.join(materialize(listed(found, "marks"), "fingerprint-hits"), DOC)
+        hits = _each_mark(sources.select(*DOC, "marks", _words()))
+    places = materialize(_with_context(hits, window), "hit-contexts")
     items = anchors.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
     return (
         lookup(places, items, "fingerprint")
@@ -96,18 +97,21 @@ def _item_anchors(benchmark: DataFrame, window: int) -> tuple[DataFrame, int, li
     items = materialize(items.where("size(words) > 0").withColumn("guarantee", guarantee), "items")
     guarantees = sorted(size for (size,) in items.select("guarantee").distinct().collect()) or [window]
     marked = union_all(*(winnow(items.where(F.col("guarantee") == size), [size]) for size in guarantees))
-    anchors = _with_context(marked, ["item_id", "needed"], window).drop("at").distinct()
+    anchors = _with_context(_each_mark(marked), window).drop("at", "guarantee").distinct()
     return *materialize_counted(anchors, "item-fingerprints"), guarantees
 
 
-def _with_context(marked: DataFrame, keep: Sequence[str], window: int) -> DataFrame:
-    """One row per mark, with the words ``before`` it, nearest first, and ``onward`` from it that a window can reach."""
-    reach = f"least(mark.at, {window // 2})"
-    context = f"""struct(
-        mark.at, mark.fingerprint,
-        reverse(slice(words, mark.at + 1 - {reach}, {reach})) AS before, slice(words, mark.at + 1, {window}) AS onward
-    )"""
-    return marked.selectExpr(*keep, f"inline(transform(marks, mark -> {context}))")
+def _each_mark(marked: DataFrame) -> DataFrame:
+    """One row per mark. Within one generated stage these rows share their ``words``; they must go before a shuffle."""
+    # An outer generator gets no inferred filter, which would compute the marks a second time.
+    return marked.select("*", F.inline_outer("marks")).drop("marks")
+
+
+def _with_context(marks: DataFrame, window: int) -> DataFrame:
+    """Trade all ``words`` for those ``before`` a mark, nearest first, and ``onward`` from it within a window."""
+    reach = F.least("at", F.lit(window // 2))
+    before, onward = F.slice("words", F.col("at") + 1 - reach, reach), F.slice("words", F.col("at") + 1, window)
+    return marks.withColumns({"before": F.reverse(before), "onward": onward}).drop("words")
 
 
 def _words() -> Column:

@@ -3,7 +3,7 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false is_item, doc_id id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
 ), item_windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size,
         unnest([words[i:i + size - 1] FOR i IN generate_series(1, len(words) - size + 1)]) AS passage
@@ -13,12 +13,15 @@ WITH texts AS (
 ), document_windows AS (
     SELECT doc_id, place, onward[1:size] AS passage
     FROM (
-        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS onward
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) onward
         FROM words
     ), (SELECT DISTINCT size FROM item_windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
-    FROM (SELECT doc_id, item_id, place + unnest(range(size)) AS place FROM document_windows JOIN item_windows USING (passage))
+    FROM (
+        SELECT doc_id, item_id, place + unnest(range(size)) AS place
+        FROM document_windows JOIN item_windows USING (passage)
+    )
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
