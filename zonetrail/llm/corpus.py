@@ -8,8 +8,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonetrail.operators.rows import top_per_group
-from zonetrail.session import shuffle_partitions
 from zonetrail.sinks.scratch import materialize
 
 DOC = ["_id", "_text_hash"]
@@ -97,17 +95,21 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFram
 def bounded_sample(rows: DataFrame, by: str, limit: int) -> tuple[DataFrame, dict]:
     """Up to ``limit`` distinct rows of each non-null class in column ``by``, and the full size of each class.
 
-    Rows are chosen by a hash of their content, so their order does not matter. Large classes are thinned out before
-    the shuffle.
+    The rows with the lowest hashes of their content are chosen, so their order does not matter. Large classes are
+    thinned out to a little over the limit first, and only the hashes of what is left are collected.
     """
+
+    def of_class(values: dict) -> Column:
+        return F.coalesce(*(F.when(F.col(by) == name, value) for name, value in values.items()), F.lit(None))
+
     sizes = dict(rows.dropna(subset=by).groupBy(by).count().take(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"Column {by} has more than {MAX_CLASSES} classes")
-    size = F.coalesce(*(F.when(F.col(by) == value, count) for value, count in sizes.items()), F.lit(None).cast("long"))
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
-    thinned = rows.where(draw * size < 1.1 * limit + 100).distinct()
-    chosen = top_per_group(thinned, [by], [draw], limit, "_number").drop("_number")
-    return materialize(chosen.repartition(shuffle_partitions(rows.sparkSession), draw), "sample"), sizes
+    thinned = materialize(rows.where(draw * of_class(sizes) < 1.1 * limit + 100).distinct(), "sample")
+    draws = thinned.select(by, draw.alias("draw")).toArrow().to_pandas()
+    cutoffs = {name: float(own.nsmallest(limit).max()) for name, own in draws.groupby(by)["draw"]}
+    return thinned.where(draw <= of_class(cutoffs)), sizes
 
 
 @contextmanager
