@@ -57,10 +57,18 @@ def test_odd_rows(spark, model):
     assert model.languages == ["en", "ru"] and len(rows) == len(ODD_ROWS) + 2
     for row in rows:
         if any(map(str.isalpha, row["text"] or "")):
-            assert row["lang_pred"] in model.languages and 0.5 <= row["score"] <= 1
+            assert row["lang_pred"] in model.languages and 0 <= row["score"] <= 1
         else:
             assert (row["lang_pred"], row["score"]) == ("und", 0)
-    assert [row["lang_pred"] for row in rows if row["doc_id"] == 20] == ["ru"]
+    assert [(row["lang_pred"], row["score"] > 0.99) for row in rows if row["doc_id"] == 20] == [("ru", True)]
+
+
+def test_languages_that_were_not_learned_are_rejected_and_the_learned_ones_kept(spark, small_dir, vocabulary):
+    docs = read_table(spark, small_dir, "documents")
+    learned = fit_languages(docs.where("doc_id % 2 = 0"), vocabulary)
+    foreign = documents(spark, [EXAMPLES[1][0], "今天天气很好，孩子们在和朋友玩", "Dzieci bawią się z przyjaciółmi"])
+    assert keep_identified(foreign, learned).isEmpty()
+    assert keep_identified(docs, learned).count() >= 0.995 * docs.count()
 
 
 def test_a_tie_goes_to_the_first_language_and_can_be_rejected(spark):

@@ -19,7 +19,7 @@ TEXTS = {
 }
 # The ids in ODD_ROWS that each stage drops when it is given all of them.
 DROPPED = {
-    "language_id": [1, 2, 3, None],
+    "language_id": [1, 2, 3, 9, None],
     "line_dedup": [None],
     "simhash_near_dedup": [2, 3, 5, None, None],
     "benchmark_decontamination": [],

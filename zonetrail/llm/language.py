@@ -3,7 +3,7 @@
 Each language has its own probabilities for the pieces of one fixed, published vocabulary. The likelihood of a word is
 the sum over all ways to spell it in pieces, which the forward algorithm gives. Expectation maximization learns the
 probabilities from labelled words without ever choosing a segmentation. Words are runs of letters in lower case, read
-as UTF-8, so the byte pieces cover any script.
+as UTF-8, so the byte pieces cover any script. Equal probabilities for all pieces stand for any language not learned.
 """
 
 from collections.abc import Iterator
@@ -32,13 +32,17 @@ MIN_SCORE = 0.5
 LATTICE_BYTES = 512
 
 _SMOOTHING = 0.01
+_ODDS_OF_OTHERS = 0.01
 _SEPARATOR = "\xff"
 _LATTICE_CELLS = 2**20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row for each of the ``pieces`` and a column for each of the ``languages``."""
+    """``log_probabilities`` has a row for each of the ``pieces`` and a column for each of the ``languages``.
+
+    Further columns, with their ``log_priors``, are nameless alternatives that can only lower a score.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -51,17 +55,19 @@ class LanguageModel:
         if self.languages:
             words, owners = _letter_words(texts)
             distinct = np.frombuffer(b"".join(self._packed_likelihoods(values_of(words.dictionary))))
-            columns, occurrences = distinct.reshape(-1, len(self.languages)).T, words.indices.to_numpy()
+            columns, occurrences = distinct.reshape(-1, len(self.log_priors)).T, words.indices.to_numpy()
             totals = np.column_stack([np.bincount(owners, column[occurrences], len(texts)) for column in columns])
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             joint = totals[has_letter] + self.log_priors
-            names[has_letter] = np.array(self.languages, object)[joint.argmax(axis=1)]
-            scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            named = joint[:, : len(self.languages)]
+            names[has_letter] = np.array(self.languages, object)[named.argmax(axis=1)]
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            scores[has_letter] = odds[:, : len(self.languages)].max(axis=1) / odds.sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     def log_likelihoods(self, words: list[str]) -> np.ndarray:
         """For each word and language, the log of the probabilities of all its segmentations added up."""
-        totals = np.zeros((len(words), len(self.languages)))
+        totals = np.zeros((len(words), len(self.log_priors)))
         for part, lattice in self._lattices(words):
             np.add.at(totals[part], lattice.word, lattice.forward(self.log_probabilities)[lattice.last_node])
         return totals
@@ -82,7 +88,7 @@ class LanguageModel:
 
     @cached_property
     def _packed_likelihoods(self) -> Memo:
-        row = np.dtype((np.void, 8 * len(self.languages)))
+        row = np.dtype((np.void, 8 * len(self.log_priors)))
         # A copy of the model does the work, so that the cache is freed with the model and not by a later collection.
         model = replace(self)
         return Memo(lambda words: model.log_likelihoods(words).view(row).ravel().tolist())
@@ -121,14 +127,15 @@ def fit_languages(
     words = materialize(words.repartition(shuffle_partitions(words.sparkSession), "word"), "language-words")
     for _ in range(steps):
         model = replace(model, log_probabilities=_log_shares(_expected_uses(words, model) + _SMOOTHING))
-    return model
+    with_others = np.column_stack([model.log_probabilities, _log_shares(np.ones(len(pieces)))])
+    return replace(model, log_priors=np.append(priors, np.log(_ODDS_OF_OTHERS)), log_probabilities=with_others)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with the language ``lang_pred`` of their text and its posterior probability ``score``. Map-only.
 
-    Ties go to the language that sorts first. A text that is null or has no letter, and any text if the model knows
-    no language, is ``und`` with score 0.
+    Ties go to the language that sorts first. A text unlike all of them gets the closest, with a score near 0. A text
+    that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0.
     """
     shared = share(docs.sparkSession, model)
     predict = sliced_udf(lambda texts: shared.value.predict(texts), "struct<lang_pred: string, score: double>")
