@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.support import ODD_ROWS, collect_checked, documents, prose, run_sql, with_clashes
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 from zonetrail.llm import decontamination
 from zonetrail.llm.decontamination import drop_contaminated, find_contamination, winnow
 from zonetrail.llm.queries import benchmark_contamination
@@ -67,6 +67,23 @@ def test_winnowing_keeps_about_two_in_seven_hashes(spark):
     assert len(row.marks) == pytest.approx(2_000, rel=0.05)
 
 
+def test_marks_meet_a_small_benchmark_within_one_generated_stage(spark, small_dir, monkeypatch):
+    """Across a stage border each mark would carry its own copy of all the words."""
+    plans, materialize = {}, decontamination.materialize
+
+    def recording(rows, label):
+        plans[label] = physical_plan(rows)
+        return materialize(rows, label)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    benchmark_contamination(session, small_dir)
+    steps = re.findall(r"\*\((\d+)\) (\w+)", plans["hit-contexts"])
+    assert {"Project", "BroadcastHashJoin", "Generate"} <= {name for stage, name in steps if stage == steps[0][0]}
+    assert not re.search("Python|Arrow|Pandas", "".join(plans.values()))
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = with_clashes(documents(spark, ODD_ROWS), "leaks")
     kept = drop_contaminated(docs, benchmark(spark, [(1, prose(6, 10))]))

@@ -26,6 +26,8 @@ MAX_BROADCAST_FINGERPRINTS = 2_000_000
 # ASCII letters and digits, and all that is not ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _PLACE_MASK = 2**32 - 1
+# Fingerprints of fewer words would hit nearly every text, so they are used only for items that are shorter still.
+_SELECTIVE_WORDS = 4
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -54,7 +56,7 @@ def winnow(rows: DataFrame, guarantees: Sequence[int]) -> DataFrame:
     """
     marks, helpers = [], []
     for guarantee in guarantees:
-        k = (guarantee + 1) // 2
+        k = max((guarantee + 1) // 2, min(guarantee, _SELECTIVE_WORDS))
         w = guarantee - k + 1
         hashes, keys = f"hashes_{guarantee}", f"keys_{guarantee}"
         rows = rows.withColumn(hashes, F.expr(_sliding("words", k, f"xxhash64({guarantee}, {{}})")))
