@@ -5,6 +5,8 @@ return the columns that they were given. Nulls in other columns than ``text`` ne
 empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from zonetrail.llm.queries import read_table
 from zonetrail.llm.simhash import drop_near_duplicates
 from zonetrail.llm.tokenization import encode_and_verify
 from zonetrail.llm.vocabulary import read_vocabulary
+from zonetrail.session import get_session
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.scratch import scratch_path, scratch_scope
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = overwrite(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
