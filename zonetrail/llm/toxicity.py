@@ -17,7 +17,6 @@ from zonetrail.llm.batches import expand_texts, share, sliced_udf, values_of
 from zonetrail.llm.corpus import bounded_sample, text_column
 from zonetrail.llm.hostility import STEM_LENGTHS, TOKEN, Grammar
 from zonetrail.operators.rows import compute_once, sums
-from zonetrail.session import shuffle_partitions
 from zonetrail.sinks.scratch import materialize, materialize_measured
 
 DOCUMENTS_PER_LABEL = 5_000
@@ -52,7 +51,7 @@ def fit_toxicity(
     chosen, sizes = bounded_sample(labels, "toxic", documents_per_label)
     examples = docs.select("doc_id", text_column()).join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     examples, seen = materialize_measured(
-        examples.repartition(shuffle_partitions(docs.sparkSession), "text").distinct(),
+        examples.distinct(),
         "examples",
         clean=F.expr("count_if(toxic = 0)"),
         toxic=F.expr("count_if(toxic = 1)"),
