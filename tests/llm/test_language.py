@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, collect_checked, documents, with_clashes
@@ -71,6 +72,11 @@ def test_languages_that_were_not_learned_are_rejected_and_the_learned_ones_kept(
     assert keep_identified(docs, learned).count() >= 0.995 * docs.count()
 
 
+def test_a_short_foreign_quotation_does_not_decide(model):
+    [prediction] = model.predict(pa.array(["the children are playing: хорошаяпогодаиграютсвоимидрузьями"])).to_pylist()
+    assert prediction["lang_pred"] == "en"
+
+
 def test_a_tie_goes_to_the_first_language_and_can_be_rejected(spark):
     twins = LanguageModel(["aa", "bb"], np.zeros(2), [b" ", b"x"], np.full((2, 2), math.log(0.5)))
     docs = with_clashes(documents(spark, ["x x"]), "score")

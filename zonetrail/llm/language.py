@@ -33,6 +33,7 @@ LATTICE_BYTES = 512
 
 _SMOOTHING = 0.01
 _ODDS_OF_OTHERS = 0.01
+_FOREIGN_WORDS = 0.01
 _SEPARATOR = "\xff"
 _LATTICE_CELLS = 2**20
 
@@ -91,7 +92,7 @@ class LanguageModel:
         row = np.dtype((np.void, 8 * len(self.log_priors)))
         # A copy of the model does the work, so that the cache is freed with the model and not by a later collection.
         model = replace(self)
-        return Memo(lambda words: model.log_likelihoods(words).view(row).ravel().tolist())
+        return Memo(lambda words: _allowing_foreign(model.log_likelihoods(words)).view(row).ravel().tolist())
 
     @cached_property
     def _automaton(self):
@@ -207,6 +208,12 @@ def _expected_uses(words: DataFrame, model: LanguageModel) -> np.ndarray:
     return uses
 
 
+def _allowing_foreign(likelihoods: np.ndarray) -> np.ndarray:
+    """Let any text borrow a few words, so that a short quotation in very foreign letters cannot outweigh the rest."""
+    borrowed = np.logaddexp.reduce(likelihoods, axis=1, keepdims=True) + np.log(_FOREIGN_WORDS / likelihoods.shape[1])
+    return np.logaddexp(likelihoods + np.log1p(-_FOREIGN_WORDS), borrowed)
+
+
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(axis=0))
 
