@@ -7,7 +7,8 @@ A unigram model scores a path by its pieces' log probabilities. A byte-pair mode
 those up would give other ids than the model was trained on. Its encoding is the one path on which every two neighbours
 are what merging their joint text gives. So in the same pass such steps score zero and all others are barred.
 
-Both directions are map-only. A task encodes each distinct word once and assembles the documents with Arrow.
+Both directions are map-only. A task cuts its texts into words wherever no piece can span the gap, encodes each
+distinct word once, and assembles the documents with Arrow.
 """
 
 import math
@@ -78,8 +79,6 @@ class Tokenizer:
             raise ValueError("Only unigram and byte-pair models without user-defined or unused pieces are supported")
         if vocabulary.rewrites_text or kinds.count(BYTE) != 256:
             raise ValueError("Only lossless models are supported: with byte fallback and without normalization")
-        if any(b" " in piece.surface.lstrip(b" ") for piece in vocabulary.pieces if piece.kind == NORMAL):
-            raise ValueError("Only models whose pieces do not span words are supported")
         self._vocabulary = vocabulary
         self._kinds = np.array(kinds, np.int8)
         self._unknown = kinds.index(UNKNOWN)
@@ -90,9 +89,8 @@ class Tokenizer:
         if self._vocabulary.adds_leading_space:
             spaced = pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_join_element_wise(" ", spaced, ""))
         data, text_starts = raw_bytes(spaced)
-        is_space = data == ord(" ")
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_start[1:-1] = self._is_seam.take(_byte_pairs(data))
         is_start[text_starts] = True
         word_starts = np.flatnonzero(is_start)
 
@@ -115,6 +113,15 @@ class Tokenizer:
             texts.append(text.removeprefix(b" " if added_space else b"").decode(errors="replace"))
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
+    @cached_property
+    def _is_seam(self) -> np.ndarray:
+        """For each pair of adjacent bytes, whether it lies between two characters and in no piece."""
+        is_seam = np.arange(2**16) & 0xC0 != 0x80
+        # A byte that UTF-8 never uses keeps the pieces apart.
+        joined = b"\xff".join(piece.surface for piece in self._vocabulary.pieces if piece.kind == NORMAL)
+        is_seam[_byte_pairs(np.frombuffer(joined, np.uint8))] = False
+        return is_seam
+
     @cached_property
     def _packed_ids(self) -> Memo:
         segmenter = _Segmenter(self._vocabulary)
@@ -179,5 +186,9 @@ class _Segmenter:
         return b"".join(map(self._byte_ids.__getitem__, text.encode()))
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def _list_bytes(lists: pa.Array) -> pa.Array:
     return pc.multiply(pc.list_value_length(lists), _ID_BYTES)
