@@ -1,5 +1,6 @@
 """Identifying documents, carrying findings back to them, and other steps on whole tables that operators share."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -88,7 +89,7 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFram
     task = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(task).count().collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[task]
+    start = F.from_json(F.lit(json.dumps(starts)), "array<long>")[task]
     return stored.withColumn(name, start + F.col(name) % 2**_ROW_BITS), starts[-1]
 
 
