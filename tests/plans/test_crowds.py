@@ -134,7 +134,7 @@ def test_heavy_subscribers_change_no_overlap(spark):
     ]
     members = frame(spark, rows, MEMBERS)
     assert_same_rows(most_related(members, per_channel=3, heavy_above=5), expected)
-    assert_same_rows(suggest_channels(members, heavy_above=5), suggest_channels(members, heavy_above=99))
+    assert_same_rows(suggest_channels(members, 3, heavy_above=5), suggest_channels(members, 3, heavy_above=99))
 
 
 def test_three_users_in_every_channel_do_not_pair_up_all_channels(spark):

@@ -12,7 +12,7 @@ from zonetrail.operators.rows import lookup, top_per_group, union_all
 from zonetrail.operators.timeline import Timelines, total
 from zonetrail.plans.social.channels import channel_sizes
 from zonetrail.plans.social.overlaps import Overlaps, channel_overlaps
-from zonetrail.sinks.scratch import materialize
+from zonetrail.sinks.scratch import materialize, materialize_counted
 
 # Imaginary further subscribers of every channel, which keep the rules of tiny channels modest.
 _SHRINKAGE = 5
@@ -44,16 +44,34 @@ def suggest_channels(members: DataFrame, per_user: int = 10, heavy_above: int =
         members.selectExpr("user_id", _ANYONE).distinct(),
     )
     premises = lookup(premises, members.groupBy("user_id").agg(F.count("*").alias("own_channels")), "user_id")
-    places = f"explode(sequence(0, least(own_channels + {per_user}, count) - 1)) AS place"
-    needed = lookup(premises, rules.groupBy("premise").count(), "premise").selectExpr("*", places)
-    scored = (
-        lookup(needed, rules, "premise", "place")
-        .groupBy("user_id", "channel")
-        .agg(F.max(F.expr(_SCORE)).alias("score"))
-        .join(members, ["user_id", "channel"], "left_anti")
-    )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "channel"], per_user, "suggestion_rank")
-    return best.select("user_id", "suggestion_rank", "channel", "score")
+    depth = F.least(F.col("own_channels") + per_user, "count")
+    premises = lookup(premises, rules.groupBy("premise").count(), "premise").withColumn("depth", depth)
+    premises = materialize(premises.select("user_id", "premise", "subscribers", "depth"), "premises")
+    return _best_conclusions(premises, rules, members, per_user, first_depth=heavy_above + per_user)
+
+
+def _best_conclusions(
+    premises: DataFrame, rules: DataFrame, members: DataFrame, per_user: int, first_depth: int
+) -> DataFrame:
+    """Read each premise's rules in ever longer portions, for as long as the next one could enter the user's list."""
+    earlier, start, stop = [], 0, first_depth
+    while True:
+        needed = premises.selectExpr("*", f"explode(sequence({start}L, least(depth, {stop}) - 1)) AS place")
+        scored = (
+            union_all(lookup(needed, rules, "premise", "place").withColumn("score", F.expr(_SCORE)), *earlier)
+            .groupBy("user_id", "channel")
+            .agg(F.max("score").alias("score"))
+            .join(members, ["user_id", "channel"], "left_anti")
+        )
+        best = top_per_group(scored, ["user_id"], [F.desc("score"), "channel"], per_user, "suggestion_rank")
+        best = materialize(best.select("user_id", "suggestion_rank", "channel", "score"), "suggestions")
+        last = best.where(F.col("suggestion_rank") == per_user).selectExpr("user_id", "(-score, channel) AS last")
+        upcoming = lookup(premises.where(F.col("depth") > stop), rules.where(F.col("place") == stop), "premise")
+        hopeful = lookup(upcoming, last, "user_id", how="left").where(f"last IS NULL OR (-{_SCORE}, channel) < last")
+        premises, remaining = materialize_counted(hopeful.select(*premises.columns), "premises")
+        if not remaining:
+            return best
+        earlier, start, stop = [best], stop, 8 * stop
 
 
 def _ranked_rules(overlaps: Overlaps, sizes: DataFrame) -> DataFrame:
