@@ -16,7 +16,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from zonetrail.operators.rows import Among, lookup, union_all
 from zonetrail.sinks.folders import Folder, OwnFolder
@@ -123,8 +123,8 @@ class VersionedTables:
         self, table: str, versions: Sequence[int], among: Mapping[str, Among], compacted: bool = False
     ) -> DataFrame:
         paths = [self._path(table, version, compacted) for version in versions]
-        reader = self._spark.read.schema(self._schema(table)).option("basePath", paths[0].rpartition("/")[0])
-        rows = reader.parquet(*paths)
+        schema = StructType([*self._schema(table), StructField("version", LongType())])
+        rows = self._spark.read.schema(schema).option("basePath", paths[0].rpartition("/")[0]).parquet(*paths)
         for column, values in among.items():
             rows = values.pick(rows, column)
         return rows
