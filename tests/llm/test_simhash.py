@@ -10,6 +10,7 @@ import xxhash
 from tests.llm.support import ODD_ROWS, collect_checked, documents, prose, stored_texts, with_clashes
 from zonetrail.llm.queries import simhash_groups
 from zonetrail.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from zonetrail.operators.graph import connected_components
 
 
 def plain_fingerprint(text) -> int:
@@ -62,6 +63,13 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, distance, bucket
     assert connected(prints, links) == plain_groups(prints, distance)
 
 
+def test_a_huge_group_of_near_copies_gives_few_links(spark):
+    """Every pattern of 14 bits occurs, so 12 million pairs are close."""
+    links = hamming_links(spark.range(2**14).toDF("fingerprint")).distinct()
+    assert links.count() < 30 * 2**14
+    assert connected_components(links).select("component", "component_size").distinct().collect() == [(0, 2**14)]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     original, other = prose(1, 3_000), prose(2, 40)
     rows = [(7, original), (3, original + " more"), (9, original.upper()), (4, other), (4, other), (None, prose(3, 9))]

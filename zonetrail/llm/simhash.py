@@ -28,12 +28,14 @@ from zonetrail.sinks.scratch import materialize, materialize_counted
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BUCKET_ROWS = 2_048
+BUCKET_ROWS = 4_096
 PIVOTS = 32
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 _TABLE_ROWS = 8_192
+_PAIRS_AT_ONCE = 65_536
+_EARLY_PARTNERS = (4, 16, 64)
 
 
 def near_duplicate_groups(
@@ -85,7 +87,7 @@ def hamming_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_ro
         members = lookup(members, crowded.withColumn("masks", _finer_masks(F.col("mask"), parts)), *bucket)
         members = materialize(members.select("fingerprint", "masks"), "crowded-members")
 
-    buckets = union_all(*settled).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members"))
+    buckets = union_all(*settled).groupBy(*bucket).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     search = partial(_link_buckets, max_distance=max_distance)
     return buckets.where("size(members) > 1").select("members").mapInArrow(search, "source long, target long")
 
@@ -138,34 +140,54 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
         for part in slices(pc.list_value_length(batch["members"]), _TABLE_ROWS):
             buckets = batch["members"][part]
             prints = buckets.flatten().to_numpy()
-            pairs = _close_pairs(prints.view(np.uint64), buckets.value_parent_indices().to_numpy(), max_distance)
-            roots = prints[_roots(len(prints), *pairs)]
+            roots = prints[_connect(_PivotTable(prints, max_distance), buckets.value_parent_indices().to_numpy())]
             yield pa.record_batch({"source": prints[roots != prints], "target": roots[roots != prints]})
 
 
-def _close_pairs(prints: np.ndarray, bucket: np.ndarray, max_distance: int) -> np.ndarray:
-    """Two rows of indices: the fingerprints that share a bucket and differ in at most ``max_distance`` bits."""
-    pivots = np.random.default_rng(0).integers(2**64, size=PIVOTS, dtype=np.uint64)
-    table = np.bitwise_count(prints[:, None] ^ pivots).astype(np.int8)
-    # Sorted by the first pivot's column, a row's partners follow it closely. The buckets are spaced out of reach.
-    place = 256 * bucket.astype(np.int64) + table[:, 0]
-    order = np.argsort(place)
-    prints, table, place = prints[order], table[order], place[order]
-    left = np.arange(len(prints))
-    partners = np.searchsorted(place, place + max_distance, side="right") - left - 1
+class _PivotTable:
+    """Some fingerprints with their distances to all pivots, packed eight to a word."""
 
-    pairs = [np.empty((2, 0), np.int32)]
-    for step in range(1, partners.max() + 1):
-        left = left[partners[left] >= step]
-        survivors = left[np.abs(table[left] - table[left + step]).max(axis=1) <= max_distance]
-        close = survivors[np.bitwise_count(prints[survivors] ^ prints[survivors + step]) <= max_distance]
-        pairs.append(np.array([order[close], order[close + step]], np.int32))
-    return np.concatenate(pairs, axis=1)
+    def __init__(self, prints: np.ndarray, max_distance: int):
+        self._prints, self._max_distance = prints.view(np.uint64), max_distance
+        pivots = np.random.default_rng(0).integers(2**64, size=PIVOTS, dtype=np.uint64)
+        self._distances = np.bitwise_count(self._prints[:, None] ^ pivots).view(np.uint64).T.copy()
+
+    def close_pairs(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Compare each of the ``rows`` with its own range of them, and return the close pairs as two index lists."""
+        found = []
+        for part in slices(pa.array(stops - starts), _PAIRS_AT_ONCE):
+            counts = stops[part] - starts[part]
+            left = np.repeat(rows[part], counts)
+            right = rows[np.arange(len(left)) + np.repeat(stops[part] - np.cumsum(counts), counts)]
+            for distances in self._distances:
+                differences = np.abs(distances[left].view(np.int8) - distances[right].view(np.int8))
+                survives = (differences > self._max_distance).view(np.uint64) == 0
+                left, right = left[survives], right[survives]
+            is_close = np.bitwise_count(self._prints[left] ^ self._prints[right]) <= self._max_distance
+            found.append([left[is_close], right[is_close]])
+        return np.concatenate(found, axis=1)
+
+
+def _connect(table: _PivotTable, bucket: np.ndarray) -> np.ndarray:
+    """For each row of the table, the first one of its ``bucket`` that it is connected with.
+
+    Rows meet only rows of larger groups than their own: first a few, which joins most of a dense bucket, and in the
+    end all. The largest group never looks for partners.
+    """
+    roots, bucket_ends = np.arange(len(bucket)), np.searchsorted(bucket, bucket, side="right")
+    for partners in (*_EARLY_PARTNERS, len(bucket)):
+        sizes = np.bincount(roots)[roots]
+        rows = np.lexsort([roots, sizes, bucket])
+        groups = np.cumsum(np.diff(roots[rows], prepend=-1) != 0)
+        starts = np.searchsorted(groups, groups, side="right")
+        pairs = table.close_pairs(rows, starts, np.minimum(starts + partners, bucket_ends))
+        roots = _roots(len(roots), *roots[pairs])[roots]
+    return roots
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes the lowest one that the edges connect it with."""
-    roots = np.arange(size, dtype=np.int32)
+    roots = np.arange(size)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := roots[roots], roots):
