@@ -81,6 +81,13 @@ def test_patterns_discover_identifiers_that_teach_further_patterns(spark):
     assert learned_values(find_personal_data(docs).collect()) == first | {("phone", "(030) 5550 199")}
 
 
+def test_addresses_that_were_disguised_are_discovered_in_the_context_of_plain_ones(spark):
+    disguised = ["ann [at] example [dot] org", "bob(at)example.org", "carol@intranet"]
+    addresses = [*disguised, *(f"user{number}@example.org" for number in range(10))]
+    docs = documents(spark, [*(f"Write to {address}." for address in addresses), "install package@latest"])
+    assert learned_values(find_personal_data(docs).collect()) == {("email", address) for address in disguised}
+
+
 def test_given_seeds_teach_a_new_kind(spark):
     numbers = [f"X{number}TEST" for number in range(100, 110)]
     seeds = spark.createDataFrame(zip([*numbers[1:], None]), "value string").selectExpr("*", "'passport' AS kind")

@@ -29,12 +29,12 @@ RULES = (
     Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15", hint="+"),
 )
 
-# Groups of digits, or a word with a digit or an at sign in it.
+_SPELLED_AT = r"[\[(]at[\])]"
+_SPELLED_ADDRESS = rf"[\w.%+-]{{1,64}}+ ?{_SPELLED_AT} ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"
+_DIGIT_GROUPS = r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,30}+(?![\w@])"
+_CODE_OR_HANDLE = r"(?=[\w.%+:-]{0,64}[0-9@])@?\w++(?:[.%+@:-]{1,2}\w++)*+"
 _IDENTIFIER = Rule(
-    CANDIDATE,
-    r"(?<![\p{L}\w])(?:\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,30}+(?![\w@])"
-    r"|(?=[\w.%+:-]{0,64}[0-9@])@?\w++(?:[.%+@:-]{1,2}\w++)*+)",
-    "length(value) >= 6",
+    CANDIDATE, rf"(?<![\p{{L}}\w])(?:{_SPELLED_ADDRESS}|{_DIGIT_GROUPS}|{_CODE_OR_HANDLE})", "length(value) >= 6"
 )
 # A string of no known kind speaks less against a pattern than one of another kind: it may be a find.
 _UNKNOWN_WEIGHT = 0.25
@@ -54,8 +54,11 @@ def find_personal_data(
     may list further known identifiers with ``value`` and ``kind``, also of new kinds. A discovery is at most
     ``generations`` patterns of ``min_confidence`` away from a seed, which keeps the kinds from drifting. If kinds tie,
     the one that sorts last wins. Null and empty texts have no spans.
+
+    Long texts are searched whole. Repeated rows get the same spans, null ids count like any other, a given column
+    ``spans`` is replaced, and an empty table stays empty.
     """
-    searched = docs.where(text_column().rlike("[0-9@]"))
+    searched = docs.where(text_column().rlike(f"[0-9@]|{_SPELLED_AT}"))
     mentions = materialize(find_mentions(searched, [*RULES, _IDENTIFIER]), "mentions")
     is_candidate = F.col("kind") == CANDIDATE
     known = mentions.where(~is_candidate).select("value", "kind")
