@@ -48,6 +48,9 @@ def find_secrets(
     format explains better by ``min_bits``. ``labelled`` may list further credentials with ``value`` and ``kind``.
     Each format is learned from up to ``examples_per_kind`` distinct ones of up to ``MAX_EXAMPLE_CHARACTERS``; all
     tokens of any length are scored. Without examples nothing is learned. Null and empty texts have no spans.
+
+    Long texts are searched whole, and formats that tie go by name. Repeated rows get the same spans, null ids count
+    like any other, a given column ``spans`` is replaced, and an empty table stays empty.
     """
     mentions = materialize(find_mentions(docs, [*RULES, _TOKEN]).drop("before", "after"), "mentions")
     candidates = mentions.where(F.col("kind") == CANDIDATE)

@@ -36,7 +36,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window`` consecutive words of an item, or all of a shorter
     one. Words end at ASCII characters other than letters and digits, and only A to Z are lower-cased. A leak goes from
     word ``start`` to before word ``end`` and lists its distinct ``item_ids``; an item whose id is null leaks without
-    being listed. Null texts have no words, and items without words match nothing.
+    being listed. Null and empty texts have no words, and items without words match nothing.
+
+    Long texts count whole. Repeated documents get the same leaks, repeated items count once, and null ids count like
+    any other. Given columns of the same names are replaced. No documents give no rows, and no items no leaks.
     """
     n_words = F.coalesce(F.regexp_count(text_column(), F.lit(_WORD)), F.lit(0)).cast("long")
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")

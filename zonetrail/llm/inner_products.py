@@ -57,7 +57,8 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id. Rows
     with a null id, vector or component take no part, and an id that repeats counts once, with its greatest vector.
-    Short vectors are padded with zeros. A score beyond the range of a long becomes the nearest long.
+    Short vectors are padded with zeros. A score beyond the range of a long becomes the nearest long. If either table
+    is empty, so is the result.
     """
     spark = candidates.sparkSession
     # Equal vectors tie, so only the first few ids of each can ever be chosen.

@@ -137,6 +137,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Ties go to the language that sorts first. A text unlike all of them gets the closest, with a score near 0. A text
     that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0.
+
+    Long texts are scored whole and each row by itself, whatever its other columns hold. Given columns of the same names
+    are replaced, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
     predict = sliced_udf(lambda texts: shared.value.predict(texts), "struct<lang_pred: string, score: double>")

@@ -28,6 +28,9 @@ def remove_repeated_lines(
     repeat. Adds ``n_lines`` of the input, ``n_removed``, and the maximal ``removed_runs``, which may overlap, from line
     ``start`` to before line ``end``. A ``text`` that loses all lines becomes empty. An empty text is one blank line; a
     null text stays null and has none. Rows that share id and text are one document, not copies of each other.
+
+    Long texts count whole. A null id comes last, and the texts' hashes order documents whose ids tie. Given columns of
+    the same names are replaced, and an empty table stays empty.
     """
     characters = rf"length(regexp_replace(array_join({_LINES_OF_RUN}, ''), '\\s', ''))"
     is_long = f"run.end - run.start >= {min_lines} AND {characters} >= {min_characters}"

@@ -45,6 +45,8 @@ def near_duplicate_groups(
 
     A group is all that can be reached in steps of at most ``max_distance`` differing bits. It is named after its
     smallest id, or null if all its ids are. Null, empty and blank texts have fingerprint zero and link like any other.
+    Long texts count whole, and repeated rows share a group. Given columns of the same names are replaced, and an empty
+    table stays empty.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return attach(docs, groups.select(*DOC, "fingerprint", "component_id", "component_size"))
@@ -53,7 +55,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: one with its smallest id, also if that repeats."""
+    """Exactly one row, unchanged, of each group of ``near_duplicate_groups``: that with the smallest id, null last.
+
+    Among rows with that id the text's hash decides. Of rows with the same id and text, any one stays.
+    """
     return one_row_each(docs, _groups(docs, shingle_words, max_distance).where(F.struct(*DOC) == F.col("first")))
 
 

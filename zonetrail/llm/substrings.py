@@ -42,7 +42,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     Words are separated by ASCII white space and compared exactly. All occurrences go, the first too, also within one
     document and in a row that is repeated. A word goes with the white space after it; the rest of the ``text`` stays
     as it is. Adds ``n_words`` of the input, ``n_removed``, and the ``removed_spans`` from word ``start`` to before
-    word ``end``. A null text stays null and has no words.
+    word ``end``. A null text stays null and has no words, like an empty one.
+
+    Long texts count whole, and null ids like any other. Given columns of the same names are replaced, and an empty
+    table stays empty.
     """
     marked = attach_lists(docs, repeated_spans(docs, window), "removed_spans")
     cut = sliced_udf(_cut_spans, "struct<text: binary, n_words: long>")

@@ -33,7 +33,9 @@ _ID_BYTES = 4
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the ``token_ids`` of their text: null for a null text and none for an empty one.
 
-    Characters without a piece are spelled in bytes. The names of control pieces in a text are ordinary text.
+    Characters without a piece are spelled in bytes. The names of control pieces in a text are ordinary text. Of
+    paths that tie, that with the longest last piece wins. Long texts are encoded whole and each row by itself, whatever
+    its id. A given column ``token_ids`` is replaced, and an empty table stays empty.
     """
     tokenizer = share(docs.sparkSession, Tokenizer(vocabulary))
     encoded = sliced_udf(lambda texts: tokenizer.value.encode(texts), "array<int>")

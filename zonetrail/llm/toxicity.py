@@ -69,7 +69,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """``docs`` with their matched ``clauses`` (``words`` and ``weight``), ``n_tokens``, and a ``score`` from 0 to 1.
 
-    Only the text is read. A null text scores as an empty one, which has no clause.
+    Only the text is read, whole, so equal texts tie. A null text scores as an empty one, which has no clause. Given
+    columns of the same names are replaced, and an empty table stays empty.
     """
     log_odds = " + ".join(f"{weight}d * {feature}" for weight, feature in zip(model.weights, _FEATURES))
     return _with_clauses(docs, model.grammar).withColumn("score", F.expr(f"1 / (1 + exp(-({log_odds})))"))
