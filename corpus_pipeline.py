@@ -1,8 +1,9 @@
 """From raw documents to token ids for training: filter by language, deduplicate, decontaminate, tokenize.
 
 Every stage takes the session, all documents that the stage before has kept, and the data folder. All but the last
-return the columns that they were given. Nulls in other columns than ``text`` never cost a document its place, and an
-empty table stays empty.
+return the columns that they were given, whatever their names. In every stage, long texts count whole, nulls in other
+columns than ``text`` never cost a document its place, a null id comes last where order matters, and an empty table
+stays empty. Repeated rows share one fate, except that the third stage keeps only one of them.
 """
 
 from argparse import ArgumentParser
