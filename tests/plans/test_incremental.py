@@ -10,6 +10,7 @@ from zonetrail.operators.zoning import ZoneListError
 from zonetrail.plans.incremental.activity import HourlyCountTable, ZoneActivityTable
 from zonetrail.plans.incremental.positions import LastPositionTable, RecommendationTable
 from zonetrail.plans.incremental.travel import UserTravelTable
+from zonetrail.sources.tables import Tables
 
 
 @pytest.fixture
@@ -122,3 +123,14 @@ def test_a_few_users_are_looked_up_in_the_files_of_a_log(spark, zones, tmp_path)
     table.apply(events_of(spark, [message(user) for user in range(30)]), "history")
     plan = physical_plan(table.store.log("messages", user_id=Among(spark.range(7, 8), "id")))
     assert "EqualTo(user_id,7)" in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("kind", [UserTravelTable, RecommendationTable])
+def test_deliveries_on_both_sides_of_a_compaction_give_the_full_build(spark, odd_dir, tmp_path, kind):
+    tables = Tables(spark, odd_dir)
+    at_once, in_parts = (kind(spark, str(tmp_path / name), tables.zones) for name in ("once", "parts"))
+    at_once.apply(tables.events, "history")
+    in_parts.store.compact_every = 2
+    for part in range(4):
+        in_parts.apply(tables.events.where(f"pmod(hash(event), 4) = {part}"), str(part))
+    assert rows_of(in_parts.current()) == rows_of(at_once.current())

@@ -55,9 +55,11 @@ class VersionedTables:
         rows = self._scan(table, [base or 1], among, compacted=bool(base))
         if later := range(max(base, 1) + 1, version + 1):
             changes = self._scan(table, later, among)
-            newest = changes.groupBy(*keys).agg(F.max("version").alias("version"))
             unchanged = lookup(rows, changes.select(*keys).distinct(), *keys, how="left_anti")
-            rows = union_all(unchanged, lookup(changes, newest, *keys, "version", how="left_semi"))
+            if len(later) > 1:
+                newest = changes.groupBy(*keys).agg(F.max("version").alias("version"))
+                changes = lookup(changes, newest, *keys, "version", how="left_semi")
+            rows = union_all(unchanged, changes)
         return rows.where(~F.col(DELETED)).select(*self._schema(table).names).drop(DELETED)
 
     def log(self, table: str, version: int | None = None, **among: Among) -> DataFrame:
