@@ -15,6 +15,11 @@ def test_a_sample_is_bounded_for_each_class_and_ignores_the_order(spark):
     assert sorted(bounded_sample(rows.repartition(3), "kind", 50)[0].collect()) == sorted(sample.collect())
 
 
+def test_a_class_of_few_rows_in_many_copies_keeps_them_all(spark):
+    sample, sizes = bounded_sample(spark.range(100_000).selectExpr("id % 3 AS id", "'copied' AS kind"), "kind", 50)
+    assert sizes == {"copied": 100_000} and sorted(row.id for row in sample.collect()) == [0, 1, 2]
+
+
 def test_rows_are_numbered_without_gaps_across_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -103,11 +103,13 @@ def bounded_sample(rows: DataFrame, by: str, limit: int) -> tuple[DataFrame, dic
     def of_class(values: dict) -> Column:
         return F.coalesce(*(F.when(F.col(by) == name, value) for name, value in values.items()), F.lit(None))
 
-    sizes = dict(rows.dropna(subset=by).groupBy(by).count().take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"Column {by} has more than {MAX_CLASSES} classes")
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
-    thinned = materialize(rows.where(draw * of_class(sizes) < 1.1 * limit + 100).distinct(), "sample")
+    classes = rows.dropna(subset=by).groupBy(by).agg(F.count("*"), F.approx_count_distinct(draw)).take(MAX_CLASSES + 1)
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"Column {by} has more than {MAX_CLASSES} classes")
+    sizes = {name: size for name, size, _ in classes}
+    shares = {name: (1.25 * limit + 100) / distinct for name, _, distinct in classes}
+    thinned = materialize(rows.where(draw < of_class(shares)).distinct(), "sample")
     draws = thinned.select(by, draw.alias("draw")).toArrow().to_pandas()
     cutoffs = {name: float(own.nsmallest(limit).max()) for name, own in draws.groupby(by)["draw"]}
     return thinned.where(draw <= of_class(cutoffs)), sizes
