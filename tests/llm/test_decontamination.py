@@ -46,7 +46,9 @@ def test_the_query_matches_sql(spark, small_dir):
     assert_same_rows(benchmark_contamination(spark, small_dir), expected)
 
 
-def test_odd_rows_and_items_of_every_short_length(spark):
+@pytest.mark.parametrize("crowded_above", [0, decontamination.CROWDED_ABOVE])
+def test_odd_rows_and_items_of_every_short_length(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(decontamination, "CROWDED_ABOVE", crowded_above)
     items = [(size, prose(100 + size, size)) for size in range(12)]
     rows = [(100 + size, f"Before: {text.upper().replace(' ', '_ ')}, after") for size, text in items]
     rows += [(200 + size, text.partition(" ")[2]) for size, text in items]
@@ -62,6 +64,28 @@ def test_texts_full_of_equal_hashes(spark, monkeypatch, broadcast_limit):
     assert_equals_brute_force(spark, texts[6:], texts[:6], 9)
 
 
+def test_items_made_from_templates(spark):
+    short, long = prose(1, 9), prose(2, 14)
+    texts = [f"{prose(10 + n, n % 7)} {(short, long)[n % 2]} {prose(100 + n, n % 5)}" for n in range(60)]
+    items = [*texts[:40], " ".join(short.split()[1:]), prose(3, 12)]
+    assert_equals_brute_force(spark, list(enumerate([*texts[30:], prose(3, 30)])), list(enumerate(items)), 10)
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    met, with_items = [], decontamination._with_items
+
+    def counting(places, anchors):
+        pairs = with_items(places, anchors)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_with_items", counting)
+    texts = [(n, f"a{n} b{n} c{n} {prose(1, 9)} d{n} e{n} f{n}") for n in range(2_000)]
+    found = find_contamination(documents(spark, texts[999:]), benchmark(spark, texts[:1_000])).where("size(leaks) > 0")
+    assert found.select("doc_id", "leaks").collect() == [(999, [(0, 15, [999])])]
+    assert met[0] < 100
+
+
 def test_winnowing_keeps_about_two_in_seven_hashes(spark):
     (row,) = winnow(spark.createDataFrame([(prose(1, 7_000).split(),)], "words array<string>"), [10]).collect()
     assert len(row.marks) == pytest.approx(2_000, rel=0.05)

@@ -8,6 +8,9 @@ directions on the words themselves, which also rules out collisions.
 A benchmark of up to ``MAX_BROADCAST_FINGERPRINTS`` is broadcast, and only the few words around each hit are shuffled.
 A larger one is joined by a shuffle, and the hits are brought back to their texts. Items shorter than a window need a
 finer winnowing, which is run only for the size classes that the benchmark has.
+
+A stock phrase gives many items and many documents the same fingerprint. Hits on such a crowded fingerprint are
+extended to whole windows before the join, so that a document meets only the items that it does share a window with.
 """
 
 from collections.abc import Sequence
@@ -22,6 +25,8 @@ from zonetrail.sinks.scratch import materialize, materialize_counted
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
+# A fingerprint that the items have in more places than this is crowded.
+CROWDED_ABOVE = 8
 
 # ASCII letters and digits, and all that is not ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -49,7 +54,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds no leak."""
-    return without(docs, materialize(_shared_spans(docs, benchmark, window).select(*DOC).distinct(), "leaking"))
+    # Without their ids, the items that share a passage fold into one.
+    spans = _shared_spans(docs, benchmark.select(F.lit(0).alias("item_id"), "text"), window)
+    return without(docs, materialize(spans.select(*DOC).distinct(), "leaking"))
 
 
 def winnow(rows: DataFrame, guarantees: Sequence[int]) -> DataFrame:
@@ -84,10 +91,8 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
         found = lookup(_each_mark(marked.drop("words")), wanted, "fingerprint", how="left_semi")
         sources = texts.join(materialize(listed(found, "marks"), "fingerprint-hits"), DOC)
         hits = _each_mark(sources.select(*DOC, "marks", _words()))
-    places = materialize(_with_context(hits, window), "hit-contexts")
-    items = anchors.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
     return (
-        lookup(places, items, "fingerprint")
+        _with_items(materialize(_with_context(hits, window), "hit-contexts"), anchors)
         .withColumn("start", F.col("at") - _common_words("before", "item_before"))
         .withColumn("end", F.col("at") + _common_words("onward", "item_onward"))
         .where("end - start >= needed")
@@ -95,6 +100,35 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
     )
 
 
+def _with_items(places: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each hit with the item contexts that it may extend into, of which at most ``CROWDED_ABOVE`` are in vain."""
+    sizes = anchors.groupBy("fingerprint").agg(F.count("*").alias("uses"), F.collect_set("needed").alias("sizes"))
+    crowded = sizes.where(F.col("uses") > CROWDED_ABOVE).select("fingerprint", F.explode("sizes").alias("size"))
+    crowded, count = materialize_counted(crowded, "crowded-fingerprints")
+    keys = ["fingerprint"]
+    if count:
+        places, anchors = (lookup(side, crowded, "fingerprint", how="left") for side in (places, anchors))
+        places, anchors = _each_window(places), _each_window(anchors.where("size IS NULL OR size = needed")).distinct()
+        keys.append("window_hash")
+    return lookup(places, anchors.withColumnsRenamed({"before": "item_before", "onward": "item_onward"}), *keys)
+
+
+def _each_window(contexts: DataFrame) -> DataFrame:
+    """Narrow a context that has a ``size`` to each window of so many words around its mark. Others stay whole."""
+    reaches = "if(size IS NULL, NULL, sequence(0, least(size(before), size - 1)))"
+    narrowed = {
+        "before": F.expr("if(size IS NULL, before, slice(before, 1, reach))"),
+        "onward": F.expr("if(size IS NULL, onward, slice(onward, 1, size - reach))"),
+    }
+    return (
+        contexts.withColumn("reach", F.explode_outer(F.expr(reaches)))
+        .where("size IS NULL OR reach + size(onward) >= size")
+        .withColumns(narrowed)
+        .withColumn("window_hash", F.expr("if(size IS NULL, 0, xxhash64(reach, before, onward))"))
+        .drop("size", "reach")
+    )
+
+
 def _item_anchors(benchmark: DataFrame, window: int) -> tuple[DataFrame, int, list[int]]:
     """The distinct fingerprints of each item with their contexts, their number, and the guarantees that are in use."""
     items = benchmark.select("item_id", _words()).withColumn("needed", F.least(F.size("words"), F.lit(window)))
