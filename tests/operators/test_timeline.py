@@ -1,11 +1,12 @@
 import random
+import re
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 from zonetrail.operators.timeline import Timelines, earliest, latest, total
 
 SLICE_ROWS = [1, 40, 10_000]
@@ -63,3 +64,10 @@ def test_a_burst_within_one_microsecond_is_cut_like_any_long_timeline(spark):
     sizes = sliced.groupBy("key", "slice_no").count().collect()
     assert max(size for *_, size in sizes) < 2000
     assert {slice_no for key, slice_no, _ in sizes if key != -1} == {0}
+
+
+def test_slices_are_found_once_and_within_one_generated_stage(rows):
+    """Across a stage border each row would carry its own copy of all the cuts."""
+    plan = physical_plan(Timelines(rows, "key", ["t", "tie"], min_slice_rows=10).rows.where("slice_no = 1"))
+    assert set(re.findall(r"(\S+) (?:Project|Generate) ", plan)) == {"*(1)"}
+    assert "lambda" not in plan and not re.search("Filter .*_cuts", plan)

@@ -9,13 +9,12 @@ The cuts come from a bounded sample. They decide only where rows are processed,
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from zonetrail.operators.rows import compute_once
 from zonetrail.session import shuffle_partitions
 from zonetrail.sinks.scratch import materialize_counted
 
@@ -103,21 +102,30 @@ class Timelines:
     def _sample_cuts(self, rows: DataFrame, size: int, slice_rows: int) -> list[tuple[object, str]]:
         """The key, and the key and order columns as JSON, of about every ``slice_rows``-th row of a timeline."""
         per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
-        ordered = rows.sample(per_slice / slice_rows, seed=0).orderBy(self._key, *self._order)
-        cut = F.to_json(F.struct(self._key, *self._order), _EXACT_TIMES)
-        sample = ordered.select(self._key, cut).take(2 * per_slice * (size // slice_rows + 1))
-        return [row for _, of_key in groupby(sample, itemgetter(0)) for row in list(of_key)[per_slice::per_slice]]
+        earlier = F.row_number().over(Window.partitionBy(self._key).orderBy(*self._order)) - 1
+        return (
+            rows.sample(per_slice / slice_rows, seed=0)
+            .withColumn("_earlier", earlier)
+            .where(f"_earlier > 0 AND _earlier % {per_slice} = 0")
+            .orderBy(self._key, *self._order)
+            .select(self._key, F.to_json(F.struct(self._key, *self._order), _EXACT_TIMES))
+            .take(2 * (size // slice_rows + 1))
+        )
 
     def _with_slice_numbers(self, rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
         """In a long timeline, ``slice_no`` is the number of cuts up to the row, found by bisection."""
         if not cuts:
             return rows.selectExpr("*", "0 AS slice_no")
-        placed = rows.withColumn("_place", F.struct(self._key, *self._order))
+        place = F.when(F.col(self._key).isin(self._long_keys), F.struct(self._key, *self._order))
+        placed = rows.withColumns({"_place": place, "slice_no": F.lit(0)})
         listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType), _EXACT_TIMES)
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-        passed = f"aggregate(array({steps}), 0, (n, step) -> if(get(_cuts, n + step - 1) <= _place, n + step, n))"
-        number = F.when(F.col(self._key).isin(self._long_keys), F.expr(passed)).otherwise(0)
-        return placed.withColumn("_cuts", listed).withColumn("slice_no", number).drop("_place", "_cuts")
+        # One projection per step keeps the search in generated code, where all steps share the one pinned list.
+        placed = compute_once(placed, "_cuts", listed)
+        for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+            passed = f"if(get(_cuts, slice_no + {step - 1}) <= _place, {step}, 0)"
+            placed = placed.withColumn("slice_no", F.expr(f"slice_no + {passed}"))
+        # Each step uses the one before it twice, so a filter pushed through them would double in size at each.
+        return compute_once(placed.drop("_place", "_cuts"), "slice_no")
 
     def _lanes(self, column: str) -> list[str]:
         """What to partition by. Without long timelines the key will do, which later groupings by it can reuse."""
