@@ -19,6 +19,7 @@ from zonetrail.llm.simhash import drop_near_duplicates
 from zonetrail.llm.tokenization import encode_and_verify
 from zonetrail.llm.vocabulary import read_vocabulary
 from zonetrail.session import get_session
+from zonetrail.sinks.folders import OwnFolder
 from zonetrail.sinks.parquet import overwrite
 from zonetrail.sinks.scratch import scratch_path, scratch_scope
 
@@ -68,12 +69,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared checkpoint folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is written to the shared checkpoint folder and reread.
+
+    A result is removed once the next one is stored, so that no more than two of them take up space at a time.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        result = OwnFolder(spark, scratch_path(spark, name))
         with scratch_scope(spark):
-            docs = overwrite(stage(spark, docs, sf_dir), path)
+            docs = overwrite(stage(spark, docs, sf_dir), result.path)
+        if previous:
+            previous.remove()
+        previous = result
     return docs
 
 
