@@ -5,6 +5,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from tests.llm.support import DOCUMENT_COLUMNS, ODD_ROWS, collect_checked, prose, with_clashes
 from zonetrail.llm.tokenization import decode
+from zonetrail.sinks.folders import Folder
 
 FOOTER, LONG_TEXT, ITEM = "all rights reserved by the authors", prose(1, 3_000), prose(2, 20)
 TEXTS = {
@@ -36,11 +37,22 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_decision_takes_effect(spark, data_dir, vocabulary):
-    rows = decode(run(spark, data_dir), vocabulary).collect()
+@pytest.fixture(scope="module")
+def tokens(spark, data_dir):
+    return run(spark, data_dir)
+
+
+def test_every_decision_takes_effect(tokens, vocabulary):
+    rows = decode(tokens, vocabulary).collect()
     assert {row.doc_id: row.text for row in rows} == {1: TEXTS[1], 2: prose(12, 40), 4: LONG_TEXT}
 
 
+def test_only_the_input_and_the_last_result_stay_stored(spark, data_dir, tokens):
+    scratch = Folder(spark, tokens.inputFiles()[0].rsplit("/", 2)[0])
+    assert [scratch.count_entries(f"{name}-*") for name, _ in STAGES] == [0, 0, 0, 0, 1]
+    assert spark.read.parquet(f"{data_dir}/documents.parquet").count() == len(TEXTS)
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES, ids=list(DROPPED))
 def test_each_stage_on_odd_rows_and_on_none(spark, data_dir, name, stage):
     rows = [(doc_id, text, "en" if doc_id == 5 else None, None, None) for doc_id, text in ODD_ROWS]
