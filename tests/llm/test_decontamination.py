@@ -71,21 +71,34 @@ def test_items_made_from_templates(spark):
     assert_equals_brute_force(spark, list(enumerate([*texts[30:], prose(3, 30)])), list(enumerate(items)), 10)
 
 
-def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
-    met, with_items = [], decontamination._with_items
+@pytest.fixture
+def met(monkeypatch):
+    """The number of pairs in each join of hits with items."""
+    counts, with_items = [], decontamination._with_items
 
     def counting(places, anchors):
         pairs = with_items(places, anchors)
-        met.append(pairs.count())
+        counts.append(pairs.count())
         return pairs
 
     monkeypatch.setattr(decontamination, "_with_items", counting)
+    return counts
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, met):
     texts = [(n, f"a{n} b{n} c{n} {prose(1, 9)} d{n} e{n} f{n}") for n in range(2_000)]
     found = find_contamination(documents(spark, texts[999:]), benchmark(spark, texts[:1_000])).where("size(leaks) > 0")
     assert found.select("doc_id", "leaks").collect() == [(999, [(0, 15, [999])])]
     assert met[0] < 100
 
 
+def test_a_passage_of_all_items_counts_once_for_dropping(spark, met):
+    texts = [(n, f"a{n} b{n} {prose(1, 12)} c{n} d{n}") for n in range(2_000)]
+    kept = drop_contaminated(documents(spark, [*texts[1_000:], (0, prose(1, 9))]), benchmark(spark, texts[:1_000]))
+    assert kept.collect() == [(0, prose(1, 9))]
+    assert met[0] < 20 * 1_000
+
+
 def test_winnowing_keeps_about_two_in_seven_hashes(spark):
     (row,) = winnow(spark.createDataFrame([(prose(1, 7_000).split(),)], "words array<string>"), [10]).collect()
     assert len(row.marks) == pytest.approx(2_000, rel=0.05)
