@@ -60,6 +60,13 @@ def test_short_lines_go_only_as_part_of_a_run(spark):
     assert [(row.text, row.removed_runs) for row in found[1:]] == [("own\ntwo\n\n", [(0, 3)]), ("", [(0, 3)])]
 
 
+def test_a_short_footer_between_unique_lines_is_kept_once_and_blank_lines_stay(spark):
+    texts = [f"top {n}\nAll rights reserved.\nmiddle {n}\n*\nbottom {n}\n\n \t\nend {n}" for n in range(3)]
+    found = remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    later = [f"top {n}\nmiddle {n}\nbottom {n}\n\n \t\nend {n}" for n in (1, 2)]
+    assert [row.text for row in found] == [texts[0], *later]
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, ODD_ROWS), "n_lines", "removed_runs")
     assert summary(collect_checked(remove_repeated_lines(docs))) == expected_rows(ODD_ROWS)

@@ -72,3 +72,9 @@ def test_line_removal_counts_the_characters_again(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     rows = dict(STAGES)["line_dedup"](spark, docs, data_dir).collect()
     assert all(row.n_chars == len(row.text or "") for row in rows) and len(rows) == len(TEXTS) - 1
+
+
+def test_line_removal_deletes_a_short_footer(spark, data_dir):
+    rows = [(n, f"top {n}\nShare this\nend {n}", "en", "web", 22) for n in range(2)]
+    kept = dict(STAGES)["line_dedup"](spark, spark.createDataFrame(rows, DOCUMENT_COLUMNS), data_dir).collect()
+    assert sorted(kept) == [rows[0], (1, "top 1\nend 1", "en", "web", 11)]

@@ -13,7 +13,7 @@ from zonetrail.operators.rows import compute_once, lookup, union_all
 from zonetrail.sinks.scratch import materialize
 
 MIN_LINES = 1
-MIN_CHARACTERS = 20
+MIN_CHARACTERS = 1
 
 _LINES_OF_RUN = "slice(text, run.start + 1, run.end - run.start)"
 
@@ -24,7 +24,7 @@ def remove_repeated_lines(
     """``docs`` without each run of lines that also starts earlier, by ``doc_id`` and then line, in the input.
 
     Lines are separated by line feeds and compared exactly. Only runs of at least ``min_lines`` lines and
-    ``min_characters`` other than white space go, so blank and short lines stay unless they are part of a longer
+    ``min_characters`` other than white space go: by default all, except blank lines that are no part of a longer
     repeat. Adds ``n_lines`` of the input, ``n_removed``, and the maximal ``removed_runs``, which may overlap, from line
     ``start`` to before line ``end``. A ``text`` that loses all lines becomes empty. An empty text is one blank line; a
     null text stays null and has none. Rows that share id and text are one document, not copies of each other.
