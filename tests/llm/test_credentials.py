@@ -83,6 +83,31 @@ def test_formats_find_unseen_bare_keys_and_leave_other_tokens(spark):
     assert found == dict.fromkeys(assigned[100:], "assign") | dict.fromkeys(listed[100:], "partner")
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["demo_###", "demo_key_#####", "demo.v1.######.######", "demo=v1=######", "demo_long_key_" + "#" * 300],
+    ids=["shortest", "short", "dotted", "with equals signs", "long"],
+)
+def test_any_format_that_can_be_assigned_is_found_bare(spark, layout):
+    generator = random.Random(0)
+    drawn = (re.sub("#", lambda _: generator.choice("GHJKLMNPQRSTUVWX"), layout) for _ in range(150))
+    keys = list(dict.fromkeys(drawn))
+    bare = [*keys[100:], "ordinary", "www.example.org", "width=1024"]
+    texts = [*(f"token={key}" for key in keys[:100]), *(f"Try {token}." for token in bare)]
+    rows = find_secrets(documents(spark, texts)).collect()
+    found = [row.text[span.start : span.end] for row in rows for span in row.spans if span.learned]
+    assert sorted(found) == sorted(keys[100:])
+
+
+def test_a_key_that_is_joined_to_other_words_gets_one_span(spark):
+    *assigned, key = made_up_keys("demo_key_", 101)
+    joined = [f"{'some.long.name.' * 9}{key}", f"auth={key}", f"{'0f' * 16}.{key}", f"{key}.json", f"{key}=="]
+    rows = find_secrets(documents(spark, [*joined, *(f"token={other}" for other in assigned)])).collect()
+    for row in sorted(rows)[: len(joined)]:
+        (span,) = [span for span in row.spans if span.learned]
+        assert key in row.text[span.start : span.end]
+
+
 @pytest.mark.parametrize("texts", [[], ["no examples, only internationalization"]])
 def test_nothing_to_learn_from(spark, texts):
     assert [row.spans for row in find_secrets(documents(spark, texts)).collect()] == [[] for _ in texts]

@@ -1,7 +1,7 @@
 """Finding secrets by rules, and beyond them by formats that are learned from labelled credentials.
 
 The credentials that the rules find, and any that the caller lists, give one probabilistic automaton per kind. Every
-other long token of the corpus is a candidate. It is a secret if a format makes it far likelier than both the corpus's
+other token that could be assigned is a candidate. It is a secret if a format makes it far likelier than the corpus's
 ordinary tokens and random characters do. So a key that is once assigned to ``token`` teaches to find its kind bare.
 """
 
@@ -9,31 +9,41 @@ import math
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetrail.llm.automata import END, Automaton, infer_automaton, pair_automaton
 from zonetrail.llm.batches import share, sliced_udf, values_of
-from zonetrail.llm.corpus import bounded_sample
+from zonetrail.llm.corpus import DOC, bounded_sample, short_lived_shuffles
 from zonetrail.llm.spans import CANDIDATE, Rule, find_mentions, with_spans
 from zonetrail.operators.rows import compute_once, lookup, union_all
 from zonetrail.sinks.scratch import materialize
 
 EXAMPLES_PER_KIND = 1_000
-MAX_EXAMPLE_CHARACTERS = 256
+CHARACTERS_PER_KIND = 256_000
 MIN_BITS = 16.0
 
+_SHORTEST_VALUE = 8
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
 _ASSIGNED_VALUE = r"""regexp_replace(value, '^[^:=]*[:=] *["\']?', '')"""
 
 RULES = (
-    Rule("assign", f"(?=[pstaPSTA]){_ASSIGNMENT}[A-Za-z0-9+/_.=-]+", f"length({_ASSIGNED_VALUE}) >= 8"),
+    Rule("assign", f"(?=[pstaPSTA]){_ASSIGNMENT}[A-Za-z0-9+/_.=-]+", f"length({_ASSIGNED_VALUE}) >= {_SHORTEST_VALUE}"),
     Rule("access", "AKIA[A-Z0-9]{12,}", hint="AKIA"),
     Rule("hex", "[0-9a-f]{32,}"),
 )
 
-_TOKEN = Rule(CANDIDATE, "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
-_CLASS_SIZES = {"[0-9]": 10, "[a-z]": 26, "[A-Z]": 26, "[+/_=-]": 5}
+_PLAIN = r"A-Za-z0-9+/_\-"
+# A dot or equals sign may belong to a key or only stand next to it, so a token is read in each of these ways.
+_TOKENS = tuple(
+    Rule(CANDIDATE, pattern, f"length(value) >= {_SHORTEST_VALUE}", hint)
+    for pattern, hint in (
+        (f"(?<![{_PLAIN}])[{_PLAIN}]{{{_SHORTEST_VALUE},}}+={{0,2}}", ""),
+        (f"(?<![{_PLAIN}])[{_PLAIN}]++(?:[.]++[{_PLAIN}]++)++={{0,2}}", "."),
+        (f"(?<![{_PLAIN}.=])(?=[{_PLAIN}.]*+=)[{_PLAIN}.=]*[{_PLAIN}=]", "="),
+    )
+)
+_CLASS_SIZES = {"[0-9]": 10, "[a-z]": 26, "[A-Z]": 26, "[+/_=-]": 5, "[.]": 1}
 
 
 def find_secrets(
@@ -41,31 +51,48 @@ def find_secrets(
     labelled: DataFrame | None = None,
     examples_per_kind: int = EXAMPLES_PER_KIND,
     min_bits: float = MIN_BITS,
+    characters_per_kind: int = CHARACTERS_PER_KIND,
 ) -> DataFrame:
     """``docs`` with the ``spans`` of their secrets; ``spans.redact`` masks them.
 
-    Every match of ``RULES`` is a span. Learned spans are the tokens of 16 characters or more outside those that a
+    Every match of ``RULES`` is a span. Learned spans are the tokens of 8 characters or more outside those that a
     format explains better by ``min_bits``. ``labelled`` may list further credentials with ``value`` and ``kind``.
-    Each format is learned from up to ``examples_per_kind`` distinct ones of up to ``MAX_EXAMPLE_CHARACTERS``; all
-    tokens of any length are scored. Without examples nothing is learned. Null and empty texts have no spans.
+    Each format is learned from up to ``examples_per_kind`` distinct ones of any length, with no more than
+    ``characters_per_kind`` in total. All tokens are scored, whole and in their parts between dots and equals signs; of
+    nested finds the outermost counts. Without examples nothing is learned. Null and empty texts have no spans.
 
     Long texts are searched whole, and formats that tie go by name. Repeated rows get the same spans, null ids count
     like any other, a given column ``spans`` is replaced, and an empty table stays empty.
     """
-    mentions = materialize(find_mentions(docs, [*RULES, _TOKEN]).drop("before", "after"), "mentions")
+    with short_lived_shuffles(docs.sparkSession):
+        mentions = materialize(find_mentions(docs, [*RULES, *_TOKENS], context=0).drop("before", "after"), "mentions")
     candidates = mentions.where(F.col("kind") == CANDIDATE)
     examples = mentions.where(F.col("kind") != CANDIDATE)
     examples = examples.selectExpr("kind", f"if(kind = 'assign', {_ASSIGNED_VALUE}, value) AS value")
     if labelled is not None:
         examples = union_all(examples, labelled.select("kind", "value"))
-    tokens = _best_formats(candidates.select("value").distinct(), _learn_formats(examples, examples_per_kind))
-    secrets = _unusual(materialize(tokens, "tokens"), min_bits)
-    return with_spans(docs, mentions, lookup(candidates.drop("kind"), secrets, "value"))
+    formats = _learn_formats(_training_sample(examples, examples_per_kind, characters_per_kind))
+    tokens = materialize(_best_formats(candidates.select("value").distinct(), formats), "tokens")
+    secrets = materialize(_unusual(tokens, min_bits), "secrets")
+    return with_spans(docs, mentions, _outermost(lookup(candidates.drop("kind"), secrets, "value")))
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy(*DOC).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("reach", F.max("end").over(earlier)).where("reach IS NULL OR end > reach").drop("reach")
+
+
+def _training_sample(examples: DataFrame, examples_per_kind: int, characters_per_kind: int) -> DataFrame:
+    """Examples are drawn until a kind's characters are used up. The last one gives as many as are left."""
+    sample, _ = bounded_sample(examples.dropna().distinct(), "kind", examples_per_kind)
+    # Weighted by length, so that one huge value does not use up the characters before the others are drawn.
+    draw = F.shiftrightunsigned(F.xxhash64("value"), 11) / 2**53 * F.length("value")
+    used = F.sum(F.length("value")).over(Window.partitionBy("kind").orderBy(draw, "value")) - F.length("value")
+    with_room = sample.withColumn("room", characters_per_kind - used).where("room > 0")
+    return with_room.selectExpr("kind", "left(value, int(room)) AS value")
 
 
-def _learn_formats(examples: DataFrame, examples_per_kind: int) -> dict[str, Automaton]:
-    distinct = examples.where(F.length("value") <= MAX_EXAMPLE_CHARACTERS).distinct()
-    sample, _ = bounded_sample(distinct, "kind", examples_per_kind)
+def _learn_formats(sample: DataFrame) -> dict[str, Automaton]:
     by_kind = sample.groupBy("kind").agg(F.collect_list("value"))
     return {kind: infer_automaton(values) for kind, values in by_kind.collect()}
 

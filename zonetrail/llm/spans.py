@@ -26,32 +26,33 @@ class Rule:
     hint: str = ""
 
 
-def find_mentions(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def find_mentions(docs: DataFrame, rules: Sequence[Rule], context: int = CONTEXT_CHARACTERS) -> DataFrame:
     """Each match's ``DOC``, ``kind``, ``start``, ``end`` and ``value``, with some text ``before`` and ``after`` it.
 
     Rules are applied independently, but matches of kind ``CANDIDATE`` that overlap another match are left out. Only
-    the matches are shuffled, never the texts.
+    the matches and up to ``context`` characters on each side are shuffled, never the texts.
     """
-    found = keyed(docs).withColumns({f"_{rule.kind}": _values(rule) for rule in rules})
+    found = keyed(docs).withColumns({f"_values{at}": _values(rule) for at, rule in enumerate(rules)})
     # The gaps between the matches give their offsets and contexts without searching a long text once for each.
     matches = (
-        found.select(*DOC, F.inline(F.array(*map(_values_and_gaps, rules))))
-        .selectExpr(*DOC, "kind", "posexplode(arrays_zip(values, gaps, slice(gaps, 2, size(values)))) AS (number, m)")
+        found.select(*DOC, F.inline(F.array(*(_values_and_gaps(at, rule) for at, rule in enumerate(rules)))))
+        .selectExpr(*DOC, "rule", "posexplode(arrays_zip(values, gaps, slice(gaps, 2, size(values)))) AS (number, m)")
         .where("m.values IS NOT NULL")
         .selectExpr(
             *DOC,
-            "kind",
+            "rule",
             "number",
             "m.values AS value",
             "length(m.gaps) + length(m.values) AS advance",
-            f"right(m.gaps, {CONTEXT_CHARACTERS}) AS before",
-            f"left(m.`2`, {CONTEXT_CHARACTERS}) AS after",
+            f"right(m.gaps, {context}) AS before",
+            f"left(m.`2`, {context}) AS after",
         )
         .repartition(*DOC)
         .distinct()
-        .withColumn("end", F.sum("advance").over(Window.partitionBy(*DOC, "kind").orderBy("number")).cast("int"))
+        .withColumn("end", F.sum("advance").over(Window.partitionBy(*DOC, "rule").orderBy("number")).cast("int"))
         .withColumn("start", F.col("end") - F.length("value"))
-        .where(F.coalesce(*(F.when(F.col("kind") == rule.kind, F.expr(rule.valid)) for rule in rules)))
+        .where(F.coalesce(*(F.when(F.col("rule") == at, F.expr(rule.valid)) for at, rule in enumerate(rules))))
+        .withColumn("kind", F.lit([rule.kind for rule in rules])[F.col("rule")])
     )
     is_certain, document = F.col("kind") != CANDIDATE, Window.partitionBy(*DOC)
     previous_end = F.max(F.when(is_certain, F.col("end"))).over(document.orderBy("start"))
@@ -95,7 +96,7 @@ def _values(rule: Rule) -> Column:
     return F.when(text_column().contains(rule.hint), F.regexp_extract_all("text", F.lit(rule.pattern), 0))
 
 
-def _values_and_gaps(rule: Rule) -> Column:
-    values = F.col(f"_{rule.kind}")
+def _values_and_gaps(at: int, rule: Rule) -> Column:
+    values = F.col(f"_values{at}")
     gaps = F.when(F.size(values) > 0, F.split("text", rule.pattern))
-    return F.struct(F.lit(rule.kind).alias("kind"), values.alias("values"), gaps.alias("gaps"))
+    return F.struct(F.lit(at).alias("rule"), values.alias("values"), gaps.alias("gaps"))
