@@ -81,6 +81,15 @@ def test_patterns_discover_identifiers_that_teach_further_patterns(spark):
     assert learned_values(find_personal_data(docs).collect()) == first | {("phone", "(030) 5550 199")}
 
 
+def test_discovery_follows_a_chain_of_patterns_to_its_end(spark):
+    words = ["call", "dial", "ring", "fax", "text"]
+    groups = [[f"+1 202 555 01{number:02}" for number in range(60)]]
+    groups += [[f"555-{step}{number:03}" for number in range(60)] for step in range(len(words))]
+    texts = [f"just {word} {number} now" for at, word in enumerate(words) for number in groups[at] + groups[at + 1]]
+    found = learned_values(find_personal_data(documents(spark, texts)).collect())
+    assert found == {("phone", number) for group in groups[1:] for number in group}
+
+
 def test_addresses_that_were_disguised_are_discovered_in_the_context_of_plain_ones(spark):
     disguised = ["ann [at] example [dot] org", "bob(at)example.org", "carol@intranet"]
     addresses = [*disguised, *(f"user{number}@example.org" for number in range(10))]

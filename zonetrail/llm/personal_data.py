@@ -7,6 +7,8 @@ kind. The other strings of trusted patterns are discovered as that kind, and vou
 Each pair of pattern and string counts once, so copied documents add no evidence.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from zonetrail.llm.spans import CANDIDATE, Rule, find_mentions, with_spans
 from zonetrail.operators.rows import greatest_per_group, lookup, union_all
 from zonetrail.sinks.scratch import materialize, materialize_counted
 
-GENERATIONS = 3
 MIN_CONFIDENCE = 0.7
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -45,15 +46,16 @@ _DECAY = 0.95
 def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
-    generations: int = GENERATIONS,
+    generations: int | None = None,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """``docs`` with the ``spans`` of e-mail and IP addresses, card and phone numbers; ``spans.redact`` masks them.
 
     Every match of ``RULES`` is a span. Learned spans are all other mentions of seeds and discoveries. ``seeds``
-    may list further known identifiers with ``value`` and ``kind``, also of new kinds. A discovery is at most
-    ``generations`` patterns of ``min_confidence`` away from a seed, which keeps the kinds from drifting. If kinds tie,
-    the one that sorts last wins. Null and empty texts have no spans.
+    may list further known identifiers with ``value`` and ``kind``, also of new kinds. The search goes on until no new
+    identifier appears, or for as many ``generations`` as the caller names. Confidence decays with each step and a
+    pattern needs ``min_confidence``, which keeps the kinds from drifting. If kinds tie, the one that sorts last wins.
+    Null and empty texts have no spans.
 
     Long texts are searched whole. Repeated rows get the same spans, null ids count like any other, a given column
     ``spans`` is replaced, and an empty table stays empty.
@@ -87,11 +89,12 @@ def _graph(mentions: DataFrame, known: DataFrame) -> DataFrame:
     return materialize(lookup(edges, kinds, "value", how="left"), "pattern-graph")
 
 
-def _bootstrap(graph: DataFrame, generations: int, min_confidence: float) -> DataFrame:
+def _bootstrap(graph: DataFrame, generations: int | None, min_confidence: float) -> DataFrame:
     """The ``value``, ``kind`` and ``confidence`` of the strings that are no seeds but follow trusted patterns."""
     open_edges = graph.where("seed_kind IS NULL")
     discovered, count = graph.selectExpr("value", "seed_kind AS kind", "0d AS confidence").limit(0), 0
-    for _ in range(generations):
+    seen = discovered.select("value")
+    for _ in itertools.islice(itertools.count(), generations):
         beliefs = lookup(graph, discovered, "value", how="left").selectExpr(
             "pattern", "coalesce(seed_kind, kind) AS kind", "nvl2(seed_kind, 1d, confidence) AS confidence"
         )
@@ -99,8 +102,10 @@ def _bootstrap(graph: DataFrame, generations: int, min_confidence: float) -> Dat
         # A string is of a kind unless all its patterns for that kind err.
         confidence = F.expr(f"round({_DECAY}d * (1 - exp(sum(ln(1 - confidence)))), 6) AS confidence")
         votes = lookup(open_edges, trusted, "pattern").groupBy("value", "kind").agg(confidence)
+        discovered = materialize(greatest_per_group(votes, ["value"], ["confidence", "kind"]), "finds")
+        # A find can be withdrawn and come back. Only those never seen count as new, so the search always ends.
         before = count
-        discovered, count = materialize_counted(greatest_per_group(votes, ["value"], ["confidence", "kind"]), "finds")
+        seen, count = materialize_counted(union_all(seen, discovered.select("value")).distinct(), "seen")
         if count == before:
             break
     return discovered
