@@ -1,9 +1,9 @@
 from datetime import date
 
 from tests.support.builders import BIRCH, day, events_of, message, reaction, subscription
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, step_metrics
 from zonetrail.plans.activity.mart import activity_mart, daily_activity, first_messages, running_activity_mart
-from zonetrail.plans.activity.patterns import sessions, spikes
+from zonetrail.plans.activity.patterns import calendar_totals, sessions, spikes
 from zonetrail.plans.zoned import zoned_events, zoned_messages
 
 # Week 53 of 2020 runs from Monday 28 December to Sunday 3 January.
@@ -39,6 +39,26 @@ def test_running_totals_include_events_of_the_same_moment(spark, zones):
     assert totals == [(2, 1, 2), (2, 1, 2), (3, 1, 1), (0, 0, 1), (0, 0, 1)]
 
 
+def test_calendar_totals_count_a_user_once_per_period_across_zones_and_years(spark, zones):
+    rows = [*NEW_YEAR, message(1, "2021-01-02 08:00:00", BIRCH), reaction(1, "2021-01-02 09:00:00")]
+    totals = {row[:3]: row[3:] for row in rows_of(calendar_totals(zoned_events(events_of(spark, rows), zones)))}
+    assert totals["day", date(2021, 1, 1), None] == (1, 0, 0, 0, 0)
+    assert totals["day", date(2021, 1, 2), None] == (1, 1, 0, 0, 1)
+    assert totals["week", date(2020, 12, 28), 1] == (3, 1, 0, 1, 1)
+    assert totals["week", date(2020, 12, 28), 2] == (1, 0, 0, 0, 1)
+    assert totals["week", date(2020, 12, 28), None] == (4, 1, 0, 1, 1)
+    assert totals["month", date(2021, 1, 1), None] == (2, 2, 0, 0, 2)
+    assert totals["month", date(2022, 1, 1), None] == (0, 0, 1, 0, 1)
+
+
+def test_calendar_totals_do_not_copy_users_to_their_periods(spark, zones):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    totals = calendar_totals(zoned_events(events_of(session, map(message, range(500))), zones))
+    assert [row[3:] for row in totals.collect()] == [(500, 0, 0, 500, 500)] * 6
+    assert max(step_metrics(totals, "numOutputRows")) == 500
+
+
 def test_a_pause_of_exactly_30_minutes_keeps_the_session(spark, zones):
     times = ["2021-01-01 10:20:00", "2021-01-01 10:50:00", "2021-01-01 11:20:00.000001"]
     rows = [message(1, times[0], None), reaction(1, times[1], BIRCH), message(1, times[2], None)]

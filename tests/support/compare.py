@@ -51,6 +51,17 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def step_metrics(rows, name: str) -> list[int]:
+    """A metric of each step that has it, once ``rows`` have been collected without adaptive execution."""
+    values, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains(name):
+            values.append(step.metrics().apply(name).value())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return values
+
+
 def plan_without_cross_joins(rows) -> str:
     plan = rows._jdf.queryExecution().sparkPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,22 +18,33 @@ from zonetrail.sources.events import MESSAGE, TYPE_COUNTS, attributed, counts_by
 
 
 def calendar_totals(events: DataFrame) -> DataFrame:
-    """Events by type, registrations and distinct users per day, week and month, for each zone and (null) for all."""
-    first = F.min(F.when((F.col("event_type") == MESSAGE) & F.isnotnull("user_id"), F.struct(*MESSAGE_ORDER)))
+    """Events by type, registrations and distinct users per day, week and month, for each zone and (null) for all.
+
+    A user counts on their first day in a period. That lets users be added up like events, so only the totals of each
+    zone and day are copied to their periods, and no task keeps the users of a period.
+    """
+    day, has_user, user = F.col("event_date"), F.isnotnull("user_id"), Window.partitionBy("user_id")
+    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
+    areas = {"in_zone": F.col("zone_id"), "anywhere": F.lit(None)}
+    newcomers, periods = [], []
+    for (grain, start), (area, zone) in product(starts.items(), areas.items()):
+        users, previous = f"{grain}_users_{area}", F.col(f"previous_{area}")
+        newcomers.append(F.count_if(has_user & (previous.isNull() | (previous < start))).alias(users))
+        period = {"grain": F.lit(grain), "period_start": start, "zone_id": zone, "active_users": F.col(users)}
+        periods.append(F.struct(*(value.alias(name) for name, value in period.items())))
+
+    first = F.min(F.when((F.col("event_type") == MESSAGE) & has_user, F.struct(*MESSAGE_ORDER)))
     # After this a user has at most one row per zone and day, however active they are.
     user_days = events.groupBy("user_id", "zone_id", "event_date").agg(*counts_by_type(), first.alias("first_message"))
-    registers = F.col("first_message") == F.min("first_message").over(Window.partitionBy("user_id"))
-    periods = F.expr("map('day', event_date, 'week', trunc(event_date, 'week'), 'month', trunc(event_date, 'month'))")
     return (
-        user_days.withColumn("registers", registers)
-        .select("*", F.explode(periods).alias("grain", "period_start"))
-        .withColumn("zone_id", F.explode(F.array("zone_id", F.lit(None))))
+        user_days.withColumn("previous_anywhere", F.lag(day).over(user.orderBy(day)))
+        .withColumn("registers", F.col("first_message") == F.min("first_message").over(user))
+        .withColumn("previous_in_zone", F.lag(day).over(Window.partitionBy("user_id", "zone_id").orderBy(day)))
+        .groupBy("zone_id", "event_date")
+        .agg(*sums(*TYPE_COUNTS), F.count_if("registers").alias("registrations"), *newcomers)
+        .select(F.inline(F.array(*periods)), *TYPE_COUNTS, "registrations")
         .groupBy("grain", "period_start", "zone_id")
-        .agg(
-            *sums(*TYPE_COUNTS),
-            F.count_if("registers").alias("registrations"),
-            F.count_distinct("user_id").alias("active_users"),
-        )
+        .agg(*sums(*TYPE_COUNTS, "registrations", "active_users"))
     )
 
 
