@@ -12,6 +12,7 @@ from itertools import product
 import pytest
 
 from tests.llm.support import ODD_ROWS, collect_checked, documents, stored_texts, with_clashes
+from tests.support.compare import step_metrics
 from zonetrail.llm.automata import infer_automaton
 from zonetrail.llm.credentials import find_secrets
 from zonetrail.llm.queries import secret_spans
@@ -108,6 +109,17 @@ def test_a_key_that_is_joined_to_other_words_gets_one_span(spark):
         assert key in row.text[span.start : span.end]
 
 
+def test_mentions_of_ordinary_words_are_never_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    *assigned, key = made_up_keys("demo_key_", 101)
+    marked = find_secrets(documents(session, ["ordinary " * 5_000 + key, *(f"token={other}" for other in assigned)]))
+    learned = [(span.start, span.end) for row in marked.collect() for span in row.spans if span.learned]
+    assert learned == [(45_000, 45_000 + len(key))]
+    assert max(step_metrics(marked, "shuffleRecordsWritten")) == 101
+
+
 @pytest.mark.parametrize("texts", [[], ["no examples, only internationalization"]])
 def test_nothing_to_learn_from(spark, texts):
     assert [row.spans for row in find_secrets(documents(spark, texts)).collect()] == [[] for _ in texts]

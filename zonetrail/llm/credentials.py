@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonetrail.llm.automata import END, Automaton, infer_automaton, pair_automaton
 from zonetrail.llm.batches import share, sliced_udf, values_of
-from zonetrail.llm.corpus import DOC, bounded_sample, short_lived_shuffles
+from zonetrail.llm.corpus import DOC, bounded_sample
 from zonetrail.llm.spans import CANDIDATE, Rule, find_mentions, with_spans
 from zonetrail.operators.rows import compute_once, lookup, union_all
 from zonetrail.sinks.scratch import materialize
@@ -44,6 +44,7 @@ _TOKENS = tuple(
     )
 )
 _CLASS_SIZES = {"[0-9]": 10, "[a-z]": 26, "[A-Z]": 26, "[+/_=-]": 5, "[.]": 1}
+_FILTER_WORDS = 2**20
 
 
 def find_secrets(
@@ -64,8 +65,7 @@ def find_secrets(
     Long texts are searched whole, and formats that tie go by name. Repeated rows get the same spans, null ids count
     like any other, a given column ``spans`` is replaced, and an empty table stays empty.
     """
-    with short_lived_shuffles(docs.sparkSession):
-        mentions = materialize(find_mentions(docs, [*RULES, *_TOKENS], context=0).drop("before", "after"), "mentions")
+    mentions = materialize(find_mentions(docs, [*RULES, *_TOKENS], context=0).drop("before", "after"), "mentions")
     candidates = mentions.where(F.col("kind") == CANDIDATE)
     examples = mentions.where(F.col("kind") != CANDIDATE)
     examples = examples.selectExpr("kind", f"if(kind = 'assign', {_ASSIGNED_VALUE}, value) AS value")
@@ -74,7 +74,20 @@ def find_secrets(
     formats = _learn_formats(_training_sample(examples, examples_per_kind, characters_per_kind))
     tokens = materialize(_best_formats(candidates.select("value").distinct(), formats), "tokens")
     secrets = materialize(_unusual(tokens, min_bits), "secrets")
-    return with_spans(docs, mentions, _outermost(lookup(candidates.drop("kind"), secrets, "value")))
+    learned = lookup(_possibly_among(candidates.drop("kind"), secrets), secrets, "value")
+    return with_spans(docs, mentions, _outermost(learned))
+
+
+def _possibly_among(candidates: DataFrame, secrets: DataFrame) -> DataFrame:
+    """All candidates whose ``value`` is a secret and few others, so that a join need not shuffle every long word.
+
+    Each secret sets one bit of a filter. It has at most ``_FILTER_WORDS`` rows, so it can always be broadcast.
+    """
+    place = F.pmod(F.xxhash64("value"), F.lit(64 * _FILTER_WORDS)).cast("int")
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words = secrets.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    tested = candidates.withColumn("word", word).join(F.broadcast(words), "word")
+    return tested.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
 def _outermost(spans: DataFrame) -> DataFrame:

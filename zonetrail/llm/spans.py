@@ -1,9 +1,10 @@
 """Finding and masking spans of text with built-in functions only. Offsets count code points; ends are exclusive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetrail.llm.corpus import DOC, attach_lists, keyed, text_column
@@ -29,38 +30,26 @@ class Rule:
 def find_mentions(docs: DataFrame, rules: Sequence[Rule], context: int = CONTEXT_CHARACTERS) -> DataFrame:
     """Each match's ``DOC``, ``kind``, ``start``, ``end`` and ``value``, with some text ``before`` and ``after`` it.
 
-    Rules are applied independently, but matches of kind ``CANDIDATE`` that overlap another match are left out. Only
-    the matches and up to ``context`` characters on each side are shuffled, never the texts.
+    Rules are applied independently, but matches of kind ``CANDIDATE`` that overlap another match are left out. Each
+    row is handled by itself, so nothing is shuffled and a repeated row repeats its matches.
     """
-    found = keyed(docs).withColumns({f"_values{at}": _values(rule) for at, rule in enumerate(rules)})
-    # The gaps between the matches give their offsets and contexts without searching a long text once for each.
-    matches = (
-        found.select(*DOC, F.inline(F.array(*(_values_and_gaps(at, rule) for at, rule in enumerate(rules)))))
-        .selectExpr(*DOC, "rule", "posexplode(arrays_zip(values, gaps, slice(gaps, 2, size(values)))) AS (number, m)")
-        .where("m.values IS NOT NULL")
-        .selectExpr(
-            *DOC,
-            "rule",
-            "number",
-            "m.values AS value",
-            "length(m.gaps) + length(m.values) AS advance",
-            f"right(m.gaps, {context}) AS before",
-            f"left(m.`2`, {context}) AS after",
-        )
-        .repartition(*DOC)
-        .distinct()
-        .withColumn("end", F.sum("advance").over(Window.partitionBy(*DOC, "rule").orderBy("number")).cast("int"))
-        .withColumn("start", F.col("end") - F.length("value"))
-        .where(F.coalesce(*(F.when(F.col("rule") == at, F.expr(rule.valid)) for at, rule in enumerate(rules))))
-        .withColumn("kind", F.lit([rule.kind for rule in rules])[F.col("rule")])
+    found = (
+        keyed(docs)
+        .withColumns({f"_values{at}": _values(rule) for at, rule in enumerate(rules)})
+        .withColumns({f"_gaps{at}": _gaps(at, rule) for at, rule in enumerate(rules)})
+        .withColumn("m", F.sort_array(F.concat(*(_matches(at, rule, context) for at, rule in enumerate(rules)))))
     )
-    is_certain, document = F.col("kind") != CANDIDATE, Window.partitionBy(*DOC)
-    previous_end = F.max(F.when(is_certain, F.col("end"))).over(document.orderBy("start"))
-    next_start = F.min(F.when(is_certain, F.col("start"))).over(document.orderBy(F.desc("start")))
+
+    def of_certain(field: str) -> Column:
+        offsets = F.transform("m", lambda match: F.when(match["kind"] != CANDIDATE, match[field]))
+        return F.when(F.exists("m", lambda match: match["kind"] != CANDIDATE), offsets).otherwise(F.array())
+
+    previous_end = _running(of_certain("end"), F.greatest).alias("previous_end")
+    next_start = F.reverse(_running(F.reverse(of_certain("start")), F.least)).alias("next_start")
     return (
-        matches.withColumn("overlaps", (previous_end > F.col("start")) | (next_start < F.col("end")))
-        .where(is_certain | F.expr("overlaps IS NOT TRUE"))
-        .select(*DOC, "kind", "start", "end", "value", "before", "after")
+        found.select(*DOC, F.inline(F.arrays_zip("m", previous_end, next_start)))
+        .where((F.col("m.kind") != CANDIDATE) | F.expr("(previous_end > m.start OR next_start < m.end) IS NOT TRUE"))
+        .select(*DOC, "m.kind", "m.start", "m.end", "m.value", "m.before", "m.after")
     )
 
 
@@ -96,7 +85,41 @@ def _values(rule: Rule) -> Column:
     return F.when(text_column().contains(rule.hint), F.regexp_extract_all("text", F.lit(rule.pattern), 0))
 
 
-def _values_and_gaps(at: int, rule: Rule) -> Column:
-    values = F.col(f"_values{at}")
-    gaps = F.when(F.size(values) > 0, F.split("text", rule.pattern))
-    return F.struct(F.lit(at).alias("rule"), values.alias("values"), gaps.alias("gaps"))
+def _gaps(at: int, rule: Rule) -> Column:
+    return F.when(F.size(f"_values{at}") > 0, F.split("text", rule.pattern))
+
+
+def _matches(at: int, rule: Rule, context: int) -> Column:
+    """A rule's valid matches. The gaps give their offsets and contexts without searching a long text once for each."""
+    values, gaps = F.col(f"_values{at}"), F.col(f"_gaps{at}")
+    advances = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+    matches = F.arrays_zip(
+        values.alias("value"),
+        F.expr(f"transform(_values{at}, value -> {rule.valid})").alias("valid"),
+        _running(advances, add).alias("end"),
+        gaps.alias("before"),
+        F.slice(gaps, 2, F.size(values)).alias("after"),
+    )
+
+    def mention(match: Column) -> Column:
+        return F.struct(
+            (match["end"] - F.length(match["value"])).alias("start"),
+            match["end"].alias("end"),
+            F.lit(rule.kind).alias("kind"),
+            match["value"].alias("value"),
+            F.right(match["before"], F.lit(context)).alias("before"),
+            F.left(match["after"], F.lit(context)).alias("after"),
+        )
+
+    mentions = F.transform(F.filter(matches, lambda match: match["valid"]), mention)
+    return F.when(F.size(values) > 0, mentions).otherwise(F.array())
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number of a list combined with all before it. A pass doubles the reach, so n numbers take n log n steps."""
+
+    def extend(totals: Column, reach: Column) -> Column:
+        return F.transform(totals, lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)))
+
+    passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(numbers), F.lit(1))).cast("int"))
+    return F.aggregate(F.transform(passes, lambda number: F.pow(2, number).cast("int")), numbers, extend)
